@@ -1,0 +1,72 @@
+"""K-means for any number of points in the unit square.
+
+Most of k-means' many passes only move the centres roughly into place. Those are made on a
+histogram of fixed size, and just the last few on the points themselves. The search starts
+from the four quadrants and never gets worse, and no chance is involved.
+"""
+
+import numpy as np
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from tallymill.runtime import materialize
+
+_GRID = 64
+_MAX_PASSES = 200
+# The search is over when at most this share of the points would still change cluster.
+_SETTLED_SHARE = 0.01
+
+
+def cluster_unit_square(points: DataFrame, x: str, y: str, k: int) -> DataFrame:
+    """Add ``cluster``, from 0 to ``k - 1``. No cluster is empty unless there are fewer distinct points."""
+    if k < 1:
+        raise ValueError("There must be at least one cluster")
+    points = materialize(points)
+    cell = (F.least(F.floor(F.col(name) * _GRID), F.lit(_GRID - 1)).alias(f"cell_{name}") for name in (x, y))
+    cells = np.array(sorted(points.groupBy(*cell).agg(F.avg(x), F.avg(y), F.count("*")).collect()))
+    if not len(cells):
+        return points.withColumn("cluster", F.lit(0))
+
+    def nearest(centres: list) -> Column:
+        options = (
+            F.struct(F.hypot(F.col(x) - cx, F.col(y) - cy).alias("distance"), F.lit(number).alias("cluster"))
+            for number, (cx, cy) in enumerate(centres)
+        )
+        return F.array_min(F.array(*options))
+
+    earlier, centres = None, _rough_centres(cells[:, 2:4], cells[:, 4], k).tolist()
+    for _ in range(_MAX_PASSES):
+        assigned = points.select(x, y, nearest(centres).alias("now"), nearest(earlier or centres).alias("before"))
+        groups = sorted(
+            assigned.groupBy("now.cluster")
+            .agg(
+                F.array(F.avg(x), F.avg(y)).alias("mean"),
+                F.count_if(F.col("now.cluster") != F.col("before.cluster")).alias("moved"),
+                ((F.min(x) < F.max(x)) | (F.min(y) < F.max(y))).alias("divisible"),
+                F.max(F.array("now.distance", x, y)).alias("farthest"),
+            )
+            .collect()
+        )
+        if earlier and sum(group["moved"] for group in groups) <= _SETTLED_SHARE * cells[:, 4].sum():
+            break
+        means = [group["mean"] for group in groups]
+        outliers = sorted((group["farthest"] for group in groups if group["divisible"]), reverse=True)
+        seeds = [outlier[1:] for outlier in outliers[: k - len(groups)]]
+        earlier = centres if len(groups) == len(centres) and not seeds else None
+        centres = means + seeds
+    return points.withColumn("cluster", nearest(earlier or centres)["cluster"])
+
+
+def _rough_centres(places: np.ndarray, weights: np.ndarray, k: int) -> np.ndarray:
+    """K-means over weighted places. Missing centres are added, one by one, where they gain most."""
+    labels = (places >= 0.5) @ [1, 2] if k >= 4 else np.zeros(len(places), int)
+    for _ in range(_MAX_PASSES):
+        members = [labels == label for label in np.unique(labels)]
+        centres = np.array([np.average(places[member], axis=0, weights=weights[member]) for member in members])
+        distances = ((places[:, None] - centres) ** 2).sum(axis=2)
+        earlier, labels = labels, distances.argmin(axis=1)
+        if len(centres) < min(k, len(places)):
+            labels[(weights * distances.min(axis=1)).argmax()] = len(centres)
+        if np.array_equal(earlier, labels):
+            break
+    return centres

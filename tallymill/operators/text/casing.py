@@ -1,0 +1,96 @@
+"""Restoring capitals in lower-cased text.
+
+A word starts with a capital for either of two independent reasons: it is a name, or the word
+before it ends a sentence or announces a name. The model gives every word a chance for both
+roles. A rare word's chances lean on those of all rare words of its shape.
+"""
+
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from tallymill.functions.words import ends_in_dot, starts_with_capital
+from tallymill.operators.joins import attach
+from tallymill.operators.text.tokens import words_in_context
+from tallymill.runtime import materialize
+
+# The shape's chance weighs as much as this many of a word's own occurrences.
+_PRIOR_OCCURRENCES = {"name": 0.5, "trigger": 8}
+_RARE_COUNT = 5
+_LONGEST_SHAPE = 5
+
+
+class CaseModel(NamedTuple):
+    """Per ``role``: ``seen`` and ``capitals`` for each ``key`` word, and a ``chance`` for each ``shape``."""
+
+    words: DataFrame
+    shapes: DataFrame
+
+
+def fit_case_model(documents: DataFrame) -> CaseModel:
+    """Count how often each word has a capital in mid-sentence, and how often a capital follows it.
+
+    The empty word stands for a document's start. Words without case teach nothing.
+    """
+    cased = words_in_context(documents).filter(_can_be_capital(F.col("word")))
+    mid_sentence = ~ends_in_dot("prev")
+    keys = cased.select(
+        starts_with_capital("word").alias("is_capital"),
+        F.when(mid_sentence, F.col("word")).alias("name"),
+        F.coalesce("prev", F.lit("")).alias("trigger"),
+    )
+    words = materialize(
+        keys.unpivot("is_capital", list(_PRIOR_OCCURRENCES), "role", "key")
+        .dropna()
+        .groupBy("role", F.lower("key").alias("key"))
+        .agg(F.count("*").alias("seen"), F.count_if("is_capital").alias("capitals"))
+    )
+    rare = words.filter(F.col("seen") <= _RARE_COUNT)
+    shapes = rare.groupBy("role", _shape("key").alias("shape")).agg((F.sum("capitals") / F.sum("seen")).alias("chance"))
+    return CaseModel(words, shapes)
+
+
+def predict_case(documents: DataFrame, model: CaseModel, *keep: str) -> DataFrame:
+    """Every occurrence in lower case, with its true ``is_capitalized`` and the ``predicted`` one.
+
+    The prediction sees lower-cased words only.
+    """
+    tokens = words_in_context(documents, *keep).select(
+        *keep,
+        "word_no",
+        starts_with_capital("word").alias("is_capitalized"),
+        F.lower("word").alias("name"),
+        F.lower(F.coalesce("prev", F.lit(""))).alias("trigger"),
+    )
+    for role in _PRIOR_OCCURRENCES:
+        tokens = _with_chance(tokens, model, role)
+
+    # Names follow any word now and then, so only the capitals beyond that are the trigger's doing.
+    names = model.words.filter(F.col("role") == "name")
+    name_share = names.agg(F.sum("capitals") / (F.sum("seen") + 1)).first()[0] or 0.0
+    not_triggered = F.least((1 - F.col("trigger_chance")) / (1 - name_share), F.lit(1.0))
+    predicted = _can_be_capital(F.col("name")) & (not_triggered * (1 - F.col("name_chance")) < 0.5)
+    return tokens.select(*keep, "word_no", F.col("name").alias("word_lower"), "is_capitalized", predicted.alias("predicted"))
+
+
+def _with_chance(tokens: DataFrame, model: CaseModel, role: str) -> DataFrame:
+    """Add the chance that the word in the column ``role`` plays that role."""
+    words, shapes = (table.filter(F.col("role") == role).drop("role") for table in model)
+    known = attach(tokens, words.withColumnRenamed("key", role), [role], "seen", "left")
+    # There are two shapes for each length up to _LONGEST_SHAPE.
+    shaped = known.join(F.broadcast(shapes), _shape(role) == F.col("shape"), "left")
+    unlearned = (F.lit(role == "trigger") & ((F.col(role) == "") | ends_in_dot(role))).cast("double")
+    weight = _PRIOR_OCCURRENCES[role]
+    capitals = F.coalesce("capitals", F.lit(0)) + weight * F.coalesce("chance", unlearned)
+    return shaped.select(*tokens.columns, (capitals / (F.coalesce("seen", F.lit(0)) + weight)).alias(f"{role}_chance"))
+
+
+def _shape(word: str) -> Column:
+    """A word's length up to a limit, negative if it ends in a dot."""
+    length = F.least(F.length(word), F.lit(_LONGEST_SHAPE))
+    return F.when(ends_in_dot(word), -length).otherwise(length)
+
+
+def _can_be_capital(word: Column) -> Column:
+    return word.rlike(r"\A[\p{IsLowercase}\p{IsUppercase}\p{Lt}]")

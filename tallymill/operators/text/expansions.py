@@ -1,0 +1,95 @@
+"""Which full word an abbreviation stands for.
+
+The candidates for ``vol.`` are the longer words that begin with ``vol``. One wins on its
+*contexts* if its neighbours are much better explained by the abbreviation's neighbours than by
+the corpus at large. Failing that, one wins on its *spelling* if almost no other word begins
+that way. Words meet abbreviations through their own prefixes, so the work grows with the
+vocabulary and not with the product of the two.
+"""
+
+import math
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tallymill.functions.words import has_shape, is_all_capitals, without_final_dots
+from tallymill.operators.joins import attach
+from tallymill.operators.text.abbreviations import dot_bound_stems
+from tallymill.operators.text.lists import qualifies, tally, word_usage
+from tallymill.operators.text.tokens import words_in_context
+from tallymill.runtime import materialize
+
+_LETTERS = r"[\p{L}\p{M}]+"
+# The share of a full word's neighbours that is taken to follow the habits of its abbreviation.
+_SHARED_HABITS = 0.2
+# Contexts must favour a word a hundred to one, after allowing for its rivals.
+_CONVINCING_ODDS = 100
+_DOMINANT_SHARE = 0.8
+
+
+def expand_abbreviations(documents: DataFrame) -> DataFrame:
+    """One row for each discovered one-word abbreviation whose ``expansion`` the corpus reveals.
+
+    ``evidence`` is ``contexts`` or ``spelling``. ``context_score`` is the log-likelihood ratio
+    from the neighbours, and ``prefix_share`` the word's share among all that begin this way.
+    """
+    usage = materialize(word_usage(documents))
+    short = tally(usage, ["short"]).filter(qualifies()).select(without_final_dots("word_lower").alias("stem"))
+    stems = short.union(dot_bound_stems(usage).select("stem")).filter(has_shape("stem", _LETTERS)).distinct()
+    candidates = materialize(_words_beginning_with(materialize(stems), usage))
+
+    # A neighbour that the abbreviation never has counts against a word.
+    unshared = 2 * F.col("count") * math.log(1 - _SHARED_HABITS)
+    scored = (
+        candidates.join(_context_support(documents, candidates), ["stem", "word"], "left")
+        .fillna(0)
+        .withColumn("context_score", F.col("support") + unshared)
+    )
+    weight = F.log("count") + F.greatest("context_score", F.lit(0))
+    details = F.struct("word", "count", "shared_contexts", "context_score")
+    best = scored.groupBy("stem").agg(
+        F.min_by(details, F.struct(-weight, "word")).alias("best"), F.sum("count").alias("prefix_count")
+    )
+
+    share = F.col("best.count") / F.col("prefix_count")
+    by_contexts = F.col("best.context_score") + F.log(share) > math.log(_CONVINCING_ODDS)
+    by_spelling = (share >= _DOMINANT_SHARE) & (F.col("best.count") > 1) & (F.length("stem") > 1)
+    return best.filter(by_contexts | by_spelling).select(
+        F.concat("stem", F.lit(".")).alias("abbreviation"),
+        F.col("best.word").alias("expansion"),
+        F.when(by_contexts, "contexts").otherwise("spelling").alias("evidence"),
+        F.col("best.count").alias("expansion_count"),
+        "best.shared_contexts",
+        "best.context_score",
+        share.alias("prefix_share"),
+    )
+
+
+def _words_beginning_with(stems: DataFrame, usage: DataFrame) -> DataFrame:
+    """``stem``, lower-cased ``word`` and ``count`` for words with two or more further letters. Acronyms are none."""
+    longest = stems.agg(F.max(F.length("stem"))).first()[0] or 1
+    full = usage.filter(has_shape("word", _LETTERS) & ~is_all_capitals("word") & (F.length("word") > 2))
+    counts = full.groupBy(F.lower("word").alias("word")).agg(F.sum("count").alias("count"))
+    cuts = counts.withColumn("cut", F.explode(F.sequence(F.lit(1), F.least(F.length("word") - 2, F.lit(longest)))))
+    return cuts.select(F.left("word", "cut").alias("stem"), "word", "count").join(stems, "stem", "left_semi")
+
+
+def _context_support(documents: DataFrame, candidates: DataFrame) -> DataFrame:
+    """For each stem and candidate, how many neighbours they share, and the ``support`` that these give."""
+    context = ["side", "neighbour"]
+    sides = words_in_context(documents, lower=True).unpivot("word", ["prev", "next"], *context).dropna()
+    # Numbers of the same shape, such as years, are one context.
+    neighbour = F.translate(without_final_dots("neighbour"), "123456789", "0" * 9)
+    uses = materialize(sides.groupBy("word", "side", neighbour.alias("neighbour")).agg(F.count("*").alias("uses")))
+    all_uses = uses.agg(F.sum("uses")).first()[0] or 1
+    background = uses.groupBy(context).agg((F.sum("uses") / all_uses).alias("usual"))
+
+    dotted = uses.filter(has_shape("word", _LETTERS + r"\.")).withColumn("stem", without_final_dots("word"))
+    own = dotted.join(candidates, "stem", "left_semi")
+    totals = own.groupBy("stem").agg(F.sum("uses").alias("stem_uses"))
+    habits = attach(own, totals, ["stem"], "stem_uses").join(background, context)
+    liking = (F.col("uses") / F.col("stem_uses") / F.col("usual")).alias("liking")
+
+    shared = uses.join(candidates, "word").join(habits.select("stem", *context, liking), ["stem", *context])
+    support = F.col("uses") * F.log1p(F.col("liking") * _SHARED_HABITS / (1 - _SHARED_HABITS))
+    return shared.groupBy("stem", "word").agg(F.count("*").alias("shared_contexts"), F.sum(support).alias("support"))

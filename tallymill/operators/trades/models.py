@@ -1,0 +1,153 @@
+"""Models fitted to ticks."""
+
+import datetime as dt
+
+from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.regression import LinearRegression
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from tallymill.functions.times import HOUR, bucket_number, day_start, utc_time
+from tallymill.functions.trades import side_quantities
+from tallymill.operators.clustering import cluster_unit_square
+from tallymill.operators.ordered import last_known, previous
+from tallymill.operators.trades.candles import candles
+from tallymill.operators.trades.ticks import in_trade_order, priced, without_copies
+from tallymill.runtime import materialize
+
+_NEGLIGIBLE = 1e-12
+# A situation's own share of buyers gets half the weight once it has been seen this often.
+_SIDE_PRIOR_TRADES = 50
+
+
+def price_impact(ticks: DataFrame, fewest_hours: int = 24) -> DataFrame:
+    """Per pair, the least-squares line of an hour's log price change on the sellers' share of its quantity."""
+    trades = without_copies(priced(ticks), "price", "quantity", "is_buyer_maker")
+    quantity = F.col("buyer_quantity") + F.col("seller_quantity")
+    hours = (
+        candles(trades, "1h", sums=side_quantities())
+        .filter(quantity > 0)
+        .withColumns({"x": F.col("seller_quantity") / quantity, "y": F.log(F.col("close") / F.col("open"))})
+    )
+    x_varies, y_varies = (F.min(name) < F.max(name) for name in "xy")
+    fit = {
+        "slope": F.when(x_varies, F.regr_slope("y", "x")),
+        "intercept": F.when(x_varies, F.regr_intercept("y", "x")),
+        "r_squared": F.when(x_varies & y_varies, F.regr_r2("y", "x")),
+    }
+    lines = hours.groupBy("pair").agg(
+        F.count("*").alias("hour_count"),
+        *(F.when(F.abs(value) < _NEGLIGIBLE, 0.0).otherwise(value).alias(name) for name, value in fit.items()),
+    )
+    return lines.filter(F.col("hour_count") >= fewest_hours)
+
+
+def predict_sides(ticks: DataFrame, first_day: dt.date) -> DataFrame:
+    """The chance that the buyer was the maker, for every priced trade from ``first_day`` on.
+
+    A trade's situation is the direction of the latest price change, the size of its own step
+    and the pause before it. The model is the share of buyers in each situation before
+    ``first_day``, drawn towards the share for the direction where a situation is rare. Later
+    flags are never looked at.
+    """
+    price, earlier_price = F.col("price"), F.col("earlier_price")
+    trades = (
+        in_trade_order(priced(ticks), "price", "is_buyer_maker")
+        .extended(earlier_price=previous(price), earlier_time=previous(F.col("timestamp")))
+        .with_running(direction=last_known(F.when(price != earlier_price, F.signum(price - earlier_price))))
+    )
+    situation = {
+        "direction": F.coalesce(F.col("direction").cast("int"), F.lit(0)),
+        "step": _magnitude(F.abs(price / earlier_price - 1) * 1e6, base=4),
+        "pause": _magnitude(F.col("timestamp") - F.col("earlier_time"), base=10),
+    }
+    is_past = (F.col("timestamp") < day_start(first_day)).alias("is_past")
+    described = materialize(
+        trades.withColumns(situation).select("pair", "trade_id", "is_buyer_maker", is_past, *situation)
+    )
+
+    seen = (
+        described.filter("is_past")
+        .groupBy(*situation)
+        .agg(F.count("is_buyer_maker").alias("trades"), F.count_if("is_buyer_maker").alias("buyers"))
+    )
+    directions = seen.groupBy("direction").agg(F.try_divide(F.sum("buyers"), F.sum("trades")).alias("share"))
+    prior = _SIDE_PRIOR_TRADES * F.coalesce("share", F.lit(0.5))
+    chance = (F.coalesce("buyers", F.lit(0)) + prior) / (F.coalesce("trades", F.lit(0)) + _SIDE_PRIOR_TRADES)
+    # There are three directions and eleven magnitudes, so the model has at most 363 rows.
+    return (
+        described.filter("not is_past")
+        .join(F.broadcast(seen), list(situation), "left")
+        .join(F.broadcast(directions), "direction", "left")
+        .select("pair", "trade_id", "is_buyer_maker", chance.alias("buyer_probability"))
+    )
+
+
+def forecast_trade_counts(ticks: DataFrame, first_day: dt.date) -> DataFrame:
+    """Each hour's number of trades from ``first_day`` on, beside a forecast made from earlier hours.
+
+    One linear model for all pairs is trained on the hours before ``first_day``, on the scale of
+    ``log(1 + count)``. It weighs the pair's usual level, its recent hours, the whole market's
+    last hour and the time of day. Pairs that first trade later are left out.
+    """
+    hour = F.col("hour")
+    is_past = hour < day_start(first_day) // HOUR
+    counts = materialize(without_copies(ticks).groupBy("pair", bucket_number("timestamp", HOUR).alias("hour")).count())
+    first_hour, last_hour = (F.lit(end).cast("long") for end in counts.agg(F.min(hour), F.max(hour)).first())
+    pairs = counts.filter(is_past).select("pair").distinct()
+    grid = pairs.withColumn("hour", F.explode(F.sequence(first_hour, last_hour)))
+    series = grid.join(counts, ["pair", "hour"], "left").fillna(0, "count").withColumn("activity", F.log1p("count"))
+
+    def recent(hours: int) -> Column:
+        frame = Window.partitionBy("pair").orderBy("hour").rowsBetween(-hours, -1)
+        return F.coalesce(F.avg("activity").over(frame), F.col("level"))
+
+    history = {f"last_{hours}": recent(hours) for hours in (1, 2, 6, 24, 72)}
+    described = series.withColumn(
+        "level", F.avg(F.when(is_past, F.col("activity"))).over(Window.partitionBy("pair"))
+    ).withColumns({**history, "time_of_day": F.pmod(hour, F.lit(24))})
+    described = materialize(
+        described.withColumn("market", F.avg(F.col("last_1") - F.col("level")).over(Window.partitionBy("hour")))
+    )
+    rhythm = described.filter(is_past).groupBy("time_of_day").agg(F.avg(F.col("activity") - F.col("level")).alias("rhythm"))
+    scaled = {name: F.coalesce(name, F.lit(0)) * F.col("last_72") for name in ("market", "rhythm")}
+    examples = described.join(F.broadcast(rhythm), "time_of_day", "left").withColumns(scaled)
+
+    activity = _linear_estimate(examples.filter(is_past), ["level", *history, *scaled], "activity")
+    return examples.filter(~is_past).select(
+        "pair",
+        utc_time(hour * HOUR).alias("timestamp"),
+        F.col("count").alias("num_trades"),
+        F.expm1(F.greatest(activity, F.lit(0.0))).alias("predicted_trades"),
+    )
+
+
+def candle_shapes(ticks: DataFrame, interval: str, clusters: int = 6) -> DataFrame:
+    """Where each candle opens and closes between its low (0) and high (1), and the cluster of that shape."""
+    span = F.col("high") - F.col("low")
+    shapes = (
+        candles(priced(ticks), interval)
+        .filter(span > 0)
+        .select(
+            "pair",
+            "timestamp",
+            *(((F.col(name) - F.col("low")) / span).alias(f"{name}_level") for name in ("open", "close")),
+        )
+    )
+    return cluster_unit_square(shapes, "open_level", "close_level", clusters)
+
+
+def _magnitude(value: Column, base: int) -> Column:
+    """0 for a zero or unknown value, otherwise its order of magnitude from 1 to 10."""
+    exponent = F.ceil(F.least(F.log(float(base), 1 + F.coalesce(value, F.lit(0))), F.lit(10)))
+    return exponent.cast("int")
+
+
+def _linear_estimate(examples: DataFrame, features: list[str], label: str) -> Column:
+    """Fit a barely penalised linear model, and return it as an expression over the features."""
+    if examples.isEmpty():
+        return F.lit(0.0)
+    assembled = VectorAssembler(inputCols=features, outputCol="features").transform(examples)
+    model = LinearRegression(labelCol=label, regParam=1e-4, solver="normal").fit(assembled)
+    terms = (float(weight) * F.col(name) for weight, name in zip(model.coefficients, features))
+    return sum(terms, F.lit(model.intercept))

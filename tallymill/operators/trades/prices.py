@@ -1,0 +1,146 @@
+"""Measures that follow the price trade by trade. Each trade counts once."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from tallymill.functions.times import DAY, HOUR, SECOND, bucket_start, interval_micros, utc_time
+from tallymill.functions.trades import notional, trade_type
+from tallymill.operators.joins import attach, join_null_safe
+from tallymill.operators.ordered import last_known, running_max, running_sum, split_groups
+from tallymill.operators.ranking import top_per_group
+from tallymill.operators.trades.ticks import TRADE_ORDER, in_trade_order, priced, without_copies
+
+
+def running_vwap(ticks: DataFrame, trailing: str = "5m") -> DataFrame:
+    """Each trade with the volume-weighted price of its day so far and of the trailing interval.
+
+    Both include all trades of the same instant. Uses trades with price and quantity above zero.
+
+    Time is cut into buckets as long as the interval, which must divide a day. A trailing window
+    is then the start of one bucket plus the end of the one before. For the latter, every instant
+    sends an *echo* one interval ahead, and the echoes still to come in a bucket are the part of
+    the previous bucket that has not expired. Nothing is ever subtracted, so a huge trade costs
+    the small ones after it no precision.
+    """
+    width = interval_micros(trailing)
+    if DAY % width:
+        raise ValueError(f"The trailing interval {trailing!r} does not divide a day")
+    used = priced(ticks).filter(F.col("quantity") > 0)
+    trades = without_copies(used, "price", "quantity")
+    sums = ["amount", "quantity"]
+    instants = trades.groupBy("pair", "timestamp").agg(
+        F.sum(notional()).alias("amount"), F.sum("quantity").alias("quantity")
+    )
+
+    def with_echoes(rows: DataFrame) -> DataFrame:
+        doubled = rows.withColumn("is_trade", F.explode(F.lit([False, True])))
+        time = F.col("timestamp") + F.when(F.col("is_trade"), 0).otherwise(width)
+        return doubled.withColumns({"timestamp": time, "bucket": bucket_start(time, width)})
+
+    is_trade = F.col("is_trade")
+    events = split_groups(
+        with_echoes(instants), ["pair", "bucket"], ["timestamp", "is_trade"], sized_by=with_echoes(used)
+    ).with_running(
+        **{f"begun_{name}": running_sum(F.when(is_trade, F.col(name))) for name in sums},
+        **{f"unexpired_{name}": running_sum(F.when(~is_trade, F.col(name)), backward=True) for name in sums},
+    )
+
+    earlier_today = (
+        Window.partitionBy("pair", bucket_start("bucket", DAY))
+        .orderBy("bucket")
+        .rowsBetween(Window.unboundedPreceding, -1)
+    )
+    buckets = (
+        instants.groupBy("pair", bucket_start("timestamp", width).alias("bucket"))
+        .agg(*(F.sum(name).alias(name) for name in sums))
+        .select("pair", "bucket", *(F.sum(name).over(earlier_today).alias(f"earlier_{name}") for name in sums))
+    )
+
+    def vwap(other: str) -> Column:
+        amount, quantity = (F.col(f"begun_{name}") + F.coalesce(f"{other}_{name}", F.lit(0)) for name in sums)
+        return amount / quantity
+
+    prices = join_null_safe(events.filter(is_trade), buckets, ["pair", "bucket"]).select(
+        "pair", "timestamp", vwap("earlier").alias("day_vwap"), vwap("unexpired").alias("trailing_vwap")
+    )
+    return join_null_safe(trades, prices, ["pair", "timestamp"]).select(
+        "pair", "trade_id", utc_time("timestamp").alias("timestamp"), "price", "day_vwap", "trailing_vwap"
+    )
+
+
+def max_drawdown(ticks: DataFrame) -> DataFrame:
+    """Each pair's deepest fall from an earlier peak, the earliest on ties.
+
+    Hourly extremes bound the falls within each hour from both sides. Only the hours that may
+    hold the deepest one are then followed trade by trade.
+    """
+    hour = ["pair", "hour"]
+    timed = priced(ticks).withColumn("hour", bucket_start("timestamp", HOUR))
+    earlier_hours = Window.partitionBy("pair").orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
+    hours = (
+        timed.groupBy(hour)
+        .agg(F.min("price").alias("low"), F.max("price").alias("high"), F.count("*").alias("rows"))
+        .withColumn("peak", F.max(_peak("high", "hour")).over(earlier_hours))
+    )
+    certain_fall = F.max(1 - F.col("low") / F.col("peak.price")).over(Window.partitionBy("pair"))
+    possible_fall = 1 - F.col("low") / F.greatest("peak.price", "high")
+    judged = hours.withColumn("may_hold_trough", possible_fall >= F.coalesce(certain_fall, F.lit(0)))
+    # The hour that set the peak before such an hour is needed too, for the peak's exact time.
+    later_hours = Window.partitionBy("pair").orderBy(F.desc("hour")).rowsBetween(Window.unboundedPreceding, -1)
+    next_peak = F.last(F.when(F.col("may_hold_trough"), F.col("peak")), ignorenulls=True).over(later_hours)
+    needed = judged.withColumn("holds_peak", -next_peak["earliness"] == F.col("hour")).filter(
+        F.col("may_hold_trough") | F.col("holds_peak")
+    )
+
+    followed = attach(timed, needed.select(*hour, "rows"), hour, "rows")
+    trades = in_trade_order(followed, "price").with_running(peak=running_max(_peak("price", "timestamp")))
+    falls = trades.withColumn("max_drawdown", 1 - F.col("price") / F.col("peak.price"))
+    return top_per_group(falls, ["pair"], [F.desc("max_drawdown"), *TRADE_ORDER], 1).select(
+        "pair",
+        "max_drawdown",
+        F.col("peak.price").alias("peak_price"),
+        utc_time(-F.col("peak.earliness")).alias("peak_time"),
+        F.col("price").alias("trough_price"),
+        utc_time("timestamp").alias("trough_time"),
+    )
+
+
+def markouts(ticks: DataFrame, horizons: Sequence[int] = (1, 60, 3600)) -> DataFrame:
+    """Per pair, maker side and horizon in seconds, how the price stands that long after a trade.
+
+    Every trade places a probe at each horizon, and a probe takes the last price before it in
+    one ordered pass, so no trade is ever paired with a range of others. Probes beyond the
+    pair's last trade are left out.
+    """
+    if min(horizons) <= 0:
+        raise ValueError("Horizons must be positive")
+    used = priced(ticks)
+    horizon = F.col("horizon_seconds")
+
+    def with_probes(rows: DataFrame) -> DataFrame:
+        probes = rows.withColumn("horizon_seconds", F.explode(F.lit(sorted({0, *horizons}))))
+        return probes.withColumn("timestamp", F.col("timestamp") + horizon.cast("long") * SECOND)
+
+    ends = used.groupBy("pair").agg(F.max("timestamp").alias("last_time"), F.count("*").alias("rows"))
+    trades = attach(without_copies(used, "price", "is_buyer_maker"), ends, ["pair"], "rows")
+    events = with_probes(trades).filter(F.col("timestamp") <= F.col("last_time")).drop("last_time", "rows")
+    answered = split_groups(
+        events, ["pair"], ["timestamp", "horizon_seconds", "trade_id"], sized_by=with_probes(used)
+    ).with_running(later_price=last_known(F.when(horizon == 0, F.col("price"))))
+    return (
+        answered.filter(horizon > 0)
+        .groupBy("pair", trade_type().alias("trade_type"), "horizon_seconds")
+        .agg(
+            F.count("*").alias("num_trades"),
+            F.count_if(F.col("later_price") > F.col("price")).alias("rises"),
+            F.count_if(F.col("later_price") < F.col("price")).alias("falls"),
+            F.avg(F.col("later_price") / F.col("price")).alias("mean_ratio"),
+        )
+    )
+
+
+def _peak(price: str, time: str) -> Column:
+    """A value whose greatest is the highest price at its first time."""
+    return F.struct(F.col(price).alias("price"), (-F.col(time)).alias("earliness"))
