@@ -53,7 +53,9 @@ def utc_time(micros: Column | str) -> Column:
 
 def epoch_micros(time: Column | str) -> Column:
     """A zone-less UTC time as epoch microseconds."""
-    return F.timestamp_diff("MICROSECOND", _epoch(), time)
+    # timestamp_diff would pass through the session's zone, and shift the times that its clocks skip.
+    elapsed = (F.col(time) if isinstance(time, str) else time) - _epoch()
+    return F.call_function("div", elapsed, F.expr("INTERVAL 1 MICROSECOND"))
 
 
 def _epoch() -> Column:

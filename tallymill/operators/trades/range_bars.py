@@ -76,7 +76,7 @@ def _in_order(block: pa.Table) -> pa.Table:
     return block.sort_by([(column, "ascending") for column in TRADE_ORDER])
 
 
-def _closing_ticks(prices: np.ndarray, ratio: float) -> np.ndarray:
+def closing_ticks(prices: np.ndarray, ratio: float) -> np.ndarray:
     """For every tick, the tick that would close a bar opened there, or the tick count if none does.
 
     All bars grow at once, by whole nodes of a binary tree of extremes: first by ever larger
@@ -115,7 +115,7 @@ def _closing_index(bar: _OpenBar, lows: np.ndarray, highs: np.ndarray, ratio: fl
 def _exits(block: pa.Table, ratio: float) -> pa.Table:
     prices = block["price"].to_numpy()
     count = len(prices)
-    closing = np.append(_closing_ticks(prices, ratio), count)
+    closing = np.append(closing_ticks(prices, ratio), count)
 
     # Follow the chain of bars from every start to the bar that stays open, doubling the stride.
     closed_bars = (closing < count).astype(np.int64)
@@ -160,7 +160,7 @@ def _bar_parts(block: pa.Table, ratio: float) -> pa.Table:
     entry = block["entry"][0].as_py() if "entry" in block.column_names else None
     bar = _OpenBar(**(entry or {}))
     prices, times = block["price"].to_numpy(), block["timestamp"].to_numpy()
-    closing = _closing_ticks(prices, ratio)
+    closing = closing_ticks(prices, ratio)
     ends = [_closing_index(bar, np.minimum.accumulate(prices), np.maximum.accumulate(prices), ratio)]
     while ends[-1] + 1 < len(prices):
         ends.append(closing[ends[-1] + 1])

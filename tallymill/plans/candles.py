@@ -10,7 +10,7 @@ from tallymill.operators.trades import activity, candles
 from tallymill.operators.trades.range_bars import cut_range_bars
 from tallymill.plans.sql_parts import PRICED_TRADES, PRICES, SIDE_BAR_VALUES, TRADE_TYPE, TRADES, bars
 from tallymill.runtime import scratch_folder
-from tallymill.sources.tables import input_table, table_path
+from tallymill.sources.inputs import input_table, table_path
 
 SEED = 42
 # The charts' intervals, and their spelling in SQL.

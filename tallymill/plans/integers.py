@@ -8,7 +8,8 @@ from tallymill.operators import integers
 from tallymill.plans.sql_parts import INTEGER_TOTALS, PACKED_RECORDS
 from tallymill.runtime import scratch_folder
 from tallymill.sources.packed import RECORD_BYTES, inline_files, list_files, read_packed
-from tallymill.sources.tables import input_table, write_table
+from tallymill.sources.inputs import input_table
+from tallymill.sources.tables import write_table
 
 SEED = 42
 

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallymill.operators.trades import correlation, flow, indicators, prices
 from tallymill.plans.candles import GAP_FILLED_CANDLES_SQL
 from tallymill.plans.sql_parts import PRICED_TRADES, SIDE_QUANTITIES, TRADE_TYPE, TRADES, bars
-from tallymill.sources.tables import input_table
+from tallymill.sources.inputs import input_table
 
 SEED = 42
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallymill.operators.trades import models
 from tallymill.plans.sql_parts import PRICED_TRADES, PRICES, SIDE_QUANTITIES, bars
-from tallymill.sources.tables import input_table
+from tallymill.sources.inputs import input_table
 
 # Models are trained on the days before this one, and tried on the rest.
 FIRST_HELD_OUT_DAY = dt.date(2025, 1, 11)

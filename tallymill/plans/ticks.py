@@ -8,7 +8,7 @@ from tallymill.operators.trades import quality
 from tallymill.operators.trades.ticks import combine_ticks
 from tallymill.plans.sql_parts import LATEST_UPDATES, PRICED_TRADES, TRADE_TYPE, TRADES, bars
 from tallymill.runtime import scratch_folder
-from tallymill.sources.tables import input_table, table_path
+from tallymill.sources.inputs import input_table, table_path
 from tallymill.sources.ticks import TICK_COLUMNS
 
 _COLUMNS = ", ".join(TICK_COLUMNS)

@@ -7,7 +7,7 @@ from tallymill.operators.text import forms, report, tokens, vocabulary
 from tallymill.plans.sql_parts import CAPITAL, words
 from tallymill.runtime import scratch_folder, spread
 from tallymill.sources.corpus import article_table
-from tallymill.sources.tables import input_table
+from tallymill.sources.inputs import input_table
 
 _LISTED = 20
 

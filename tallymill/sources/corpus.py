@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymill.runtime import spread
-from tallymill.sources.tables import input_table
+from tallymill.sources.inputs import input_table
 
 
 def parse_articles(lines: DataFrame) -> DataFrame:

@@ -16,6 +16,9 @@ from pyspark.sql import SparkSession
 
 from tallymill.sources.files import children, file_size, is_folder, make_folder, new_file, open_file, qualify
 
+# Subfolders are named like partitions, so that Spark can read several of them as one table.
+EDITION = "edition"
+_PREFIX = f"{EDITION}="
 _RECORDS = "_published"
 
 
@@ -27,6 +30,10 @@ class Edition:
     folders: list[str] = field(default_factory=list)
     marks: dict[str, int] = field(default_factory=dict)
 
+    def new_folder(self) -> str:
+        """A name for a subfolder of the next edition, which no earlier attempt can have used."""
+        return f"{_PREFIX}v{self.number + 1}-{uuid.uuid4().hex[:12]}"
+
 
 def latest_edition(folder: str) -> Edition:
     """The newest edition of an output folder; number 0 if nothing was published."""
@@ -51,33 +58,36 @@ def publish(folder: str, edition: Edition) -> None:
 def replacing(spark: SparkSession, folder: str) -> Iterator[str]:
     """Give a path to write to, which replaces the folder's output if the block succeeds."""
     folder = qualify(spark, folder)
-    number = latest_edition(folder).number + 1
-    name = f"edition-{number}-{uuid.uuid4().hex[:8]}"
+    earlier = latest_edition(folder)
+    name = earlier.new_folder()
     yield f"{folder}/{name}"
-    publish(folder, Edition(number, [name]))
+    publish(folder, Edition(earlier.number + 1, [name]))
 
 
 def current_paths(spark: SparkSession, path: str) -> list[str]:
-    """Where the data of a path lies: the subfolders in force, or the path itself if none were published."""
+    """Where the current files of an output folder, or of one table in it, lie. Any other path is itself."""
     path = qualify(spark, path)
-    edition = latest_edition(path)
-    return [f"{path}/{name}" for name in edition.folders] if edition.number else [path]
+    if (edition := latest_edition(path)).number:
+        return [f"{path}/{name}" for name in edition.folders]
+    parent, _, table = path.rpartition("/")
+    if is_folder(path) and any(child.base_name.startswith(_PREFIX) for child in children(path)):
+        return [f"{parent}/{name}" for name in latest_edition(parent).folders if name.startswith(f"{table}/")]
+    return [path]
 
 
 def superseded_folders(spark: SparkSession, folder: str) -> list[str]:
     """Subfolders of earlier or stopped runs. Their owner may remove them while no job uses the output."""
-    folder = qualify(spark, folder)
-    in_force = set(current_paths(spark, folder))
-
-    def search(path: str) -> Iterator[str]:
-        if path in in_force:
-            return
-        written_here = any(part.startswith(("edition-", "edition=")) for part in path[len(folder) :].split("/"))
-        if written_here and not any(kept.startswith(f"{path}/") for kept in in_force):
-            yield path
-            return
-        for child in children(path):
-            if not child.is_file:
-                yield from search(f"{path}/{child.base_name}")
+    in_force = current_paths(spark, folder)
 
-    return list(search(folder))
+    def search(path: str, in_edition: bool) -> Iterator[str]:
+        for child in children(path):
+            inner = f"{path}/{child.base_name}"
+            if child.is_file or inner in in_force:
+                continue
+            is_ours = in_edition or child.base_name.startswith(_PREFIX)
+            if is_ours and not any(kept.startswith(f"{inner}/") for kept in in_force):
+                yield inner
+            else:
+                yield from search(inner, is_ours)
+
+    return list(search(qualify(spark, folder), in_edition=False))

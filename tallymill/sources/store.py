@@ -1,6 +1,5 @@
 """Parquet tables that are changed a few partitions at a time, and published together."""
 
-import uuid
 from collections.abc import Collection
 from dataclasses import dataclass
 
@@ -10,7 +9,7 @@ from pyspark.sql.types import StructType
 
 from tallymill.sources.files import children, qualify
 from tallymill.sources.publishing import Edition, latest_edition, publish
-from tallymill.sources.tables import write_parquet
+from tallymill.sources.tables import read_parquet, write_parquet
 
 
 @dataclass(frozen=True)
@@ -44,14 +43,8 @@ class Store:
 
     def read(self, table: Table, partitions: Collection | None = None) -> DataFrame:
         """A table's rows, or those of some partitions. A table that was never written is empty."""
-        schema = StructType.fromDDL(table.schema)
         paths = [f"{self.folder}/{name}" for name in self._folders(table, partitions)]
-        if not paths:
-            return self.spark.range(0).select(
-                [F.lit(None).cast(column.dataType).alias(column.name) for column in schema]
-            ).limit(0)
-        reader = self.spark.read.schema(schema).option("basePath", f"{self.folder}/{table.name}")
-        return reader.parquet(*paths).select(schema.names)
+        return read_parquet(self.spark, table.schema, paths, base=f"{self.folder}/{table.name}")
 
     def append(self, table: Table, rows: DataFrame) -> None:
         """Add rows, leaving the stored files untouched."""
@@ -59,7 +52,7 @@ class Store:
 
     def replace(self, table: Table, rows: DataFrame, partitions: Collection | None = None) -> None:
         """Withdraw the given partitions, by default all, and add ``rows``."""
-        name = f"{table.name}/edition={self._edition.number + 1}-{uuid.uuid4().hex[:8]}"
+        name = f"{table.name}/{self._edition.new_folder()}"
         path = f"{self.folder}/{name}"
         write_parquet(rows.select(StructType.fromDDL(table.schema).names), path, table.partition_by)
         if table.partition_by is None:

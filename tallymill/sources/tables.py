@@ -1,23 +1,22 @@
 """Parquet tables that are written whole."""
 
-from pyspark.sql import DataFrame, SparkSession
-
-from tallymill.sources.publishing import current_paths, replacing
-
-
-def table_path(folder: str, name: str) -> str:
-    """Where a folder of input tables keeps the one of this name."""
-    return f"{folder}/{name}.parquet"
+from collections.abc import Sequence
 
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-def input_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """One table of a folder of input tables."""
-    return spark.read.parquet(table_path(folder, name))
+from tallymill.sources.files import qualify
+from tallymill.sources.publishing import EDITION, current_paths, replacing
 
 
 def read_table(spark: SparkSession, folder: str) -> DataFrame:
-    """The table that ``write_table`` last wrote to a folder, or any plain Parquet path."""
-    return spark.read.parquet(*current_paths(spark, folder))
+    """The current table of an output folder, one table of a store, or any plain Parquet path."""
+    folder = qualify(spark, folder)
+    paths = current_paths(spark, folder)
+    if paths == [folder]:
+        return spark.read.parquet(folder)
+    return spark.read.option("basePath", folder).parquet(*paths).drop(EDITION)
 
 
 def write_table(rows: DataFrame, folder: str, partition_by: str | None = None) -> DataFrame:
@@ -28,6 +27,18 @@ def write_table(rows: DataFrame, folder: str, partition_by: str | None = None) -
     return spark.read.schema(rows.schema).parquet(path).select(rows.columns)
 
 
+def read_parquet(spark: SparkSession, schema: str, paths: Sequence[str], base: str | None = None) -> DataFrame:
+    """The columns of ``schema`` from any number of paths, whose partitions are named from ``base`` down."""
+    columns = StructType.fromDDL(schema)
+    if not paths:
+        nulls = (F.lit(None).cast(column.dataType).alias(column.name) for column in columns)
+        return spark.range(0).select(*nulls).limit(0)
+    reader = spark.read.schema(columns)
+    if base is not None:
+        reader = reader.option("basePath", base)
+    return reader.parquet(*paths).select(columns.names)
+
+
 def write_parquet(rows: DataFrame, path: str, partition_by: str | None) -> None:
     """Write to a new path, in well-sized files however uneven the partitions are."""
     if partition_by is None:

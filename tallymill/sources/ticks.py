@@ -1,13 +1,15 @@
 """Tick files in Parquet."""
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymill.functions.times import MILLISECOND, SECOND
-from tallymill.sources.files import file_size, is_folder
+from tallymill.sources.files import file_size, is_folder, qualify
 from tallymill.sources.publishing import current_paths
+from tallymill.sources.tables import read_parquet
 
 # The fields of a trade, in the order in which the daily archives list them.
 TRADE_FIELDS = {
@@ -37,21 +39,17 @@ def read_ticks(spark: SparkSession, paths: Sequence[str], time_unit: str = "us")
         raise ValueError(f"Invalid time unit {time_unit!r}: give one of {list(TIME_UNITS)}")
     if isinstance(paths, str) or not paths:
         raise ValueError("Give a list of one or more tick paths")
-    inputs = [found for path in paths for found in current_paths(spark, path)]
-    folders = [path for path in inputs if is_folder(path)]
-    files = [path for path in inputs if path not in folders]
-    for path in files:
-        size = file_size(path)
-        if size is None:
+    files, scans = [], []
+    for path in (qualify(spark, given) for given in paths):
+        if is_folder(path):
+            scans.append(read_parquet(spark, TICK_SCHEMA, current_paths(spark, path), base=path))
+        elif (size := file_size(path)) is None:
             raise FileNotFoundError(f"No tick file at {path}")
-        if size == 0:
+        elif size == 0:
             raise ValueError(f"The tick file {path} has no bytes")
-
-    # Spark cannot discover the partitions of several folders in one scan.
-    scans = [[folder] for folder in folders] + ([files] if files else [])
-    ticks, *others = (spark.read.schema(TICK_SCHEMA).parquet(*scan).select(TICK_COLUMNS) for scan in scans)
-    for other in others:
-        ticks = ticks.union(other)
+        else:
+            files.append(path)
+    ticks = reduce(DataFrame.unionByName, scans, read_parquet(spark, TICK_SCHEMA, files))
     if time_unit == "us":
         return ticks
     return ticks.withColumn("timestamp", F.col("timestamp") * TIME_UNITS[time_unit])

@@ -18,7 +18,7 @@ def landing_archives(spark: SparkSession, path: str) -> DataFrame:
     files = spark.readStream.load(
         qualify(spark, path),
         format="binaryFile",
-        schema="path string, content binary",
+        schema="path string, modificationTime timestamp, length bigint, content binary",
         recursiveFileLookup=True,
         pathGlobFilter="*.zip",
     )
