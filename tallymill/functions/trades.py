@@ -3,6 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+SIDES = ("buyer", "seller")
+
 
 def pair_name(typed: Column | str) -> Column:
     """A pair as someone typed it, in its standard form: trimmed and in upper case."""
@@ -21,9 +23,7 @@ def notional() -> Column:
 
 def side_quantities() -> dict[str, Column]:
     """The tick's quantity under the name of its maker side, and null under the other."""
-    return {
-        f"{side}_quantity": F.when(trade_type() == side, F.col("quantity")) for side in ("buyer", "seller")
-    }
+    return {f"{side}_quantity": F.when(trade_type() == side, F.col("quantity")) for side in SIDES}
 
 
 def total(amount: Column | str) -> Column:

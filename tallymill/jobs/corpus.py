@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallymill.operators.joins import broadcast_if_small
 from tallymill.operators.ranking import latest_per_key
 from tallymill.operators.text.report import corpus_report
 from tallymill.operators.text.vocabulary import case_counts
@@ -63,7 +64,7 @@ def apply_revisions(revisions: DataFrame, folder: str) -> None:
         return
 
     urls = added.select("shard", "url")
-    removed = stored.join(urls, urls.columns, "left_semi")
+    removed = stored.join(broadcast_if_small(urls), urls.columns, "left_semi")
     texts = added.select("text", F.lit(1).alias("sign")).union(removed.select("text", F.lit(-1)))
     before = store.read(WORD_COUNTS).withColumn("previous_count", F.col("total_count"))
     counts = (

@@ -1,22 +1,29 @@
 """Jobs that keep stored trades and their candles current as deliveries of updates arrive.
 
 Every stored trade remembers the message that it came from, and only a newer message replaces
-it. So deliveries can be applied in any order and any number of times.
+it. So deliveries can be applied in any order and any number of times. A delivery reads only
+the days that may hold its trades, and rewrites only those that lose a superseded one.
 """
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallymill.functions.times import DAY, bucket_number, interval_micros, utc_date, utc_time
+from tallymill.functions.times import DAY, MILLISECOND, bucket_number, interval_micros, utc_date, utc_time
+from tallymill.operators.joins import broadcast_if_small, fits_broadcast
+from tallymill.operators.ordered import split_groups
 from tallymill.operators.ranking import latest_per_key
 from tallymill.operators.trades.candles import CANDLE_VALUES, candles
 from tallymill.operators.trades.ticks import TRADE_KEY
 from tallymill.runtime import materialize
-from tallymill.sources.store import Store, Table
+from tallymill.sources.store import Store, Table, partitions_of
 from tallymill.sources.ticks import TICK_COLUMNS, UPDATE_SCHEMA
 
 # ``outcome`` tells what the trade's newest message did: inserted, updated or left it unchanged.
 TRADES = Table("trades", f"{UPDATE_SCHEMA}, outcome string, trade_date date", partition_by="trade_date")
+# The days on which each stretch of a pair's ids has been stored. A correction may name any other day.
+ID_DAYS = Table("id_days", "pair string, id_stretch bigint, trade_date date")
 # ``touched`` marks the candles that a delivery made necessary to compute again.
 CANDLES = Table(
     "candles",
@@ -25,21 +32,25 @@ CANDLES = Table(
 )
 
 _VERSION = ["received_at", "update_id"]
+_IDS_PER_STRETCH = 65_536
 _CANDLE_MILLISECONDS = "candle_milliseconds"
 
 
 def start_store(ticks: DataFrame, folder: str, candle_interval: str | None = None) -> None:
     """Replace a store's content with one row per trade and, if an interval is given, their candles."""
-    milliseconds = interval_micros(candle_interval) // 1000 if candle_interval else 0
-    store = Store(ticks.sparkSession, folder)
-    store.clear()
+    milliseconds = interval_micros(candle_interval) // MILLISECOND if candle_interval else 0
+    # One shuffle drops the copies and lays the trades out by day, pair and id.
+    dated = ticks.select(*TICK_COLUMNS, utc_date("timestamp").alias("trade_date"))
+    trades = split_groups(dated, ["trade_date"], TRADE_KEY).without_copies().rows
     history = {
         "update_id": F.lit(None).cast("bigint"),
         "received_at": F.lit(None).cast("timestamp_ntz"),
         "outcome": F.lit("unchanged"),
-        "trade_date": utc_date("timestamp"),
     }
-    store.append(TRADES, ticks.select(TICK_COLUMNS).distinct().withColumns(history))
+    store = Store(ticks.sparkSession, folder)
+    store.clear()
+    store.append(TRADES, trades.withColumns(history), clustered=True)
+    store.append(ID_DAYS, _id_stretches(dated, "trade_date"))
     if candle_interval:
         store.append(CANDLES, _stored_candles(store.read(TRADES), candle_interval, touched=False))
         store.set_mark(_CANDLE_MILLISECONDS, milliseconds)
@@ -54,13 +65,11 @@ def apply_delivery(updates: DataFrame, folder: str) -> None:
 
 
 def merge_delivery(updates: DataFrame, store: Store) -> None:
-    """The changes of ``apply_delivery``, not yet committed.
-
-    Only days that lose a superseded trade are rewritten; new trades are appended.
-    """
-    changes = materialize(_changes(updates, store.read(TRADES)))
-    superseded = changes.filter(F.isnotnull("old_time")).select(*TRADE_KEY, utc_date("old_time").alias("trade_date"))
-    store.merge(TRADES, stale=superseded, fresh=changes)
+    """The changes of ``apply_delivery``, not yet committed."""
+    changes = materialize(_changes(updates, _stored_versions(updates, store)))
+    superseded = changes.filter(F.isnotnull("old_time"))
+    store.merge(TRADES, superseded.select(*TRADE_KEY, utc_date("old_time").alias("trade_date")), changes)
+    store.append(ID_DAYS, _id_stretches(changes, "trade_date"))
     if milliseconds := store.mark(_CANDLE_MILLISECONDS):
         _refresh_candles(changes, store, f"{milliseconds}ms")
 
@@ -75,16 +84,29 @@ def current_candles(spark: SparkSession, folder: str) -> DataFrame:
     return Store(spark, folder).read(CANDLES)
 
 
+def _id_stretches(trades: DataFrame, *columns: str) -> DataFrame:
+    stretch = bucket_number("trade_id", _IDS_PER_STRETCH).alias("id_stretch")
+    return trades.select("pair", stretch, *columns).distinct()
+
+
+def _stored_versions(updates: DataFrame, store: Store) -> DataFrame:
+    """The stored trades that the updates are about."""
+    known = store.read(ID_DAYS).join(_id_stretches(updates), ["pair", "id_stretch"], "left_semi")
+    days = partitions_of(TRADES, known)
+    keys = updates.select(TRADE_KEY)
+    wanted = F.broadcast(keys) if days and fits_broadcast(keys) else keys.distinct()
+    return store.read(TRADES, days).join(wanted, TRADE_KEY, "left_semi")
+
+
 def _changes(updates: DataFrame, stored: DataFrame) -> DataFrame:
     """The messages that are newer than the stored trade, with their outcome and that trade's ``old_time``."""
     values = F.struct(*(name for name in TICK_COLUMNS if name not in TRADE_KEY))
-    # The semi-join lets a small delivery be looked up without shuffling the stored trades.
-    old = stored.join(updates.select(TRADE_KEY).distinct(), TRADE_KEY, "left_semi").select(
-        *TRADE_KEY, values.alias("old"), F.struct(*_VERSION).alias("old_version")
-    )
+    version = F.struct(*_VERSION)
+    old = stored.select(*TRADE_KEY, values.alias("old"), version.alias("old_version"))
     compared = latest_per_key(updates, TRADE_KEY, _VERSION).join(old, TRADE_KEY, "left")
-    outcome = F.when(F.isnull("old"), "inserted").when(values == F.col("old"), "unchanged").otherwise("updated")
-    return compared.filter(F.isnull("old") | (F.struct(*_VERSION) > F.col("old_version"))).select(
+    is_new = F.isnull("old")
+    outcome = F.when(is_new, "inserted").when(values == F.col("old"), "unchanged").otherwise("updated")
+    return compared.filter(is_new | (version > F.col("old_version"))).select(
         *TICK_COLUMNS,
         *_VERSION,
         outcome.alias("outcome"),
@@ -98,15 +120,23 @@ def _refresh_candles(changes: DataFrame, store: Store, interval: str) -> None:
     width = interval_micros(interval)
     times = changes.select("pair", F.explode(F.array("timestamp", "old_time")).alias("time")).dropna()
     touched = materialize(times.select("pair", bucket_number("time", width).alias("bucket")).distinct())
+    trades = (
+        store.read(TRADES, _days_of_buckets(touched, width))
+        .withColumn("bucket", bucket_number("timestamp", width))
+        .join(broadcast_if_small(touched), ["pair", "bucket"], "left_semi")
+    )
     start = F.col("bucket") * width
-    spanned = F.sequence(bucket_number(start, DAY), bucket_number(start + (width - 1), DAY))
-    days = touched.select(F.explode(spanned).alias("day")).agg(F.collect_set(utc_date(F.col("day") * DAY))).first()[0]
-
-    trades = store.read(TRADES, days).withColumn("bucket", bucket_number("timestamp", width))
-    fresh = _stored_candles(trades.join(touched, ["pair", "bucket"], "left_semi"), interval, touched=True)
     stale = touched.select("pair", utc_time(start).alias("timestamp"), utc_date(start).alias("trade_date"))
-    store.merge(CANDLES, stale, fresh)
+    store.merge(CANDLES, stale, _stored_candles(trades, interval, touched=True))
+
+
+def _days_of_buckets(buckets: DataFrame, width: int) -> list[dt.date]:
+    start = F.col("bucket") * width
+    days = F.sequence(bucket_number(start, DAY), bucket_number(start + (width - 1), DAY))
+    spanned = buckets.select(F.explode(days).alias("day"))
+    return partitions_of(TRADES, spanned.withColumn("trade_date", utc_date(F.col("day") * DAY)))
 
 
 def _stored_candles(trades: DataFrame, interval: str, touched: bool) -> DataFrame:
-    return candles(trades, interval).withColumns({"touched": F.lit(touched), "trade_date": F.to_date("timestamp")})
+    built = candles(trades, interval)
+    return built.withColumns({"touched": F.lit(touched), "trade_date": F.to_date("timestamp")})

@@ -1,4 +1,4 @@
-"""Joins that stay balanced when one key holds a large share of the rows."""
+"""Joins that broadcast only what has been measured, and stay balanced when one key holds many rows."""
 
 import operator
 from collections.abc import Sequence
@@ -9,8 +9,20 @@ from pyspark.sql import functions as F
 
 from tallymill.runtime import BROADCAST_BYTES, materialize, setting
 
-# What a row costs in a broadcast hash table, apart from its fields.
+# What a row costs in a broadcast hash table, apart from the bytes of its strings.
 _ROW_OVERHEAD_BYTES = 48
+_FIELD_BYTES = 16
+
+
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Measure a table of plain columns against the broadcast limit. It should be cheap to read twice."""
+    byte_count = rows.agg(F.sum(_row_bytes(rows))).first()[0] or 0
+    return byte_count <= setting(rows.sparkSession, BROADCAST_BYTES)
+
+
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    """Mark a table for broadcast if it ``fits_broadcast``, which spares the other side its shuffle."""
+    return F.broadcast(rows) if fits_broadcast(rows) else rows
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -20,7 +32,9 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return left.join(right.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
 
 
-def attach(rows: DataFrame, facts: DataFrame, keys: Sequence[str], weight: str, how: str = "inner") -> DataFrame:
+def attach(
+    rows: DataFrame, facts: DataFrame, keys: Sequence[str], weight: str, how: str = "inner"
+) -> DataFrame:
     """Add to every row the facts of its key, by an ``inner`` or ``left`` join.
 
     ``facts`` has one row of plain columns per key; its ``weight`` column tells about how many
@@ -37,10 +51,11 @@ def attach(rows: DataFrame, facts: DataFrame, keys: Sequence[str], weight: str,
 
     # A key may use as much of the limit as it has of the weight, so together they stay within it.
     hot = facts.filter(row_bytes <= F.col(weight) * (limit / (total_weight or 1)))
+    hot_rows = join_null_safe(rows, F.broadcast(hot), keys)
     cold_rows = join_null_safe(rows, F.broadcast(hot.select(*keys)), keys, "left_anti")
-    return join_null_safe(rows, F.broadcast(hot), keys).unionByName(join_null_safe(cold_rows, facts, keys, how))
+    return hot_rows.unionByName(join_null_safe(cold_rows, facts, keys, how))
 
 
 def _row_bytes(rows: DataFrame) -> Column:
     texts = (F.coalesce(F.octet_length(name), F.lit(0)) for name, kind in rows.dtypes if kind == "string")
-    return sum(texts, F.lit(_ROW_OVERHEAD_BYTES + 16 * len(rows.columns)).cast("long"))
+    return sum(texts, F.lit(_ROW_OVERHEAD_BYTES + _FIELD_BYTES * len(rows.columns)).cast("long"))

@@ -1,35 +1,49 @@
-"""Running values over ordered groups of any size.
+"""Windows over ordered groups of any size.
 
-A plain window sends a whole group to one task. Here an oversized group is first cut into
-*blocks* of consecutive rows, at cut points taken from a sample, so that the blocks are about
-equal however the rows bunch up. Windows run inside the blocks. What each block inherits from
-the earlier ones is worked out from one summary row per block, and added afterwards. The
-sample only decides where the cuts fall; the results are those of the plain window.
+A plain window sends a whole group to one task. Here the groups are measured first, and the
+oversized ones are cut into *blocks* of consecutive rows. The cuts come from a sample, so the
+blocks are about equal however the rows bunch up. Rows are shuffled once, by group and block,
+and windows run inside the blocks. What a block inherits from the earlier ones is worked out
+from one summary row per block. The sample only decides where the cuts fall; the results are
+those of the plain window.
+
+    split_groups(ticks, ["pair"], ["timestamp", "trade_id"]).with_running(peak=running_max(price)).rows
 """
 
 import itertools
 import math
+import operator
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
+from functools import reduce
+from typing import Self
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tallymill.operators.joins import join_null_safe
-from tallymill.runtime import BLOCK_ROWS, materialize, setting
+from tallymill.runtime import BLOCK_ROWS, cores, materialize, setting
 
 BLOCK = "_block"
+# How many equal input rows a row stands for.
+COPIES = "_copies"
 
 # Blocks grow with the input so that there are about this many cuts at most. That bounds the
-# tables with one row per cut, which are broadcast.
-_MAX_CUTS = 1_000_000
+# sample, and the tables with one row per cut, which are broadcast.
+_MOST_CUTS = 250_000
 _SAMPLES_PER_BLOCK = 16
+# A smaller input is still shared among this many tasks, in blocks of at least this many rows.
+_FEWEST_TASKS = 8
+_FEWEST_BLOCK_ROWS = 8_192
+_BLOCKS_PER_TASK = 8
+# Groups are measured in lots, by a hash of their key. No group is larger than its lot.
+_LOTS = 4_096
 
 
 @dataclass(frozen=True)
 class Running:
-    """A value that is accumulated along a group's order."""
+    """A value that is accumulated along a group's order, up to and including the row and its ties."""
 
     value: Column
     # The window function that accumulates values.
@@ -38,111 +52,138 @@ class Running:
     summarize: Callable[[Column, Column], Column]
     # Joins what the earlier blocks gave with what the row's own block gave; either may be null.
     combine: Callable[[Column, Column], Column]
-    inclusive: bool = True
     backward: bool = False
 
 
-def running_sum(value: Column, inclusive: bool = True, backward: bool = False) -> Running:
-    """The sum up to the row, or from it to the group's end; 0 if there is nothing to add."""
+def running_sum(value: Column, backward: bool = False) -> Running:
+    """The sum from the group's start, or ``backward`` from its end; 0 if there is nothing to add."""
     return Running(
         value,
         accumulate=F.sum,
         summarize=lambda values, _: F.sum(values),
         combine=lambda earlier, own: F.coalesce(earlier, F.lit(0)) + F.coalesce(own, F.lit(0)),
-        inclusive=inclusive,
         backward=backward,
     )
 
 
 def running_max(value: Column) -> Running:
-    """The greatest value up to and including the row."""
+    """The greatest value so far."""
     return Running(value, accumulate=F.max, summarize=lambda values, _: F.max(values), combine=F.greatest)
 
 
-def last_known(value: Column, inclusive: bool = True) -> Running:
+def last_known(value: Column) -> Running:
     """The latest value that is not null."""
     return Running(
         value,
         accumulate=lambda values: F.last(values, ignorenulls=True),
         summarize=lambda values, position: F.max_by(values, F.when(values.isNotNull(), position)),
         combine=lambda earlier, own: F.coalesce(own, earlier),
-        inclusive=inclusive,
     )
 
 
-def previous(value: Column) -> Running:
-    """The preceding row's value, which must never be null."""
-    return last_known(value, inclusive=False)
-
-
 @dataclass(frozen=True)
 class OrderedGroups:
-    """Rows with a ``BLOCK`` number that rises along their group's order. See ``split_groups``."""
+    """Rows with a ``BLOCK`` number that rises along their group's order. All steps share one shuffle."""
 
     rows: DataFrame
     by: Sequence[str]
     order: Sequence[str]
-    cut_count: int
-
-    def with_running(self, **columns: Running) -> DataFrame:
-        """The rows with one more column for each running value."""
-        return self.extended(**columns).rows.drop(BLOCK)
-
-    def extended(self, **columns: Running) -> "OrderedGroups":
-        """The same groups with running values added, for further running values to build on."""
-        rows = self.rows.withColumns({name: running.value for name, running in columns.items()})
-        block = [*self.by, BLOCK] if self.cut_count else self.by
-        result = rows.withColumns(
-            {
-                name: running.accumulate(F.col(name)).over(_frame(block, self.order, running, running.inclusive))
-                for name, running in columns.items()
-            }
-        )
-        inherited = {name: F.lit(None) for name in columns}
+    # The row before each cut, with the number of the block after it. None if nothing was cut.
+    cuts: DataFrame | None = None
+    cut_count: int = 0
+    # Whether the rows at some one position were too many for a block.
+    crowded: bool = False
+
+    @property
+    def block_key(self) -> list[str]:
+        """The columns by which the rows are shuffled."""
+        return [*self.by, BLOCK] if self.cut_count else list(self.by)
+
+    def where(self, condition: Column) -> Self:
+        """Keep the rows that meet a condition on their own columns."""
+        return replace(self, rows=self.rows.filter(condition))
+
+    def with_previous(self, **columns: str) -> Self:
+        """Add input columns of the preceding row under new names.
+
+        The row before a cut visits the next block, as the predecessor of its first row.
+        """
+        rows = self.rows.unionByName(self.cuts, allowMissingColumns=True) if self.cut_count else self.rows
+        in_order = _window(self.block_key, self.order)
+        lagged = rows.withColumns({name: F.lag(column).over(in_order) for name, column in columns.items()})
+        is_visitor = F.isnull(COPIES)
+        return replace(self, rows=lagged.filter(~is_visitor))
+
+    def without_copies(self, *ties: str) -> Self:
+        """Keep one of the rows that are equal in the order columns and ``ties``, which are never null."""
+        key = [*self.order, *ties]
+        in_order = _window(self.block_key, key)
+        is_copy = reduce(operator.and_, (F.col(name).eqNullSafe(F.lag(name).over(in_order)) for name in key))
+        marked = self.rows.withColumn("_is_copy", is_copy)
+        return replace(self, rows=marked.filter(~F.col("_is_copy")).drop("_is_copy"))
+
+    def with_running(self, **columns: Running) -> Self:
+        """Add one column for each running value."""
+        values = self.rows.withColumns({name: running.value for name, running in columns.items()})
+        within_block = {
+            name: running.accumulate(F.col(name)).over(_window(self.block_key, self.order, running.backward))
+            for name, running in columns.items()
+        }
+        rows = values.withColumns(within_block)
+        inherited = dict.fromkeys(columns, F.lit(None))
         if self.cut_count:
-            result = self.join_per_block(result, self._inheritance(rows, columns))
-            inherited = {name: F.col(f"_earlier_{name}") for name in columns}
+            rows = self.join_per_block(rows, self._inheritance(values, columns))
+            inherited = {name: F.col(f"_inherited_{name}") for name in columns}
         combined = {name: running.combine(inherited[name], F.col(name)) for name, running in columns.items()}
-        return replace(self, rows=result.withColumns(combined).select(rows.columns))
+        return replace(self, rows=rows.withColumns(combined).select(values.columns))
 
     def join_per_block(self, rows: DataFrame, per_block: DataFrame) -> DataFrame:
         """Add a table with one row per block to the rows of split groups; other rows get nulls."""
         counted = per_block.withColumn("_blocks", F.count("*").over(Window.partitionBy(*self.by)))
         split = counted.filter(F.col("_blocks") > 1).drop("_blocks")
-        return join_null_safe(rows, _per_cut(split, self.cut_count), [*self.by, BLOCK], "left")
+        return join_null_safe(rows, _per_cut(split, self.cut_count), self.block_key, "left")
 
-    def _inheritance(self, rows: DataFrame, columns: dict[str, Running]) -> DataFrame:
+    def _inheritance(self, values: DataFrame, columns: dict[str, Running]) -> DataFrame:
+        """What the running values have reached when each block starts."""
         position = F.struct(*self.order)
-        summaries = rows.groupBy(*self.by, BLOCK).agg(
+        summaries = values.groupBy(self.block_key).agg(
             *(running.summarize(F.col(name), position).alias(name) for name, running in columns.items())
         )
-        earlier = (
-            running.accumulate(F.col(name))
-            .over(_frame(self.by, [BLOCK], running, inclusive=False))
-            .alias(f"_earlier_{name}")
-            for name, running in columns.items()
-        )
-        return summaries.select(*self.by, BLOCK, *earlier)
 
+        def inherited(name: str, running: Running) -> Column:
+            earlier = _window(self.by, [BLOCK], running.backward).rowsBetween(Window.unboundedPreceding, -1)
+            return running.accumulate(F.col(name)).over(earlier).alias(f"_inherited_{name}")
+
+        return summaries.select(*self.block_key, *itertools.starmap(inherited, columns.items()))
 
-def split_groups(
-    rows: DataFrame, by: Sequence[str], order: Sequence[str], sized_by: DataFrame | None = None
-) -> OrderedGroups:
-    """Cut the oversized groups of ``rows`` into blocks. ``order`` must be unique within a group.
 
-    Choosing the cuts reads the key columns twice. If ``rows`` are costly, ``sized_by`` can name
-    a cheaper table with the same keys, such as the rows before their copies were dropped.
+def split_groups(rows: DataFrame, by: Sequence[str], order: Sequence[str]) -> OrderedGroups:
+    """Cut the oversized groups of ``rows`` into blocks.
+
+    That takes up to two passes, so ``rows`` should be a plain scan or materialized. Rows at one
+    position of ``order`` stay together. If they are too many for a block, the result is marked
+    ``crowded``, and equal rows are first merged into one that counts its ``COPIES``.
     """
-    keys = (rows if sized_by is None else sized_by).select(*by, *order)
-    row_count = keys.count()
-    block_rows = max(setting(rows.sparkSession, BLOCK_ROWS), math.ceil(row_count / _MAX_CUTS))
-    if row_count > block_rows:
-        cuts = materialize(_cut_points(keys, by, order, block_rows))
-        cut_count, most_cuts = cuts.agg(F.sum(F.size("_cuts")), F.max(F.size("_cuts"))).first()
-        if cut_count:
-            with_cuts = join_null_safe(rows, _per_cut(cuts, cut_count), by, "left")
-            return OrderedGroups(_number_blocks(with_cuts, order, most_cuts), by, order, cut_count)
-    return OrderedGroups(rows.withColumn(BLOCK, F.lit(0)), by, order, cut_count=0)
+    single = rows.withColumns({COPIES: F.lit(1), BLOCK: F.lit(0)})
+    block_rows = _block_rows(rows, by)
+    if block_rows is None:
+        return OrderedGroups(single, by, order)
+
+    cuts = materialize(_cut_rows(rows, by, order, block_rows))
+    cut_count, most_cuts, crowded = cuts.agg(F.count("*"), F.max(BLOCK), F.bool_or("_crowded")).first()
+    if not cut_count:
+        return OrderedGroups(single, by, order)
+
+    counted = rows.groupBy(rows.columns).agg(F.count("*").alias(COPIES)) if crowded else single
+    positions = cuts.groupBy(*by).agg(F.sort_array(F.collect_list(F.struct(*order))).alias("_cuts"))
+    with_cuts = join_null_safe(counted, _per_cut(positions, cut_count), by, "left")
+    numbered = _number_blocks(with_cuts, order, most_cuts)
+    return OrderedGroups(numbered, by, order, cuts.drop("_crowded"), cut_count, crowded)
+
+
+def has_oversized_group(rows: DataFrame, by: Sequence[str]) -> bool:
+    """Whether some group may be too large for a plain window. Takes one pass over the keys."""
+    return _block_rows(rows, by) is not None
 
 
 def with_overall_totals(
@@ -166,32 +207,51 @@ def with_overall_totals(
     return ranged.withColumns(running).drop(BLOCK), grand_totals
 
 
-def _frame(partition: Sequence[str], order: Sequence[str], running: Running, inclusive: bool) -> WindowSpec:
-    direction = F.desc if running.backward else F.asc
-    window = Window.partitionBy(*partition).orderBy(*map(direction, order))
-    return window.rowsBetween(Window.unboundedPreceding, 0 if inclusive else -1)
+def _window(partition: Sequence[str], order: Sequence[str], backward: bool = False) -> WindowSpec:
+    direction = F.desc if backward else F.asc
+    return Window.partitionBy(*partition).orderBy(*map(direction, order))
 
 
 def _per_cut(table: DataFrame, cut_count: int) -> DataFrame:
     """Broadcast a table of one or two entries per cut, unless the sample gave far more cuts than planned."""
-    return F.broadcast(table) if cut_count <= 2 * _MAX_CUTS else table
-
-
-def _cut_points(keys: DataFrame, by: Sequence[str], order: Sequence[str], block_rows: int) -> DataFrame:
-    """For each oversized group, the sorted positions at which a new block starts."""
-    samples_per_block = min(_SAMPLES_PER_BLOCK, block_rows)
-    draw = F.shiftrightunsigned(F.xxhash64(*by, *order), 2)
-    sample = keys.filter(draw < 2**62 // block_rows * samples_per_block).distinct()
-    numbered = sample.withColumn("_number", F.row_number().over(Window.partitionBy(*by).orderBy(*order)))
-    starts = numbered.filter(F.col("_number") % samples_per_block == 0)
-    return starts.groupBy(*by).agg(F.sort_array(F.collect_list(F.struct(*order))).alias("_cuts"))
+    return F.broadcast(table) if cut_count <= 2 * _MOST_CUTS else table
+
+
+def _block_rows(rows: DataFrame, by: Sequence[str]) -> int | None:
+    """The size of the blocks to cut, or None if every group fits the limit and one task's fair share."""
+    lots = rows.groupBy(F.pmod(F.xxhash64(*by), F.lit(_LOTS))).count()
+    row_count, largest = lots.agg(F.sum("count"), F.max("count")).first()
+    if not row_count:
+        return None
+    limit = setting(rows.sparkSession, BLOCK_ROWS)
+    fair_share = row_count // max(cores(rows.sparkSession), _FEWEST_TASKS)
+    if largest <= min(limit, max(fair_share, _FEWEST_BLOCK_ROWS)):
+        return None
+    wanted = min(limit, max(fair_share // _BLOCKS_PER_TASK, _FEWEST_BLOCK_ROWS))
+    return max(wanted, math.ceil(row_count / _MOST_CUTS))
+
+
+def _cut_rows(rows: DataFrame, by: Sequence[str], order: Sequence[str], block_rows: int) -> DataFrame:
+    """Evenly spaced rows of a sample, one per position. A position that comes up twice is ``_crowded``."""
+    spacing = min(_SAMPLES_PER_BLOCK, block_rows)
+    in_order = _window(by, order)
+    sample = rows.sample(spacing / block_rows, seed=0).withColumn(BLOCK, F.row_number().over(in_order))
+    position = F.struct(*order)
+    spaced = sample.filter(F.col(BLOCK) % spacing == 0).withColumns(
+        {
+            "_repeated": position.eqNullSafe(F.lag(position).over(in_order)),
+            "_crowded": position.eqNullSafe(F.lead(position).over(in_order)),
+        }
+    )
+    distinct = spaced.filter(~F.col("_repeated")).drop("_repeated")
+    return distinct.withColumn(BLOCK, F.row_number().over(in_order))
 
 
 def _number_blocks(rows: DataFrame, order: Sequence[str], most_cuts: int) -> DataFrame:
-    """Count the cuts at or before each row, by a binary search with one projection per step."""
+    """Count the cuts before each row, by a binary search with one projection per step."""
     rows = rows.withColumns({BLOCK: F.lit(0), "_position": F.struct(*order)})
     for level in reversed(range(most_cuts.bit_length())):
         further = F.col(BLOCK) + (1 << level)
-        reached = F.get("_cuts", further - 1) <= F.col("_position")
-        rows = rows.withColumn(BLOCK, F.when(reached, further).otherwise(F.col(BLOCK)))
+        passed = F.get("_cuts", further - 1) < F.col("_position")
+        rows = rows.withColumn(BLOCK, F.when(passed, further).otherwise(F.col(BLOCK)))
     return rows.drop("_cuts", "_position")

@@ -1,13 +1,12 @@
 """Groups of trades that follow the market's activity instead of the clock."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallymill.functions.integers import EXACT
-from tallymill.functions.times import bucket_start, epoch_micros, interval_micros, utc_time
+from tallymill.functions.times import bucket_number, bucket_start, epoch_micros, interval_micros, utc_time
 from tallymill.functions.trades import notional, total, trade_type
 from tallymill.operators.ordered import running_sum, split_groups
-from tallymill.operators.trades.ticks import in_trade_order, priced, without_copies
+from tallymill.operators.trades.ticks import in_trade_order, priced
 
 
 def notional_bars(ticks: DataFrame, bar_amount: int) -> DataFrame:
@@ -19,33 +18,26 @@ def notional_bars(ticks: DataFrame, bar_amount: int) -> DataFrame:
     if bar_amount <= 0:
         raise ValueError("The amount of a bar must be positive")
     amount = F.coalesce(notional().cast("long"), F.lit(0))
-    trades = in_trade_order(priced(ticks), "price", "quantity").with_running(
-        earlier_amount=running_sum(amount.cast(EXACT), inclusive=False), number=running_sum(F.lit(1))
-    )
-    bar_no = F.call_function("div", F.col("earlier_amount"), F.lit(bar_amount))
-    return trades.groupBy("pair", bar_no.alias("bar_no")).agg(
-        utc_time(F.min("timestamp")).alias("start_time"),
-        utc_time(F.max("timestamp")).alias("end_time"),
-        F.max("price").alias("high"),
-        F.min("price").alias("low"),
-        F.min_by("price", "number").alias("open"),
-        F.max_by("price", "number").alias("close"),
-        F.count("*").alias("num_trades"),
-        F.sum(amount).alias("amount"),
+    # Whole bars and remainders are summed apart, so that a pair's total may pass 64 bits.
+    whole, remainder = bucket_number(amount, bar_amount), F.pmod(amount, F.lit(bar_amount))
+    trades = (
+        in_trade_order(priced(ticks), "price", "quantity")
+        .without_copies()
+        .with_running(wholes=running_sum(whole), rests=running_sum(remainder), number=running_sum(F.lit(1)))
     )
+    bar_no = F.col("wholes") - whole + bucket_number(F.col("rests") - remainder, bar_amount)
+    bars = trades.rows.groupBy("pair", bar_no.alias("bar_no"))
+    return bars.agg(*_bar_values("number"), F.sum(amount).alias("amount"))
 
 
 def taker_orders(ticks: DataFrame) -> DataFrame:
     """The incoming orders: runs of consecutive trade ids that share a time and a maker side."""
-    fills = ticks.withColumn("trade_type", trade_type())
-    moment = ["pair", "timestamp", "trade_type"]
-    trades = without_copies(fills, "trade_type", "price", "quantity")
-    numbered = split_groups(trades, moment, ["trade_id"], sized_by=fills).with_running(
-        earlier_fills=running_sum(F.lit(1), inclusive=False)
-    )
+    moment = ["timestamp", "pair", "trade_type"]
+    fills = ticks.withColumn("trade_type", trade_type()).select(*moment, "trade_id", "price", "quantity")
+    numbered = split_groups(fills, moment, ["trade_id"]).without_copies().with_running(number=running_sum(F.lit(1)))
     # Id and fill number rise in step within a run, so their difference names it.
-    run = (F.col("trade_id") - F.col("earlier_fills")).alias("run")
-    levels = numbered.groupBy(*moment, run, "price").agg(
+    run = (F.col("trade_id") - (F.col("number") - 1)).alias("run")
+    levels = numbered.rows.groupBy(*moment, run, "price").agg(
         F.min("trade_id").alias("first_trade_id"),
         F.max("trade_id").alias("last_trade_id"),
         F.sum("quantity").alias("quantity"),
@@ -60,8 +52,9 @@ def taker_orders(ticks: DataFrame) -> DataFrame:
         F.min("price").alias("low"),
         F.count("price").alias("price_levels"),
     )
-    identity = ["pair", "first_trade_id", "last_trade_id", "trade_type", utc_time("timestamp").alias("timestamp")]
-    return orders.select(*identity, "quantity", "quote_qty", "high", "low", "price_levels")
+    identity = ["pair", "first_trade_id", "last_trade_id", "trade_type"]
+    time = utc_time("timestamp").alias("timestamp")
+    return orders.select(*identity, time, "quantity", "quote_qty", "high", "low", "price_levels")
 
 
 def trade_bursts(ticks: DataFrame, pause: str) -> DataFrame:
@@ -97,3 +90,15 @@ def join_bursts(bursts: DataFrame, pause: str) -> DataFrame:
         F.sum("volume").alias("volume"),
     )
     return joined.drop("burst")
+
+
+def _bar_values(order: str) -> list[Column]:
+    return [
+        utc_time(F.min("timestamp")).alias("start_time"),
+        utc_time(F.max("timestamp")).alias("end_time"),
+        F.max("price").alias("high"),
+        F.min("price").alias("low"),
+        F.min_by("price", order).alias("open"),
+        F.max_by("price", order).alias("close"),
+        F.count("*").alias("num_trades"),
+    ]

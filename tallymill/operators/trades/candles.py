@@ -10,11 +10,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallymill.functions.times import bucket_start, epoch_micros, interval_micros, utc_time
-from tallymill.functions.trades import notional, total, trade_type
+from tallymill.functions.trades import SIDES, notional, total, trade_type
 from tallymill.operators.trades.ticks import priced, without_copies
 
 PRICES = ["high", "low", "open", "close"]
 CANDLE_VALUES = "high double, low double, open double, close double, num_trades bigint, volume double"
+# Where a candle's first and last trade stand in trade order.
+CANDLE_ENDS = ", ".join(f"{end} struct<timestamp: bigint, trade_id: bigint>" for end in ("opened", "closed"))
 
 
 def candle_values(order: Column) -> list[Column]:
@@ -42,51 +44,77 @@ def candles(
     With a ``seed``, ``random`` is the price of one repeatably drawn trade. ``sums`` names further
     amounts to total. Turn ``unique_ids`` off if one id may stand for several prices, or be null;
     such ties then go by price. Ticks without a time are left out.
+    """
+    sums = sums or {}
+    draw = F.xxhash64(F.lit(seed or 0).cast("long"), *by, "timestamp", "trade_id", "price")
+    parts = candle_parts(
+        ticks.withColumn("draw", draw),
+        interval,
+        by,
+        F.min_by("price", "draw").alias("random"),
+        F.min("draw").alias("draw"),
+        *(total(amount).alias(name) for name, amount in sums.items()),
+        ties=[] if unique_ids else ["price"],
+    )
+    whole = merge_parts(
+        parts, by, F.min_by("random", "draw").alias("random"), *(F.sum(name).alias(name) for name in sums)
+    )
+    drawn = [] if seed is None else ["random"]
+    return whole.select(*by, "timestamp", *PRICES, *drawn, "num_trades", "volume", *sums)
+
+
+def candle_parts(
+    ticks: DataFrame, interval: str, by: Sequence[str], *aggregates: Column, ties: Sequence[str] = ()
+) -> DataFrame:
+    """One or a few partial candles per bucket, each with the positions at which it ``opened`` and ``closed``.
 
     Time and id together exceed 64 bits, and Spark would sort all ticks to aggregate by such an
-    order. So the first step keeps ticks apart by the high bits of their id, which rarely differ
-    within a bucket, and orders the rest by one integer. That needs only a hash table.
+    order. So ticks are kept apart by the high bits of their id, which rarely differ within a
+    bucket, and the rest of the order fits one integer. That needs only a hash table.
     """
     width = interval_micros(interval)
-    sums = sums or {}
-    ties = [] if unique_ids else ["price"]
     id_bits = 63 - (width - 1).bit_length()
+    low_bits = (1 << id_bits) - 1
     trade_id = F.col("trade_id").cast("long")
-    low_id = F.coalesce(trade_id.bitwiseAND((1 << id_bits) - 1), F.lit(0))
+    low_id = F.coalesce(trade_id.bitwiseAND(low_bits), F.lit(0))
     placed = ticks.filter(F.isnotnull("timestamp")).withColumns(
         {
-            "timestamp": bucket_start("timestamp", width),
-            "high_id": F.shiftright(trade_id, id_bits),
+            "start": bucket_start("timestamp", width),
+            "high_id": trade_id - low_id,
             "place": F.shiftleft(F.pmod("timestamp", F.lit(width)), id_bits) + low_id,
-            "draw": F.xxhash64(F.lit(seed or 0).cast("long"), *by, "timestamp", "trade_id", "price"),
         }
     )
-    parts = placed.groupBy(*by, "timestamp", "high_id", *ties).agg(
+
+    def position(place: Column) -> Column:
+        return F.struct(
+            (F.col("start") + F.shiftright(place, id_bits)).alias("timestamp"),
+            (F.col("high_id") + place.bitwiseAND(low_bits)).alias("trade_id"),
+            *ties,
+        )
+
+    parts = placed.groupBy(*by, "start", "high_id", *ties).agg(
         *candle_values(F.col("place")),
-        F.min("place").alias("first_place"),
-        F.max("place").alias("last_place"),
-        F.min_by("price", "draw").alias("random"),
-        F.min("draw").alias("draw"),
-        *(total(amount).alias(name) for name, amount in sums.items()),
+        position(F.min("place")).alias("opened"),
+        position(F.max("place")).alias("closed"),
+        *aggregates,
     )
+    return parts.withColumn("timestamp", utc_time("start")).drop("start", "high_id", *ties)
 
-    def full_order(place: str) -> Column:
-        return F.struct(F.shiftright(place, id_bits), "high_id", place, *ties)
 
-    whole = parts.groupBy(*by, "timestamp").agg(
-        *_merged_values(full_order("first_place"), full_order("last_place")),
-        F.min_by("random", "draw").alias("random"),
-        *(F.sum(name).alias(name) for name in sums),
+def merge_parts(parts: DataFrame, by: Sequence[str], *aggregates: Column) -> DataFrame:
+    """One candle per bucket from any partial candles of different trades. It can be merged again."""
+    return parts.groupBy(*by, "timestamp").agg(
+        *_merged_values("opened", "closed"),
+        F.min("opened").alias("opened"),
+        F.max("closed").alias("closed"),
+        *aggregates,
     )
-    drawn = [] if seed is None else ["random"]
-    return whole.select(*by, utc_time("timestamp").alias("timestamp"), *PRICES, *drawn, "num_trades", "volume", *sums)
 
 
 def coarser_candles(finer: DataFrame, interval: str, by: Sequence[str] = ("pair",)) -> DataFrame:
     """Candles at ``interval``, from candles at an interval that divides it."""
     start = bucket_start(epoch_micros("timestamp"), interval_micros(interval))
-    time = F.col("timestamp")
-    merged = finer.groupBy(*by, start.alias("start")).agg(*_merged_values(time, time))
+    merged = finer.groupBy(*by, start.alias("start")).agg(*_merged_values("timestamp", "timestamp"))
     return merged.withColumn("start", utc_time("start")).withColumnRenamed("start", "timestamp")
 
 
@@ -97,9 +125,9 @@ def rolling_candles(steps: DataFrame, step: str, count: int, by: Sequence[str] =
     """
     width = F.lit(interval_micros(step)).cast("long")
     start = epoch_micros("timestamp")
-    windows = steps.withColumn("window_end", F.explode(F.sequence(start + width, start + count * width, width)))
-    time = F.col("timestamp")
-    merged = windows.groupBy(*by, "window_end").agg(*_merged_values(time, time))
+    ends = F.sequence(start + width, start + count * width, width)
+    windows = steps.withColumn("window_end", F.explode(ends))
+    merged = windows.groupBy(*by, "window_end").agg(*_merged_values("timestamp", "timestamp"))
     return merged.withColumn("window_end", utc_time("window_end"))
 
 
@@ -129,24 +157,24 @@ def side_bars(ticks: DataFrame, interval: str, by: Sequence[str] = ("pair",)) ->
 
     Copies count each time. The price is null where no quantity was traded.
     """
-    start = bucket_start("timestamp", interval_micros(interval))
-    bars = (
-        ticks.filter(F.isnotnull("timestamp"))
-        .groupBy(*by, trade_type().alias("trade_type"), start.alias("timestamp"))
-        .agg(
-            total("quantity").alias("quantity"),
-            total(notional()).alias("quote_qty"),
-            F.count("*").alias("num_trades"),
-        )
+    single_trades = ticks.filter(F.isnotnull("timestamp")).withColumns(
+        {
+            "trade_type": trade_type(),
+            "timestamp": bucket_start("timestamp", interval_micros(interval)),
+            "quote_qty": notional(),
+            "num_trades": F.lit(1),
+        }
     )
-    return bars.select(
-        *by,
-        "trade_type",
-        utc_time("timestamp").alias("timestamp"),
-        F.try_divide("quote_qty", "quantity").alias("price"),
-        "quantity",
-        "quote_qty",
-        "num_trades",
+    return merge_side_bars(single_trades, by).withColumn("timestamp", utc_time("timestamp"))
+
+
+def merge_side_bars(bars: DataFrame, by: Sequence[str] = ("pair",)) -> DataFrame:
+    """One bar per maker side and bucket from any partial bars of different trades."""
+    return bars.groupBy(*by, "trade_type", "timestamp").agg(
+        F.try_divide(total("quote_qty"), total("quantity")).alias("price"),
+        total("quantity").alias("quantity"),
+        total("quote_qty").alias("quote_qty"),
+        F.sum("num_trades").alias("num_trades"),
     )
 
 
@@ -155,13 +183,13 @@ def with_side_amounts(pair_candles: DataFrame, pair_side_bars: DataFrame) -> Dat
     amounts = pair_side_bars.groupBy("pair", "timestamp").agg(
         *(
             total(F.when(F.col("trade_type") == side, F.col("quote_qty"))).alias(f"{side}_quote_qty")
-            for side in ("buyer", "seller")
+            for side in SIDES
         )
     )
     return pair_candles.join(amounts, ["pair", "timestamp"])
 
 
-def _merged_values(opening_order: Column, closing_order: Column) -> list[Column]:
+def _merged_values(opening_order: str, closing_order: str) -> list[Column]:
     return [
         F.max("high").alias("high"),
         F.min("low").alias("low"),

@@ -1,5 +1,7 @@
 """How much was traded, by which side, at which prices and in what sizes."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -8,9 +10,11 @@ from tallymill.functions.trades import notional, side_quantities, total, trade_t
 from tallymill.operators.joins import attach
 from tallymill.operators.ranking import top_per_group
 from tallymill.operators.sketches import approx_quantiles
-from tallymill.operators.trades.ticks import priced, without_copies
+from tallymill.operators.trades.id_sets import id_count, id_sets
+from tallymill.operators.trades.ticks import TRADE_ORDER, priced, without_copies
 
 _SIDE = ["pair", "trade_type"]
+_LOTS_PER_PLACE = 8
 
 
 def order_flow_balance(ticks: DataFrame, interval: str) -> DataFrame:
@@ -22,12 +26,13 @@ def order_flow_balance(ticks: DataFrame, interval: str) -> DataFrame:
         .groupBy("pair", start.alias("start"))
         .agg(*(total(quantity).alias(name) for name, quantity in sides.items()))
     )
+    both_sides = F.col("buyer_quantity") + F.col("seller_quantity")
     so_far = Window.partitionBy("pair").orderBy("start").rowsBetween(Window.unboundedPreceding, 0)
     return buckets.select(
         "pair",
         utc_time("start").alias("timestamp"),
         *sides,
-        F.try_divide("buyer_quantity", F.col("buyer_quantity") + F.col("seller_quantity")).alias("buyer_share"),
+        F.try_divide("buyer_quantity", both_sides).alias("buyer_share"),
         *(F.sum(name).over(so_far).alias(f"running_{name}") for name in sides),
     )
 
@@ -39,33 +44,23 @@ def volume_profile(ticks: DataFrame, bins: int = 20) -> DataFrame:
     ranges = dated.groupBy(day).agg(
         F.min("price").alias("day_low"), F.max("price").alias("day_high"), F.count("*").alias("rows")
     )
-    trades = attach(without_copies(dated, "trade_date", "price", "quantity", "is_buyer_maker"), ranges, day, "rows")
+    trades = without_copies(dated, "trade_date", "price", "quantity", "is_buyer_maker")
     level = F.try_divide(F.col("price") - F.col("day_low"), F.col("day_high") - F.col("day_low"))
     price_bin = F.least(F.floor(F.coalesce(level, F.lit(0)) * bins), F.lit(bins - 1)).cast("int")
-    return trades.groupBy(*day, price_bin.alias("price_bin"), "day_low", "day_high").agg(
-        F.count("*").alias("num_trades"),
-        *(total(quantity).alias(name) for name, quantity in side_quantities().items()),
+    return (
+        attach(trades, ranges, day, "rows")
+        .groupBy(*day, price_bin.alias("price_bin"), "day_low", "day_high")
+        .agg(
+            F.count("*").alias("num_trades"),
+            *(total(quantity).alias(name) for name, quantity in side_quantities().items()),
+        )
     )
 
 
 def largest_trades(ticks: DataFrame, k: int = 10) -> DataFrame:
-    """The ``k`` largest trades by amount of each pair and maker side; ties go to the lower id.
-
-    A first pass deals the trades into lots and keeps each lot's largest. Those are different
-    trades, so nothing below the k-th of them can place, and only the few rows above it need
-    their copies dropped and be sorted.
-    """
-    sized = _with_sizes(ticks)
-    lots = sized.groupBy(*_SIDE, F.pmod(F.xxhash64("trade_id"), F.lit(8 * k))).agg(
-        F.max("notional").alias("largest"), F.count("*").alias("rows")
-    )
-    placed = lots.withColumn("place", F.row_number().over(Window.partitionBy(_SIDE).orderBy(F.desc("largest"))))
-    floors = placed.groupBy(_SIDE).agg(
-        F.max(F.when(F.col("place") == k, F.col("largest"))).alias("floor"), F.sum("rows").alias("rows")
-    )
-    contenders = attach(sized, floors, _SIDE, "rows").filter(F.isnull("floor") | (F.col("notional") >= F.col("floor")))
-    trades = without_copies(contenders, "trade_type", "price", "quantity", "notional")
-    largest = top_per_group(trades, _SIDE, [F.desc("notional"), "trade_id"], k)
+    """The ``k`` largest trades by amount of each pair and maker side; ties go to the lower id."""
+    sized = _with_sizes(ticks).select(*_SIDE, *TRADE_ORDER, "price", "quantity", "notional")
+    largest = _best_trades(sized, _SIDE, "notional", k)
     time = utc_time("timestamp").alias("timestamp")
     return largest.select(*_SIDE, "place", "trade_id", time, "price", "quantity", "notional")
 
@@ -78,24 +73,42 @@ def approx_size_quantiles(ticks: DataFrame) -> DataFrame:
 
 def hourly_sample(ticks: DataFrame, k: int, seed: int) -> DataFrame:
     """Up to ``k`` different trades of each pair and hour, drawn uniformly by a seeded hash of their id."""
-    hour = ["pair", "hour"]
-    trades = without_copies(ticks, "price", "quantity").withColumn("hour", bucket_start("timestamp", HOUR))
-    draw = F.xxhash64(F.lit(seed).cast("long"), "pair", "trade_id")
-    drawn = top_per_group(trades, hour, [draw, "trade_id"], k)
-    sizes = trades.groupBy(hour).agg(F.count("*").alias("hour_trades"))
-    counted = drawn.unionByName(sizes, allowMissingColumns=True).withColumn(
-        "hour_trades", F.max("hour_trades").over(Window.partitionBy(hour))
-    )
-    return counted.filter(F.isnotnull("place")).select(
+    hour = bucket_start("timestamp", HOUR).alias("hour")
+    draw = F.xxhash64(F.lit(seed).cast("long"), "pair", "trade_id").alias("draw")
+    entrants = ticks.select("pair", hour, "trade_id", "price", "quantity", draw)
+    return _best_trades(entrants, ["pair", "hour"], "draw", k).select(
         "pair",
         utc_time("hour").alias("timestamp"),
         F.col("place").alias("sample_no"),
-        "hour_trades",
+        F.col("group_trades").alias("hour_trades"),
         "trade_id",
         "price",
         "quantity",
     )
 
 
+def _best_trades(ticks: DataFrame, by: Sequence[str], score: str, k: int) -> DataFrame:
+    """Each group's ``k`` trades with the highest score, their ``place``, and the number of ``group_trades``.
+
+    A first pass deals the trades into lots and keeps each lot's best score. Those belong to
+    different trades, so nothing below the k-th of them can place. Only the few rows above it
+    need their copies dropped and be sorted.
+    """
+    lots = (
+        id_sets(ticks, by, F.max(score).alias("best"), F.count("*").alias("rows"))
+        .groupBy(*by, F.pmod("id_word", F.lit(_LOTS_PER_PLACE * k)))
+        .agg(F.max("best").alias("best"), F.sum("rows").alias("rows"), id_count().alias("trades"))
+    )
+    placed = lots.withColumn("place", F.row_number().over(Window.partitionBy(*by).orderBy(F.desc("best"))))
+    groups = placed.groupBy(*by).agg(
+        F.max(F.when(F.col("place") == k, F.col("best"))).alias("floor"),
+        F.sum("rows").alias("rows"),
+        F.sum("trades").alias("group_trades"),
+    )
+    contenders = attach(ticks, groups, by, "rows").filter(F.isnull("floor") | (F.col(score) >= F.col("floor")))
+    return top_per_group(contenders.drop("floor", "rows").distinct(), by, [F.desc(score), "trade_id"], k)
+
+
 def _with_sizes(ticks: DataFrame) -> DataFrame:
-    return ticks.dropna(subset=["price", "quantity"]).withColumns({"trade_type": trade_type(), "notional": notional()})
+    sizable = ticks.dropna(subset=["price", "quantity"])
+    return sizable.withColumns({"trade_type": trade_type(), "notional": notional()})

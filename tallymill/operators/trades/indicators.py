@@ -10,9 +10,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallymill.functions.times import bucket_number, epoch_micros, interval_micros
+from tallymill.functions.times import bucket_number, epoch_micros, interval_micros, utc_date
 from tallymill.operators.trades.candles import candles
-from tallymill.operators.trades.ticks import priced, without_copies
+from tallymill.operators.trades.id_sets import trade_counts
+from tallymill.operators.trades.ticks import priced
 
 # Weights within a stretch of an exponential average stay below this, far from overflow.
 _LARGEST_WEIGHT = 1e100
@@ -96,19 +97,15 @@ def realized_volatility(ticks: DataFrame, interval: str) -> DataFrame:
 
 def daily_ranking(ticks: DataFrame) -> DataFrame:
     """Every day's pairs, ranked by their number of priced trades and by close over open. Ties share a rank."""
-    days = candles(without_copies(priced(ticks), "price", "quantity"), "1d").select(
-        F.to_date("timestamp").alias("trade_date"),
-        "pair",
-        "num_trades",
-        "open",
-        "close",
-        (F.col("close") / F.col("open")).alias("price_ratio"),
-    )
-    day = Window.partitionBy("trade_date")
-    return days.withColumns(
+    day = ["trade_date", "pair"]
+    prices = candles(priced(ticks), "1d").withColumn("trade_date", F.to_date("timestamp"))
+    counts = trade_counts(priced(ticks).withColumn("trade_date", utc_date("timestamp")), day)
+    days = counts.join(prices.select(*day, "open", "close"), day)
+    rivals = Window.partitionBy("trade_date")
+    return days.withColumn("price_ratio", F.col("close") / F.col("open")).withColumns(
         {
-            "trade_share": F.col("num_trades") / F.sum("num_trades").over(day),
-            "activity_rank": F.rank().over(day.orderBy(F.desc("num_trades"))),
-            "gain_rank": F.rank().over(day.orderBy(F.desc("price_ratio"))),
+            "trade_share": F.col("num_trades") / F.sum("num_trades").over(rivals),
+            "activity_rank": F.rank().over(rivals.orderBy(F.desc("num_trades"))),
+            "gain_rank": F.rank().over(rivals.orderBy(F.desc("price_ratio"))),
         }
     )

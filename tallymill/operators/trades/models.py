@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tallymill.functions.times import HOUR, bucket_number, day_start, utc_time
 from tallymill.functions.trades import side_quantities
 from tallymill.operators.clustering import cluster_unit_square
-from tallymill.operators.ordered import last_known, previous
+from tallymill.operators.ordered import last_known
 from tallymill.operators.trades.candles import candles
 from tallymill.operators.trades.ticks import in_trade_order, priced, without_copies
 from tallymill.runtime import materialize
@@ -53,7 +53,8 @@ def predict_sides(ticks: DataFrame, first_day: dt.date) -> DataFrame:
     price, earlier_price = F.col("price"), F.col("earlier_price")
     trades = (
         in_trade_order(priced(ticks), "price", "is_buyer_maker")
-        .extended(earlier_price=previous(price), earlier_time=previous(F.col("timestamp")))
+        .with_previous(earlier_price="price", earlier_time="timestamp")
+        .without_copies("is_buyer_maker")
         .with_running(direction=last_known(F.when(price != earlier_price, F.signum(price - earlier_price))))
     )
     situation = {
@@ -63,7 +64,7 @@ def predict_sides(ticks: DataFrame, first_day: dt.date) -> DataFrame:
     }
     is_past = (F.col("timestamp") < day_start(first_day)).alias("is_past")
     described = materialize(
-        trades.withColumns(situation).select("pair", "trade_id", "is_buyer_maker", is_past, *situation)
+        trades.rows.withColumns(situation).select("pair", "trade_id", "is_buyer_maker", is_past, *situation)
     )
 
     seen = (

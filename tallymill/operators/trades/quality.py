@@ -6,13 +6,17 @@ from pyspark.sql import functions as F
 from tallymill.functions.times import HOUR, bucket_start, utc_date, utc_time
 from tallymill.functions.trades import notional
 from tallymill.operators.joins import attach
-from tallymill.operators.ordered import previous, running_sum, split_groups
-from tallymill.operators.trades.ticks import priced, without_copies
+from tallymill.operators.ordered import COPIES, running_sum, split_groups
+from tallymill.operators.trades.id_sets import trade_counts
+from tallymill.operators.trades.ticks import priced
+from tallymill.runtime import materialize
 
 # How far a stated amount may lie from price times quantity.
 ABSOLUTE_TOLERANCE = 1e-8
 RELATIVE_TOLERANCE = 1e-6
 
+_HOUR_KEY = ["pair", "hour"]
+
 
 def audit(ticks: DataFrame) -> DataFrame:
     """Per pair and day, the rows, the trades, and the trades with each kind of defect.
@@ -29,58 +33,75 @@ def audit(ticks: DataFrame) -> DataFrame:
     }
     # One bit per defect keeps the shuffled rows narrow.
     flags = sum(F.when(defect, 1 << bit).otherwise(0) for bit, defect in enumerate(defects.values()))
-    trades = ticks.groupBy("pair", "trade_id", "timestamp", flags.alias("flags")).count()
-    checked = _with_lower_neighbour(trades, ticks)
+    checked = _with_lower_neighbour(ticks.withColumn("flags", flags), "flags")
+    is_trade = ~F.col("trade_id").eqNullSafe(F.col("lower_id"))
+    has_defect = {name: F.getbit("flags", F.lit(bit)) == 1 for bit, name in enumerate(defects)}
+    has_defect["time_reversals"] = F.col("timestamp") < F.col("lower_time")
     return checked.groupBy("pair", utc_date("timestamp").alias("trade_date")).agg(
-        F.sum("count").alias("row_count"),
-        F.count("*").alias("trade_count"),
-        *(F.sum(F.getbit("flags", F.lit(bit))).alias(name) for bit, name in enumerate(defects)),
-        F.count_if(F.col("timestamp") < F.col("lower_time")).alias("time_reversals"),
+        F.sum(COPIES).alias("row_count"),
+        F.count_if(is_trade).alias("trade_count"),
+        *(F.count_if(is_trade & defect).alias(name) for name, defect in has_defect.items()),
     )
 
 
 def id_gaps(ticks: DataFrame) -> DataFrame:
     """The stretches of ids that each pair lacks, with the times of the trades on either side."""
-    trades = _with_lower_neighbour(without_copies(ticks), ticks)
-    return trades.filter(F.col("lower_id") + 1 < F.col("trade_id")).select(
-        "pair",
-        (F.col("lower_id") + 1).alias("first_missing_id"),
-        (F.col("trade_id") - 1).alias("last_missing_id"),
-        (F.col("trade_id") - 1 - F.col("lower_id")).alias("missing_count"),
-        utc_time("lower_time").alias("time_before"),
-        utc_time("timestamp").alias("time_after"),
+    first_missing = F.try_add("lower_id", F.lit(1))
+    return (
+        _with_lower_neighbour(ticks)
+        .filter(first_missing < F.col("trade_id"))
+        .select(
+            "pair",
+            first_missing.alias("first_missing_id"),
+            (F.col("trade_id") - 1).alias("last_missing_id"),
+            (F.col("trade_id") - first_missing).alias("missing_count"),
+            utc_time("lower_time").alias("time_before"),
+            utc_time("timestamp").alias("time_after"),
+        )
     )
 
 
 def price_spikes(ticks: DataFrame, below: float = 0.95, above: float = 1.05) -> DataFrame:
-    """The trades priced outside the given multiples of the exact median of their pair and hour.
+    """The trades priced outside the given multiples of the exact median of their pair and hour."""
+    spikes = mark_spikes(ticks, below, above).filter("is_spike")
+    time = utc_time("timestamp").alias("timestamp")
+    return spikes.select("pair", "trade_id", time, "price", "median_price", "hour_trades").distinct()
+
+
+def mark_spikes(ticks: DataFrame, below: float = 0.95, above: float = 1.05) -> DataFrame:
+    """The priced ticks with ``is_spike``. Spikes also get their ``median_price`` and ``hour_trades``.
 
     The median lies between an hour's extremes, so most hours can be ruled out from those alone.
     Only the others have their prices counted and ordered.
     """
-    hour = ["pair", "hour"]
     timed = priced(ticks).withColumn("hour", bucket_start("timestamp", HOUR))
-    extremes = timed.groupBy(hour).agg(F.min("price").alias("low"), F.max("price").alias("high"), F.count("*").alias("rows"))
-    wide = extremes.filter((F.col("high") > above * F.col("low")) | (F.col("low") < below * F.col("high")))
-    suspects = attach(timed, wide, hour, weight="rows")
-
-    levels = without_copies(suspects, "hour", "price").groupBy(*hour, "price").count()
-    ranked = split_groups(levels, hour, ["price"], sized_by=suspects).with_running(
-        cheaper=running_sum(F.col("count"), inclusive=False),
-        dearer=running_sum(F.col("count"), inclusive=False, backward=True),
+    extremes = timed.groupBy(_HOUR_KEY).agg(
+        F.min("price").alias("low"), F.max("price").alias("high"), F.count("*").alias("rows")
     )
-    trade_count = F.col("cheaper") + F.col("count") + F.col("dearer")
-    middle = ranked.filter(2 * F.greatest("cheaper", "dearer") <= trade_count)
-    medians = middle.groupBy(hour).agg(F.avg("price").alias("median_price"), F.max(trade_count).alias("hour_trades"))
+    wide = extremes.filter((F.col("high") > above * F.col("low")) | (F.col("low") < below * F.col("high")))
+    medians = _hourly_medians(attach(timed, wide, _HOUR_KEY, "rows"))
 
-    median = F.col("median_price")
-    compared = attach(timed, medians, hour, weight="hour_trades")
-    spikes = compared.filter((F.col("price") > above * median) | (F.col("price") < below * median))
-    time = utc_time("timestamp").alias("timestamp")
-    return spikes.select("pair", "trade_id", time, "price", "median_price", "hour_trades").distinct()
+    price, median = F.col("price"), F.col("median_price")
+    is_spike = F.coalesce((price > above * median) | (price < below * median), F.lit(False))
+    compared = attach(timed, medians, _HOUR_KEY, "rows", "left")
+    return compared.withColumn("is_spike", is_spike).drop("hour", "rows")
 
 
-def _with_lower_neighbour(trades: DataFrame, ticks: DataFrame) -> DataFrame:
-    return split_groups(trades, ["pair"], ["trade_id"], sized_by=ticks).with_running(
-        lower_id=previous(F.col("trade_id")), lower_time=previous(F.col("timestamp"))
+def _hourly_medians(ticks: DataFrame) -> DataFrame:
+    """Each hour's exact median, from its number of trades at each price."""
+    trades = F.col("num_trades")
+    levels = materialize(trade_counts(ticks, [*_HOUR_KEY, "rows", "price"]))
+    ranked = split_groups(levels, _HOUR_KEY, ["price"]).with_running(
+        at_most=running_sum(trades), at_least=running_sum(trades, backward=True)
     )
+    hour_trades = F.col("at_most") + F.col("at_least") - trades
+    middle = ranked.rows.filter(2 * F.least("at_most", "at_least") >= hour_trades)
+    return middle.groupBy(*_HOUR_KEY, "rows").agg(
+        F.avg("price").alias("median_price"), F.max(hour_trades).alias("hour_trades")
+    )
+
+
+def _with_lower_neighbour(ticks: DataFrame, *columns: str) -> DataFrame:
+    """Every tick with the id and time of the one before it in its pair's id order, which may be its copy."""
+    by_id = split_groups(ticks.select("pair", "trade_id", "timestamp", *columns), ["pair"], ["trade_id"])
+    return by_id.with_previous(lower_id="trade_id", lower_time="timestamp").rows

@@ -43,8 +43,8 @@ def cut_range_bars(ticks: DataFrame, ratio: float) -> DataFrame:
     """Cut each pair's priced trades, once each, into bars that end when ``high >= ratio * low``."""
     if not ratio > 1:
         raise ValueError("The ratio of high to low must be above 1")
-    groups = in_trade_order(priced(ticks), "price")
-    blocks = groups.rows
+    groups = in_trade_order(priced(ticks), "price").without_copies()
+    blocks = groups.rows.select("pair", BLOCK, *TRADE_ORDER, "price")
 
     def list_exits(block: pa.Table) -> pa.Table:
         return _exits(_in_order(block), ratio)

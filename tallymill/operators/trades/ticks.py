@@ -38,5 +38,5 @@ def without_copies(ticks: DataFrame, *columns: str) -> DataFrame:
 
 
 def in_trade_order(ticks: DataFrame, *columns: str) -> OrderedGroups:
-    """Each pair's trades, once each, ready for running values in trade order."""
-    return split_groups(without_copies(ticks, *columns), ["pair"], TRADE_ORDER, sized_by=ticks)
+    """Each pair's ticks with their id, time and the given columns, ready for windows in trade order."""
+    return split_groups(ticks.select("pair", *TRADE_ORDER, *columns), ["pair"], TRADE_ORDER)

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallymill.operators.trades import correlation, flow, indicators, prices
+from tallymill.operators.trades import correlation, drawdown, flow, indicators, markouts, vwap
 from tallymill.plans.candles import GAP_FILLED_CANDLES_SQL
 from tallymill.plans.sql_parts import PRICED_TRADES, SIDE_QUANTITIES, TRADE_TYPE, TRADES, bars
 from tallymill.sources.inputs import input_table
@@ -68,7 +68,7 @@ def sample_ticks_per_hour(spark: SparkSession, folder: str) -> DataFrame:
 
 def running_vwap(spark: SparkSession, folder: str) -> DataFrame:
     """Each trade with the volume-weighted price of its day so far and of the last five minutes."""
-    return prices.running_vwap(_ticks(spark, folder))
+    return vwap.running_vwap(_ticks(spark, folder))
 
 
 RUNNING_VWAP_SQL = f"""
@@ -82,7 +82,7 @@ RUNNING_VWAP_SQL = f"""
 
 def max_drawdown(spark: SparkSession, folder: str) -> DataFrame:
     """Each pair's deepest fall from an earlier peak."""
-    return prices.max_drawdown(_ticks(spark, folder))
+    return drawdown.max_drawdown(_ticks(spark, folder))
 
 
 MAX_DRAWDOWN_SQL = f"""
@@ -99,7 +99,7 @@ MAX_DRAWDOWN_SQL = f"""
 
 def trade_markouts(spark: SparkSession, folder: str) -> DataFrame:
     """Where the price stands a second, a minute and an hour after each maker side's trades."""
-    return prices.markouts(_ticks(spark, folder))
+    return markouts.markouts(_ticks(spark, folder))
 
 
 TRADE_MARKOUTS_SQL = f"""

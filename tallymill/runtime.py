@@ -10,9 +10,13 @@ from tallymill.sources.files import file_size, qualify
 
 MEBIBYTE = 1 << 20
 
+# The most rows of one ordered group that a task is given.
 BLOCK_ROWS = "spark.tallymill.blockRows"
+# The most bytes of a measured table that are broadcast.
 BROADCAST_BYTES = "spark.tallymill.broadcastBytes"
-_DEFAULTS = {BLOCK_ROWS: 65_536, BROADCAST_BYTES: 64 * MEBIBYTE}
+
+_DEFAULTS = {BLOCK_ROWS: 2_000_000, BROADCAST_BYTES: 64 * MEBIBYTE}
+_SPLIT_BYTES = 128 * MEBIBYTE
 
 
 def setting(spark: SparkSession, name: str) -> int:
@@ -52,13 +56,14 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def spread(rows: DataFrame, bytes_per_core: int = 4 * MEBIBYTE) -> DataFrame:
-    """Deal the rows of a few small files out to all cores ahead of costly per-row work.
+def spread(rows: DataFrame) -> DataFrame:
+    """Deal the rows of a few small files out to all cores, ahead of costly per-row work.
 
+    Such a file may be a single row group, which one task would have to work through alone.
     Larger inputs already have enough splits and are returned without a shuffle.
     """
     tasks = cores(rows.sparkSession)
     paths = [] if rows.isStreaming else rows.inputFiles()
-    if 0 < len(paths) < tasks and sum(file_size(path) or 0 for path in paths) < tasks * bytes_per_core:
+    if 0 < len(paths) < tasks and sum(file_size(path) or 0 for path in paths) < tasks * _SPLIT_BYTES:
         return rows.repartition(tasks)
     return rows

@@ -5,6 +5,7 @@ import posixpath
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from functools import lru_cache
 from urllib.parse import urlsplit
 
 import pyarrow as pa
@@ -19,7 +20,7 @@ def qualify(spark: SparkSession, path: str | os.PathLike) -> str:
     path = os.fspath(path).rstrip("/") or "/"
     if urlsplit(path).scheme:
         return path
-    default = spark.sql("SET fs.defaultFS").first()["value"]
+    default = _default_file_system(spark)
     if default.startswith("file:"):
         return os.path.abspath(path)
     if not path.startswith("/"):
@@ -85,3 +86,8 @@ def new_file(path: str) -> Iterator[pa.NativeFile]:
     with system.open_output_stream(draft, compression=None) as stream:
         yield stream
     system.move(draft, inner)
+
+
+@lru_cache(maxsize=1)
+def _default_file_system(spark: SparkSession) -> str:
+    return spark.sql("SET fs.defaultFS").first()["value"]

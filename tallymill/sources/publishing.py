@@ -4,8 +4,15 @@ A job writes into a new subfolder of its output folder and then adds a small num
 that names the subfolders now in force. Readers follow the newest record. So a run that stops
 half-way leaves the earlier output in force, and a reader never sees a mixture of two runs.
 Each output folder has one writer at a time.
+
+    candles_1m/_editions/edition=v1-5f0c.../part-00000.parquet
+    candles_1m/_editions/edition=v2-91be.../part-00000.parquet
+    candles_1m/_published/000000000002.json
+
+The editions are hidden, so that a reader who skips the record cannot add several of them up.
 """
 
+import bisect
 import json
 import uuid
 from collections.abc import Iterator
@@ -18,7 +25,7 @@ from tallymill.sources.files import children, file_size, is_folder, make_folder,
 
 # Subfolders are named like partitions, so that Spark can read several of them as one table.
 EDITION = "edition"
-_PREFIX = f"{EDITION}="
+_EDITIONS = "_editions"
 _RECORDS = "_published"
 
 
@@ -32,21 +39,29 @@ class Edition:
 
     def new_folder(self) -> str:
         """A name for a subfolder of the next edition, which no earlier attempt can have used."""
-        return f"{_PREFIX}v{self.number + 1}-{uuid.uuid4().hex[:12]}"
+        return f"{_EDITIONS}/{EDITION}=v{self.number + 1}-{uuid.uuid4().hex[:12]}"
 
 
 def latest_edition(folder: str) -> Edition:
     """The newest edition of an output folder; number 0 if nothing was published."""
-    records = children(f"{folder}/{_RECORDS}") if is_folder(folder) else []
-    if not records:
+
+    def is_free(number: int) -> bool:
+        return file_size(_record_path(folder, number)) is None
+
+    # A stream leaves one record per batch. They have no gaps, so a search can replace a long listing.
+    beyond = 1
+    while not is_free(beyond):
+        beyond *= 2
+    latest = bisect.bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=is_free) - 1
+    if not latest:
         return Edition()
-    with open_file(f"{folder}/{_RECORDS}/{records[-1].base_name}") as record:
+    with open_file(_record_path(folder, latest)) as record:
         return Edition(**json.loads(record.read()))
 
 
 def publish(folder: str, edition: Edition) -> None:
     """Put an edition in force."""
-    path = f"{folder}/{_RECORDS}/{edition.number:012d}.json"
+    path = _record_path(folder, edition.number)
     if file_size(path) is not None:
         raise RuntimeError(f"Another job changed {folder} in the meantime; run this one again")
     make_folder(f"{folder}/{_RECORDS}")
@@ -69,25 +84,31 @@ def current_paths(spark: SparkSession, path: str) -> list[str]:
     path = qualify(spark, path)
     if (edition := latest_edition(path)).number:
         return [f"{path}/{name}" for name in edition.folders]
-    parent, _, table = path.rpartition("/")
-    if is_folder(path) and any(child.base_name.startswith(_PREFIX) for child in children(path)):
+    if is_folder(f"{path}/{_EDITIONS}"):
+        parent, _, table = path.rpartition("/")
         return [f"{parent}/{name}" for name in latest_edition(parent).folders if name.startswith(f"{table}/")]
     return [path]
 
 
 def superseded_folders(spark: SparkSession, folder: str) -> list[str]:
     """Subfolders of earlier or stopped runs. Their owner may remove them while no job uses the output."""
-    in_force = current_paths(spark, folder)
-
-    def search(path: str, in_edition: bool) -> Iterator[str]:
-        for child in children(path):
-            inner = f"{path}/{child.base_name}"
-            if child.is_file or inner in in_force:
-                continue
-            is_ours = in_edition or child.base_name.startswith(_PREFIX)
-            if is_ours and not any(kept.startswith(f"{inner}/") for kept in in_force):
-                yield inner
-            else:
-                yield from search(inner, is_ours)
-
-    return list(search(qualify(spark, folder), in_edition=False))
+    folder = qualify(spark, folder)
+    in_force = set(current_paths(spark, folder))
+    partly_in_force = {path.rpartition("/")[0] for path in in_force}
+
+    def unused(parent: str) -> Iterator[str]:
+        for path in _subfolders(parent):
+            if path in partly_in_force:
+                yield from unused(path)
+            elif path not in in_force:
+                yield path
+
+    return [path for table in (folder, *_subfolders(folder)) for path in unused(f"{table}/{_EDITIONS}")]
+
+
+def _record_path(folder: str, number: int) -> str:
+    return f"{folder}/{_RECORDS}/{number:012d}.json"
+
+
+def _subfolders(folder: str) -> list[str]:
+    return [f"{folder}/{child.base_name}" for child in children(folder) if not child.is_file]

@@ -1,5 +1,6 @@
 """Parquet tables that are changed a few partitions at a time, and published together."""
 
+from collections import Counter
 from collections.abc import Collection
 from dataclasses import dataclass
 
@@ -7,10 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tallymill.operators.joins import fits_broadcast
 from tallymill.sources.files import children, qualify
 from tallymill.sources.publishing import Edition, latest_edition, publish
 from tallymill.sources.tables import read_parquet, write_parquet
 
+# A partition that appends have scattered over more folders than this is rewritten as one.
+_MOST_FOLDERS = 32
+
 
 @dataclass(frozen=True)
 class Table:
@@ -39,38 +44,48 @@ class Store:
 
     def partitions(self, table: Table) -> set[str]:
         """The values of a table's partition column, as text."""
-        return {name.rpartition("=")[2] for name in self._folders(table, None)}
+        return set(map(_partition_value, self._folders(table)))
 
     def read(self, table: Table, partitions: Collection | None = None) -> DataFrame:
         """A table's rows, or those of some partitions. A table that was never written is empty."""
         paths = [f"{self.folder}/{name}" for name in self._folders(table, partitions)]
         return read_parquet(self.spark, table.schema, paths, base=f"{self.folder}/{table.name}")
 
-    def append(self, table: Table, rows: DataFrame) -> None:
-        """Add rows, leaving the stored files untouched."""
-        self.replace(table, rows, partitions=[])
+    def append(self, table: Table, rows: DataFrame, clustered: bool = False) -> None:
+        """Add rows. ``clustered`` is as in ``write_parquet``."""
+        self.replace(table, rows, [], clustered)
 
-    def replace(self, table: Table, rows: DataFrame, partitions: Collection | None = None) -> None:
+    def replace(
+        self, table: Table, rows: DataFrame, partitions: Collection | None = None, clustered: bool = False
+    ) -> None:
         """Withdraw the given partitions, by default all, and add ``rows``."""
         name = f"{table.name}/{self._edition.new_folder()}"
         path = f"{self.folder}/{name}"
-        write_parquet(rows.select(StructType.fromDDL(table.schema).names), path, table.partition_by)
+        write_parquet(rows.select(StructType.fromDDL(table.schema).names), path, table.partition_by, clustered)
         if table.partition_by is None:
             written = [name]
         else:
             written = [f"{name}/{child.base_name}" for child in children(path) if not child.is_file]
         withdrawn = set(self._folders(table, partitions))
         self._edition.folders = [kept for kept in self._edition.folders if kept not in withdrawn] + written
+        self._gather_scattered(table)
 
     def merge(self, table: Table, stale: DataFrame, fresh: DataFrame) -> list | None:
         """Withdraw the rows that match a row of ``stale`` in all its columns, and add ``fresh``.
 
-        Only the partitions named in ``stale`` are rewritten, and these are returned. ``stale``
-        is read twice, so it should be materialized.
+        Only the partitions named in ``stale`` are rewritten, and these are returned. Their rows
+        are not shuffled if ``stale`` is small. It is read more than once, so materialize it.
         """
         partitions = partitions_of(table, stale) if table.partition_by else None
+        if not self._folders(table, partitions):
+            self.append(table, fresh)
+            return partitions
+        in_place = fits_broadcast(stale)
+        if in_place:
+            stale = F.broadcast(stale)
+            fresh = fresh.hint("rebalance", table.partition_by) if table.partition_by else fresh
         kept = self.read(table, partitions).join(stale, stale.columns, "left_anti")
-        self.replace(table, kept.unionByName(fresh.select(kept.columns)), partitions)
+        self.replace(table, kept.unionByName(fresh.select(kept.columns)), partitions, clustered=in_place)
         return partitions
 
     def clear(self) -> None:
@@ -86,14 +101,28 @@ class Store:
         self._edition.number += 1
         publish(self.folder, self._edition)
 
-    def _folders(self, table: Table, partitions: Collection | None) -> list[str]:
+    def _folders(self, table: Table, partitions: Collection | None = None) -> list[str]:
         folders = [name for name in self._edition.folders if name.startswith(f"{table.name}/")]
         if partitions is None:
             return folders
-        wanted = {f"{table.partition_by}={value}" for value in partitions}
-        return [name for name in folders if name.rpartition("/")[2] in wanted]
+        wanted = set(map(str, partitions))
+        return [name for name in folders if _partition_value(name) in wanted]
+
+    def _gather_scattered(self, table: Table) -> None:
+        """Keeps a stream's many small appends from slowing down the table's readers."""
+        if table.partition_by is None:
+            if len(self._folders(table)) > _MOST_FOLDERS:
+                self.replace(table, self.read(table).hint("rebalance"))
+            return
+        folder_counts = Counter(map(_partition_value, self._folders(table)))
+        if scattered := [value for value, count in folder_counts.items() if count > _MOST_FOLDERS]:
+            self.replace(table, self.read(table, scattered), scattered)
 
 
 def partitions_of(table: Table, rows: DataFrame) -> list:
     """The partitions of a table that ``rows`` belong to."""
-    return rows.agg(F.collect_set(table.partition_by)).first()[0]
+    return [value for (value,) in rows.select(table.partition_by).distinct().collect()]
+
+
+def _partition_value(folder: str) -> str:
+    return folder.rpartition("=")[2]

@@ -14,16 +14,20 @@ def read_table(spark: SparkSession, folder: str) -> DataFrame:
     """The current table of an output folder, one table of a store, or any plain Parquet path."""
     folder = qualify(spark, folder)
     paths = current_paths(spark, folder)
+    if not paths:
+        raise FileNotFoundError(f"No rows have been published at {folder}")
     if paths == [folder]:
         return spark.read.parquet(folder)
     return spark.read.option("basePath", folder).parquet(*paths).drop(EDITION)
 
 
-def write_table(rows: DataFrame, folder: str, partition_by: str | None = None) -> DataFrame:
-    """Replace a folder's table with ``rows`` and return it as written."""
+def write_table(
+    rows: DataFrame, folder: str, partition_by: str | None = None, clustered: bool = False
+) -> DataFrame:
+    """Replace a folder's table with ``rows`` and return it as written. See ``write_parquet`` for the options."""
     spark = rows.sparkSession
     with replacing(spark, folder) as path:
-        write_parquet(rows, path, partition_by)
+        write_parquet(rows, path, partition_by, clustered)
     return spark.read.schema(rows.schema).parquet(path).select(rows.columns)
 
 
@@ -39,9 +43,13 @@ def read_parquet(spark: SparkSession, schema: str, paths: Sequence[str], base: s
     return reader.parquet(*paths).select(columns.names)
 
 
-def write_parquet(rows: DataFrame, path: str, partition_by: str | None) -> None:
-    """Write to a new path, in well-sized files however uneven the partitions are."""
+def write_parquet(rows: DataFrame, path: str, partition_by: str | None, clustered: bool = False) -> None:
+    """Write to a new path, in well-sized files however uneven the partitions are.
+
+    That takes a shuffle, unless the rows are ``clustered``: each task holds only a few partitions already.
+    """
     if partition_by is None:
         rows.write.parquet(path)
     else:
-        rows.hint("rebalance", partition_by).write.partitionBy(partition_by).parquet(path)
+        arranged = rows if clustered else rows.hint("rebalance", partition_by)
+        arranged.write.partitionBy(partition_by).parquet(path)

@@ -35,7 +35,7 @@ def ingest_arrivals(responses: DataFrame, folder: str, every: str | None = None)
     def apply_batch(batch: DataFrame, store: Store) -> None:
         already = store.read(VERDICTS).filter(F.col("status") == "ok")
         loaded = load_archives(unpack_responses(batch.join(already, DAY_KEY, "left_anti")))
-        store.append(TICKS, loaded.ticks)
+        store.append(TICKS, loaded.ticks, clustered=True)
         store.append(VERDICTS, loaded.report)
 
     return feed_store(identify_archives(responses), folder, apply_batch, every)

@@ -1,4 +1,4 @@
-"""Tables kept from the live feed: messages that each hold a whole trade, with ``update_id`` and ``received_at``."""
+"""Tables kept from the live feed, whose messages hold a whole trade, an ``update_id`` and ``received_at``."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -7,26 +7,29 @@ from pyspark.sql.streaming import StreamingQuery
 from tallymill.functions.times import epoch_micros, interval_micros, utc_date
 from tallymill.jobs.deliveries import merge_delivery
 from tallymill.operators.ranking import top_per_group
-from tallymill.operators.trades.candles import side_bars
+from tallymill.operators.trades.candles import merge_side_bars, side_bars
+from tallymill.operators.trades.id_sets import id_sets, unseen
 from tallymill.operators.trades.ticks import TRADE_KEY
+from tallymill.runtime import materialize
 from tallymill.sources.store import Store, Table
 from tallymill.sources.ticks import UPDATE_SCHEMA
-from tallymill.streaming.runner import feed_store
+from tallymill.streaming.runner import feed_store, require_same_interval
+from tallymill.streaming.ticks import COUNTED_IDS
 
-FINAL_BARS = Table(
-    "side_bars",
+_BAR_SCHEMA = (
     "pair string, trade_type string, timestamp timestamp_ntz, "
-    "price double, quantity double, quote_qty double, num_trades bigint",
+    "price double, quantity double, quote_qty double, num_trades bigint"
 )
-LATE_MESSAGES = Table("late", UPDATE_SCHEMA)
-# The first timely message of every trade.
-COUNTED_TRADES = Table("counted", f"{UPDATE_SCHEMA}, trade_date date", partition_by="trade_date")
+FINAL_BARS = Table("side_bars", f"{_BAR_SCHEMA}, day date", partition_by="day")
+OPEN_BARS = Table("open_bars", _BAR_SCHEMA)
+# Late messages are filed under the day on which they were received.
+LATE_MESSAGES = Table("late", f"{UPDATE_SCHEMA}, day date", partition_by="day")
 
 _FINAL_BEFORE = "final_before"
 
 
 def keep_latest_trades(messages: DataFrame, folder: str, every: str | None = None) -> StreamingQuery:
-    """Keep the newest version of every trade in a store of ``jobs.deliveries``, whatever the order of arrival."""
+    """Keep the newest version of every trade in a store of ``jobs.deliveries``, in any order of arrival."""
     return feed_store(messages, folder, merge_delivery, every)
 
 
@@ -44,26 +47,30 @@ def publish_final_side_bars(
     time, received = F.col("timestamp"), epoch_micros("received_at")
 
     def apply_batch(batch: DataFrame, store: Store) -> None:
-        clock, lowest_id, highest_id = batch.agg(F.max(received), F.min("trade_id"), F.max("trade_id")).first()
+        require_same_interval(store, interval)
+        clock = batch.agg(F.max(received)).first()[0]
         if clock is None:
             return
-        was_final = store.mark(_FINAL_BEFORE)
-        is_open = F.lit(True) if was_final is None else time >= was_final
-        is_timely = (received - time <= grace_micros) & is_open
-        store.append(LATE_MESSAGES, batch.filter(~is_timely))
+        is_timely = received - time <= grace_micros
+        final_before = (clock - grace_micros) // width * width
+        if (published_before := store.mark(_FINAL_BEFORE)) is not None:
+            is_timely &= time >= published_before
+            final_before = max(final_before, published_before)
+        store.append(LATE_MESSAGES, batch.filter(~is_timely).withColumn("day", F.to_date("received_at")))
 
-        known = store.read(COUNTED_TRADES).filter(F.col("trade_id").between(lowest_id, highest_id))
-        firsts = top_per_group(batch.filter(is_timely), TRADE_KEY, ["received_at", "update_id"], 1)
-        repeated = known.select(TRADE_KEY).join(batch.select(TRADE_KEY).distinct(), TRADE_KEY, "left_semi")
-        new = firsts.join(repeated, TRADE_KEY, "left_anti")
-        store.append(COUNTED_TRADES, new.withColumn("trade_date", utc_date(time)))
-
-        now_final = (clock - grace_micros) // width * width
-        if was_final is None or now_final > was_final:
-            trades = store.read(COUNTED_TRADES).filter(is_open & (time < now_final))
-            if was_final is not None:
-                trades = trades.filter(F.col("trade_date") >= utc_date(F.lit(was_final)))
-            store.append(FINAL_BARS, side_bars(trades, interval))
-            store.set_mark(_FINAL_BEFORE, now_final)
+        new_bars = side_bars(_count_first_messages(batch.filter(is_timely), store), interval)
+        bars = materialize(merge_side_bars(store.read(OPEN_BARS).unionByName(new_bars)))
+        is_final = epoch_micros("timestamp") < final_before
+        store.append(FINAL_BARS, bars.filter(is_final).withColumn("day", F.to_date("timestamp")))
+        store.replace(OPEN_BARS, bars.filter(~is_final))
+        store.set_mark(_FINAL_BEFORE, final_before)
 
     return feed_store(messages, folder, apply_batch, every)
+
+
+def _count_first_messages(messages: DataFrame, store: Store) -> DataFrame:
+    """The first message of each trade that no earlier batch counted. Later batches will not count it."""
+    firsts = top_per_group(messages, TRADE_KEY, ["received_at", "update_id"], 1)
+    new = unseen(firsts, store.read(COUNTED_IDS))
+    store.append(COUNTED_IDS, id_sets(messages.withColumn("day", utc_date("timestamp")), ["day", "pair"]))
+    return new

@@ -6,10 +6,12 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from tallymill.functions.times import interval_micros
 from tallymill.sources.files import qualify
 from tallymill.sources.store import Store
 
 _LAST_BATCH = "last_batch"
+_INTERVAL = "interval_micros"
 
 # State lives on disk, and a batch uploads only its changes, unless the session chooses otherwise.
 _STATE_SETTINGS = {
@@ -62,6 +64,14 @@ def feed_store(
         return writer.foreachBatch(commit_batch).start()
 
 
+def require_same_interval(store: Store, interval: str) -> None:
+    """Refuse to add bars of one interval to a store that holds those of another."""
+    width = interval_micros(interval)
+    if store.mark(_INTERVAL) not in (None, width):
+        raise ValueError(f"The bars in {store.folder} are not of the interval {interval!r}")
+    store.set_mark(_INTERVAL, width)
+
+
 @contextmanager
 def _defaults(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
     """Fill in unset settings for a moment. A query copies its session's settings when it starts."""

@@ -6,21 +6,34 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tallymill.functions.times import bucket_start, epoch_micros, interval_micros, utc_date, utc_time
+from tallymill.functions.times import HOUR, bucket_start, epoch_micros, interval_micros, utc_date, utc_time
 from tallymill.operators.trades.activity import burst_pieces, join_bursts
-from tallymill.operators.trades.candles import CANDLE_VALUES, candle_values, rolling_candles
-from tallymill.operators.trades.ticks import TRADE_KEY, TRADE_ORDER
+from tallymill.operators.trades.candles import (
+    CANDLE_ENDS,
+    CANDLE_VALUES,
+    candle_parts,
+    candle_values,
+    merge_parts,
+    rolling_candles,
+)
+from tallymill.operators.trades.id_sets import ID_SET_SCHEMA, id_sets, unseen
+from tallymill.operators.trades.ticks import TRADE_ORDER, without_copies
 from tallymill.runtime import materialize
-from tallymill.sources.store import Store, Table
-from tallymill.streaming.runner import feed_store
+from tallymill.sources.store import Store, Table, partitions_of
+from tallymill.streaming.runner import feed_store, require_same_interval
+
+
+def _daily_table(name: str, columns: str) -> Table:
+    return Table(name, f"pair string, {columns}, day date", partition_by="day")
 
-CANDLES = Table("candles", f"pair string, timestamp timestamp_ntz, {CANDLE_VALUES}, day date", partition_by="day")
-DAY_TICKER = Table("ticker", f"pair string, window_end timestamp_ntz, {CANDLE_VALUES}, day date", partition_by="day")
+
+CANDLES = _daily_table("candles", f"timestamp timestamp_ntz, {CANDLE_VALUES}, {CANDLE_ENDS}")
+COUNTED_IDS = _daily_table("counted_ids", ID_SET_SCHEMA)
+HOURS = _daily_table("hours", f"timestamp timestamp_ntz, {CANDLE_VALUES}")
+DAY_TICKER = _daily_table("ticker", f"window_end timestamp_ntz, {CANDLE_VALUES}")
 # Bursts are filed under the day on which they end.
-BURSTS = Table(
-    "bursts",
-    "pair string, start_time timestamp_ntz, end_time timestamp_ntz, num_trades bigint, volume double, day date",
-    partition_by="day",
+BURSTS = _daily_table(
+    "bursts", "start_time timestamp_ntz, end_time timestamp_ntz, num_trades bigint, volume double"
 )
 
 _ONE_DAY = dt.timedelta(days=1)
@@ -29,26 +42,43 @@ _ONE_DAY = dt.timedelta(days=1)
 def keep_candles(ticks: DataFrame, folder: str, interval: str, every: str | None = None) -> StreamingQuery:
     """Keep ``CANDLES`` current. A trade counts once, however often and however late it is sent.
 
-    That takes a lasting record of every trade's key, which Spark keeps as state on disk.
+    No watermark could ever let such a stream forget a trade. So instead of one entry of state
+    per trade it keeps one bit, in ``COUNTED_IDS``, and a batch reads only the bits of its own days.
     """
-    changed = _changed_candles(ticks.dropDuplicates(TRADE_KEY), interval)
-    return feed_store(changed, folder, _merge_candles, every, output_mode="update")
+    day = utc_date(bucket_start("timestamp", interval_micros(interval)))
+    by = ["day", "pair"]
+
+    def apply_batch(batch: DataFrame, store: Store) -> None:
+        require_same_interval(store, interval)
+        days = partitions_of(CANDLES, batch)
+        new_trades = unseen(without_copies(batch, "day", "price", "quantity"), store.read(COUNTED_IDS, days))
+        parts = store.read(CANDLES, days).unionByName(candle_parts(new_trades, interval, by))
+        store.replace(CANDLES, merge_parts(parts, by), days)
+        store.append(COUNTED_IDS, id_sets(batch, by))
+
+    return feed_store(ticks.withColumn("day", day), folder, apply_batch, every)
 
 
 def keep_day_ticker(ticks: DataFrame, folder: str, every: str | None = None) -> StreamingQuery:
     """Keep ``DAY_TICKER`` current: a candle for the 24 hours up to every whole hour. Copies count each time.
 
-    The state holds hourly candles, so a tick updates one row and not twenty-four.
+    The stream's state holds hourly candles, so a tick updates one row and not twenty-four.
     """
-
-    def apply_batch(changed_hours: DataFrame, store: Store) -> None:
-        days = _merge_candles(changed_hours, store)
+    changed_hours = (
+        ticks.groupBy("pair", bucket_start("timestamp", HOUR).alias("start"))
+        .agg(*candle_values(F.struct(*TRADE_ORDER)))
+        .withColumns({"timestamp": utc_time("start"), "day": utc_date("start")})
+    )
+
+    def apply_batch(changed: DataFrame, store: Store) -> None:
+        changed = materialize(changed)
+        days = store.merge(HOURS, stale=changed.select("day", "pair", "timestamp"), fresh=changed)
         ending_days = {*days, *(day + _ONE_DAY for day in days)}
-        hours = store.read(CANDLES, {*ending_days, *(day - _ONE_DAY for day in days)})
+        hours = store.read(HOURS, {*ending_days, *(day - _ONE_DAY for day in days)})
         windows = rolling_candles(hours, "1h", 24).withColumn("day", F.to_date("window_end"))
         store.replace(DAY_TICKER, windows.filter(F.col("day").isin(ending_days)), ending_days)
 
-    return feed_store(_changed_candles(ticks, "1h"), folder, apply_batch, every, output_mode="update")
+    return feed_store(changed_hours, folder, apply_batch, every, output_mode="update")
 
 
 def keep_bursts(ticks: DataFrame, folder: str, pause: str, every: str | None = None) -> StreamingQuery:
@@ -56,23 +86,11 @@ def keep_bursts(ticks: DataFrame, folder: str, pause: str, every: str | None = N
     pause_micros = interval_micros(pause)
 
     def apply_batch(batch: DataFrame, store: Store) -> None:
-        pieces = materialize(burst_pieces(batch, pause))
         # A burst that ended more than a pause before the batch's first tick cannot change.
-        first_day = pieces.agg(utc_date(epoch_micros(F.min("start_time")) - pause_micros)).first()[0]
+        first_day = batch.agg(utc_date(F.min("timestamp") - pause_micros)).first()[0]
         if first_day is not None:
             days = [day for day in store.partitions(BURSTS) if day >= first_day.isoformat()]
-            bursts = join_bursts(store.read(BURSTS, days).drop("day").unionByName(pieces), pause)
-            store.replace(BURSTS, bursts.withColumn("day", F.to_date("end_time")), days)
+            pieces = store.read(BURSTS, days).drop("day").unionByName(burst_pieces(batch, pause))
+            store.replace(BURSTS, join_bursts(pieces, pause).withColumn("day", F.to_date("end_time")), days)
 
     return feed_store(ticks, folder, apply_batch, every)
-
-
-def _changed_candles(ticks: DataFrame, interval: str) -> DataFrame:
-    start = bucket_start("timestamp", interval_micros(interval))
-    changed = ticks.groupBy("pair", start.alias("start")).agg(*candle_values(F.struct(*TRADE_ORDER)))
-    return changed.withColumns({"timestamp": utc_time("start"), "day": utc_date("start")}).drop("start")
-
-
-def _merge_candles(changed: DataFrame, store: Store) -> list[dt.date]:
-    changed = materialize(changed)
-    return store.merge(CANDLES, stale=changed.select("day", "pair", "timestamp"), fresh=changed)

@@ -16,7 +16,7 @@ from tallymill.operators.trades.range_bars import closing_ticks, cut_range_bars
 from tallymill.sources.publishing import current_paths
 from tallymill.sources.store import Store
 from tallymill.sources.tables import read_table
-from tallymill.sources.ticks import UPDATE_SCHEMA
+from tallymill.sources.ticks import TICK_COLUMNS, UPDATE_SCHEMA
 from tests.samples import NEW_YEAR, Tick, at, awkward_ticks, frame, update, write_rows
 from tests.support import assert_same_rows, rows_of
 
@@ -123,29 +123,33 @@ def test_zoom_levels_that_do_not_divide_each_other(spark, tmp_path):
 def test_one_day_of_labelled_ticks_is_read_without_the_others(spark, tmp_path):
     path = write_rows(tmp_path / "ticks.parquet", [Tick(timestamp=NEW_YEAR - 1), Tick(trade_id=2)])
     stored = jobs.store_labelled(spark, [path], tmp_path / "labelled")
-    for file in tmp_path.glob("labelled/*/trade_date=2024-12-31/*.parquet"):
+    for file in tmp_path.glob("labelled/**/trade_date=2024-12-31/*.parquet"):
         file.write_text("Damaged on purpose: reading this day would fail.")
     assert rows_of(stored.filter("trade_date = '2025-01-01'").select("trade_id", "timestamp")) == [(2, second(0))]
 
 
 def test_deliveries_can_crash_repeat_and_come_out_of_order(spark, tmp_path, monkeypatch):
+    def stored_trades():
+        return deliveries.current_trades(spark, tmp_path).select(TICK_COLUMNS)
+
     moving, untouched = Tick(), Tick(trade_id=2, timestamp=NEW_YEAR + 30 * DAY)
     neighbour = Tick(trade_id=3, price=50.0, timestamp=NEW_YEAR + 5 * DAY)
     moved = moving._replace(price=7.0, timestamp=NEW_YEAR + 7 * DAY)
     newer = frame(spark, [update(moved, 1, NEW_YEAR + 1)], UPDATE_SCHEMA)
     older = frame(spark, [update(moving._replace(price=1.0), 2, NEW_YEAR)], UPDATE_SCHEMA)
     deliveries.start_store(frame(spark, [moving, moving, untouched, neighbour]), tmp_path, "3d")
-    last_day = {path for path in current_paths(spark, tmp_path) if path.rpartition("=")[2] > "2025-01-20"}
+    first_paths = current_paths(spark, tmp_path)
+    last_day = {path for path in first_paths if path.partition("trade_date=")[2] > "2025-01-20"}
 
     with monkeypatch.context() as crash, pytest.raises(ZeroDivisionError):
         crash.setattr(Store, "commit", lambda store: 1 / 0)
         deliveries.apply_delivery(newer, tmp_path)
-    assert_same_rows([row[:8] for row in rows_of(deliveries.current_trades(spark, tmp_path))], [moving, untouched, neighbour])
+    assert_same_rows(stored_trades(), [moving, untouched, neighbour])
 
     deliveries.apply_delivery(newer, tmp_path)
     deliveries.apply_delivery(older.union(newer), tmp_path)
     deliveries.apply_delivery(older, tmp_path)
-    assert_same_rows([row[:8] for row in rows_of(deliveries.current_trades(spark, tmp_path))], [moved, untouched, neighbour])
+    assert_same_rows(stored_trades(), [moved, untouched, neighbour])
     assert_same_rows(
         deliveries.current_candles(spark, tmp_path).select("timestamp", "open", "close", "touched"),
         [(at(NEW_YEAR + 5 * DAY), 50.0, 7.0, True), (at(NEW_YEAR + 29 * DAY), 100.0, 100.0, False)],
@@ -153,6 +157,17 @@ def test_deliveries_can_crash_repeat_and_come_out_of_order(spark, tmp_path, monk
     assert len(last_day) == 2 and last_day < set(current_paths(spark, tmp_path))
 
 
+def test_a_delivery_does_not_read_days_that_cannot_hold_its_trades(spark, tmp_path):
+    long_ago, recent = Tick(timestamp=NEW_YEAR - DAY), Tick(trade_id=10**6)
+    deliveries.start_store(frame(spark, [long_ago, recent]), tmp_path)
+    (file,) = tmp_path.glob("trades/**/trade_date=2024-12-31/*.parquet")
+    file.write_text("Damaged on purpose for the test: reading this day would fail.")
+    corrected = recent._replace(price=3.0, timestamp=NEW_YEAR + DAY)
+    deliveries.apply_delivery(frame(spark, [update(corrected, 1, NEW_YEAR)], UPDATE_SCHEMA), tmp_path)
+    this_year = deliveries.current_trades(spark, tmp_path).filter("trade_date >= '2025-01-01'")
+    assert rows_of(this_year.select(*TICK_COLUMNS, "outcome")) == [(*corrected, "updated")]
+
+
 def range_bars_one_by_one(ticks, ratio):
     trades = sorted({(tick.pair, tick.timestamp, tick.trade_id, tick.price) for tick in ticks if tick.price})
     for pair, own in itertools.groupby(trades, key=lambda trade: trade[0]):

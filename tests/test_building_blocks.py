@@ -12,14 +12,13 @@ from tallymill.operators.graphs import connected_components, forest_roots
 from tallymill.operators.joins import attach
 from tallymill.operators.ordered import (
     BLOCK,
+    COPIES,
     last_known,
-    previous,
     running_max,
     running_sum,
     split_groups,
     with_overall_totals,
 )
-from tallymill.runtime import BLOCK_ROWS, setting
 from tests.samples import frame
 from tests.support import assert_same_rows, rows_of
 
@@ -35,29 +34,39 @@ def series(spark):
 def test_running_values_across_blocks_equal_a_plain_window(series, tiny_limits):
     value = F.col("value")
     groups = split_groups(series, ["key"], ["step"])
-    actual = groups.with_running(
+    actual = groups.with_previous(before="step").with_running(
         total=running_sum(value),
-        rest=running_sum(value, inclusive=False, backward=True),
+        rest=running_sum(value, backward=True),
         peak=running_max(value),
         known=last_known(value),
-        before=previous(F.col("step")),
     )
     window = Window.partitionBy("key").orderBy("step")
     expected = series.withColumns(
         {
             "total": F.coalesce(F.sum(value).over(window), F.lit(0)),
-            "rest": F.coalesce(F.sum(value).over(window.rowsBetween(1, Window.unboundedFollowing)), F.lit(0)),
+            "rest": F.coalesce(F.sum(value).over(window.rowsBetween(0, Window.unboundedFollowing)), F.lit(0)),
             "peak": F.max(value).over(window),
             "known": F.last(value, ignorenulls=True).over(window),
             "before": F.lag("step").over(window),
         }
     )
     assert groups.cut_count > 100
-    assert_same_rows(actual, rows_of(expected))
+    assert_same_rows(actual.rows.select(expected.columns), rows_of(expected))
+
+
+@pytest.mark.parametrize("copies", [2, 500])
+def test_copies_are_counted_and_dropped_however_many_there_are(spark, tiny_limits, copies):
+    rows = frame(spark, [("key", step) for step in [*range(100), *[41] * copies]], "key string, step int")
+    groups = split_groups(rows, ["key"], ["step"])
+    assert groups.crowded == (copies == 500)
+    assert groups.rows.agg(F.sum(COPIES)).first()[0] == 100 + copies
+    assert groups.rows.groupBy(BLOCK).count().filter("count > 12").isEmpty()
+    numbered = groups.without_copies().with_running(number=running_sum(F.lit(1))).rows
+    assert_same_rows(numbered.select("step", "number"), [(step, step + 1) for step in range(100)])
 
 
 def test_only_hot_groups_are_split_and_evenly_even_within_one_instant(spark):
-    limit = setting(spark, BLOCK_ROWS)
+    limit = 65_536
     key = F.when(F.col("id") % 3 == 0, -1).otherwise(F.col("id") % 1000)
     rows = spark.range(30 * limit).select(key.alias("key"), F.lit(5).alias("time"), "id")
     sizes = split_groups(rows, ["key"], ["time", "id"]).rows.groupBy("key", BLOCK).count().collect()

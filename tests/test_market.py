@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 
 from tallymill.functions.times import DAY, HOUR, MINUTE, day_start
-from tallymill.operators.trades import correlation, flow, indicators, models, prices
+from tallymill.operators.trades import correlation, flow, indicators, models, vwap
 from tallymill.plans.models import FIRST_HELD_OUT_DAY
 from tallymill.plans.sql_parts import PRICED_TRADES, TRADES
 from tallymill.sources.inputs import input_table
@@ -38,7 +38,7 @@ def test_exponential_averages_equal_the_recurrence(spark, spans):
 
 def test_an_expired_huge_trade_costs_the_trailing_price_no_precision(spark):
     ticks = [Tick("A", 1, 1e5, 1e15), Tick("A", 2, 3.0, 1e-12, timestamp=NEW_YEAR + 5 * MINUTE)]
-    trailing = dict(rows_of(prices.running_vwap(frame(spark, ticks)).select("trade_id", "trailing_vwap")))
+    trailing = dict(rows_of(vwap.running_vwap(frame(spark, ticks)).select("trade_id", "trailing_vwap")))
     assert trailing == pytest.approx({1: 1e5, 2: 3.0}, rel=1e-14)
 
 

@@ -118,7 +118,7 @@ def test_side_bars_are_published_once_and_only_when_final(stream):
     wrongly_dated, just_in_time = message(2, 2, DAY, 1), message(3, 3, 5 * MINUTE - 1, 15 * MINUTE - 1)
     assert deliver(message(1, 1, 0, 0), wrongly_dated, just_in_time).read(feed.FINAL_BARS).isEmpty()
     published = rows_of(deliver(message(4, 4, 0, 15 * MINUTE)).read(feed.FINAL_BARS))
-    assert published == [("AAABBB", "buyer", at(NEW_YEAR), 100.0, 2.0, 200.0, 2)]
+    assert published == [("AAABBB", "buyer", at(NEW_YEAR), 100.0, 2.0, 200.0, 2, dt.date(2025, 1, 1))]
 
     correction, out_of_order = message(5, 1, HOUR, HOUR), message(6, 6, 0, 0)
     store = deliver(correction, out_of_order, message(7, 7, 2 * HOUR, 2 * HOUR))
