@@ -2,6 +2,7 @@
 
 functions   column expressions
 operators   DataFrame in, DataFrame out
+models      fitted models
 sources     file formats and stored tables
 jobs        batch entry points that read and write storage
 streaming   jobs that keep stored tables current while input arrives

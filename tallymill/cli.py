@@ -2,148 +2,77 @@
 
 import argparse
 import datetime as dt
+import inspect
 import logging
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallymill.jobs import archives, bars, corpus, deliveries, packed
+from tallymill import commands
+from tallymill.jobs.packed import DEFAULT_VALUE_COUNT
+from tallymill.plans.catalog import ready_made_queries
 from tallymill.sources.archives import FIRST_DAY
-from tallymill.sources.packed import RECORD_BYTES, list_files
-from tallymill.sources.publishing import current_paths, superseded_folders
-from tallymill.sources.tables import read_table
-from tallymill.sources.ticks import TIME_UNITS, read_ticks
+from tallymill.sources.ticks import TIME_UNITS
 
-_GIBIBYTE = 1 << 30
 _SHOWN_ROWS = 100
 
-# A job returns a table to show, lines to print, or nothing.
-Job = Callable[[SparkSession, argparse.Namespace], DataFrame | list[str] | None]
-
 
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run the job that the arguments name, in the session that ``spark-submit`` provides or a local one."""
-    options = _parser().parse_args(arguments)
+    options = vars(_parser().parse_args(arguments))
     logging.basicConfig(format="%(message)s")
     logging.getLogger("tallymill").setLevel(logging.INFO)
     spark = SparkSession.builder.config("spark.ui.enabled", "false").getOrCreate()
-    result = options.job(spark, options)
+    command = options.pop("command")
+    result = command(spark, **options)
     if isinstance(result, DataFrame):
         result.show(_SHOWN_ROWS, truncate=False)
     elif result:
         print(*result, sep="\n")
 
 
-def _generate(spark: SparkSession, options: argparse.Namespace) -> list[str]:
-    """Write random 32-bit integers as packed files."""
-    packed.generate(spark, options.output, int(options.gibibytes * _GIBIBYTE) // RECORD_BYTES, options.seed)
-    return current_paths(spark, options.output)
-
-
-def _total(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    """Show the exact sum, minimum and maximum of packed files together."""
-    return packed.total(spark, options.paths)
-
-
-def _summarize(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    """Show each packed file's status, exact sum, minimum and maximum."""
-    return packed.summarize(spark, options.paths).orderBy("file_name")
-
-
-def _sort(spark: SparkSession, options: argparse.Namespace) -> list[str]:
-    """Sort the values of packed files into new packed files."""
-    packed.sort(list_files(spark, options.paths), options.output)
-    return current_paths(spark, options.output)
-
-
-def _ingest(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    """Load all daily archives of some pairs into a tick table, and show the skipped days."""
-    loaded = archives.ingest(
-        spark, options.pairs, options.location, options.run_date, options.output, options.first_day, options.tasks
-    )
-    return loaded.report.filter("status != 'ok'").orderBy("pair", "trade_date")
-
-
-def _catch_up(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Add the daily archives that a tick table lacks."""
-    archives.catch_up(spark, options.pairs, options.location, options.run_date, options.output, options.first_day)
-
-
-def _candles(spark: SparkSession, options: argparse.Namespace) -> list[str]:
-    """Build price candles from tick files."""
-    built = bars.build_candles(spark, options.paths, options.interval, options.output, options.seed, options.time_unit)
-    return current_paths(spark, built.folder)
-
-
-def _side_bars(spark: SparkSession, options: argparse.Namespace) -> list[str]:
-    """Build bars per maker side from tick files."""
-    built = bars.build_side_bars(spark, options.paths, options.interval, options.output, options.time_unit)
-    return current_paths(spark, built.folder)
-
-
-def _start_store(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Store tick files and their candles so that deliveries of updates can be merged in."""
-    deliveries.start_store(read_ticks(spark, options.paths, options.time_unit), options.output, options.interval)
-
-
-def _merge(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Merge a delivery of updates into stored trades and candles."""
-    deliveries.apply_delivery(read_table(spark, options.path), options.output)
-
-
-def _report(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    """Show the six word statistics of an article dump."""
-    report = corpus.report(spark, options.path, options.basic)
-    return report.orderBy(["statistic", "measure", "word"], ascending=[True, False, True])
-
-
-def _current(spark: SparkSession, options: argparse.Namespace) -> list[str]:
-    """Print the folders that hold an output's current files."""
-    return current_paths(spark, options.path)
+def _parser() -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="tallymill", description=__doc__)
+    jobs = parser.add_subparsers(required=True, metavar="JOB")
+    for command in commands.COMMANDS:
+        name = command.__name__.replace("_", "-")
+        _add_arguments(jobs.add_parser(name, help=command.__doc__, description=command.__doc__), command)
+    return parser
 
 
-def _superseded(spark: SparkSession, options: argparse.Namespace) -> list[str]:
-    """Print the folders that an output no longer needs."""
-    return superseded_folders(spark, options.path)
+def _add_arguments(parser: argparse.ArgumentParser, command: Callable) -> None:
+    """A command's plain parameters become arguments, and its keyword-only ones become options."""
+    parser.set_defaults(command=command)
+    _, *parameters = inspect.signature(command).parameters.values()
+    for parameter in parameters:
+        described = _argument_descriptions()[parameter.name]
+        if parameter.kind is parameter.KEYWORD_ONLY:
+            flag = "--" + parameter.name.replace("_", "-")
+            parser.add_argument(flag, required="default" not in described, **described)
+        else:
+            parser.add_argument(parameter.name, **described)
 
 
-def _parser() -> argparse.ArgumentParser:
+def _argument_descriptions() -> dict[str, dict]:
     day = {"type": dt.date.fromisoformat, "metavar": "YYYY-MM-DD"}
-    arguments = {
+    return {
         "path": {"help": "file or folder"},
         "paths": {"nargs": "+", "help": "files or folders"},
         "pairs": {"nargs": "+", "help": "names of pairs"},
-        "--output": {"required": True, "help": "output folder"},
-        "--interval": {"required": True, "help": "such as 500ms, 1s, 5m, 1h or 3d"},
-        "--time-unit": {"choices": list(TIME_UNITS), "default": "us", "help": "what the timestamps count"},
-        "--seed": {"type": int, "default": 0},
-        "--gibibytes": {"type": float, "default": packed.DEFAULT_VALUE_COUNT * RECORD_BYTES / _GIBIBYTE},
-        "--location": {"required": True, "help": "folder or web address of the archives"},
-        "--run-date": {**day, "default": dt.datetime.now(dt.UTC).date()},
-        "--first-day": {**day, "default": FIRST_DAY},
-        "--tasks": {"type": int, "help": "downloads at once"},
-        "--basic": {"action": "store_true", "help": "basic capitals only, and no context"},
+        "name": {"choices": sorted(ready_made_queries()), "metavar": "NAME", "help": "one of %(choices)s"},
+        "output": {"help": "output folder"},
+        "save": {"default": None, "help": "folder to write the result to"},
+        "interval": {"help": "such as 500ms, 1s, 5m, 1h or 3d"},
+        "intervals": {"nargs": "+", "help": "such as 1s 5m 1h"},
+        "grace": {"default": "10m", "help": "how long after its trade a message may come"},
+        "pause": {"default": "10s", "help": "the longest gap within a burst"},
+        "every": {"default": None, "help": "keep running, with a batch this often, such as '1 minute'"},
+        "time_unit": {"choices": list(TIME_UNITS), "default": "us", "help": "what the timestamps count"},
+        "seed": {"type": int, "default": 0, "help": "the same seed gives the same draws"},
+        "gibibytes": {"type": float, "default": DEFAULT_VALUE_COUNT / commands.VALUES_PER_GIBIBYTE},
+        "location": {"help": "folder or web address of the archives"},
+        "run_date": {**day, "default": dt.datetime.now(dt.UTC).date(), "help": "by default today"},
+        "first_day": {**day, "default": FIRST_DAY, "help": "by default %(default)s"},
+        "tasks": {"type": int, "default": None, "help": "downloads at once"},
+        "basic": {"action": "store_true", "default": False, "help": "basic capitals only, and no context"},
     }
-    jobs: dict[str, tuple[Job, str]] = {
-        "generate": (_generate, "--output --gibibytes --seed"),
-        "total": (_total, "paths"),
-        "summarize": (_summarize, "paths"),
-        "sort": (_sort, "paths --output"),
-        "ingest": (_ingest, "pairs --location --output --run-date --first-day --tasks"),
-        "catch-up": (_catch_up, "pairs --location --output --run-date --first-day"),
-        "candles": (_candles, "paths --interval --output --seed --time-unit"),
-        "side-bars": (_side_bars, "paths --interval --output --time-unit"),
-        "start-store": (_start_store, "paths --interval --output --time-unit"),
-        "merge": (_merge, "path --output"),
-        "report": (_report, "path --basic"),
-        "current": (_current, "path"),
-        "superseded": (_superseded, "path"),
-    }
-    parser = argparse.ArgumentParser(prog="tallymill", description=__doc__)
-    commands = parser.add_subparsers(required=True, metavar="JOB")
-    for name, (job, wanted) in jobs.items():
-        command = commands.add_parser(name, help=job.__doc__, description=job.__doc__)
-        command.set_defaults(job=job)
-        for argument in wanted.split():
-            command.add_argument(argument, **arguments[argument])
-    return parser

@@ -21,7 +21,8 @@ def interval_micros(interval: str) -> int:
     match = re.fullmatch(r"([0-9]+)([a-z]+)", interval.strip())
     length = int(match[1]) * _UNITS.get(match[2], 0) if match else 0
     if not 0 < length < 2**63:
-        raise ValueError(f"Invalid interval {interval!r}: give a positive whole number and one of {list(_UNITS)}")
+        units = ", ".join(_UNITS)
+        raise ValueError(f"Invalid interval {interval!r}: give a positive whole number and one of {units}")
     return length
 
 

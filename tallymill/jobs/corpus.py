@@ -55,24 +55,14 @@ def apply_revisions(revisions: DataFrame, folder: str) -> None:
     shards = store.mark(_SHARDS)
     if shards is None:
         raise FileNotFoundError(f"No article store at {folder}")
-    newest = materialize(latest_per_key(revisions, ["url"], _VERSION).withColumn("shard", _shard(shards)))
-    stored = store.read(ARTICLES, partitions_of(ARTICLES, newest))
-    revised = stored.filter(F.isnotnull("revision_id")).select("url", F.struct(*_VERSION).alias("stored_version"))
-    is_newer = F.isnull("stored_version") | (F.struct(*_VERSION) > F.col("stored_version"))
-    added = materialize(newest.join(revised, "url", "left").filter(is_newer))
+    revisions = revisions.withColumn("shard", _shard(shards))
+    stored = store.read(ARTICLES, partitions_of(ARTICLES, revisions))
+    added = materialize(_newer_than_stored(latest_per_key(revisions, ["url"], _VERSION), stored))
     if added.isEmpty():
         return
-
     urls = added.select("shard", "url")
     removed = stored.join(broadcast_if_small(urls), urls.columns, "left_semi")
-    texts = added.select("text", F.lit(1).alias("sign")).union(removed.select("text", F.lit(-1)))
-    before = store.read(WORD_COUNTS).withColumn("previous_count", F.col("total_count"))
-    counts = (
-        before.unionByName(case_counts(texts, F.col("sign")).withColumn("previous_count", F.lit(0)))
-        .groupBy("word_lower")
-        .agg(*(F.sum(name).alias(name) for name in ("total_count", "capitalized_count", "previous_count")))
-    )
-    store.replace(WORD_COUNTS, counts.filter(F.col("total_count") > 0))
+    store.replace(WORD_COUNTS, _adjusted_counts(store.read(WORD_COUNTS), added, removed))
     store.merge(ARTICLES, stale=urls, fresh=added)
     store.commit()
 
@@ -82,5 +72,24 @@ def current_word_counts(spark: SparkSession, folder: str) -> DataFrame:
     return Store(spark, folder).read(WORD_COUNTS)
 
 
+def _newer_than_stored(revisions: DataFrame, stored: DataFrame) -> DataFrame:
+    version = F.struct(*_VERSION)
+    revised = stored.filter(F.isnotnull("revision_id")).select("url", version.alias("stored_version"))
+    is_newer = F.isnull("stored_version") | (version > F.col("stored_version"))
+    return revisions.join(revised, "url", "left").filter(is_newer)
+
+
+def _adjusted_counts(counts: DataFrame, added: DataFrame, removed: DataFrame) -> DataFrame:
+    texts = added.select("text", F.lit(1).alias("sign")).union(removed.select("text", F.lit(-1)))
+    changes = case_counts(texts, F.col("sign")).withColumn("previous_count", F.lit(0))
+    return (
+        counts.withColumn("previous_count", F.col("total_count"))
+        .unionByName(changes)
+        .groupBy("word_lower")
+        .agg(*(F.sum(name).alias(name) for name in ("total_count", "capitalized_count", "previous_count")))
+        .filter(F.col("total_count") > 0)
+    )
+
+
 def _shard(shards: int) -> Column:
     return F.pmod(F.xxhash64("url"), F.lit(shards)).cast("int")

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymill.functions.integers import uint32_problem
-from tallymill.operators.integers import dataset_totals, file_totals, random_values, sorted_values
+from tallymill.operators.integers import dataset_totals, file_totals, sorted_values
 from tallymill.operators.joins import attach
 from tallymill.operators.ordered import with_overall_totals
 from tallymill.sources.packed import (
@@ -19,8 +19,8 @@ from tallymill.sources.packed import (
     skipped_files,
     task_count,
     valid_bytes,
-    write_packed,
 )
+from tallymill.sources.packed_writer import write_packed, write_random
 
 log = logging.getLogger(__name__)
 
@@ -44,7 +44,7 @@ class PackedScan(NamedTuple):
 
 def generate(spark: SparkSession, folder: str, count: int = DEFAULT_VALUE_COUNT, seed: int = 0) -> int:
     """Replace a folder's data set with ``count`` random values, and return the bytes written."""
-    byte_count = write_packed(random_values(spark, count, seed), folder) * RECORD_BYTES
+    byte_count = write_random(spark, folder, count, seed) * RECORD_BYTES
     log.info("Wrote %d bytes of random values to %s", byte_count, folder)
     return byte_count
 

@@ -47,8 +47,8 @@ def fit_case_model(documents: DataFrame) -> CaseModel:
         .agg(F.count("*").alias("seen"), F.count_if("is_capital").alias("capitals"))
     )
     rare = words.filter(F.col("seen") <= _RARE_COUNT)
-    shapes = rare.groupBy("role", _shape("key").alias("shape")).agg((F.sum("capitals") / F.sum("seen")).alias("chance"))
-    return CaseModel(words, shapes)
+    chance = (F.sum("capitals") / F.sum("seen")).alias("chance")
+    return CaseModel(words, rare.groupBy("role", _shape("key").alias("shape")).agg(chance))
 
 
 def predict_case(documents: DataFrame, model: CaseModel, *keep: str) -> DataFrame:
@@ -71,7 +71,9 @@ def predict_case(documents: DataFrame, model: CaseModel, *keep: str) -> DataFram
     name_share = names.agg(F.sum("capitals") / (F.sum("seen") + 1)).first()[0] or 0.0
     not_triggered = F.least((1 - F.col("trigger_chance")) / (1 - name_share), F.lit(1.0))
     predicted = _can_be_capital(F.col("name")) & (not_triggered * (1 - F.col("name_chance")) < 0.5)
-    return tokens.select(*keep, "word_no", F.col("name").alias("word_lower"), "is_capitalized", predicted.alias("predicted"))
+    return tokens.select(
+        *keep, "word_no", F.col("name").alias("word_lower"), "is_capitalized", predicted.alias("predicted")
+    )
 
 
 def _with_chance(tokens: DataFrame, model: CaseModel, role: str) -> DataFrame:
@@ -83,7 +85,8 @@ def _with_chance(tokens: DataFrame, model: CaseModel, role: str) -> DataFrame:
     unlearned = (F.lit(role == "trigger") & ((F.col(role) == "") | ends_in_dot(role))).cast("double")
     weight = _PRIOR_OCCURRENCES[role]
     capitals = F.coalesce("capitals", F.lit(0)) + weight * F.coalesce("chance", unlearned)
-    return shaped.select(*tokens.columns, (capitals / (F.coalesce("seen", F.lit(0)) + weight)).alias(f"{role}_chance"))
+    seen = F.coalesce("seen", F.lit(0)) + weight
+    return shaped.select(*tokens.columns, (capitals / seen).alias(f"{role}_chance"))
 
 
 def _shape(word: str) -> Column:

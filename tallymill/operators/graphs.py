@@ -42,7 +42,8 @@ def connected_components(links: DataFrame) -> DataFrame:
 def _ascending(links: DataFrame) -> DataFrame:
     """The distinct links between different nodes, with the smaller node in ``a``."""
     proper = links.filter(F.col("a") != F.col("b"))
-    return materialize(proper.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
+    ordered = proper.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+    return materialize(ordered.distinct())
 
 
 def _move_to_roots(rows: DataFrame, column: str, roots: DataFrame) -> DataFrame:

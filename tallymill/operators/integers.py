@@ -3,11 +3,13 @@
 import bisect
 import itertools
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallymill.functions.integers import EXACT, exact_sum, random_uint32
 from tallymill.operators.sketches import (
+    distinct_sketch,
     group_in_lanes,
     merged_quantile_sketch,
     quantile_sketch,
@@ -15,15 +17,10 @@ from tallymill.operators.sketches import (
 )
 from tallymill.sources.packed import RECORD_BYTES, block_totals, task_count
 
-# The uniformity test: equal bins, the fewest values that give each bin an expected count of
-# five, and the chi-square value that 15 degrees of freedom exceed once in a thousand.
-BINS = 16
-FEWEST_TESTED_VALUES = 80
-CHI_SQUARE_LIMIT = 37.697
-
-_BIN_SHIFT = 28
 _RANGE_SHIFT = 20
-_DISTINCT_SKETCH_BITS = 16
+_TARGET = pa.schema(
+    {"percentile": pa.int32(), "value_rank": pa.int64(), "range": pa.int64(), "rank_in_range": pa.int64()}
+)
 
 
 def random_values(spark: SparkSession, count: int, seed: int) -> DataFrame:
@@ -52,7 +49,7 @@ def file_totals(files: DataFrame, block_bytes: int | None = None) -> DataFrame:
 
 
 def dataset_totals(files: DataFrame, block_bytes: int | None = None) -> DataFrame:
-    """One row that counts valid and rejected files and totals the values. Works on streams too."""
+    """One row that counts valid and rejected files and totals the values."""
     return _files_and_blocks(files, block_bytes).agg(
         F.count_if(F.col("status") == "ok").alias("file_count"),
         F.count_if(F.col("status") != "ok").alias("rejected_count"),
@@ -61,50 +58,29 @@ def dataset_totals(files: DataFrame, block_bytes: int | None = None) -> DataFram
     )
 
 
-def uniformity_check(records: DataFrame) -> DataFrame:
-    """Each file's histogram and chi-square statistic, and whether it is too uneven to be random."""
-    bins = records.groupBy("file_name", F.shiftright("value", _BIN_SHIFT).alias("bin")).count()
-    counts = [F.sum(F.when(F.col("bin") == number, F.col("count")).otherwise(0)) for number in range(BINS)]
-    files = bins.groupBy("file_name").agg(F.sum("count").alias("value_count"), F.array(counts).alias("bin_counts"))
-    expected = F.col("value_count") / BINS
-    chi_square = F.aggregate("bin_counts", F.lit(0.0), lambda total, count: total + (count - expected) ** 2 / expected)
-    suspect = F.when(F.col("value_count") >= FEWEST_TESTED_VALUES, F.col("chi_square") > CHI_SQUARE_LIMIT)
-    return files.withColumn("chi_square", chi_square).withColumn("suspect", suspect)
-
-
 def exact_percentiles(records: DataFrame) -> DataFrame:
     """The value at every whole percentile of unsigned 32-bit values, by nearest rank, without a sort.
 
     The first pass counts the values in 4096 equal ranges, which tells the range that holds
-    each wanted rank. The second counts single values, in those ranges only.
+    each wanted rank. The second counts single values, in those ranges only. A range has room
+    for about a million different values, however many rows it holds.
     """
     values = records.select("value", F.shiftright("value", _RANGE_SHIFT).alias("range"))
-    histogram = sorted(values.groupBy("range").count().collect())
-    reached = list(itertools.accumulate((row["count"] for row in histogram), initial=0))
-
-    def locate(percentile: int) -> tuple[int, int, int, int]:
-        rank = max(1, -(-percentile * reached[-1] // 100))
-        index = bisect.bisect_left(reached, rank) - 1
-        return percentile, rank, histogram[index]["range"], rank - reached[index]
-
-    targets = [locate(percentile) for percentile in range(101)] if histogram else []
-    wanted = records.sparkSession.createDataFrame(
-        targets, "percentile int, value_rank bigint, range bigint, rank_in_range bigint"
-    )
-    counts = values.filter(F.col("range").isin({target[2] for target in targets})).groupBy("range", "value").count()
+    targets = _percentile_targets(dict(values.groupBy("range").count().collect()))
+    nearby = values.filter(F.col("range").isin(targets["range"].to_pylist()))
+    counts = nearby.groupBy("range", "value").count()
     ranked = counts.withColumn("last_rank", F.sum("count").over(Window.partitionBy("range").orderBy("value")))
     covered = F.col("rank_in_range").between(F.col("last_rank") - F.col("count") + 1, F.col("last_rank"))
-    return ranked.join(F.broadcast(wanted), "range").filter(covered).select("percentile", "value_rank", "value")
+    wanted = F.broadcast(records.sparkSession.createDataFrame(targets))
+    return ranked.join(wanted, "range").filter(covered).select("percentile", "value_rank", "value")
 
 
 def approx_profile(records: DataFrame) -> DataFrame:
     """One row with the exact count, and estimates of the distinct count and the quartiles."""
-    lanes = group_in_lanes(records).agg(
-        *quantile_sketch("value", "bigint"), F.hll_sketch_agg("value", _DISTINCT_SKETCH_BITS).alias("seen")
-    )
-    merged = lanes.agg(
-        *merged_quantile_sketch("bigint"), F.hll_sketch_estimate(F.hll_union_agg("seen")).alias("distinct_estimate")
-    )
+    seen = distinct_sketch(F.col("value")).alias("seen")
+    lanes = group_in_lanes(records).agg(*quantile_sketch("value", "bigint"), seen)
+    distinct_estimate = F.hll_sketch_estimate(F.hll_union_agg("seen"))
+    merged = lanes.agg(*merged_quantile_sketch("bigint"), distinct_estimate.alias("distinct_estimate"))
     quartiles = sketched_quantiles("bigint", {"p25": 0.25, "p50": 0.5, "p75": 0.75})
     return merged.select("value_count", "distinct_estimate", *quartiles)
 
@@ -117,6 +93,18 @@ def sorted_values(records: DataFrame, partitions: int) -> DataFrame:
     return ranged.select("value").sortWithinPartitions("value")
 
 
+def _percentile_targets(histogram: dict[int, int]) -> pa.Table:
+    """The rank of each of the 101 percentiles, the range that holds it, and its rank within that range."""
+    ranges = sorted(histogram)
+    reached = list(itertools.accumulate((histogram[key] for key in ranges), initial=0))
+    targets = []
+    for percentile in range(101) if histogram else []:
+        rank = max(1, (percentile * reached[-1] + 99) // 100)
+        index = bisect.bisect_left(reached, rank) - 1
+        targets.append(dict(zip(_TARGET.names, (percentile, rank, ranges[index], rank - reached[index]))))
+    return pa.Table.from_pylist(targets, _TARGET)
+
+
 def _files_and_blocks(files: DataFrame, block_bytes: int | None) -> DataFrame:
     described = files.select("file_name", "status", "byte_count")
     return described.unionByName(block_totals(files, block_bytes), allowMissingColumns=True)

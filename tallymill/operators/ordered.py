@@ -115,7 +115,7 @@ class OrderedGroups:
         return replace(self, rows=lagged.filter(~is_visitor))
 
     def without_copies(self, *ties: str) -> Self:
-        """Keep one of the rows that are equal in the order columns and ``ties``, which are never null."""
+        """Keep one of the rows equal in the order columns, which are never null, and in ``ties``."""
         key = [*self.order, *ties]
         in_order = _window(self.block_key, key)
         is_copy = reduce(operator.and_, (F.col(name).eqNullSafe(F.lag(name).over(in_order)) for name in key))

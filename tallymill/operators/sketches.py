@@ -6,12 +6,14 @@ the lanes, so that no task has to merge one sketch from every split of a very la
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 _LANES = 512
 # At this size a quantile's rank is off by less than 0.04% of the rows in 99 runs of 100.
 _QUANTILE_SKETCH_SIZE = 8192
+# With this many index bits, a distinct count has a standard error of 0.4%.
+_DISTINCT_SKETCH_BITS = 16
 
 
 def group_in_lanes(rows: DataFrame, by: Sequence[str] = ()) -> GroupedData:
@@ -19,7 +21,9 @@ def group_in_lanes(rows: DataFrame, by: Sequence[str] = ()) -> GroupedData:
     return rows.withColumn("_lane", F.spark_partition_id() % _LANES).groupBy(*by, "_lane")
 
 
-def approx_quantiles(rows: DataFrame, by: Sequence[str], column: str, levels: Mapping[str, float]) -> DataFrame:
+def approx_quantiles(
+    rows: DataFrame, by: Sequence[str], column: str, levels: Mapping[str, float]
+) -> DataFrame:
     """Per group, the exact ``value_count`` and one of its values near each of the quantile ``levels``.
 
     ``column`` is a ``bigint`` or a ``double``; its nulls are ignored.
@@ -30,21 +34,27 @@ def approx_quantiles(rows: DataFrame, by: Sequence[str], column: str, levels: Ma
     return merged.select(*by, "value_count", *sketched_quantiles(kind, levels))
 
 
-def quantile_sketch(column: str, kind: str) -> list:
+def distinct_sketch(value: Column) -> Column:
+    """The aggregate of a lane from which ``hll_union_agg`` and ``hll_sketch_estimate`` count values."""
+    return F.hll_sketch_agg(value, _DISTINCT_SKETCH_BITS)
+
+
+def quantile_sketch(column: str, kind: str) -> list[Column]:
     """The aggregates of a lane."""
     sketch = F.call_function(f"kll_sketch_agg_{kind}", F.col(column), F.lit(_QUANTILE_SKETCH_SIZE))
     return [F.count(column).alias("value_count"), sketch.alias("quantile_sketch")]
 
 
-def merged_quantile_sketch(kind: str) -> list:
+def merged_quantile_sketch(kind: str) -> list[Column]:
     """The aggregates across lanes."""
     sketch = F.call_function(f"kll_merge_agg_{kind}", F.col("quantile_sketch"), F.lit(_QUANTILE_SKETCH_SIZE))
     return [F.coalesce(F.sum("value_count"), F.lit(0)).alias("value_count"), sketch.alias("quantile_sketch")]
 
 
-def sketched_quantiles(kind: str, levels: Mapping[str, float]) -> list:
+def sketched_quantiles(kind: str, levels: Mapping[str, float]) -> list[Column]:
     """One column per level from the merged sketch, null if it saw no value."""
     quantiles = F.call_function(
         f"kll_sketch_get_quantile_{kind}", F.col("quantile_sketch"), F.lit(list(levels.values()))
     )
-    return [F.when(F.col("value_count") > 0, quantiles[index]).alias(name) for index, name in enumerate(levels)]
+    has_values = F.col("value_count") > 0
+    return [F.when(has_values, quantiles[index]).alias(name) for index, name in enumerate(levels)]

@@ -26,9 +26,8 @@ def abbreviation_contexts(documents: DataFrame, k: int = 3) -> DataFrame:
     """The ``k`` commonest words before and after each word of a short or dotted shape, in lower case."""
     candidates = words_in_context(documents).filter(abbreviation_kind("word").isNotNull())
     sides = candidates.unpivot("word", ["prev", "next"], "side", "neighbour").dropna()
-    counts = sides.groupBy(F.lower("word").alias("word_lower"), "side", F.lower("neighbour").alias("neighbour")).agg(
-        F.count("*").alias("total_count")
-    )
+    lowered = sides.withColumns({"word_lower": F.lower("word"), "neighbour": F.lower("neighbour")})
+    counts = lowered.groupBy("word_lower", "side", "neighbour").agg(F.count("*").alias("total_count"))
     commonest = top_per_group(counts, ["word_lower", "side"], [F.desc("total_count"), "neighbour"], k)
     return commonest.select("word_lower", "side", "place", "neighbour", "total_count")
 

@@ -23,7 +23,8 @@ def word_form_groups(documents: DataFrame, shortest: int = 5) -> DataFrame:
     counts = case_counts(documents).filter(F.length("word_lower") >= shortest)
     vocabulary = materialize(counts.select("word_lower", "total_count", stem("word_lower").alias("node")))
     # Only stems that are words themselves hang under something in turn.
-    inner = vocabulary.select(F.col("word_lower").alias("node")).join(vocabulary.select("node"), "node", "left_semi")
+    stems = vocabulary.select("node").distinct()
+    inner = stems.join(vocabulary.select(F.col("word_lower").alias("node")), "node", "left_semi")
     roots = forest_roots(inner.withColumn("parent", stem("node")))
     members = vocabulary.join(roots, "node", "left").select(
         "word_lower", "total_count", F.coalesce("root", "node").alias("root")

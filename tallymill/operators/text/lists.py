@@ -29,7 +29,8 @@ SHARE_ABOVE = 0.5
 def word_uses(documents: DataFrame) -> DataFrame:
     """One row per occurrence: ``word``, a ``count`` of 1, and 1 or 0 for a dotted word ``after_capital``."""
     after_capital = F.when(ends_in_dot("word") & starts_with_capital("prev"), 1).otherwise(0)
-    return words_in_context(documents).select("word", F.lit(1).alias("count"), after_capital.alias("after_capital"))
+    occurrences = words_in_context(documents)
+    return occurrences.select("word", F.lit(1).alias("count"), after_capital.alias("after_capital"))
 
 
 def word_usage(documents: DataFrame) -> DataFrame:
@@ -39,7 +40,7 @@ def word_usage(documents: DataFrame) -> DataFrame:
 
 
 def tally(usage: DataFrame, kinds: Sequence[str] = KINDS, capital: str = ANY_CAPITAL) -> DataFrame:
-    """``total_count`` and ``hits`` per ``kind`` and ``word_lower``, from word uses or usage, or a stream of uses."""
+    """``total_count`` and ``hits`` per ``kind`` and ``word_lower``, from ``word_uses`` or ``word_usage``."""
     count, shape = F.col("count"), abbreviation_kind("word")
     candidacies = [F.lit(kind) if kind == "capitalized" else F.when(shape == kind, kind) for kind in kinds]
     hits = (
@@ -70,7 +71,8 @@ def capitalized_words(
     share_above: float = SHARE_ABOVE,
 ) -> DataFrame:
     """Frequent words that usually start with a capital: the likely proper names."""
-    listed = tally(word_usage(documents), ["capitalized"], capital).filter(qualifies(count_above, share_above))
+    tallies = tally(word_usage(documents), ["capitalized"], capital)
+    listed = tallies.filter(qualifies(count_above, share_above))
     return listed.select("word_lower", "total_count", F.col("hits").alias("capitalized_count"))
 
 

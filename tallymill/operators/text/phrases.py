@@ -26,12 +26,15 @@ def capitalized_phrases(documents: DataFrame, fewest: int = 2) -> DataFrame:
     def continuation(word: Column) -> Column:
         """Writes every run on a line of its own."""
         closes = ends_in_dot(word) & (F.length(word) > _LONGEST_INITIALS)
-        return F.when(starts_with_capital(word), F.concat(word, F.when(closes, "\n").otherwise(" "))).otherwise("\n")
+        separator = F.when(closes, "\n").otherwise(" ")
+        return F.when(starts_with_capital(word), F.concat(word, separator)).otherwise("\n")
 
-    runs = F.split(F.array_join(F.transform(words_of("text"), continuation), ""), "\n+")
-    phrases = F.filter(F.transform(runs, lambda run: without_final_dots(F.rtrim(run))), lambda run: run.contains(" "))
-    counts = occurrence_counts(documents, phrases, "phrase").filter(F.col("total_count") >= fewest)
-    return counts.select("phrase", F.size(F.split("phrase", " ")).alias("word_count"), "total_count", "line_count")
+    lines = F.split(F.array_join(F.transform(words_of("text"), continuation), ""), "\n+")
+    runs = F.transform(lines, lambda line: without_final_dots(F.rtrim(line)))
+    counts = occurrence_counts(documents, F.filter(runs, lambda run: run.contains(" ")), "phrase")
+    return counts.filter(F.col("total_count") >= fewest).select(
+        "phrase", F.size(F.split("phrase", " ")).alias("word_count"), "total_count", "line_count"
+    )
 
 
 def collocations(documents: DataFrame, count_above: int = 10) -> DataFrame:

@@ -15,7 +15,7 @@ from tallymill.runtime import materialize
 
 
 def corpus_report(documents: DataFrame, basic: bool = False, listed: int = 20) -> DataFrame:
-    """Six statistics as rows of ``statistic``, ``word``, ``measure`` and ``hits``, from one pass over the text.
+    """Six statistics as rows of ``statistic``, ``word``, ``measure`` and ``hits``. The text is read once.
 
     ``longest``, ``mean_length`` and ``top_latin`` have one row each. ``capitalized``, ``short`` and
     ``dotted`` give the ``listed`` commonest words of those lists. The ``basic`` report takes only
@@ -23,22 +23,16 @@ def corpus_report(documents: DataFrame, basic: bool = False, listed: int = 20) -
     """
     usage = materialize(word_usage(documents))
     length, count = F.length("word"), F.col("count")
-
-    def rows(source: DataFrame, statistic: Column | str, word: Column | str, measure: Column | str) -> DataFrame:
-        hits = F.col("hits") if "hits" in source.columns else F.lit(None).cast("long")
-        named = source.select(statistic, word, measure, hits).toDF("statistic", "word", "measure", "hits")
-        return named.withColumn("measure", F.col("measure").cast("double"))
-
     mean = usage.agg((F.sum(length * count) / F.sum(count)).alias("mean")).dropna()
     tallies = tally(usage, ["capitalized"], BASIC_CAPITAL) if basic else tally(usage)
-    lists = rows(tallies.filter(qualifies()), "kind", "word_lower", "total_count")
+    lists = _report_rows(tallies.filter(qualifies()).select("kind", "word_lower", "total_count", "hits"))
     if basic:
-        lists = lists.unionByName(rows(shaped_like_abbreviations(usage), "kind", "word", count))
+        lists = lists.union(_report_rows(shaped_like_abbreviations(usage).select("kind", "word", count)))
     order = [F.desc("measure"), "word"]
     parts = [
-        rows(usage, F.lit("longest"), "word", length).orderBy(order).limit(1),
-        rows(mean, F.lit("mean_length"), F.lit(""), "mean"),
-        rows(latin_counts(usage), F.lit("top_latin"), "word_lower", count).orderBy(order).limit(1),
+        _report_rows(usage.select(F.lit("longest"), "word", length)).orderBy(order).limit(1),
+        _report_rows(mean.select(F.lit("mean_length"), F.lit(""), "mean")),
+        _report_rows(latin_counts(usage).select(F.lit("top_latin"), "*")).orderBy(order).limit(1),
         top_per_group(lists, ["statistic"], order, listed).drop("place"),
     ]
     return reduce(DataFrame.unionByName, parts)
@@ -82,6 +76,14 @@ def document_word_stats(documents: DataFrame, *keep: str) -> DataFrame:
     )
 
 
+def _report_rows(values: DataFrame) -> DataFrame:
+    """Name the columns of statistic, word, measure and, where there are any, hits."""
+    if "hits" not in values.columns:
+        values = values.withColumn("hits", F.lit(None).cast("long"))
+    named = values.toDF("statistic", "word", "measure", "hits")
+    return named.withColumn("measure", F.col("measure").cast("double"))
+
+
 def _ranked(word: Column, score: Column) -> Column:
     """A value whose least is the word with the highest score; null without a word."""
     return F.when(word.isNotNull(), F.struct((-score).alias("order"), word.alias("word")))

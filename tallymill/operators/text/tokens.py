@@ -30,7 +30,8 @@ def tokenize(documents: DataFrame, *keep: str) -> DataFrame:
 def token_neighbours(documents: DataFrame, *keep: str) -> DataFrame:
     """``pos``, ``prev``, ``word`` and ``next`` per occurrence. Neighbours pass over wordless pieces."""
     tokens = _with_neighbours(documents, numbered_words_of("text"), keep)
-    return tokens.select(*keep, "word.pos", *(F.col(f"{name}.word").alias(name) for name in ("prev", "word", "next")))
+    plain_words = (F.col(f"{name}.word").alias(name) for name in ("prev", "word", "next"))
+    return tokens.select(*keep, "word.pos", *plain_words)
 
 
 def occurrence_counts(documents: DataFrame, items: Column, name: str) -> DataFrame:

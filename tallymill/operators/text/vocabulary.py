@@ -6,11 +6,9 @@ from pyspark.sql import functions as F
 from tallymill.functions.words import LATIN, alphabet, has_shape, starts_with_capital, words_of
 from tallymill.operators.ordered import with_overall_totals
 from tallymill.operators.ranking import leaderboard
-from tallymill.operators.sketches import group_in_lanes
+from tallymill.operators.sketches import distinct_sketch, group_in_lanes
 from tallymill.operators.text.tokens import occurrence_counts, word_counts, words
 
-_DISTINCT_SKETCH_BITS = 16
-
 
 def longest_words(documents: DataFrame, k: int = 1) -> DataFrame:
     """The ``k`` longest different words, in code points."""
@@ -20,7 +18,8 @@ def longest_words(documents: DataFrame, k: int = 1) -> DataFrame:
 
 def mean_word_length(documents: DataFrame) -> DataFrame:
     """One row with the number of occurrences and their mean length."""
-    return words(documents).agg(F.count("*").alias("word_count"), F.avg(F.length("word")).alias("mean_length"))
+    mean_length = F.avg(F.length("word"))
+    return words(documents).agg(F.count("*").alias("word_count"), mean_length.alias("mean_length"))
 
 
 def latin_counts(counts: DataFrame) -> DataFrame:
@@ -50,7 +49,8 @@ def word_frequencies(documents: DataFrame) -> DataFrame:
     ranked, totals = with_overall_totals(
         counts, [F.desc("total_count"), "word_lower"], place=F.lit(1), covered=F.col("total_count")
     )
-    return ranked.withColumn("cumulative_share", F.try_divide("covered", F.lit(totals["covered"]))).drop("covered")
+    share = F.try_divide("covered", F.lit(totals["covered"]))
+    return ranked.withColumn("cumulative_share", share).drop("covered")
 
 
 def length_profile(documents: DataFrame) -> DataFrame:
@@ -78,7 +78,7 @@ def length_profile(documents: DataFrame) -> DataFrame:
 def approx_vocabulary_size(documents: DataFrame) -> DataFrame:
     """The occurrences and an estimate of the different lower-cased words, per alphabet and for ``all``."""
     lanes = group_in_lanes(words(documents).withColumn("alphabet", alphabet("word")), ["alphabet"]).agg(
-        F.count("*").alias("word_count"), F.hll_sketch_agg(F.lower("word"), _DISTINCT_SKETCH_BITS).alias("seen")
+        F.count("*").alias("word_count"), distinct_sketch(F.lower("word")).alias("seen")
     )
     merged = (
         lanes.withColumn("alphabet", _own_and_all(F.col("alphabet")))

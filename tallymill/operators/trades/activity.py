@@ -30,11 +30,22 @@ def notional_bars(ticks: DataFrame, bar_amount: int) -> DataFrame:
     return bars.agg(*_bar_values("number"), F.sum(amount).alias("amount"))
 
 
+def trade_count_bars(ticks: DataFrame, bar_trades: int) -> DataFrame:
+    """Candles of ``bar_trades`` priced trades each, copies counted once. A pair's last may have fewer."""
+    if bar_trades <= 0:
+        raise ValueError("The number of trades in a bar must be positive")
+    trades = in_trade_order(priced(ticks), "price", "quantity").without_copies("price", "quantity")
+    numbered = trades.with_running(number=running_sum(F.lit(1))).rows
+    bars = numbered.groupBy("pair", bucket_number(F.col("number") - 1, bar_trades).alias("bar_no"))
+    return bars.agg(*_bar_values("number"), total(notional()).alias("volume"))
+
+
 def taker_orders(ticks: DataFrame) -> DataFrame:
     """The incoming orders: runs of consecutive trade ids that share a time and a maker side."""
     moment = ["timestamp", "pair", "trade_type"]
     fills = ticks.withColumn("trade_type", trade_type()).select(*moment, "trade_id", "price", "quantity")
-    numbered = split_groups(fills, moment, ["trade_id"]).without_copies().with_running(number=running_sum(F.lit(1)))
+    by_id = split_groups(fills, moment, ["trade_id"]).without_copies()
+    numbered = by_id.with_running(number=running_sum(F.lit(1)))
     # Id and fill number rise in step within a run, so their difference names it.
     run = (F.col("trade_id") - (F.col("number") - 1)).alias("run")
     levels = numbered.rows.groupBy(*moment, run, "price").agg(

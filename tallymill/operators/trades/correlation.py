@@ -29,7 +29,8 @@ _MOMENTS_SCHEMA = "x string, y string, common_hours bigint, products double, " +
 
 def hourly_returns(ticks: DataFrame) -> DataFrame:
     """Each pair's ``log_return`` for every ``hour`` number after its first; 0 in hours without trades."""
-    closes = candles(priced(ticks), "1h").withColumn("closing_hour", bucket_number(epoch_micros("timestamp"), HOUR))
+    closing_hour = bucket_number(epoch_micros("timestamp"), HOUR)
+    closes = candles(priced(ticks), "1h").withColumn("closing_hour", closing_hour)
     in_time = Window.partitionBy("pair").orderBy("closing_hour")
     steps = closes.withColumns(
         {
@@ -114,8 +115,8 @@ def _pearson() -> Column:
 
     products = F.col("products") - F.col("sum_x") * F.col("sum_y") / F.col("common_hours")
     correlation = products / scatter("x") / scatter("y")
-    strength = F.abs(correlation)
-    return F.when(strength < _NEGLIGIBLE, 0.0).when(strength > 1, F.signum(correlation)).otherwise(correlation)
+    within_one = F.when(F.abs(correlation) > 1, F.signum(correlation)).otherwise(correlation)
+    return F.when(F.abs(correlation) < _NEGLIGIBLE, 0.0).otherwise(within_one)
 
 
 def _tile_moments(series: pd.DataFrame) -> pd.DataFrame:

@@ -105,8 +105,9 @@ def _best_trades(ticks: DataFrame, by: Sequence[str], score: str, k: int) -> Dat
         F.sum("rows").alias("rows"),
         F.sum("trades").alias("group_trades"),
     )
-    contenders = attach(ticks, groups, by, "rows").filter(F.isnull("floor") | (F.col(score) >= F.col("floor")))
-    return top_per_group(contenders.drop("floor", "rows").distinct(), by, [F.desc(score), "trade_id"], k)
+    may_place = F.isnull("floor") | (F.col(score) >= F.col("floor"))
+    contenders = attach(ticks, groups, by, "rows").filter(may_place).drop("floor", "rows")
+    return top_per_group(contenders.distinct(), by, [F.desc(score), "trade_id"], k)
 
 
 def _with_sizes(ticks: DataFrame) -> DataFrame:

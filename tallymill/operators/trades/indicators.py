@@ -1,7 +1,7 @@
 """Price indicators over candles.
 
-The ticks are first reduced to candles, which copies cannot change. A pair's window then holds
-at most one row per bucket of the calendar, however busy the pair is.
+The ticks are first reduced to candles, whose prices no copy can change. A pair's window then
+holds at most one row per bucket of the calendar, however busy the pair is.
 """
 
 import math
@@ -14,6 +14,7 @@ from tallymill.functions.times import bucket_number, epoch_micros, interval_micr
 from tallymill.operators.trades.candles import candles
 from tallymill.operators.trades.id_sets import trade_counts
 from tallymill.operators.trades.ticks import priced
+from tallymill.runtime import materialize
 
 # Weights within a stretch of an exponential average stay below this, far from overflow.
 _LARGEST_WEIGHT = 1e100
@@ -34,10 +35,9 @@ def moving_bands(ticks: DataFrame, interval: str, span: int = 20, deviations: fl
         "channel_high": F.max("high").over(recent),
         "channel_low": F.min("low").over(recent),
     }
-    complete = F.row_number().over(in_time) >= span
-    return candles(priced(ticks), interval).select(
-        "pair", "timestamp", "close", *(F.when(complete, value).alias(name) for name, value in indicators.items())
-    )
+    is_complete = F.row_number().over(in_time) >= span
+    shown = (F.when(is_complete, value).alias(name) for name, value in indicators.items())
+    return candles(priced(ticks), interval).select("pair", "timestamp", "close", *shown)
 
 
 def exponential_averages(ticks: DataFrame, interval: str, spans: Sequence[int] = (12, 26)) -> DataFrame:
@@ -50,37 +50,17 @@ def exponential_averages(ticks: DataFrame, interval: str, spans: Sequence[int] =
     if min(spans) < 2:
         raise ValueError("A span must be at least 2")
     decays = {f"ema_{span}": 1 - 2 / (span + 1) for span in spans}
-    length = int(math.log(_LARGEST_WEIGHT) / -math.log(min(decays.values())))
+    stretch_length = int(math.log(_LARGEST_WEIGHT) / -math.log(min(decays.values())))
     bucket = bucket_number(epoch_micros("timestamp"), interval_micros(interval))
     closes = candles(priced(ticks), interval).select(
-        "pair", "timestamp", "close", bucket_number(bucket, length).alias("stretch")
-    )
-
-    in_stretch = Window.partitionBy("pair", "stretch").orderBy("timestamp")
-    so_far = in_stretch.rowsBetween(Window.unboundedPreceding, 0)
-    step = F.col("step")
-    own = closes.withColumn("step", F.row_number().over(in_stretch)).withColumns(
-        {
-            name: decay**step * F.sum((1 - decay) * F.col("close") / decay**step).over(so_far)
-            for name, decay in decays.items()
-        }
-    )
-
-    stretches = own.groupBy("pair", "stretch").agg(
-        F.max("step").alias("step"),
-        F.min_by("close", "step").alias("first_close"),
-        *(F.max_by(name, "step").alias(name) for name in decays),
+        "pair", "timestamp", "close", bucket_number(bucket, stretch_length).alias("stretch")
     )
-    in_pair = Window.partitionBy("pair").orderBy("stretch")
-
-    def inherited(name: str) -> Column:
-        earlier = F.collect_list(F.struct("step", name)).over(in_pair.rowsBetween(Window.unboundedPreceding, -1))
-        start = F.first("first_close").over(in_pair)
-        return F.aggregate(earlier, start, lambda average, past: average * decays[name] ** past["step"] + past[name])
-
-    starts = stretches.select("pair", "stretch", *(inherited(name).alias(f"start_{name}") for name in decays))
-    averages = ((F.col(name) + F.col(f"start_{name}") * decay**step).alias(name) for name, decay in decays.items())
-    return own.join(starts, ["pair", "stretch"]).select("pair", "timestamp", "close", *averages)
+    own = materialize(_averages_from_zero(closes, decays))
+    averages = {
+        name: F.col(name) + F.col(f"start_{name}") * decay ** F.col("step") for name, decay in decays.items()
+    }
+    chained = own.join(_starting_averages(own, decays), ["pair", "stretch"]).withColumns(averages)
+    return chained.select("pair", "timestamp", "close", *averages)
 
 
 def realized_volatility(ticks: DataFrame, interval: str) -> DataFrame:
@@ -96,7 +76,7 @@ def realized_volatility(ticks: DataFrame, interval: str) -> DataFrame:
 
 
 def daily_ranking(ticks: DataFrame) -> DataFrame:
-    """Every day's pairs, ranked by their number of priced trades and by close over open. Ties share a rank."""
+    """Each day's pairs, ranked by their priced trades and by close over open. Ties share a rank."""
     day = ["trade_date", "pair"]
     prices = candles(priced(ticks), "1d").withColumn("trade_date", F.to_date("timestamp"))
     counts = trade_counts(priced(ticks).withColumn("trade_date", utc_date("timestamp")), day)
@@ -109,3 +89,35 @@ def daily_ranking(ticks: DataFrame) -> DataFrame:
             "gain_rank": F.rank().over(rivals.orderBy(F.desc("price_ratio"))),
         }
     )
+
+
+def _averages_from_zero(closes: DataFrame, decays: dict[str, float]) -> DataFrame:
+    """The averages as they would be if every stretch began at zero. ``step`` counts its candles from 1."""
+    in_stretch = Window.partitionBy("pair", "stretch").orderBy("timestamp")
+    so_far = in_stretch.rowsBetween(Window.unboundedPreceding, 0)
+
+    def average(decay: float) -> Column:
+        faded = decay ** F.col("step")
+        return faded * F.sum((1 - decay) * F.col("close") / faded).over(so_far)
+
+    numbered = closes.withColumn("step", F.row_number().over(in_stretch))
+    return numbered.withColumns({name: average(decay) for name, decay in decays.items()})
+
+
+def _starting_averages(own: DataFrame, decays: dict[str, float]) -> DataFrame:
+    """The true averages at which each stretch begins, folded from one row per earlier stretch."""
+    stretches = own.groupBy("pair", "stretch").agg(
+        F.max("step").alias("steps"),
+        F.min_by("close", "step").alias("first_close"),
+        *(F.max_by(name, "step").alias(name) for name in decays),
+    )
+    in_pair = Window.partitionBy("pair").orderBy("stretch")
+
+    def start(name: str, decay: float) -> Column:
+        effect = F.struct((decay ** F.col("steps")).alias("kept"), F.col(name).alias("added"))
+        earlier = F.collect_list(effect).over(in_pair.rowsBetween(Window.unboundedPreceding, -1))
+        first_close = F.first("first_close").over(in_pair)
+        return F.aggregate(earlier, first_close, lambda average, past: average * past["kept"] + past["added"])
+
+    starts = (start(name, decay).alias(f"start_{name}") for name, decay in decays.items())
+    return stretches.select("pair", "stretch", *starts)

@@ -1,22 +1,27 @@
-"""Defects in stored ticks that would distort candles and bars."""
+"""Defects in ticks and in their delivery that would distort candles and bars."""
+
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallymill.functions.times import HOUR, bucket_start, utc_date, utc_time
+from tallymill.functions.times import (
+    HOUR,
+    SECOND,
+    bucket_start,
+    epoch_micros,
+    interval_micros,
+    utc_date,
+    utc_time,
+)
 from tallymill.functions.trades import notional
-from tallymill.operators.joins import attach
-from tallymill.operators.ordered import COPIES, running_sum, split_groups
-from tallymill.operators.trades.id_sets import trade_counts
-from tallymill.operators.trades.ticks import priced
+from tallymill.operators.ordered import COPIES, split_groups
 from tallymill.runtime import materialize
 
 # How far a stated amount may lie from price times quantity.
 ABSOLUTE_TOLERANCE = 1e-8
 RELATIVE_TOLERANCE = 1e-6
 
-_HOUR_KEY = ["pair", "hour"]
-
 
 def audit(ticks: DataFrame) -> DataFrame:
     """Per pair and day, the rows, the trades, and the trades with each kind of defect.
@@ -61,43 +66,55 @@ def id_gaps(ticks: DataFrame) -> DataFrame:
     )
 
 
-def price_spikes(ticks: DataFrame, below: float = 0.95, above: float = 1.05) -> DataFrame:
-    """The trades priced outside the given multiples of the exact median of their pair and hour."""
-    spikes = mark_spikes(ticks, below, above).filter("is_spike")
-    time = utc_time("timestamp").alias("timestamp")
-    return spikes.select("pair", "trade_id", time, "price", "median_price", "hour_trades").distinct()
+def days_with_gaps(gaps: DataFrame) -> DataFrame:
+    """From ``id_gaps``, each pair's days that may hold missing trades, with their gaps and missing ids.
 
+    A gap counts on every day from that of the trade on one side to that of the trade on the other.
+    """
+    ends = F.to_date("time_before"), F.to_date("time_after")
+    return (
+        gaps.withColumn("trade_date", F.explode(F.sequence(F.least(*ends), F.greatest(*ends))))
+        .groupBy("pair", "trade_date")
+        .agg(F.count("*").alias("gap_count"), F.sum("missing_count").alias("missing_count"))
+    )
 
-def mark_spikes(ticks: DataFrame, below: float = 0.95, above: float = 1.05) -> DataFrame:
-    """The priced ticks with ``is_spike``. Spikes also get their ``median_price`` and ``hour_trades``.
 
-    The median lies between an hour's extremes, so most hours can be ruled out from those alone.
-    Only the others have their prices counted and ordered.
+def market_halts(ticks: DataFrame, longer_than: str) -> DataFrame:
+    """The stretches in which no pair at all traded: a halt of the exchange, or an outage of the feed.
+
+    No such stretch fits into a bucket of that length, so only each bucket's ends are compared.
     """
-    timed = priced(ticks).withColumn("hour", bucket_start("timestamp", HOUR))
-    extremes = timed.groupBy(_HOUR_KEY).agg(
-        F.min("price").alias("low"), F.max("price").alias("high"), F.count("*").alias("rows")
+    width = interval_micros(longer_than)
+    bucket = bucket_start("timestamp", width).alias("bucket")
+    buckets = ticks.groupBy(F.lit("all").alias("market"), bucket).agg(
+        F.min("timestamp").alias("first_time"), F.max("timestamp").alias("last_time")
+    )
+    in_time = split_groups(materialize(buckets), ["market"], ["bucket"])
+    pauses = in_time.with_previous(silent_since="last_time").rows
+    silence = F.col("first_time") - F.col("silent_since")
+    return pauses.filter(silence > width).select(
+        utc_time("silent_since").alias("start_time"),
+        utc_time("first_time").alias("end_time"),
+        (silence / SECOND).alias("seconds"),
     )
-    wide = extremes.filter((F.col("high") > above * F.col("low")) | (F.col("low") < below * F.col("high")))
-    medians = _hourly_medians(attach(timed, wide, _HOUR_KEY, "rows"))
 
-    price, median = F.col("price"), F.col("median_price")
-    is_spike = F.coalesce((price > above * median) | (price < below * median), F.lit(False))
-    compared = attach(timed, medians, _HOUR_KEY, "rows", "left")
-    return compared.withColumn("is_spike", is_spike).drop("hour", "rows")
 
+def late_shares(messages: DataFrame, graces: Sequence[str]) -> DataFrame:
+    """For each hour of arrival and each ``grace``, how many messages came more than that after their trade.
 
-def _hourly_medians(ticks: DataFrame) -> DataFrame:
-    """Each hour's exact median, from its number of trades at each price."""
-    trades = F.col("num_trades")
-    levels = materialize(trade_counts(ticks, [*_HOUR_KEY, "rows", "price"]))
-    ranked = split_groups(levels, _HOUR_KEY, ["price"]).with_running(
-        at_most=running_sum(trades), at_least=running_sum(trades, backward=True)
+    This tells how long a bar must stay open to miss few trades. Repeated messages count each time.
+    """
+    received = epoch_micros("received_at")
+    delay = received - F.col("timestamp")
+    outcomes = (
+        F.struct(F.lit(grace).alias("grace"), F.count_if(delay > interval_micros(grace)).alias("late_count"))
+        for grace in graces
     )
-    hour_trades = F.col("at_most") + F.col("at_least") - trades
-    middle = ranked.rows.filter(2 * F.least("at_most", "at_least") >= hour_trades)
-    return middle.groupBy(*_HOUR_KEY, "rows").agg(
-        F.avg("price").alias("median_price"), F.max(hour_trades).alias("hour_trades")
+    return (
+        messages.groupBy(bucket_start(received, HOUR).alias("hour"))
+        .agg(F.count("*").alias("message_count"), F.array(*outcomes).alias("outcomes"))
+        .select(utc_time("hour").alias("received_hour"), "message_count", F.inline("outcomes"))
+        .withColumn("late_share", F.col("late_count") / F.col("message_count"))
     )
 
 

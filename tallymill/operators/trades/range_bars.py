@@ -57,8 +57,8 @@ def cut_range_bars(ticks: DataFrame, ratio: float) -> DataFrame:
 
     if groups.cut_count:
         exits = blocks.groupBy("pair", BLOCK).applyInArrow(list_exits, _EXITS_SCHEMA)
-        entries = exits.repartition("pair").sortWithinPartitions("pair", BLOCK).mapInArrow(walk, _ENTRY_SCHEMA)
-        blocks = groups.join_per_block(blocks, entries)
+        in_order = exits.repartition("pair").sortWithinPartitions("pair", BLOCK)
+        blocks = groups.join_per_block(blocks, in_order.mapInArrow(walk, _ENTRY_SCHEMA))
     parts = blocks.groupBy("pair", BLOCK).applyInArrow(cut, _PARTS_SCHEMA)
     return parts.groupBy("pair", "bar_no").agg(
         utc_time(F.min("start_time")).alias("start_time"),
@@ -150,7 +150,8 @@ def _entries(batches: Iterator[pa.RecordBatch], ratio: float) -> Iterator[pa.Rec
             entries.append(bar._asdict())
             index = _closing_index(bar, exits.low, exits.high, ratio)
             if index < len(exits.low):
-                bar = _OpenBar(bar.number + exits.closed_bars[index], exits.exit_low[index], exits.exit_high[index])
+                number = bar.number + exits.closed_bars[index]
+                bar = _OpenBar(number, exits.exit_low[index], exits.exit_high[index])
             else:
                 bar = _OpenBar(bar.number, min(bar.low, exits.low[-1]), max(bar.high, exits.high[-1]))
         yield batch.select(["pair", BLOCK]).append_column("entry", pa.array(entries, entry_type))

@@ -8,13 +8,24 @@ from pyspark.sql import functions as F
 from tallymill.jobs import bars as bar_jobs
 from tallymill.operators.trades import activity, candles
 from tallymill.operators.trades.range_bars import cut_range_bars
-from tallymill.plans.sql_parts import PRICED_TRADES, PRICES, SIDE_BAR_VALUES, TRADE_TYPE, TRADES, bars
+from tallymill.operators.trades.spikes import without_spikes
+from tallymill.operators.trades.ticks import without_copies
+from tallymill.plans.sql_parts import (
+    CANDLE_VALUES,
+    PRICED_TRADES,
+    PRICES,
+    SIDE_BAR_VALUES,
+    TRADE_TYPE,
+    TRADES,
+    bars,
+)
+from tallymill.plans.ticks import PRICE_SPIKES_SQL
 from tallymill.runtime import scratch_folder
 from tallymill.sources.inputs import input_table, table_path
 
 SEED = 42
 # The charts' intervals, and their spelling in SQL.
-ZOOM_LEVELS = {"500ms": "500 milliseconds", "1s": "1 second", "5m": "5 minutes", "1h": "1 hour", "3d": "3 days"}
+ZOOM_LEVELS = {"500ms": "0.5 seconds", "1s": "1 second", "5m": "5 minutes", "1h": "1 hour", "3d": "3 days"}
 
 
 def build_candles(spark: SparkSession, folder: str) -> DataFrame:
@@ -33,7 +44,9 @@ def build_side_bars(spark: SparkSession, folder: str) -> DataFrame:
     return bar_jobs.build_side_bars(spark, paths, "5m", scratch_folder(spark, "side-bars")).table
 
 
-BUILD_SIDE_BARS_SQL = "FROM " + bars("trade_ticks", "5 minutes", SIDE_BAR_VALUES, f"pair, {TRADE_TYPE} AS trade_type")
+BUILD_SIDE_BARS_SQL = f"""
+    WITH labelled AS (SELECT *, {TRADE_TYPE} AS trade_type FROM trade_ticks)
+    FROM {bars("labelled", "5 minutes", SIDE_BAR_VALUES, "pair, trade_type")}"""
 
 
 def candles_all_intervals(spark: SparkSession, folder: str) -> DataFrame:
@@ -45,7 +58,8 @@ def candles_all_intervals(spark: SparkSession, folder: str) -> DataFrame:
 
 
 CANDLES_ALL_INTERVALS_SQL = " UNION ALL ".join(
-    f"SELECT '{name}' AS interval_name, * FROM {bars('trade_ticks', length)}" for name, length in ZOOM_LEVELS.items()
+    f"SELECT '{name}' AS interval_name, * FROM {bars('trade_ticks', length)}"
+    for name, length in ZOOM_LEVELS.items()
 )
 
 
@@ -69,6 +83,30 @@ GAP_FILLED_CANDLES_SQL = f"""
     FROM matched"""
 
 
+def clean_candles(spark: SparkSession, folder: str) -> DataFrame:
+    """Five-minute candles of the priced trades, without copies and without price spikes."""
+    trades = without_copies(without_spikes(input_table(spark, folder, "trade_ticks")), "price", "quantity")
+    return candles.candles(trades, "5m")
+
+
+CLEAN_CANDLES_SQL = f"""
+    WITH clean AS (FROM {PRICED_TRADES} ANTI JOIN ({PRICE_SPIKES_SQL}) USING (pair, trade_id))
+    FROM {bars("clean", "5 minutes")}"""
+
+
+def trade_count_bars(spark: SparkSession, folder: str) -> DataFrame:
+    """Candles of a hundred trades each."""
+    return activity.trade_count_bars(input_table(spark, folder, "trade_ticks"), 100)
+
+
+TRADE_COUNT_BARS_SQL = f"""
+    WITH numbered AS (
+        SELECT *, row_number() OVER (PARTITION BY pair ORDER BY time, trade_id) - 1 AS number
+        FROM {PRICED_TRADES})
+    SELECT pair, number // 100 AS bar_no, min(time) AS start_time, max(time) AS end_time, {CANDLE_VALUES}
+    FROM numbered GROUP BY ALL"""
+
+
 def notional_bars(spark: SparkSession, folder: str) -> DataFrame:
     """Candles of about 10,000 quote units each."""
     return activity.notional_bars(input_table(spark, folder, "trade_ticks"), 10_000)
@@ -76,7 +114,8 @@ def notional_bars(spark: SparkSession, folder: str) -> DataFrame:
 
 NOTIONAL_BARS_SQL = f"""
     WITH sized AS (SELECT *, coalesce(floor(price * quantity), 0)::BIGINT AS size FROM {PRICED_TRADES}),
-    summed AS (SELECT *, sum(size) OVER (PARTITION BY pair ORDER BY time, trade_id) - size AS earlier FROM sized)
+    summed AS (
+        SELECT *, sum(size) OVER (PARTITION BY pair ORDER BY time, trade_id) - size AS earlier FROM sized)
     SELECT pair, (earlier // 10000)::BIGINT AS bar_no, min(time) AS start_time, max(time) AS end_time,
            {PRICES}, count(*) AS num_trades, sum(size)::BIGINT AS amount
     FROM summed GROUP BY ALL"""
@@ -99,7 +138,8 @@ TAKER_ORDERS_SQL = f"""
                    IS DISTINCT FROM (trade_id, time, trade_type) AS is_first
         FROM {TRADES}),
     numbered AS (SELECT *, count_if(is_first) OVER (PARTITION BY pair ORDER BY trade_id) AS number FROM fills)
-    SELECT pair, min(trade_id) AS first_trade_id, max(trade_id) AS last_trade_id, trade_type, time AS timestamp,
+    SELECT pair, min(trade_id) AS first_trade_id, max(trade_id) AS last_trade_id,
+           trade_type, time AS timestamp,
            coalesce(sum(quantity), 0) AS quantity, coalesce(sum(price * quantity), 0) AS quote_qty,
            max(price) AS high, min(price) AS low, count(DISTINCT price) AS price_levels
     FROM numbered GROUP BY pair, number, trade_type, time"""

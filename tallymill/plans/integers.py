@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymill.jobs import packed
-from tallymill.operators import integers
+from tallymill.operators import integers, randomness
 from tallymill.plans.sql_parts import INTEGER_TOTALS, PACKED_RECORDS
 from tallymill.runtime import scratch_folder
-from tallymill.sources.packed import RECORD_BYTES, inline_files, list_files, read_packed
 from tallymill.sources.inputs import input_table
+from tallymill.sources.packed import RECORD_BYTES, inline_files, list_files, read_packed
 from tallymill.sources.tables import write_table
 
 SEED = 42
@@ -42,7 +42,7 @@ EXACT_INTEGER_STATS_SQL = f"SELECT count(value) AS value_count, {INTEGER_TOTALS}
 
 
 def packed_dataset_totals(spark: SparkSession, folder: str) -> DataFrame:
-    """Exact sum and extremes of all valid packed files together, with the numbers of files used and rejected."""
+    """Exact sum and extremes of all valid packed files together, and how many files were rejected."""
     return integers.dataset_totals(_files(spark, folder))
 
 
@@ -54,7 +54,7 @@ PACKED_DATASET_TOTALS_SQL = f"""
 
 
 def export_packed_integers(spark: SparkSession, folder: str) -> DataFrame:
-    """Export ``raw_integers`` as packed files beside a table of rejected rows, and list the records written."""
+    """Export ``raw_integers`` as packed files beside the rejected rows, and list the records written."""
     output = scratch_folder(spark, "exported")
     exported = packed.export(input_table(spark, folder, "raw_integers"), f"{output}/values")
     write_table(exported.left_out, f"{output}/rejected")
@@ -63,7 +63,8 @@ def export_packed_integers(spark: SparkSession, folder: str) -> DataFrame:
 
 
 EXPORT_PACKED_INTEGERS_SQL = """
-    SELECT value, printf('%08X', value) AS record_hex FROM raw_integers WHERE value BETWEEN 0 AND 4294967295"""
+    SELECT value, printf('%08X', value) AS record_hex
+    FROM raw_integers WHERE value BETWEEN 0 AND 4294967295"""
 
 
 def sort_packed_integers(spark: SparkSession, folder: str) -> DataFrame:
@@ -73,12 +74,13 @@ def sort_packed_integers(spark: SparkSession, folder: str) -> DataFrame:
     return packed.read_sequence(spark, output)
 
 
-SORT_PACKED_INTEGERS_SQL = f"SELECT row_number() OVER (ORDER BY value) - 1 AS pos, value FROM {PACKED_RECORDS}"
+SORT_PACKED_INTEGERS_SQL = f"""
+    SELECT row_number() OVER (ORDER BY value) - 1 AS pos, value FROM {PACKED_RECORDS}"""
 
 
 def packed_uniformity_check(spark: SparkSession, folder: str) -> DataFrame:
     """Each packed file's histogram, and whether it is too uneven for random values."""
-    return integers.uniformity_check(read_packed(_files(spark, folder)))
+    return randomness.uniformity_check(read_packed(_files(spark, folder)))
 
 
 PACKED_UNIFORMITY_CHECK_SQL = f"""
@@ -90,6 +92,32 @@ PACKED_UNIFORMITY_CHECK_SQL = f"""
                 FROM {PACKED_RECORDS} GROUP BY ALL))"""
 
 
+def packed_bit_usage(spark: SparkSession, folder: str) -> DataFrame:
+    """How many bits change within each packed file, and how many zeros end it."""
+    return randomness.bit_usage(read_packed(_files(spark, folder)))
+
+
+PACKED_BIT_USAGE_SQL = f"""
+    WITH tails AS (
+        SELECT *, max(value) OVER (PARTITION BY file_name ORDER BY pos DESC) = 0 AS in_tail
+        FROM {PACKED_RECORDS})
+    SELECT file_name, count(*) AS value_count,
+           bit_count(bit_or(value) & bit_or(~value))::INT AS changing_bits,
+           count(*) FILTER (in_tail) AS trailing_zeros
+    FROM tails GROUP BY file_name"""
+
+
+def duplicate_packed_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The packed files that are copies of another, and would count its values twice."""
+    return randomness.duplicate_files(_files(spark, folder))
+
+
+DUPLICATE_PACKED_FILES_SQL = """
+    SELECT file_name, min(file_name) OVER (PARTITION BY content) AS original_name,
+           octet_length(content) AS byte_count
+    FROM packed_files WHERE byte_count > 0 AND byte_count % 4 = 0 QUALIFY file_name <> original_name"""
+
+
 def packed_exact_percentiles(spark: SparkSession, folder: str) -> DataFrame:
     """The exact value at every whole percentile of all packed values."""
     return integers.exact_percentiles(read_packed(_files(spark, folder)))

@@ -4,7 +4,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallymill.operators.trades import models
+from tallymill.models import forecast, impact, shapes, sides
 from tallymill.plans.sql_parts import PRICED_TRADES, PRICES, SIDE_QUANTITIES, bars
 from tallymill.sources.inputs import input_table
 
@@ -14,7 +14,7 @@ FIRST_HELD_OUT_DAY = dt.date(2025, 1, 11)
 
 def fit_price_impact(spark: SparkSession, folder: str) -> DataFrame:
     """How each pair's hourly price change depends on the balance between the maker sides."""
-    return models.price_impact(input_table(spark, folder, "trade_ticks"))
+    return impact.price_impact(input_table(spark, folder, "trade_ticks"))
 
 
 FIT_PRICE_IMPACT_SQL = f"""
@@ -37,14 +37,14 @@ FIT_PRICE_IMPACT_SQL = f"""
 
 def predict_trade_side(spark: SparkSession, folder: str) -> DataFrame:
     """The predicted chance that the buyer was the maker, for the held-out trades."""
-    return models.predict_sides(input_table(spark, folder, "trade_ticks"), FIRST_HELD_OUT_DAY)
+    return sides.predict_sides(input_table(spark, folder, "trade_ticks"), FIRST_HELD_OUT_DAY)
 
 
 def forecast_hourly_trades(spark: SparkSession, folder: str) -> DataFrame:
     """Each pair's true and forecast number of trades in the held-out hours."""
-    return models.forecast_trade_counts(input_table(spark, folder, "trade_ticks"), FIRST_HELD_OUT_DAY)
+    return forecast.forecast_trade_counts(input_table(spark, folder, "trade_ticks"), FIRST_HELD_OUT_DAY)
 
 
 def cluster_candle_shapes(spark: SparkSession, folder: str) -> DataFrame:
     """Every hourly candle with the one of six typical shapes that it is nearest to."""
-    return models.candle_shapes(input_table(spark, folder, "trade_ticks"), "1h")
+    return shapes.candle_shapes(input_table(spark, folder, "trade_ticks"), "1h")

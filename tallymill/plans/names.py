@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tallymill.functions.words import BASIC_CAPITAL
-from tallymill.operators.text import abbreviations, casing, expansions, lists, phrases
+from tallymill.models import casing, expansions
+from tallymill.operators.text import abbreviations, lists, phrases
 from tallymill.plans.sql_parts import ABBREVIATION_KIND, CAPITAL, word_lists, words
 from tallymill.sources.corpus import article_table
 
@@ -65,7 +66,8 @@ ABBREVIATION_CONTEXTS_SQL = f"""
                lower(unnest([prev, next])) AS neighbour
         FROM {words()} WHERE {ABBREVIATION_KIND} IS NOT NULL)
     SELECT word_lower, side,
-           row_number() OVER (PARTITION BY word_lower, side ORDER BY total_count DESC, neighbour)::INT AS place,
+           row_number() OVER (PARTITION BY word_lower, side ORDER BY total_count DESC, neighbour)::INT
+               AS place,
            neighbour, total_count
     FROM (SELECT *, count(*) AS total_count FROM sides WHERE neighbour IS NOT NULL GROUP BY ALL)
     QUALIFY place <= 3"""
@@ -81,7 +83,8 @@ LEARN_ABBREVIATIONS_SQL = rf"""
         SELECT rtrim(lower(word), '.') AS stem, count(*) AS n, count(*) FILTER (word LIKE '%.') AS k
         FROM {words()} WHERE regexp_matches(word, '\pL') GROUP BY ALL)
     SELECT stem, n AS total_count, k AS dotted_count,
-           2 * (if(k = 0, 0, k * ln(k / (n * p))) + if(k = n, 0, (n - k) * ln((n - k) / (n * (1 - p))))) AS score
+           2 * (if(k = 0, 0, k * ln(k / (n * p)))
+                + if(k = n, 0, (n - k) * ln((n - k) / (n * (1 - p))))) AS score
     FROM (SELECT *, sum(k) OVER () / sum(n) OVER () AS p FROM stems)
     WHERE k / n > greatest(0.5, p) AND score > 10.83"""
 

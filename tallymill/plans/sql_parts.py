@@ -33,12 +33,17 @@ PACKED_RECORDS = """(
 
 INTEGER_TOTALS = "sum(value)::DECIMAL(38, 0) AS total_sum, min(value) AS min_value, max(value) AS max_value"
 
+ARTICLE_TEXT = "split_part(line, chr(9), 3)"
+
+IS_LATIN = "regexp_full_match(word, '[A-Za-z]+')"
+
 # DuckDB knows Unicode's categories but not its case properties, which add these word characters.
 CAPITAL = r"[\p{Lu}Ⅰ-Ⅿ]"
 NO_CAPITAL = r"[\p{Ll}\p{Lt}ªºʰ-ʸⅰ-ⅿ]"
 
 ABBREVIATION_KIND = r"""
-    CASE WHEN regexp_full_match(word, '[\pL\pM]{1,2}\.') THEN 'short' WHEN regexp_full_match(word, '\pL\.\pL\.') THEN 'dotted' END"""
+    CASE WHEN regexp_full_match(word, '[\pL\pM]{1,2}\.') THEN 'short'
+         WHEN regexp_full_match(word, '\pL\.\pL\.') THEN 'dotted' END"""
 
 
 def bars(ticks: str, interval: str, values: str = CANDLE_VALUES, by: str = "pair") -> str:
@@ -49,7 +54,7 @@ def bars(ticks: str, interval: str, values: str = CANDLE_VALUES, by: str = "pair
         FROM (SELECT {by}, {start} AS start, {values} FROM {ticks} GROUP BY ALL))"""
 
 
-def words(table: str = "corpus_lines", key: str = "line_id", text: str = "split_part(line, chr(9), 3)") -> str:
+def words(table: str = "corpus_lines", key: str = "line_id", text: str = ARTICLE_TEXT) -> str:
     """Every word occurrence of a table, with its position and neighbours."""
     return rf"""(
         SELECT {key}, pos, lag(word) OVER document AS prev, word, lead(word) OVER document AS next
@@ -67,7 +72,7 @@ def word_lists(capital: str = CAPITAL) -> str:
         SELECT kind, lower(word) AS word_lower, count(*) AS total_count,
                count(*) FILTER (CASE kind
                    WHEN 'capitalized' THEN regexp_matches(word, '^{capital}')
-                   WHEN 'short' THEN NOT {all_capitals} AND NOT coalesce(regexp_matches(prev, '^{CAPITAL}'), false)
+                   WHEN 'short' THEN NOT {all_capitals} AND regexp_matches(prev, '^{CAPITAL}') IS NOT TRUE
                    ELSE NOT {all_capitals} END) AS hits
         FROM (SELECT *, unnest(['capitalized', {ABBREVIATION_KIND}]) AS kind FROM {words()})
         WHERE kind IS NOT NULL

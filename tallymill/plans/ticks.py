@@ -4,14 +4,18 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallymill.jobs import deliveries
 from tallymill.jobs.bars import store_labelled
-from tallymill.operators.trades import quality
+from tallymill.operators.trades import quality, spikes
 from tallymill.operators.trades.ticks import combine_ticks
+from tallymill.plans.archives import LOCATION
 from tallymill.plans.sql_parts import LATEST_UPDATES, PRICED_TRADES, TRADE_TYPE, TRADES, bars
 from tallymill.runtime import scratch_folder
+from tallymill.sources.archives import with_addresses
 from tallymill.sources.inputs import input_table, table_path
 from tallymill.sources.ticks import TICK_COLUMNS
 
 _COLUMNS = ", ".join(TICK_COLUMNS)
+# How long a bar might stay open for late messages, and the same in seconds.
+_GRACES = {"10s": 10, "1m": 60, "10m": 600, "1h": 3600, "1d": 86400}
 
 
 def _merged_store(spark: SparkSession, folder: str, candle_interval: str | None = None) -> str:
@@ -23,7 +27,7 @@ def _merged_store(spark: SparkSession, folder: str, candle_interval: str | None
 
 def combine_trades(spark: SparkSession, folder: str) -> DataFrame:
     """All rows of the ticks and of the updates in one table."""
-    return combine_ticks(input_table(spark, folder, "trade_ticks"), input_table(spark, folder, "tick_updates"))
+    return combine_ticks(*(input_table(spark, folder, name) for name in ("trade_ticks", "tick_updates")))
 
 
 COMBINE_TRADES_SQL = f"SELECT {_COLUMNS} FROM trade_ticks UNION ALL SELECT {_COLUMNS} FROM tick_updates"
@@ -46,7 +50,8 @@ def upsert_ticks(spark: SparkSession, folder: str) -> DataFrame:
 
 
 UPSERT_TICKS_SQL = f"""
-    WITH old AS (SELECT DISTINCT {_COLUMNS} FROM trade_ticks), new AS (SELECT {_COLUMNS} FROM {LATEST_UPDATES})
+    WITH old AS (SELECT DISTINCT {_COLUMNS} FROM trade_ticks),
+    new AS (SELECT {_COLUMNS} FROM {LATEST_UPDATES})
     SELECT new.*,
            CASE WHEN old.pair IS NULL THEN 'inserted' WHEN old IS DISTINCT FROM new THEN 'updated'
                 ELSE 'unchanged' END AS outcome
@@ -104,9 +109,51 @@ TRADE_ID_GAPS_SQL = f"""
     QUALIFY missing_count > 0"""
 
 
+def refetch_manifest(spark: SparkSession, folder: str) -> DataFrame:
+    """The archives that may hold the missing trades, with the gaps that each could fill."""
+    days = quality.days_with_gaps(trade_id_gaps(spark, folder))
+    return with_addresses(days, LOCATION).drop("archive_path", "member")
+
+
+REFETCH_MANIFEST_SQL = f"""
+    WITH days AS (
+        SELECT *, unnest(generate_series(least(time_before, time_after)::DATE,
+                                         greatest(time_before, time_after)::DATE,
+                                         INTERVAL 1 DAY))::DATE AS trade_date
+        FROM ({TRADE_ID_GAPS_SQL}))
+    SELECT pair, trade_date, count(*) AS gap_count, sum(missing_count)::BIGINT AS missing_count,
+           concat('{LOCATION}/', pair, '/', pair, '-trades-', trade_date, '.zip') AS uri
+    FROM days GROUP BY pair, trade_date"""
+
+
+def market_halts(spark: SparkSession, folder: str) -> DataFrame:
+    """The stretches of more than half an hour without a trade in any pair."""
+    return quality.market_halts(input_table(spark, folder, "trade_ticks"), "30m")
+
+
+MARKET_HALTS_SQL = f"""
+    SELECT lag(time) OVER (ORDER BY time) AS start_time, time AS end_time,
+           (epoch_us(end_time) - epoch_us(start_time)) / 1e6 AS seconds
+    FROM {TRADES} QUALIFY seconds > 1800"""
+
+
+def late_message_shares(spark: SparkSession, folder: str) -> DataFrame:
+    """The share of each hour's messages that would be late, for several lengths of grace."""
+    return quality.late_shares(input_table(spark, folder, "tick_updates"), list(_GRACES))
+
+
+LATE_MESSAGE_SHARES_SQL = f"""
+    SELECT date_trunc('hour', received_at) AS received_hour, count(*) AS message_count, grace,
+           count(*) FILTER (received_at > make_timestamp(timestamp) + to_seconds(allowed)) AS late_count,
+           late_count / message_count AS late_share
+    FROM (SELECT *, unnest({list(_GRACES)}) AS grace, unnest({list(_GRACES.values())}) AS allowed
+          FROM tick_updates)
+    GROUP BY received_hour, grace"""
+
+
 def price_spikes(spark: SparkSession, folder: str) -> DataFrame:
     """The trades more than five percent away from their hour's median price."""
-    return quality.price_spikes(input_table(spark, folder, "trade_ticks"))
+    return spikes.price_spikes(input_table(spark, folder, "trade_ticks"))
 
 
 PRICE_SPIKES_SQL = f"""

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallymill.jobs import corpus
 from tallymill.operators.text import forms, report, tokens, vocabulary
-from tallymill.plans.sql_parts import CAPITAL, words
+from tallymill.plans.sql_parts import CAPITAL, IS_LATIN, words
 from tallymill.runtime import scratch_folder, spread
 from tallymill.sources.corpus import article_table
 from tallymill.sources.inputs import input_table
@@ -54,7 +54,7 @@ def top_latin_words(spark: SparkSession, folder: str) -> DataFrame:
 
 TOP_LATIN_WORDS_SQL = f"""
     SELECT row_number() OVER (ORDER BY count DESC, word_lower)::INT AS place, *
-    FROM (SELECT lower(word) AS word_lower, count(*) AS count FROM {words()} WHERE regexp_full_match(word, '[A-Za-z]+') GROUP BY ALL)
+    FROM (SELECT lower(word) AS word_lower, count(*) AS count FROM {words()} WHERE {IS_LATIN} GROUP BY ALL)
     QUALIFY place <= 20"""
 
 
@@ -80,7 +80,8 @@ WORD_LENGTH_PROFILE_SQL = f"""
     SELECT alphabet, count(*) AS word_count, avg(size) AS mean_length,
            list(size ORDER BY size)[(count(*) + 1) // 2] AS median_length, max(size) AS max_length
     FROM (SELECT length(word)::INT AS size,
-                 unnest(['all', CASE WHEN regexp_full_match(word, '[A-Za-z]+') THEN 'latin' WHEN regexp_full_match(word, '[Ѐ-ӿ]+') THEN 'cyrillic'
+                 unnest(['all', CASE WHEN {IS_LATIN} THEN 'latin'
+                                     WHEN regexp_full_match(word, '[Ѐ-ӿ]+') THEN 'cyrillic'
                                      ELSE 'other' END]) AS alphabet
           FROM {words()})
     GROUP BY alphabet"""
@@ -101,12 +102,13 @@ def _word_stats_sql(groups: str, occurrences: str, key: str) -> str:
         WITH occurrences AS {occurrences},
         overall AS (
             SELECT {key} AS key, count(*) AS uses, count(DISTINCT lower(word)) AS different,
-                   avg(length(word)) AS mean_length, first(word ORDER BY length(word) DESC, word) AS longest_word
+                   avg(length(word)) AS mean_length,
+                   first(word ORDER BY length(word) DESC, word) AS longest_word
             FROM occurrences GROUP BY ALL),
         latin AS (
             SELECT key, first(word ORDER BY uses DESC, word) AS top_latin_word
             FROM (SELECT {key} AS key, lower(word) AS word, count(*) AS uses
-                  FROM occurrences WHERE regexp_full_match(word, '[A-Za-z]+') GROUP BY ALL)
+                  FROM occurrences WHERE {IS_LATIN} GROUP BY ALL)
             GROUP BY key)
         SELECT own.*, coalesce(uses, 0) AS word_count, coalesce(different, 0) AS distinct_words,
                mean_length, longest_word, top_latin_word
@@ -178,5 +180,6 @@ REFRESH_WORD_COUNTS_SQL = f"""
         ANTI JOIN newest USING (url)),
     earlier AS (SELECT lower(word) AS word_lower, count(*) AS uses FROM {words()} GROUP BY ALL)
     SELECT lower(word) AS word_lower, count(*) AS total_count,
-           count(*) FILTER (regexp_matches(word, '^{CAPITAL}')) AS capitalized_count, coalesce(uses, 0) AS previous_count
+           count(*) FILTER (regexp_matches(word, '^{CAPITAL}')) AS capitalized_count,
+           coalesce(uses, 0) AS previous_count
     FROM {words("revised", "url")} LEFT JOIN earlier ON lower(word) = earlier.word_lower GROUP BY ALL"""

@@ -1,24 +1,22 @@
-"""Packed integer files: 4-byte big-endian unsigned records without a header.
+"""Reading packed integer files: 4-byte big-endian unsigned records without a header.
 
 Reading starts from a *file list*: a DataFrame with ``file_name``, ``byte_count`` and
 ``status``, plus either the ``path`` of each file or its ``content``. The valid files are cut
 into blocks of whole records, so that many tasks share one large file.
 """
 
-import itertools
+import hashlib
 import math
 from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallymill.functions.integers import UINT32_MAX
 from tallymill.runtime import MEBIBYTE, cores, materialize, spread
-from tallymill.sources.files import children, file_size, is_folder, make_folder, new_file, open_file
-from tallymill.sources.publishing import current_paths, replacing
+from tallymill.sources.files import children, file_size, is_folder, open_file
+from tallymill.sources.publishing import current_paths
 
 RECORD = ">u4"
 RECORD_BYTES = 4
@@ -47,8 +45,8 @@ def list_files(spark: SparkSession, paths: Sequence[str] | DataFrame) -> DataFra
             sizes.update({f"{path}/{file.base_name}": file.size for file in children(path) if file.is_file})
         else:
             sizes[path] = file_size(path)
-    names = pa.array(sizes.keys(), pa.string())
-    listing = pa.table({"file_name": names, "path": names, "byte_count": pa.array(sizes.values(), pa.int64())})
+    names, byte_counts = pa.array(sizes.keys(), pa.string()), pa.array(sizes.values(), pa.int64())
+    listing = pa.table({"file_name": names, "path": names, "byte_count": byte_counts})
     return _with_status(spark.createDataFrame(listing))
 
 
@@ -85,7 +83,8 @@ def read_packed(files: DataFrame, block_bytes: int | None = None) -> DataFrame:
         arrays = pa.ListArray.from_arrays(offsets, np.concatenate(values, dtype=np.int64))
         return pa.record_batch({"file_name": names, "first_pos": positions, "values": arrays})
 
-    runs = _map_blocks(files, as_arrays, "file_name string, first_pos bigint, values array<bigint>", block_bytes)
+    schema = "file_name string, first_pos bigint, values array<bigint>"
+    runs = _map_blocks(files, as_arrays, schema, block_bytes)
     records = runs.select("file_name", "first_pos", F.posexplode("values").alias("index", "value"))
     return records.select("file_name", (F.col("first_pos") + F.col("index")).alias("pos"), "value")
 
@@ -110,31 +109,21 @@ def block_totals(files: DataFrame, block_bytes: int | None = None) -> DataFrame:
     return _map_blocks(files, as_totals, schema, block_bytes)
 
 
-def write_packed(values: DataFrame, folder: str, column: str = "value") -> int:
-    """Replace a folder's data set with a column's values, and return how many were written.
+def block_digests(files: DataFrame, block_bytes: int | None = None) -> DataFrame:
+    """A 128-bit hash of the content and position of each block of the valid files, in two halves."""
 
-    Each non-empty partition becomes one file, and the names follow the partitions' order. A
-    retried task writes the same name again, so nothing is doubled. A value that the format
-    cannot hold fails the job, which leaves the earlier data set in force.
-    """
-    spark = values.sparkSession
-    if dict(values.dtypes)[column] not in ("tinyint", "smallint", "int", "bigint"):
-        raise TypeError(f"Only integer columns can be packed, and {column!r} is none")
-
-    with replacing(spark, folder) as path:
-
-        def write_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            chunks = (_encode(batch.column(0)) for batch in batches if batch.num_rows)
-            first = next(chunks, None)
-            if first is not None:
-                with new_file(f"{path}/part-{TaskContext.get().partitionId():09d}.bin") as file:
-                    written = sum(file.write(chunk) for chunk in itertools.chain([first], chunks))
-                yield pa.record_batch({"byte_count": [written]})
+    def as_digests(blocks: list[Block]) -> pa.RecordBatch:
+        digests = b"".join(
+            hashlib.blake2b(values, digest_size=16, salt=first_pos.to_bytes(8)).digest()
+            for _, first_pos, values in blocks
+        )
+        low, high = np.frombuffer(digests, "<i8").reshape(-1, 2).T
+        names = [name for name, _, _ in blocks]
+        sizes = [values.nbytes for _, _, values in blocks]
+        return pa.record_batch({"file_name": names, "byte_count": sizes, "low": low, "high": high})
 
-        make_folder(path)
-        files = values.select(F.col(column).cast("long")).mapInArrow(write_partition, "byte_count bigint")
-        byte_count = files.agg(F.sum("byte_count")).first()[0] or 0
-    return byte_count // RECORD_BYTES
+    schema = "file_name string, byte_count bigint, low bigint, high bigint"
+    return _map_blocks(files, as_digests, schema, block_bytes)
 
 
 def task_count(spark: SparkSession, byte_count: int) -> int:
@@ -159,15 +148,13 @@ def _look_up_sizes(locations: DataFrame) -> DataFrame:
 
 def _with_status(files: DataFrame) -> DataFrame:
     size = F.col("byte_count")
-    status = F.when(size.isNull(), "missing").when(size == 0, "empty").when(size % RECORD_BYTES != 0, "misaligned")
-    return files.withColumn("status", status.otherwise("ok"))
-
-
-def _encode(column: pa.Array) -> bytes:
-    values = column.fill_null(-1).to_numpy()
-    if values.min() < 0 or values.max() > UINT32_MAX:
-        raise ValueError(f"Packed files hold only non-null values from 0 to {UINT32_MAX}")
-    return values.astype(RECORD).tobytes()
+    status = (
+        F.when(size.isNull(), "missing")
+        .when(size == 0, "empty")
+        .when(size % RECORD_BYTES != 0, "misaligned")
+        .otherwise("ok")
+    )
+    return files.withColumn("status", status)
 
 
 def _map_blocks(
@@ -179,7 +166,8 @@ def _map_blocks(
         pending, pending_bytes = [], 0
         for block in (row for batch in batches for row in batch.to_pylist()):
             content = block["content"] if "content" in block else _read_block(block)
-            pending.append((block["file_name"], block["offset"] // RECORD_BYTES, np.frombuffer(content, RECORD)))
+            first_pos = block["offset"] // RECORD_BYTES
+            pending.append((block["file_name"], first_pos, np.frombuffer(content, RECORD)))
             pending_bytes += len(content)
             if pending_bytes >= MEBIBYTE:
                 yield convert(pending)
@@ -203,7 +191,9 @@ def _inline_blocks(files: DataFrame, block_bytes: int | None) -> DataFrame:
 def _stored_blocks(files: DataFrame, block_bytes: int | None) -> DataFrame:
     byte_count = valid_bytes(files)
     tasks = task_count(files.sparkSession, byte_count)
-    block_bytes = block_bytes or (_LARGEST_BLOCK if byte_count > 4 * tasks * _LARGEST_BLOCK else _SMALLEST_BLOCK)
+    if block_bytes is None:
+        # Large blocks mean fewer reads, but every task should still get several.
+        block_bytes = _LARGEST_BLOCK if byte_count > 4 * tasks * _LARGEST_BLOCK else _SMALLEST_BLOCK
     length = F.least(F.col("byte_count") - F.col("offset"), F.lit(block_bytes))
     blocks = _with_offsets(files, block_bytes).select("file_name", "path", "offset", length.alias("length"))
     return blocks.repartition(tasks)

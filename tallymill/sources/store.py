@@ -61,7 +61,8 @@ class Store:
         """Withdraw the given partitions, by default all, and add ``rows``."""
         name = f"{table.name}/{self._edition.new_folder()}"
         path = f"{self.folder}/{name}"
-        write_parquet(rows.select(StructType.fromDDL(table.schema).names), path, table.partition_by, clustered)
+        columns = StructType.fromDDL(table.schema).names
+        write_parquet(rows.select(columns), path, table.partition_by, clustered)
         if table.partition_by is None:
             written = [name]
         else:

@@ -24,14 +24,16 @@ def read_table(spark: SparkSession, folder: str) -> DataFrame:
 def write_table(
     rows: DataFrame, folder: str, partition_by: str | None = None, clustered: bool = False
 ) -> DataFrame:
-    """Replace a folder's table with ``rows`` and return it as written. See ``write_parquet`` for the options."""
+    """Replace a folder's table with ``rows`` and return it as written. See ``write_parquet``."""
     spark = rows.sparkSession
     with replacing(spark, folder) as path:
         write_parquet(rows, path, partition_by, clustered)
     return spark.read.schema(rows.schema).parquet(path).select(rows.columns)
 
 
-def read_parquet(spark: SparkSession, schema: str, paths: Sequence[str], base: str | None = None) -> DataFrame:
+def read_parquet(
+    spark: SparkSession, schema: str, paths: Sequence[str], base: str | None = None
+) -> DataFrame:
     """The columns of ``schema`` from any number of paths, whose partitions are named from ``base`` down."""
     columns = StructType.fromDDL(schema)
     if not paths:

@@ -22,7 +22,8 @@ TRADE_FIELDS = {
     "is_best_match": "boolean",
 }
 TICK_COLUMNS = ["pair", *TRADE_FIELDS]
-TICK_SCHEMA = ", ".join(["pair string", *(f"{name} {kind}" for name, kind in TRADE_FIELDS.items())])
+TRADE_SCHEMA = ", ".join(f"{name} {kind}" for name, kind in TRADE_FIELDS.items())
+TICK_SCHEMA = f"pair string, {TRADE_SCHEMA}"
 UPDATE_SCHEMA = f"{TICK_SCHEMA}, update_id bigint, received_at timestamp_ntz"
 
 TIME_UNITS = {"us": 1, "ms": MILLISECOND, "s": SECOND}

@@ -5,24 +5,24 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallymill.jobs.archives import TICKS, with_stored_counts
-from tallymill.sources.archives import DAY_KEY, REPORT_SCHEMA, identify_archives, load_archives, unpack_responses
-from tallymill.sources.files import qualify
+from tallymill.sources.archives import (
+    DAY_KEY,
+    REPORT_SCHEMA,
+    identify_archives,
+    load_archives,
+    unpack_responses,
+)
 from tallymill.sources.store import Store, Table
-from tallymill.streaming.runner import feed_store
+from tallymill.streaming.runner import arriving_binary_files, feed_store
 
 VERDICTS = Table("verdicts", REPORT_SCHEMA)
 
 
 def landing_archives(spark: SparkSession, path: str) -> DataFrame:
     """The ZIP files that land under a folder, as the responses that ``ingest_arrivals`` takes."""
-    files = spark.readStream.load(
-        qualify(spark, path),
-        format="binaryFile",
-        schema="path string, modificationTime timestamp, length bigint, content binary",
-        recursiveFileLookup=True,
-        pathGlobFilter="*.zip",
+    return arriving_binary_files(spark, path, "*.zip").select(
+        F.substring_index("path", "/", -2).alias("archive_path"), F.lit(200).alias("http_status"), "content"
     )
-    return files.select(F.substring_index("path", "/", -2).alias("archive_path"), F.lit(200).alias("http_status"), "content")
 
 
 def ingest_arrivals(responses: DataFrame, folder: str, every: str | None = None) -> StreamingQuery:

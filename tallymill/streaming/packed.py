@@ -1,6 +1,6 @@
 """Running totals of packed integer files as they arrive."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -8,13 +8,26 @@ from tallymill.functions.integers import EXACT
 from tallymill.operators.integers import dataset_totals
 from tallymill.sources.packed import inline_files, list_files
 from tallymill.sources.store import Store, Table
-from tallymill.streaming.runner import feed_store
+from tallymill.streaming.runner import arriving_binary_files, feed_store
 
 TOTALS = Table(
     "totals",
     "file_count bigint, rejected_count bigint, value_count bigint, "
     f"total_sum {EXACT}, min_value bigint, max_value bigint",
 )
+_MERGES = {
+    "file_count": F.sum,
+    "rejected_count": F.sum,
+    "value_count": F.sum,
+    "total_sum": F.sum,
+    "min_value": F.min,
+    "max_value": F.max,
+}
+
+
+def landing_packed_files(spark: SparkSession, path: str) -> DataFrame:
+    """The files that land under a folder, as arrivals for ``keep_totals``. Spark passes over empty ones."""
+    return arriving_binary_files(spark, path).select(F.col("path").alias("file_name"), "path")
 
 
 def keep_totals(arrivals: DataFrame, folder: str, every: str | None = None) -> StreamingQuery:
@@ -25,15 +38,7 @@ def keep_totals(arrivals: DataFrame, folder: str, every: str | None = None) -> S
 
     def apply_batch(batch: DataFrame, store: Store) -> None:
         files = inline_files(batch) if "content" in batch.columns else list_files(store.spark, batch)
-        totals = (
-            store.read(TOTALS)
-            .unionByName(dataset_totals(files))
-            .agg(
-                *(F.sum(name).alias(name) for name in ("file_count", "rejected_count", "value_count", "total_sum")),
-                F.min("min_value").alias("min_value"),
-                F.max("max_value").alias("max_value"),
-            )
-        )
-        store.replace(TOTALS, totals)
+        old_and_new = store.read(TOTALS).unionByName(dataset_totals(files))
+        store.replace(TOTALS, old_and_new.agg(*(merge(name).alias(name) for name, merge in _MERGES.items())))
 
     return feed_store(arrivals, folder, apply_batch, every)

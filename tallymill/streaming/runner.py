@@ -31,6 +31,13 @@ def arriving_files(spark: SparkSession, path: str, schema: str, batch_bytes: int
     return reader.parquet(qualify(spark, path))
 
 
+def arriving_binary_files(spark: SparkSession, path: str, names: str = "*") -> DataFrame:
+    """The ``path`` of each file that lands in a folder or below it. ``content`` is only read if selected."""
+    reader = spark.readStream.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter=names)
+    schema = "path string, modificationTime timestamp, length bigint, content binary"
+    return reader.schema(schema).load(qualify(spark, path))
+
+
 def feed_store(
     stream: DataFrame,
     folder: str,

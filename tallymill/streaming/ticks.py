@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tallymill.functions.times import HOUR, bucket_start, epoch_micros, interval_micros, utc_date, utc_time
+from tallymill.functions.times import HOUR, bucket_start, interval_micros, utc_date, utc_time
 from tallymill.operators.trades.activity import burst_pieces, join_bursts
 from tallymill.operators.trades.candles import (
     CANDLE_ENDS,
@@ -82,7 +82,7 @@ def keep_day_ticker(ticks: DataFrame, folder: str, every: str | None = None) ->
 
 
 def keep_bursts(ticks: DataFrame, folder: str, pause: str, every: str | None = None) -> StreamingQuery:
-    """Keep ``BURSTS`` current. A late tick can lengthen a stored burst or join two. Copies count each time."""
+    """Keep ``BURSTS`` current. A late tick can lengthen a burst or join two. Copies count each time."""
     pause_micros = interval_micros(pause)
 
     def apply_batch(batch: DataFrame, store: Store) -> None:

@@ -1,3 +1,5 @@
+"""The session and the tables that the tests share."""
+
 import pytest
 
 from tallymill.runtime import BLOCK_ROWS, BROADCAST_BYTES
@@ -26,3 +28,11 @@ def awkward_tables(spark, tmp_path_factory):
     folder = tmp_path_factory.mktemp("awkward")
     samples.write_tables(folder, samples.awkward_rows())
     return str(folder)
+
+
+@pytest.fixture(scope="session")
+def steady_tables(spark, tmp_path_factory):
+    """A folder whose ticks are those of one busy pair, with few ties and few copies."""
+    folder = tmp_path_factory.mktemp("steady")
+    samples.write_tables(folder, {"trade_ticks": samples.steady_ticks()})
+    return str(folder)

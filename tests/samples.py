@@ -80,9 +80,10 @@ def zipped(members: dict[str, str | bytes], compression: int = zipfile.ZIP_DEFLA
 
 
 def awkward_ticks() -> list[Tick]:
-    """Ties, bucket edges, nulls, zeros, spikes, copies, wild ids, times before 1970 and one crowded instant."""
+    """Ties, bucket edges, nulls, zeros, spikes, copies, wild ids, times before 1970, a crowded instant."""
     draw = random.Random(7)
-    pauses = [0, 0, 0, 1, SECOND - 1, SECOND, 10 * SECOND, 10 * SECOND + 1, MINUTE, 5 * MINUTE, HOUR, 5 * HOUR, -MINUTE]
+    pauses = [0, 0, 0, 1, SECOND - 1, SECOND, 10 * SECOND, 10 * SECOND + 1]
+    pauses += [MINUTE, 5 * MINUTE, HOUR, 5 * HOUR, -MINUTE]
     markets = [
         ("HOT", 2**31 - 60, NEW_YEAR, 260),
         ("ÉTÉ", -40, NEW_YEAR + HOUR, 120),
@@ -110,16 +111,34 @@ def awkward_ticks() -> list[Tick]:
     return ticks
 
 
+def steady_ticks() -> list[Tick]:
+    """A busy pair that trades through midnight, at most twice in an instant, beside a quiet one."""
+    draw = random.Random(12)
+    ticks = [
+        Tick(
+            "BUSY",
+            trade_id,
+            price=100 + draw.randrange(12) / 4,
+            quantity=draw.choice([None, 0.5, 7.0, 40.0]),
+            timestamp=NEW_YEAR - HOUR + trade_id // 2 * 20 * SECOND,
+            is_buyer_maker=draw.random() < 0.8,
+        )
+        for trade_id in draw.sample(range(500), 450)
+    ]
+    return [*ticks, *ticks[::9], Tick("QUIET")]
+
+
 def awkward_updates() -> list[tuple]:
     """Copies, corrections, moves to other days, rival versions received at once, and new trades."""
     draw = random.Random(8)
     trades = sorted(set(awkward_ticks()), key=lambda tick: tick[:2])
-    versions = [tick._replace(timestamp=tick.timestamp + 9 * DAY) for tick in trades if tick.pair in ("OLD", "ONCE")]
+    moving = (tick for tick in trades if tick.pair in ("OLD", "ONCE"))
+    versions = [tick._replace(timestamp=tick.timestamp + 9 * DAY) for tick in moving]
     for tick in draw.choices(trades[:90], k=80):
         change = draw.choice([{}, {"price": None}, {"quantity": 7.0}, {"timestamp": tick.timestamp + HOUR}])
         versions.append(tick._replace(**change))
     versions += [Tick("NEW", draw.randrange(20), draw.uniform(1, 2)) for _ in range(30)]
-    updates = [update(tick, number, NEW_YEAR + draw.randrange(3) * DAY) for number, tick in enumerate(versions)]
+    updates = [update(tick, n, NEW_YEAR + draw.randrange(3) * DAY) for n, tick in enumerate(versions)]
     return updates + updates[::7]
 
 
@@ -133,7 +152,8 @@ def awkward_texts() -> list[str]:
     ).split(" ")
     spaces = [" "] * 8 + ["  ", "\v", "\f", " "]
     texts = [
-        "".join(draw.choice(vocabulary) + draw.choice(spaces) for _ in range(draw.randrange(150))) for _ in range(30)
+        "".join(draw.choice(vocabulary) + draw.choice(spaces) for _ in range(draw.randrange(150)))
+        for _ in range(30)
     ]
     return [*texts, texts[0], " leading space", "", "— —", "и др. " * 40, "Long " * 3000, "Long " * 3000]
 
@@ -144,13 +164,16 @@ def awkward_rows() -> dict[str, list[tuple]]:
     texts = awkward_texts()
     lines = [f"u{number % 25}\tName\t{text}" for number, text in enumerate(texts)]
     lines += ["", "no tabs", "u1\tno text", 'u2\t"open quote\ta \\ b\tfourth field']
-    revisions = ["u1\tName\tfirst version", "u1\tName\tSecond version", "u2\tName\t", "new\tName\tBrand new", ""]
+    revisions = ["u1\tName\tfirst version", "u1\tName\tSecond version", "u2\tName\t"]
+    revisions += ["new\tName\tBrand new", ""]
     files = {
         "missing": None,
         "empty": b"",
         "misaligned": packed(1) + b"\xff",
         "a/../odd name%20.bin": packed(0, 1, 256, 2**31, 2**32 - 1),
         "_zeros": packed(*[0] * 400),
+        "zeros again": packed(*[0] * 400),
+        "unfinished": packed(9, 0, 3, 0, 0),
         "uniform": packed(*(draw.getrandbits(32) for _ in range(500))),
     }
     values = [None, -1, 0, 256, 256, 2**32 - 1, 2**32, 2**63 - 1, 2**63 - 1, 2**63 - 1, -(2**63)]

@@ -1,5 +1,7 @@
 """Sessions, sample tables and comparisons for the tests."""
 
+import contextlib
+import io
 import math
 import os
 from pathlib import Path
@@ -8,19 +10,26 @@ import duckdb
 from pyspark.sql import DataFrame, SparkSession
 
 # DuckDB's names for the types that Spark calls otherwise.
-_SPARK_TYPES = {"varchar": "string", "integer": "int", "timestamp": "timestamp_ntz", "bigint[]": "array<bigint>"}
+_SPARK_TYPES = {
+    "varchar": "string",
+    "integer": "int",
+    "timestamp": "timestamp_ntz",
+    "bigint[]": "array<bigint>",
+}
 
 
 def local_session(folder: Path, partitions: int = 4) -> SparkSession:
-    """A session in a time zone far from UTC, which nothing may depend on."""
+    """A session that tries a failed task again, in a time zone far from UTC, which nothing may depend on."""
     session = (
-        SparkSession.builder.master(f"local[{partitions}]")
+        SparkSession.builder.master(f"local[{partitions},2]")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.checkpoint.dir", str(folder / "shared"))
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.sql.warehouse.dir", str(folder / "warehouse"))
         .config("spark.sql.shuffle.partitions", partitions)
         .config("spark.sql.session.timeZone", "America/St_Johns")
+        .config("spark.sql.ui.retainedExecutions", 1)
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")
@@ -45,6 +54,13 @@ def rows_of(frame: DataFrame) -> list[tuple]:
     return list(zip(*(column.to_pylist() for column in frame.toArrow().columns)))
 
 
+def physical_plan(frame: DataFrame, mode: str = "simple") -> str:
+    """The plan as ``explain`` prints it."""
+    with contextlib.redirect_stdout(io.StringIO()) as printed:
+        frame.explain(mode)
+    return printed.getvalue()
+
+
 def assert_same_rows(actual: DataFrame | list[tuple], expected: list[tuple]) -> None:
     """Compare in any order: exactly, except that doubles may differ in the tenth digit."""
     actual = sorted(rows_of(actual) if isinstance(actual, DataFrame) else actual, key=_sort_key)

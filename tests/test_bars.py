@@ -1,4 +1,4 @@
-"""Candles, side bars and the jobs that store them."""
+"""Candles, side bars and the jobs that store them. All trades here are made up for the tests."""
 
 import collections
 import itertools
@@ -30,6 +30,7 @@ SIX_TRADES = [
     Tick("AAABBB", 5, 105.0, 0.5, 52.5, NEW_YEAR + SECOND, True),
     Tick("AAABBB", 6, 110.0, 0.0, 0.0, NEW_YEAR + 3 * SECOND, False),
 ]
+PRICE_RUNS = st.tuples(st.sampled_from([100.0, 100.5, 101.0, 101.5]), st.integers(1, 20))
 
 
 def second(number):
@@ -49,7 +50,8 @@ def test_invalid_intervals(text):
 
 def test_times_survive_the_hour_that_the_sessions_clocks_skip(spark):
     hours = spark.range(-DAY, 400 * DAY, 60 * MINUTE).withColumn("time", utc_time("id"))
-    assert all(at(micros) == time and micros == back for micros, time, back in rows_of(hours.select("*", epoch_micros("time"))))
+    for micros, time, back in rows_of(hours.select("*", epoch_micros("time"))):
+        assert (time, back) == (at(micros), micros)
 
 
 def test_candles_by_hand(spark):
@@ -88,12 +90,14 @@ def test_the_drawn_price_is_uniform_and_repeatable(spark):
         for ticks, seed in [(rows, 1), (rows[::-1], 1), (rows, 2)]
     )
     assert drawn == again != other
-    assert collections.Counter(price for _, price in drawn) == pytest.approx(dict.fromkeys(range(4), 500), abs=80)
+    frequencies = collections.Counter(price for _, price in drawn)
+    assert frequencies == pytest.approx(dict.fromkeys(range(4), 500), abs=80)
 
 
 def test_building_from_several_files_in_milliseconds_without_pairs(spark, tmp_path):
     schema = "trade_id bigint, price double, quantity double, timestamp bigint, unrelated string"
-    paths = [write_rows(tmp_path / f"{n}.parquet", [(n, 10.0 + n, 1.0, NEW_YEAR // 1000, "x")], schema) for n in (1, 2)]
+    rows = [(n, 10.0 + n, 1.0, NEW_YEAR // 1000, "x") for n in (1, 2)]
+    paths = [write_rows(tmp_path / f"{row[0]}.parquet", [row], schema) for row in rows]
     assert jobs.build_candles(spark, paths, " 1m ", tmp_path, time_unit="ms").row_count == 1
     written = read_table(spark, tmp_path / "candles_1m").drop("random")
     assert rows_of(written) == [(None, second(0), 12.0, 11.0, 11.0, 12.0, 2, 23.0)]
@@ -125,7 +129,8 @@ def test_one_day_of_labelled_ticks_is_read_without_the_others(spark, tmp_path):
     stored = jobs.store_labelled(spark, [path], tmp_path / "labelled")
     for file in tmp_path.glob("labelled/**/trade_date=2024-12-31/*.parquet"):
         file.write_text("Damaged on purpose: reading this day would fail.")
-    assert rows_of(stored.filter("trade_date = '2025-01-01'").select("trade_id", "timestamp")) == [(2, second(0))]
+    new_year = stored.filter("trade_date = '2025-01-01'")
+    assert rows_of(new_year.select("trade_id", "timestamp")) == [(2, second(0))]
 
 
 def test_deliveries_can_crash_repeat_and_come_out_of_order(spark, tmp_path, monkeypatch):
@@ -178,7 +183,8 @@ def range_bars_one_by_one(ticks, ratio):
             complete = max(prices) >= ratio * min(prices)
             if complete or trade == own[-1]:
                 times = at(bar[0][1]), at(bar[-1][1])
-                yield pair, number, *times, max(prices), min(prices), prices[0], prices[-1], len(bar), complete
+                levels = max(prices), min(prices), prices[0], prices[-1]
+                yield pair, number, *times, *levels, len(bar), complete
                 bar, number = [], number + 1
 
 
@@ -187,13 +193,14 @@ def test_range_bars_equal_those_cut_one_by_one(spark, request, split):
     if split:
         request.getfixturevalue("tiny_limits")
     # On a steady climb, bars that start at different ticks never fall into step.
-    climbs = [Tick(f"UP{pace}", n, (1 + pace) ** n, timestamp=n) for pace in (3e-4, 4e-3, 0.02) for n in range(150)]
+    paces = (3e-4, 4e-3, 0.02)
+    climbs = [Tick(f"UP{pace}", n, (1 + pace) ** n, timestamp=n) for pace in paces for n in range(150)]
     ticks = awkward_ticks() + climbs
     assert_same_rows(cut_range_bars(frame(spark, ticks), 1.01), list(range_bars_one_by_one(ticks, 1.01)))
 
 
 @settings(database=None, deadline=None, max_examples=400)
-@given(st.lists(st.tuples(st.sampled_from([100.0, 100.5, 101.0, 101.5]), st.integers(1, 20)), min_size=1, max_size=8))
+@given(st.lists(PRICE_RUNS, min_size=1, max_size=8))
 def test_closing_ticks_from_every_start(runs):
     prices = [price for price, length in runs for _ in range(length)]
 

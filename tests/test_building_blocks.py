@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tallymill.operators.clustering import cluster_unit_square
+from tallymill.models.shapes import cluster_unit_square
 from tallymill.operators.graphs import connected_components, forest_roots
 from tallymill.operators.joins import attach
 from tallymill.operators.ordered import (
@@ -19,7 +19,8 @@ from tallymill.operators.ordered import (
     split_groups,
     with_overall_totals,
 )
-from tests.samples import frame
+from tallymill.operators.trades.id_sets import id_sets, trade_counts, unseen
+from tests.samples import Tick, frame
 from tests.support import assert_same_rows, rows_of
 
 
@@ -27,7 +28,7 @@ from tests.support import assert_same_rows, rows_of
 def series(spark):
     draw = random.Random(1)
     keys = ["hot"] * 6 + [None, None, "cold"]
-    rows = [(draw.choice(keys), step, draw.choice([None] * 9 + [draw.randrange(-9, 99)])) for step in range(900)]
+    rows = [(draw.choice(keys), n, draw.choice([None] * 9 + [draw.randrange(-9, 99)])) for n in range(900)]
     return frame(spark, [*rows, ("single", 0, None)], "key string, step int, value bigint")
 
 
@@ -94,6 +95,15 @@ def test_attaching_facts_too_large_to_broadcast_loses_no_row(spark, tiny_limits,
     assert_same_rows(joined, [(key, facts.get(key)) for key in keys if how == "left" or key in facts])
 
 
+def test_id_sets_tell_apart_neighbours_negative_ids_and_the_ends_of_the_range(spark):
+    ids = [-(2**63), -65, -64, -1, 0, 1, 31, 32, 63, 64, 2**32, 2**63 - 1]
+    ticks = frame(spark, [Tick(pair, trade_id) for pair in "AB" for trade_id in ids * 2])
+    assert_same_rows(trade_counts(ticks, ["pair"]), [("A", len(ids)), ("B", len(ids))])
+    seen = id_sets(ticks.filter((F.col("pair") == "A") & F.col("trade_id").isin(ids[::2])), ["pair"])
+    expected = [("A", trade_id) for trade_id in ids[1::2]] + [("B", trade_id) for trade_id in ids]
+    assert_same_rows(unseen(ticks, seen.union(seen)).select("pair", "trade_id"), expected * 2)
+
+
 def test_forest_roots_of_a_long_chain(spark):
     parents = spark.range(1, 40).selectExpr("id AS node", "id - 1 AS parent")
     assert_same_rows(forest_roots(parents), [(node, 0) for node in range(1, 40)])
@@ -103,7 +113,8 @@ def test_components_of_a_shuffled_path_a_star_and_a_loop(spark):
     path = random.Random(2).sample(range(30), 30)
     links = [*zip(path, path[1:]), *((199, leaf) for leaf in range(100, 110)), (500, 500), (100, 199)]
     expected = [(node, 0) for node in range(1, 30)] + [(node, 100) for node in (*range(101, 110), 199)]
-    assert_same_rows(connected_components(frame(spark, links, "a int, b int")).select("node", "root"), expected)
+    members = connected_components(frame(spark, links, "a int, b int"))
+    assert_same_rows(members.select("node", "root"), expected)
 
 
 def clustered(spark, points):

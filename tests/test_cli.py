@@ -5,7 +5,8 @@ from pathlib import Path
 import pytest
 
 from tallymill.cli import main
-from tests.samples import NEW_YEAR, zipped
+from tallymill.commands import COMMANDS
+from tests.samples import NEW_YEAR, packed, zipped
 
 
 @pytest.fixture
@@ -38,3 +39,31 @@ def test_catch_up_and_build_candles(spark, run, tmp_path):
 def test_report(run, tmp_path):
     (tmp_path / "dump.txt").write_text("url\tname\tthe longest the\n")
     assert "|longest|longest|7.0|" in run("report", tmp_path / "dump.txt").replace(" ", "")
+
+
+def test_a_ready_made_query_is_saved_and_shown(run, awkward_tables, tmp_path):
+    printed = run("query", "exact_integer_stats", awkward_tables, "--save", tmp_path)
+    assert str(2**63 - 1) in printed
+    assert run("show", tmp_path) == printed
+
+
+def test_watching_a_folder_of_packed_files(run, tmp_path):
+    (tmp_path / "landed").mkdir()
+    for name, value in [("first file.bin", 40), ("second.bin", 2)]:
+        (tmp_path / "landed" / name).write_bytes(packed(value))
+        run("watch-totals", tmp_path / "landed", "--output", tmp_path / "store")
+    assert "|2|0|2|42|2|40|" in run("show", tmp_path / "store/totals").replace(" ", "")
+
+
+def test_watching_a_folder_of_dumps(run, tmp_path):
+    (tmp_path / "landed").mkdir()
+    (tmp_path / "landed/dump.txt").write_text("url\tname\tsee e.g. this\n")
+    run("watch-words", tmp_path / "landed", "--output", tmp_path / "store")
+    assert "|dotted|e.g.|1|1|" in run("show", tmp_path / "store/word_lists").replace(" ", "")
+
+
+@pytest.mark.parametrize("command", COMMANDS)
+def test_every_job_explains_itself(command, capsys):
+    with pytest.raises(SystemExit, match="0"):
+        main([command.__name__.replace("_", "-"), "--help"])
+    assert command.__doc__.split()[0] in capsys.readouterr().out

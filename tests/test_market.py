@@ -1,4 +1,4 @@
-"""Market measures and models that SQL cannot state: against step-by-step versions, bounds and held-out days."""
+"""Market measures and models that SQL cannot state, against plain versions, bounds and held-out days."""
 
 import bisect
 import collections
@@ -10,7 +10,9 @@ import numpy as np
 import pytest
 
 from tallymill.functions.times import DAY, HOUR, MINUTE, day_start
-from tallymill.operators.trades import correlation, flow, indicators, models, vwap
+from tallymill.models.forecast import forecast_trade_counts
+from tallymill.models.sides import predict_sides
+from tallymill.operators.trades import correlation, flow, indicators, vwap
 from tallymill.plans.models import FIRST_HELD_OUT_DAY
 from tallymill.plans.sql_parts import PRICED_TRADES, TRADES
 from tallymill.sources.inputs import input_table
@@ -31,9 +33,11 @@ def test_exponential_averages_equal_the_recurrence(spark, spans):
             weight = 2 / (span + 1)
             earlier = averages.get((tick.pair, span), tick.price)
             averages[tick.pair, span] = weight * tick.price + (1 - weight) * earlier
-        expected.append((tick.pair, at(tick.timestamp), tick.price, *(averages[tick.pair, span] for span in spans)))
+        own = (averages[tick.pair, span] for span in spans)
+        expected.append((tick.pair, at(tick.timestamp), tick.price, *own))
     unpriced = [Tick("A", -9, None, timestamp=-DAY), Tick("B", -9, 0.0, timestamp=1)]
-    assert_same_rows(indicators.exponential_averages(frame(spark, ticks * 2 + unpriced), "1m", spans), expected)
+    untidy = frame(spark, ticks * 2 + unpriced)
+    assert_same_rows(indicators.exponential_averages(untidy, "1m", spans), expected)
 
 
 def test_an_expired_huge_trade_costs_the_trailing_price_no_precision(spark):
@@ -91,7 +95,8 @@ def test_predicted_sides_are_as_good_as_the_price_direction_on_held_out_days(spa
     folder = sample_tables("sf0.01")
     direction_error, trade_count = duckdb_over(folder).sql(f"""
         WITH steps AS (
-            SELECT *, nullif(sign(price - lag(price) OVER (PARTITION BY pair ORDER BY time, trade_id)), 0) AS step
+            SELECT *, nullif(sign(price - lag(price) OVER (PARTITION BY pair ORDER BY time, trade_id)), 0)
+                          AS step
             FROM {PRICED_TRADES}),
         directed AS (
             SELECT *, last(step IGNORE NULLS) OVER (PARTITION BY pair ORDER BY time, trade_id) AS direction,
@@ -99,22 +104,23 @@ def test_predicted_sides_are_as_good_as_the_price_direction_on_held_out_days(spa
             FROM steps),
         guessed AS (SELECT *, avg(side) FILTER (is_past) OVER (PARTITION BY direction) AS guess FROM directed)
         SELECT avg(pow(guess - side, 2)), count(*) FROM guessed WHERE NOT is_past""").fetchall()[0]
-    predicted = rows_of(models.predict_sides(input_table(spark, folder, "trade_ticks"), FIRST_HELD_OUT_DAY))
+    predicted = rows_of(predict_sides(input_table(spark, folder, "trade_ticks"), FIRST_HELD_OUT_DAY))
     assert len(predicted) == trade_count
     assert all(0 <= chance <= 1 for *_, chance in predicted)
-    assert np.mean([(chance - side) ** 2 for *_, side, chance in predicted if side is not None]) <= direction_error
+    own_error = np.mean([(chance - side) ** 2 for *_, side, chance in predicted if side is not None])
+    assert own_error <= direction_error
 
 
 def test_predicted_sides_use_neither_held_out_flags_nor_later_trades(spark, request):
     ticks = awkward_ticks()
-    full = rows_of(models.predict_sides(frame(spark, ticks), SECOND_DAY).drop("is_buyer_maker"))
+    full = rows_of(predict_sides(frame(spark, ticks), SECOND_DAY).drop("is_buyer_maker"))
     altered = [
         tick if tick.timestamp < day_start(SECOND_DAY) else tick._replace(is_buyer_maker=None)
         for tick in ticks
         if tick.timestamp < NEW_YEAR + 2 * DAY
     ]
     request.getfixturevalue("tiny_limits")
-    partial = rows_of(models.predict_sides(frame(spark, altered), SECOND_DAY).drop("is_buyer_maker"))
+    partial = rows_of(predict_sides(frame(spark, altered), SECOND_DAY).drop("is_buyer_maker"))
     assert partial and set(partial) < set(full)
 
 
@@ -129,11 +135,14 @@ def test_the_forecast_beats_the_last_hour_and_the_mean_on_held_out_days(spark):
         if hour < cut:
             means[pair] += value / training_hours
 
-    forecast = rows_of(models.forecast_trade_counts(input_table(spark, folder, "trade_ticks"), FIRST_HELD_OUT_DAY))
+    forecast = rows_of(forecast_trade_counts(input_table(spark, folder, "trade_ticks"), FIRST_HELD_OUT_DAY))
     assert len(forecast) == len(means) * ((max(hour for _, hour in activity) - cut) / one_hour + 1)
     truth = np.array([activity.get((pair, hour), 0) for pair, hour, *_ in forecast])
     assert np.log1p([count for _, _, count, _ in forecast]) == pytest.approx(truth)
-    guesses = [(math.log1p(own), activity.get((pair, hour - one_hour), 0), means[pair]) for pair, hour, _, own in forecast]
+    guesses = [
+        (math.log1p(own), activity.get((pair, hour - one_hour), 0), means[pair])
+        for pair, hour, _, own in forecast
+    ]
     own_error, *other_errors = ((np.array(guesses).T - truth) ** 2).mean(axis=1)
     assert own_error < min(other_errors)
 
@@ -142,7 +151,7 @@ def test_the_forecast_does_not_see_its_own_hour(spark):
     ticks = [tick for tick in awkward_ticks() if NEW_YEAR <= tick.timestamp < NEW_YEAR + 30 * HOUR]
     rush = [Tick("FLAT", 100 + n, timestamp=NEW_YEAR + 29 * HOUR) for n in range(500)]
     calm, rushed = (
-        {row[:2]: row[3] for row in rows_of(models.forecast_trade_counts(frame(spark, rows), SECOND_DAY))}
+        {row[:2]: row[3] for row in rows_of(forecast_trade_counts(frame(spark, rows), SECOND_DAY))}
         for rows in (ticks, ticks + rush)
     )
     assert rushed == pytest.approx(calm)

@@ -8,11 +8,20 @@ import pytest
 from pyspark.errors import PythonException
 
 from tallymill.jobs import packed as jobs
-from tallymill.operators.integers import approx_profile, file_totals, integer_stats, random_values, sorted_values
+from tallymill.operators.integers import (
+    approx_profile,
+    file_totals,
+    integer_stats,
+    random_values,
+    sorted_values,
+)
+from tallymill.operators.randomness import duplicate_files
 from tallymill.plans.integers import generate_packed_dataset
-from tallymill.sources.packed import inline_files, list_files, read_packed, write_packed
+from tallymill.sources import packed_writer
+from tallymill.sources.packed import inline_files, list_files, read_packed
+from tallymill.sources.packed_writer import write_packed
 from tallymill.sources.publishing import current_paths
-from tests.samples import frame, packed
+from tests.samples import awkward_rows, frame, packed
 from tests.support import assert_same_rows, rows_of
 
 EDGE_VALUES = [0, 1, 256, 2**31, 2**32 - 1]
@@ -23,7 +32,8 @@ def published_files(spark, folder):
 
 
 def published_values(spark, folder):
-    return np.frombuffer(b"".join(file.read_bytes() for file in published_files(spark, folder)), ">u4").tolist()
+    content = b"".join(file.read_bytes() for file in published_files(spark, folder))
+    return np.frombuffer(content, ">u4").tolist()
 
 
 @pytest.mark.parametrize("block_bytes", [4, 12, None])
@@ -33,7 +43,8 @@ def test_reading_does_not_depend_on_the_blocks(spark, tmp_path, block_bytes):
     inline = frame(spark, [(str(path), path.read_bytes())], "file_name string, content binary")
     for files in (list_files(spark, [path]), inline_files(inline)):
         assert_same_rows(read_packed(files, block_bytes).drop("file_name"), list(enumerate(EDGE_VALUES)))
-        assert rows_of(file_totals(files, block_bytes)) == [(str(path), "ok", 20, 5, 6442451200, 0, 2**32 - 1)]
+        totals = rows_of(file_totals(files, block_bytes))
+        assert totals == [(str(path), "ok", 20, 5, 6442451200, 0, 2**32 - 1)]
 
 
 @pytest.mark.parametrize(
@@ -68,9 +79,16 @@ def test_sums_are_exact_beyond_64_bits(spark, values):
     assert rows_of(integer_stats(frame(spark, [(value,) for value in values], "value bigint"))) == [expected]
 
 
-def test_random_values_are_uniform_and_follow_the_seed(spark):
-    count = 40_000
-    values, again, other = (np.array(sorted(rows_of(random_values(spark, count, seed))))[:, 1] for seed in (1, 1, 2))
+@pytest.mark.parametrize("as_files", [False, True])
+def test_random_values_are_uniform_and_follow_the_seed(spark, tmp_path, as_files):
+    def draw(seed):
+        if as_files:
+            jobs.generate(spark, tmp_path, count, seed)
+            return published_values(spark, tmp_path)
+        return [value for _, value in sorted(rows_of(random_values(spark, count, seed)))]
+
+    count = 140_000
+    values, again, other = (np.array(draw(seed)) for seed in (1, 1, 2))
     assert (values == again).all() and (values != other).all()
     assert all(abs((values >> bit & 1).sum() - count / 2) < 3 * math.sqrt(count) for bit in range(32))
     assert abs(np.corrcoef(values[1:], values[:-1])[0, 1]) < 6 / math.sqrt(count)
@@ -85,12 +103,31 @@ def test_generating_again_replaces_the_data_set(spark, tmp_path):
     assert jobs.total(spark, [tmp_path]).first()["total_sum"] == sum(longer[:3])
 
 
-def test_the_generated_data_set_is_described_exactly(spark, awkward_tables):
-    values = [value for _, value in rows_of(random_values(spark, 906, 42))]
-    expected = (906, 3624, sum(values), min(values), max(values))
+def test_generated_bytes_do_not_depend_on_the_number_of_tasks(spark, tmp_path, monkeypatch):
+    jobs.generate(spark, tmp_path / "shared", 200_000, seed=-3)
+    monkeypatch.setattr(packed_writer, "task_count", lambda *_: 1)
+    jobs.generate(spark, tmp_path / "alone", 200_000, seed=-3)
+    assert len(published_files(spark, tmp_path / "shared")) > len(published_files(spark, tmp_path / "alone"))
+    values = published_values(spark, tmp_path / "alone")
+    assert values == published_values(spark, tmp_path / "shared")
+    assert len(set(values)) > 199_900
+
+
+def test_the_generated_data_set_is_described_exactly(spark, awkward_tables, tmp_path):
+    count = sum(len(content or b"") for _, content in awkward_rows()["packed_files"]) // 4
+    jobs.generate(spark, tmp_path, count, seed=42)
+    values = published_values(spark, tmp_path)
+    expected = (count, 4 * count, sum(values), min(values), max(values))
     assert rows_of(generate_packed_dataset(spark, awkward_tables)) == [expected]
 
 
+def test_files_are_copies_only_if_their_blocks_come_in_the_same_order(spark):
+    contents = [("a", packed(1, 2)), ("b", packed(2, 1)), ("c", packed(1, 2))]
+    contents += [("d", packed(7, 7)), ("e", packed(8, 8))]
+    files = inline_files(frame(spark, contents, "file_name string, content binary"))
+    assert rows_of(duplicate_files(files, block_bytes=4)) == [("c", "a", 8)]
+
+
 @pytest.mark.parametrize("value", [None, -1, 2**32])
 def test_the_writer_never_wraps_a_value_and_publishes_nothing_when_it_fails(spark, tmp_path, value):
     write_packed(spark.range(2), tmp_path, "id")
@@ -113,7 +150,8 @@ def test_an_export_reports_rejected_rows(spark, tmp_path):
 
 
 def test_a_hot_value_is_sorted_by_several_tasks_into_one_sequence(spark, tmp_path):
-    records = spark.range(8000).selectExpr("'f' AS file_name", "id AS pos", "if(id % 4 = 0, 8000 - id, 4001) AS value")
+    value = "if(id % 4 = 0, 8000 - id, 4001) AS value"
+    records = spark.range(8000).selectExpr("'f' AS file_name", "id AS pos", value)
     write_packed(sorted_values(records, 8), tmp_path)
     expected = sorted(value for *_, value in rows_of(records))
     assert published_values(spark, tmp_path) == expected
@@ -122,11 +160,13 @@ def test_a_hot_value_is_sorted_by_several_tasks_into_one_sequence(spark, tmp_pat
 
 
 def test_the_approximate_profile_is_close(spark):
-    count, distinct, *quartiles = approx_profile(spark.range(600_000).selectExpr("id % 200000 AS value")).first()
+    values = spark.range(600_000).selectExpr("id % 200000 AS value")
+    count, distinct, *quartiles = approx_profile(values).first()
     assert count == 600_000
     assert distinct == pytest.approx(200_000, rel=0.02)
     assert quartiles == pytest.approx([50_000, 100_000, 150_000], abs=200)
 
 
 def test_the_profile_of_nothing(spark):
-    assert rows_of(approx_profile(spark.range(5).filter("id > 9").toDF("value"))) == [(0, 0, None, None, None)]
+    nothing = spark.range(5).filter("id > 9").toDF("value")
+    assert rows_of(approx_profile(nothing)) == [(0, 0, None, None, None)]

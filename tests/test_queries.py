@@ -1,29 +1,62 @@
 """Every ready-made query that has an SQL statement gives the same as DuckDB does for it."""
 
+import inspect
+import re
+
 import pytest
 
-from tallymill.plans import archives, candles, integers, market, models, names, ticks, words
-from tests.support import assert_matches_sql, sample_tables
+from tallymill.plans import candles
+from tallymill.plans.catalog import ready_made_queries
+from tallymill.runtime import BLOCK_ROWS
+from tests.support import assert_matches_sql, physical_plan, sample_tables
+
+# These take other paths when a group is too large for one task.
+ORDERED = [
+    "max_drawdown",
+    "notional_bars",
+    "running_vwap",
+    "taker_orders",
+    "tick_quality_audit",
+    "trade_count_bars",
+    "trade_id_gaps",
+    "trade_markouts",
+]
 
 
 def candles_without_draw(spark, folder):
     return candles.build_candles(spark, folder).drop("random")
 
 
-STATED = [
-    pytest.param(query, getattr(module, f"{name.upper()}_SQL"), id=name)
-    for module in (archives, candles, integers, market, models, names, ticks, words)
-    for name, query in vars(module).items()
-    if callable(query) and hasattr(module, f"{name.upper()}_SQL")
-] + [pytest.param(candles_without_draw, candles.MINUTE_CANDLES_SQL, id="build_candles")]
+STATED = {
+    name: (query, sql)
+    for name, query in ready_made_queries().items()
+    if (sql := getattr(inspect.getmodule(query), f"{name.upper()}_SQL", None))
+} | {"build_candles": (candles_without_draw, candles.MINUTE_CANDLES_SQL)}
+
+
+def check(spark, name, folder):
+    query, sql = STATED[name]
+    result = query(spark, folder)
+    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", physical_plan(result))
+    assert_matches_sql(result, sql, folder)
+
+
+@pytest.mark.parametrize("name", STATED)
+def test_on_the_sample_tables(spark, name):
+    check(spark, name, sample_tables("sf0.001"))
+
+
+@pytest.mark.parametrize("name", STATED)
+def test_on_awkward_tables_with_every_group_hot(spark, tiny_limits, awkward_tables, name):
+    check(spark, name, awkward_tables)
 
 
-@pytest.mark.parametrize(("query", "sql"), STATED)
-def test_on_the_sample_tables(spark, query, sql):
-    folder = sample_tables("sf0.001")
-    assert_matches_sql(query(spark, folder), sql, folder)
+@pytest.mark.parametrize("name", ORDERED)
+def test_on_awkward_tables_with_no_group_hot(spark, awkward_tables, name):
+    check(spark, name, awkward_tables)
 
 
-@pytest.mark.parametrize(("query", "sql"), STATED)
-def test_on_awkward_tables_with_every_group_hot(spark, tiny_limits, awkward_tables, query, sql):
-    assert_matches_sql(query(spark, awkward_tables), sql, awkward_tables)
+@pytest.mark.parametrize("name", ORDERED)
+def test_on_hot_groups_without_a_crowd_of_copies(spark, tiny_limits, steady_tables, name):
+    spark.conf.set(BLOCK_ROWS, 16)
+    check(spark, name, steady_tables)

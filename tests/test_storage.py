@@ -8,7 +8,7 @@ from pyspark.errors import PySparkException
 
 from tallymill.runtime import materialize, shared_folder
 from tallymill.sources.files import locate
-from tallymill.sources.publishing import current_paths, superseded_folders
+from tallymill.sources.publishing import Edition, current_paths, latest_edition, publish, superseded_folders
 from tallymill.sources.store import Store, Table
 from tallymill.sources.tables import read_table, write_table
 from tests.samples import frame
@@ -48,7 +48,9 @@ def test_changes_to_a_store_are_hidden_until_they_are_committed(spark, tmp_path)
     assert_same_rows(Store(spark, tmp_path).read(NOTES), [(1, "a", 0)])
 
 
-def test_a_merge_rewrites_only_partitions_with_stale_rows(spark, tmp_path):
+@pytest.mark.parametrize("is_small", [True, False])
+def test_a_merge_rewrites_only_partitions_with_stale_rows(spark, tmp_path, monkeypatch, is_small):
+    monkeypatch.setattr("tallymill.sources.store.fits_broadcast", lambda _: is_small)
     store = Store(spark, tmp_path)
     store.append(NOTES, notes(spark, (1, "moves", 0), (2, "stays", 1), (3, "changes", 2), (4, "stays", 2)))
     store.commit()
@@ -62,6 +64,31 @@ def test_a_merge_rewrites_only_partitions_with_stale_rows(spark, tmp_path):
     assert [Path(folder).name for folder in superseded_folders(spark, tmp_path)] == ["shard=0", "shard=2"]
 
 
+def test_a_reader_who_skips_the_record_cannot_add_up_two_runs(spark, tmp_path):
+    for _ in range(2):
+        write_table(spark.range(5), tmp_path)
+    with pytest.raises(PySparkException, match="UNABLE_TO_INFER_SCHEMA"):
+        spark.read.parquet(str(tmp_path))
+
+
+def test_the_newest_of_any_number_of_records_is_found(tmp_path):
+    for number in range(1, 35):
+        assert latest_edition(str(tmp_path)).number == number - 1
+        publish(str(tmp_path), Edition(number))
+
+
+@pytest.mark.parametrize("table", [NOTES, Table("notes", NOTES.schema)])
+def test_many_small_appends_are_gathered_without_losing_a_row(spark, tmp_path, monkeypatch, table):
+    monkeypatch.setattr("tallymill.sources.store._MOST_FOLDERS", 2)
+    store = Store(spark, tmp_path)
+    rows = [(key, "note", 0) for key in range(4)]
+    for row in rows:
+        store.append(table, notes(spark, row))
+    store.commit()
+    assert len(current_paths(spark, tmp_path)) == 2
+    assert_same_rows(store.read(table), rows)
+
+
 def test_the_slower_of_two_writers_is_refused(spark, tmp_path):
     faster, slower = Store(spark, tmp_path), Store(spark, tmp_path)
     faster.commit()
@@ -78,7 +105,8 @@ def test_lineage_is_cut_in_the_folder_that_the_session_names(spark):
 
 
 def test_a_cluster_without_a_shared_folder_is_refused():
-    cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    cluster = SimpleNamespace(conf={}, sparkContext=context)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(cluster)
 

@@ -20,13 +20,14 @@ from tests.support import assert_same_rows, rows_of
 
 @pytest.fixture
 def stream(spark, tmp_path):
-    """Gives, for a job, a function that lands one more file, runs the job to its end and returns the store."""
+    """Gives, for a job, a function that lands one more file, runs the job and returns its store."""
+    landed = tmp_path / "landed"
 
     def for_job(schema, job, *arguments):
         def deliver(*rows):
             if rows:
-                write_rows(tmp_path / f"landed/{len(list(tmp_path.glob('landed/*')))}.parquet", list(rows), schema)
-            job(arriving_files(spark, tmp_path / "landed", schema), tmp_path / "store", *arguments).awaitTermination()
+                write_rows(landed / f"{len(list(landed.glob('*')))}.parquet", list(rows), schema)
+            job(arriving_files(spark, landed, schema), tmp_path / "store", *arguments).awaitTermination()
             return Store(spark, tmp_path / "store")
 
         return deliver
@@ -34,7 +35,7 @@ def stream(spark, tmp_path):
     return for_job
 
 
-def test_candles_take_late_trades_and_ignore_resent_ones(spark, stream):
+def test_candles_take_late_trades_and_ignore_resent_ones(stream):
     deliver = stream(TICK_SCHEMA, ticks.keep_candles, "1m")
     first, much_later = Tick(trade_id=2), Tick(trade_id=3, timestamp=NEW_YEAR + 99 * DAY)
     deliver(first, much_later)
@@ -43,11 +44,16 @@ def test_candles_take_late_trades_and_ignore_resent_ones(spark, stream):
         store.read(ticks.CANDLES).select("timestamp", "open", "close", "num_trades"),
         [(at(NEW_YEAR), 90.0, 100.0, 2), (at(much_later.timestamp), 100.0, 100.0, 1)],
     )
-    assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
+
+
+def test_a_stream_cannot_resume_at_another_interval(stream):
+    stream(TICK_SCHEMA, ticks.keep_candles, "1m")(Tick())
+    with pytest.raises(StreamingQueryException, match="not of the interval '5m'"):
+        stream(TICK_SCHEMA, ticks.keep_candles, "5m")(Tick(trade_id=2))
 
 
 @pytest.mark.parametrize("committed", [False, True])
-def test_a_crash_on_either_side_of_the_commit_neither_loses_nor_doubles_a_batch(stream, monkeypatch, committed):
+def test_a_crash_before_or_after_the_commit_neither_loses_nor_doubles_a_batch(stream, monkeypatch, committed):
     deliver = stream(SCHEMAS["packed_files"], packed.keep_totals)
     deliver(("a", samples.packed(5, 6)), ("missing", None))
     commit = Store.commit
@@ -76,9 +82,11 @@ def test_words_leave_the_lists_and_state_survives_a_replayed_batch(stream, monke
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
         patch.setattr(Store, "commit", lambda store: commit(store) or 1 / 0)
         deliver(("pp. " + "Bank " * 11 + "Anna " * 10,))
-    assert_same_rows(deliver().read(words.WORD_LISTS), [("short", "pp.", 1, 1), ("capitalized", "bank", 11, 11)])
+    lists = deliver().read(words.WORD_LISTS)
+    assert_same_rows(lists, [("short", "pp.", 1, 1), ("capitalized", "bank", 11, 11)])
     store = deliver(("bank " * 11 + "Anna pp. e.g.",), (None,))
-    assert_same_rows(store.read(words.WORD_LISTS), [("dotted", "e.g.", 1, 1), ("capitalized", "anna", 11, 11)])
+    lists = store.read(words.WORD_LISTS)
+    assert_same_rows(lists, [("dotted", "e.g.", 1, 1), ("capitalized", "anna", 11, 11)])
 
 
 def test_the_day_ticker_revises_windows_on_both_sides_of_midnight(spark, stream):
@@ -88,6 +96,7 @@ def test_the_day_ticker_revises_windows_on_both_sides_of_midnight(spark, stream)
     deliver(*early)
     expected = rolling_candles(candles(frame(spark, early + late), "1h"), "1h", 24)
     assert_same_rows(deliver(*late).read(ticks.DAY_TICKER).drop("day"), rows_of(expected))
+    assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
 
 
 def test_a_late_tick_joins_two_bursts_across_midnight(stream):
@@ -95,7 +104,8 @@ def test_a_late_tick_joins_two_bursts_across_midnight(stream):
         return Tick(timestamp=NEW_YEAR + micros)
 
     deliver = stream(TICK_SCHEMA, ticks.keep_bursts, "10s")
-    assert deliver(after(-9 * SECOND), after(11 * SECOND), after(21 * SECOND + 1)).read(ticks.BURSTS).count() == 3
+    apart = deliver(after(-9 * SECOND), after(11 * SECOND), after(21 * SECOND + 1))
+    assert apart.read(ticks.BURSTS).count() == 3
     assert_same_rows(
         deliver(after(SECOND)).read(ticks.BURSTS).select("start_time", "num_trades"),
         [(at(NEW_YEAR - 9 * SECOND), 3), (at(NEW_YEAR + 21 * SECOND + 1), 1)],
@@ -132,7 +142,8 @@ def test_a_broken_day_can_be_repaired_but_a_loaded_one_is_never_doubled(spark, s
 
     deliver = stream(SCHEMAS["trade_archives"], archives.ingest_arrivals)
     ignored = [response("2024-12-31", ""), response("2025-02-30", ""), response("2025-01-09", "", folder="Q")]
-    deliver(response("2025-01-01", "7,,,,,,"), response("2025-01-02", "broken"), response("2025-01-03", "?"), *ignored)
+    broken = [response("2025-01-02", "broken"), response("2025-01-03", "?")]
+    deliver(response("2025-01-01", "7,,,,,,"), *broken, *ignored)
     store = deliver(response("2025-01-01", "7,,,,,,"), response("2025-01-02", "8,,,,,,\n9,,,,,,"))
     days = [(1, True, 1, 7, 7), (2, True, 2, 8, 9), (3, False, 0, None, None)]
     expected = [("P", dt.date(2025, 1, day), *rest) for day, *rest in days]
@@ -141,6 +152,9 @@ def test_a_broken_day_can_be_repaired_but_a_loaded_one_is_never_doubled(spark, s
 
 def test_zip_files_are_picked_up_from_a_landing_folder(spark, tmp_path):
     (tmp_path / "landed/P").mkdir(parents=True)
-    (tmp_path / "landed/P/P-trades-2025-01-01.zip").write_bytes(zipped({"P-trades-2025-01-01.csv": "7,,,,,,"}))
-    archives.ingest_arrivals(archives.landing_archives(spark, tmp_path / "landed"), tmp_path / "store").awaitTermination()
-    assert rows_of(archives.ingested_days(spark, tmp_path / "store")) == [("P", dt.date(2025, 1, 1), True, 1, 7, 7)]
+    content = zipped({"P-trades-2025-01-01.csv": "7,,,,,,"})
+    (tmp_path / "landed/P/P-trades-2025-01-01.zip").write_bytes(content)
+    arrivals = archives.landing_archives(spark, tmp_path / "landed")
+    archives.ingest_arrivals(arrivals, tmp_path / "store").awaitTermination()
+    days = archives.ingested_days(spark, tmp_path / "store")
+    assert rows_of(days) == [("P", dt.date(2025, 1, 1), True, 1, 7, 7)]

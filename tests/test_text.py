@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from tallymill.functions.words import BASIC_CAPITAL, is_all_capitals, starts_with_capital
 from tallymill.jobs import corpus
-from tallymill.operators.text import casing, expansions, forms, lists, tokens, vocabulary
+from tallymill.models import casing, expansions
+from tallymill.operators.text import forms, lists, tokens, vocabulary
 from tallymill.plans.names import predict_word_case
 from tallymill.sources.corpus import article_table, read_corpus
 from tallymill.sources.store import Store
@@ -32,38 +33,46 @@ def dump(tmp_path):
 
 
 def plain_words(articles):
-    pieces = (piece for (text,) in rows_of(articles.select("text")) for piece in regex.split("[ \t-\r]", text or ""))
+    texts = (text or "" for (text,) in rows_of(articles.select("text")))
+    pieces = (piece for text in texts for piece in regex.split("[ \t-\r]", text))
     return [found[0] for piece in pieces if (found := regex.search(r"[\p{L}\p{N}\p{M}._-]+", piece))]
 
 
 def test_every_line_of_a_dump_becomes_a_document_with_its_own_id(spark, dump):
     articles = sorted(rows_of(read_corpus(spark, dump)))
     assert len({doc_id for doc_id, *_ in articles}) == 6
-    assert [article[1:] for article in articles[3:]] == [("u4", "No text field", None, 2), *[("", None, None, 1)] * 2]
+    short_lines = [("u4", "No text field", None, 2), ("", None, None, 1), ("", None, None, 1)]
+    assert [article[1:] for article in articles[3:]] == short_lines
 
 
 def test_positions_have_gaps_and_neighbours_pass_over_them(spark):
     found = tokens.token_neighbours(documents(spark, " (the) don't — etc.", "alone", None))
-    expected = [(1, None, "the", "don"), (2, "the", "don", "etc."), (4, "don", "etc.", None), (0, None, "alone", None)]
+    expected = [(1, None, "the", "don"), (2, "the", "don", "etc."), (4, "don", "etc.", None)]
+    expected += [(0, None, "alone", None)]
     assert_same_rows(found, expected)
 
 
 def test_the_report_by_hand(spark, dump):
-    common = [("longest", "well-known", 10.0, None), ("mean_length", "", 71 / 21, None), ("top_latin", "the", 2.0, None)]
-    assert_same_rows(corpus.report(spark, dump), [*common, ("short", "др.", 2.0, 2), ("dotted", "т.п.", 2.0, 2)])
-    shapes = [("short", word, 1.0, None) for word in ("Li.", "А.", "Др.", "др.")] + [("short", "пр.", 2.0, None)]
+    common = [("longest", "well-known", 10.0, None), ("top_latin", "the", 2.0, None)]
+    common += [("mean_length", "", 71 / 21, None)]
+    stable = [("short", "др.", 2.0, 2), ("dotted", "т.п.", 2.0, 2)]
+    assert_same_rows(corpus.report(spark, dump), common + stable)
+    shapes = [("short", "пр.", 2.0, None)]
+    shapes += [("short", word, 1.0, None) for word in ("Li.", "А.", "Др.", "др.")]
     shapes += [("dotted", word, 1.0, None) for word in ("U.S.", "Т.п.", "т.п.")]
     assert_same_rows(corpus.report(spark, dump, basic=True), common + shapes)
 
 
 def test_both_limits_on_capitalised_words_are_strict(spark):
-    texts = documents(spark, "Москва " * 6 + "москва " * 5, "Paris " * 10, "Bank bank " * 6, "Ёлка Émile " * 11)
+    at_the_limits = ["Москва " * 6 + "москва " * 5, "Paris " * 10, "Bank bank " * 6]
+    texts = documents(spark, *at_the_limits, "Ёлка Émile " * 11)
     assert_same_rows(lists.capitalized_words(texts), [("москва", 11, 6), ("ёлка", 11, 11), ("émile", 11, 11)])
     assert_same_rows(lists.capitalized_words(texts, BASIC_CAPITAL), [("москва", 11, 6)])
 
 
 def test_case_tests_agree_with_python(spark):
-    characters = [chr(code) for code in (*range(0x41, 0x530), *range(0x2160, 0x2180), 0x4E00, 0x10400, 0x10428)]
+    codes = (*range(0x41, 0x530), *range(0x2160, 0x2180), 0x4E00, 0x10400, 0x10428)
+    characters = [chr(code) for code in codes]
     words = [*characters, *(f"A{character}." for character in characters)]
     tested = frame(spark, [(word,) for word in words], "word string").select(
         "word", starts_with_capital("word").alias("starts"), is_all_capitals("word").alias("all")
@@ -74,14 +83,16 @@ def test_case_tests_agree_with_python(spark):
 def test_lower_case_follows_unicode_and_does_not_make_words_latin(spark):
     words = ["ΟΔΟΣ", "ΟΔΟΣ.", "İstanbul", "\N{KELVIN SIGN}m"]
     texts = documents(spark, " ".join(words))
-    assert_same_rows(vocabulary.word_frequencies(texts).select("word_lower"), [(word.lower(),) for word in words])
+    lowered = vocabulary.word_frequencies(texts).select("word_lower")
+    assert_same_rows(lowered, [(word.lower(),) for word in words])
     assert vocabulary.top_latin_words(texts).isEmpty()
 
 
 def test_a_long_chain_of_forms_is_one_group(spark):
     chain = ["a" * length for length in range(5, 30)]
     groups = forms.word_form_groups(documents(spark, " ".join([*chain, "aaaab", "a" * 31, "aaaa"])))
-    assert_same_rows(groups.groupBy("group_word", "group_size").count(), [("aaaaa", 26, 26), ("a" * 31, 1, 1)])
+    sizes = groups.groupBy("group_word", "group_size").count()
+    assert_same_rows(sizes, [("aaaaa", 26, 26), ("a" * 31, 1, 1)])
 
 
 def test_the_estimated_vocabulary_is_close_and_ignores_repeats_and_layout(spark):
@@ -94,7 +105,8 @@ def test_the_estimated_vocabulary_is_close_and_ignores_repeats_and_layout(spark)
     estimates = rows_of(vocabulary.approx_vocabulary_size(articles.coalesce(1)))
     assert len(estimates) == len(alphabets)
     for alphabet, count, estimate in estimates:
-        assert (count, estimate) == (len(alphabets[alphabet]), pytest.approx(len(set(alphabets[alphabet])), rel=0.02))
+        assert count == len(alphabets[alphabet])
+        assert estimate == pytest.approx(len(set(alphabets[alphabet])), rel=0.02)
     doubled = vocabulary.approx_vocabulary_size(articles.union(articles))
     assert_same_rows(doubled, [(alphabet, 2 * count, estimate) for alphabet, count, estimate in estimates])
 
@@ -117,7 +129,8 @@ def test_abbreviations_expand_by_their_contexts_and_otherwise_by_spelling(spark)
     def filler():
         return " ".join(f"w{draw.randrange(300)}" for _ in range(6))
 
-    uses = ["see vol. 12", "see volume 34", "volcano", "volcano", "volley", "fig.", "figure", "st.", "stone", "stick"]
+    uses = ["see vol. 12", "see volume 34", "volcano", "volcano", "volley", "fig.", "figure"]
+    uses += ["st.", "stone", "stick", "Song Li.", "Lisa", "gen. Ames", "general Burr", "gentle", "gentle"]
     texts = documents(spark, *(f"{filler()} {use} {filler()}" for use in uses * 30), None)
     found = expansions.expand_abbreviations(texts).select("abbreviation", "expansion", "evidence")
     assert_same_rows(found, [("vol.", "volume", "contexts"), ("fig.", "figure", "spelling")])
@@ -132,14 +145,16 @@ def test_restored_capitals_beat_the_simple_rule_on_new_text(spark):
     assert len(predictions) == len(plain_words(article_table(spark, folder, "corpus_revisions")))
     model_hits, rule_hits, earlier = 0, 0, ""
     for _, word_no, word, truth, predicted in predictions:
-        rule_hits += truth == (word_no == 0 or (len(earlier) >= 5 and earlier.endswith(".")) or lead[word] > 0)
+        starts_sentence = word_no == 0 or (len(earlier) >= 5 and earlier.endswith("."))
+        rule_hits += truth == (starts_sentence or lead[word] > 0)
         model_hits += truth == predicted
         earlier = word
     assert model_hits > rule_hits
 
 
 def test_the_case_model_knows_names_sentence_starts_and_abbreviations(spark):
-    model = casing.fit_case_model(documents(spark, *["We saw the approx. ten boats of Anna today. The end"] * 40))
+    lesson = "We saw the approx. ten boats of Anna today. The end"
+    model = casing.fit_case_model(documents(spark, *[lesson] * 40))
     for text in ("ten anna approx. the 7 boats today. we", "TEN ANNA APPROX. THE 7 BOATS TODAY. WE"):
         predicted = casing.predict_case(documents(spark, text, None), model).filter("predicted")
         assert_same_rows(predicted.select("word_lower"), [("ten",), ("anna",), ("we",)])
