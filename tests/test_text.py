@@ -133,7 +133,8 @@ def test_abbreviations_expand_by_their_contexts_and_otherwise_by_spelling(spark)
     uses += ["st.", "stone", "stick", "Song Li.", "Lisa", "gen. Ames", "general Burr", "gentle", "gentle"]
     texts = documents(spark, *(f"{filler()} {use} {filler()}" for use in uses * 30), None)
     found = expansions.expand_abbreviations(texts).select("abbreviation", "expansion", "evidence")
-    assert_same_rows(found, [("vol.", "volume", "contexts"), ("fig.", "figure", "spelling")])
+    by_contexts = [("vol.", "volume", "contexts"), ("gen.", "general", "contexts")]
+    assert_same_rows(found, [*by_contexts, ("fig.", "figure", "spelling")])
 
 
 def test_restored_capitals_beat_the_simple_rule_on_new_text(spark):
