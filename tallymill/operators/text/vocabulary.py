@@ -102,16 +102,14 @@ def approx_frequent_words(documents: DataFrame, share: float = 0.001) -> DataFra
         F.count("*").alias("word_count"),
         F.call_function("approx_top_k_accumulate", F.col("word"), tracked).alias("sketch"),
     )
-    merged = lanes.agg(
+    # Spark cannot combine no sketches. With a grouping key, a corpus without words gives no group.
+    merged = lanes.groupBy(F.lit("corpus")).agg(
         F.sum("word_count").alias("word_count"),
         F.call_function("approx_top_k_combine", F.col("sketch"), tracked).alias("sketch"),
     )
     estimates = F.call_function("approx_top_k_estimate", F.col("sketch"), F.lit(int(2 / share)))
-    return (
-        merged.filter(F.col("word_count") > 0)
-        .select(F.inline(estimates).alias("word_lower", "count_estimate"), "word_count")
-        .filter(F.col("count_estimate") > 0.75 * share * F.col("word_count"))
-    )
+    commonest = merged.select(F.inline(estimates).alias("word_lower", "count_estimate"), "word_count")
+    return commonest.filter(F.col("count_estimate") > 0.75 * share * F.col("word_count"))
 
 
 def _own_and_all(name: Column) -> Column:

@@ -2,6 +2,7 @@
 
 import inspect
 from collections.abc import Callable
+from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,10 +12,15 @@ Query = Callable[[SparkSession, str], DataFrame]
 
 
 def ready_made_queries() -> dict[str, Query]:
-    """Every public function of the query modules."""
+    """The queries of this package."""
+    return queries_of(integers, archives, ticks, candles, market, models, words, names)
+
+
+def queries_of(*modules: ModuleType) -> dict[str, Query]:
+    """The public functions that some modules define."""
     return {
         name: function
-        for module in (integers, archives, ticks, candles, market, models, words, names)
+        for module in modules
         for name, function in vars(module).items()
         if inspect.isfunction(function) and function.__module__ == module.__name__ and name[0] != "_"
     }

@@ -36,3 +36,11 @@ def steady_tables(spark, tmp_path_factory):
     folder = tmp_path_factory.mktemp("steady")
     samples.write_tables(folder, {"trade_ticks": samples.steady_ticks()})
     return str(folder)
+
+
+@pytest.fixture(scope="session")
+def empty_tables(spark, tmp_path_factory):
+    """A folder of standard tables without any row."""
+    folder = tmp_path_factory.mktemp("empty")
+    samples.write_tables(folder, {})
+    return str(folder)

@@ -142,6 +142,31 @@ def awkward_updates() -> list[tuple]:
     return updates + updates[::7]
 
 
+def awkward_archives() -> list[tuple]:
+    """Ties in id and time, empty fields, a stray trade, an empty day, milliseconds and broken answers."""
+
+    def archive(day: str, *lines: str, http_status: int | None = 200, pair: str = "AAABBB") -> tuple:
+        stem = f"{pair}-trades-{day}"
+        return f"{pair}/{stem}.zip", http_status, zipped({f"{stem}.csv": "\r\n".join(lines)})
+
+    line = f"7,2.5,4,10,{NEW_YEAR},True,true"
+    return [
+        archive("2024-12-31", f"6,2.5,4,10,{NEW_YEAR // 1000 - 1},True,True"),
+        archive("2025-01-01", line, "", line, line.replace("2.5", "1.5"), line[1:], "9,3,1,3,,False,"),
+        archive("2025-01-02", f"10,,1,,{NEW_YEAR + 1},,", f"11,4,,,{NEW_YEAR + DAY},False,False"),
+        archive("2025-01-03"),
+        archive("2025-01-04", line, "broken"),
+        archive("2025-01-05", line, http_status=503),
+        archive("2025-01-06", line, http_status=None),
+        archive("2025-01-09", ",,,,,,"),
+        archive("2025-01-14", f"40,1,1,1,{(NEW_YEAR + 13 * DAY) // SECOND},True,True"),
+        archive("2025-01-15", line),
+        archive("2025-01-01", line, pair="UNASKED"),
+        ("AAABBB/AAABBB-trades-2025-01-07.zip", 200, None),
+        ("index.html", 200, b"<html>"),
+    ]
+
+
 def awkward_texts() -> list[str]:
     """Texts in several scripts, with odd spaces, marks and capitals."""
     draw = random.Random(9)
@@ -180,6 +205,7 @@ def awkward_rows() -> dict[str, list[tuple]]:
     return {
         "trade_ticks": awkward_ticks(),
         "tick_updates": awkward_updates(),
+        "trade_archives": awkward_archives(),
         "pair_requests": list(enumerate([" aaabbb ", "AAABBB", "\tc d\n", None, " "])),
         "packed_files": list(files.items()),
         "raw_integers": list(enumerate(values)),

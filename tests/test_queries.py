@@ -8,7 +8,7 @@ import pytest
 from tallymill.plans import candles
 from tallymill.plans.catalog import ready_made_queries
 from tallymill.runtime import BLOCK_ROWS
-from tests.support import assert_matches_sql, physical_plan, sample_tables
+from tests.support import assert_matches_sql, physical_plan, rows_of, sample_tables
 
 # These take other paths when a group is too large for one task.
 ORDERED = [
@@ -60,3 +60,12 @@ def test_on_awkward_tables_with_no_group_hot(spark, awkward_tables, name):
 def test_on_hot_groups_without_a_crowd_of_copies(spark, tiny_limits, steady_tables, name):
     spark.conf.set(BLOCK_ROWS, 16)
     check(spark, name, steady_tables)
+
+
+@pytest.mark.parametrize("name", ready_made_queries())
+def test_on_empty_tables(spark, empty_tables, name):
+    if name in STATED:
+        check(spark, name, empty_tables)
+    else:
+        rows = rows_of(ready_made_queries()[name](spark, empty_tables))
+        assert len(rows) <= 1 and not any(value for row in rows for value in row)
