@@ -56,7 +56,7 @@ def apply_revisions(revisions: DataFrame, folder: str) -> None:
     if shards is None:
         raise FileNotFoundError(f"No article store at {folder}")
     revisions = revisions.withColumn("shard", _shard(shards))
-    stored = store.read(ARTICLES, partitions_of(ARTICLES, revisions))
+    stored = store.read(ARTICLES, partitions_of(revisions, "shard"))
     added = materialize(_newer_than_stored(latest_per_key(revisions, ["url"], _VERSION), stored))
     if added.isEmpty():
         return

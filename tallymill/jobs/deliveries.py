@@ -1,29 +1,34 @@
 """Jobs that keep stored trades and their candles current as deliveries of updates arrive.
 
 Every stored trade remembers the message that it came from, and only a newer message replaces
-it. So deliveries can be applied in any order and any number of times. A delivery reads only
-the days that may hold its trades, and rewrites only those that lose a superseded one.
+it. So deliveries can be applied in any order and any number of times. A delivery rewrites only
+the days that may hold its trades, with one shuffle. Trades with new ids are simply appended.
 """
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallymill.functions.times import DAY, MILLISECOND, bucket_number, interval_micros, utc_date, utc_time
-from tallymill.operators.joins import broadcast_if_small, fits_broadcast
+from tallymill.jobs.id_ranges import STRETCH_KEY, record_ids, with_stretch
+from tallymill.operators.joins import broadcast_if_small
 from tallymill.operators.ordered import split_groups
 from tallymill.operators.ranking import latest_per_key
 from tallymill.operators.trades.candles import CANDLE_VALUES, candles
-from tallymill.operators.trades.ticks import TRADE_KEY
+from tallymill.operators.trades.id_sets import among, id_sets
+from tallymill.operators.trades.ticks import MESSAGE_ORDER, TRADE_KEY, TRADE_VALUES
 from tallymill.runtime import materialize
 from tallymill.sources.store import Store, Table, partitions_of
 from tallymill.sources.ticks import TICK_COLUMNS, UPDATE_SCHEMA
 
-# ``outcome`` tells what the trade's newest message did: inserted, updated or left it unchanged.
-TRADES = Table("trades", f"{UPDATE_SCHEMA}, outcome string, trade_date date", partition_by="trade_date")
-# The days on which each stretch of a pair's ids has been stored. A correction may name any other day.
-ID_DAYS = Table("id_days", "pair string, id_stretch bigint, trade_date date")
+# What a trade's newest message did: the ``delivery`` that brought it, counted from 1, whether it
+# ``inserted`` the trade, ``updated`` it or left it ``unchanged``, and the trade's time before.
+TRADES = Table(
+    "trades",
+    f"{UPDATE_SCHEMA}, delivery int, outcome string, old_time bigint, trade_date date",
+    partition_by="trade_date",
+)
 # ``touched`` marks the candles that a delivery made necessary to compute again.
 CANDLES = Table(
     "candles",
@@ -31,9 +36,8 @@ CANDLES = Table(
     partition_by="trade_date",
 )
 
-_VERSION = ["received_at", "update_id"]
-_IDS_PER_STRETCH = 65_536
 _CANDLE_MILLISECONDS = "candle_milliseconds"
+_DELIVERIES = "deliveries"
 
 
 def start_store(ticks: DataFrame, folder: str, candle_interval: str | None = None) -> None:
@@ -45,14 +49,16 @@ def start_store(ticks: DataFrame, folder: str, candle_interval: str | None = Non
     history = {
         "update_id": F.lit(None).cast("bigint"),
         "received_at": F.lit(None).cast("timestamp_ntz"),
+        "delivery": F.lit(0),
         "outcome": F.lit("unchanged"),
+        "old_time": F.lit(None).cast("bigint"),
     }
     store = Store(ticks.sparkSession, folder)
     store.clear()
-    store.append(TRADES, trades.withColumns(history), clustered=True)
-    store.append(ID_DAYS, _id_stretches(dated, "trade_date"))
+    stored = store.append(TRADES, trades.withColumns(history), clustered=True)
+    record_ids(stored, store)
     if candle_interval:
-        store.append(CANDLES, _stored_candles(store.read(TRADES), candle_interval, touched=False))
+        store.append(CANDLES, _stored_candles(stored, candle_interval, touched=False))
         store.set_mark(_CANDLE_MILLISECONDS, milliseconds)
     store.commit()
 
@@ -66,12 +72,18 @@ def apply_delivery(updates: DataFrame, folder: str) -> None:
 
 def merge_delivery(updates: DataFrame, store: Store) -> None:
     """The changes of ``apply_delivery``, not yet committed."""
-    changes = materialize(_changes(updates, _stored_versions(updates, store)))
-    superseded = changes.filter(F.isnotnull("old_time"))
-    store.merge(TRADES, superseded.select(*TRADE_KEY, utc_date("old_time").alias("trade_date")), changes)
-    store.append(ID_DAYS, _id_stretches(changes, "trade_date"))
+    number = (store.mark(_DELIVERIES) or 0) + 1
+    is_delivered = F.col("delivery") == number
+    messages = updates.select(*TICK_COLUMNS, *MESSAGE_ORDER).withColumns(
+        {"delivery": F.lit(number), "trade_date": utc_date("timestamp")}
+    )
+    days = record_ids(messages, store)
+    newest = latest_per_key(messages, TRADE_KEY, MESSAGE_ORDER)
+    versions = store.read(TRADES, days).unionByName(newest, allowMissingColumns=True)
+    merged = store.replace(TRADES, _current_versions(versions, is_delivered), days, clustered=True)
+    store.set_mark(_DELIVERIES, number)
     if milliseconds := store.mark(_CANDLE_MILLISECONDS):
-        _refresh_candles(changes, store, f"{milliseconds}ms")
+        _refresh_candles(merged.filter(is_delivered), store, f"{milliseconds}ms")
 
 
 def current_trades(spark: SparkSession, folder: str) -> DataFrame:
@@ -84,34 +96,28 @@ def current_candles(spark: SparkSession, folder: str) -> DataFrame:
     return Store(spark, folder).read(CANDLES)
 
 
-def _id_stretches(trades: DataFrame, *columns: str) -> DataFrame:
-    stretch = bucket_number("trade_id", _IDS_PER_STRETCH).alias("id_stretch")
-    return trades.select("pair", stretch, *columns).distinct()
-
-
-def _stored_versions(updates: DataFrame, store: Store) -> DataFrame:
-    """The stored trades that the updates are about."""
-    known = store.read(ID_DAYS).join(_id_stretches(updates), ["pair", "id_stretch"], "left_semi")
-    days = partitions_of(TRADES, known)
-    keys = updates.select(TRADE_KEY)
-    wanted = F.broadcast(keys) if days and fits_broadcast(keys) else keys.distinct()
-    return store.read(TRADES, days).join(wanted, TRADE_KEY, "left_semi")
-
-
-def _changes(updates: DataFrame, stored: DataFrame) -> DataFrame:
-    """The messages that are newer than the stored trade, with their outcome and that trade's ``old_time``."""
-    values = F.struct(*(name for name in TICK_COLUMNS if name not in TRADE_KEY))
-    version = F.struct(*_VERSION)
-    old = stored.select(*TRADE_KEY, values.alias("old"), version.alias("old_version"))
-    compared = latest_per_key(updates, TRADE_KEY, _VERSION).join(old, TRADE_KEY, "left")
-    is_new = F.isnull("old")
-    outcome = F.when(is_new, "inserted").when(values == F.col("old"), "unchanged").otherwise("updated")
-    return compared.filter(is_new | (version > F.col("old_version"))).select(
-        *TICK_COLUMNS,
-        *_VERSION,
-        outcome.alias("outcome"),
-        utc_date("timestamp").alias("trade_date"),
-        F.col("old.timestamp").alias("old_time"),
+def _current_versions(versions: DataFrame, is_delivered: Column) -> DataFrame:
+    """Of a trade's stored and its delivered version the newer one, or the stored one if they are the same.
+
+    A stretch has at most two rows per id, so none is hot. Ids mostly rise with time, so a task
+    with a range of stretches has only a few days to write.
+    """
+    in_order = Window.partitionBy(STRETCH_KEY).orderBy("trade_id", *MESSAGE_ORDER, F.desc("delivery"))
+    neighbours = {
+        "next_id": F.lead("trade_id").over(in_order),
+        "previous_id": F.lag("trade_id").over(in_order),
+        "previous": F.struct(*(F.lag(name).over(in_order).alias(name) for name in TRADE_VALUES)),
+    }
+    compared = with_stretch(versions).repartitionByRange(*STRETCH_KEY).withColumns(neighbours)
+
+    old = F.when(F.col("previous_id") == F.col("trade_id"), F.col("previous"))
+    is_unchanged = old == F.struct(*TRADE_VALUES)
+    history = {
+        "outcome": F.when(old.isNull(), "inserted").when(is_unchanged, "unchanged").otherwise("updated"),
+        "old_time": old["timestamp"],
+    }
+    return compared.filter(~F.col("next_id").eqNullSafe(F.col("trade_id"))).withColumns(
+        {name: F.when(is_delivered, value).otherwise(F.col(name)) for name, value in history.items()}
     )
 
 
@@ -120,11 +126,10 @@ def _refresh_candles(changes: DataFrame, store: Store, interval: str) -> None:
     width = interval_micros(interval)
     times = changes.select("pair", F.explode(F.array("timestamp", "old_time")).alias("time")).dropna()
     touched = materialize(times.select("pair", bucket_number("time", width).alias("bucket")).distinct())
-    trades = (
-        store.read(TRADES, _days_of_buckets(touched, width))
-        .withColumn("bucket", bucket_number("timestamp", width))
-        .join(broadcast_if_small(touched), ["pair", "bucket"], "left_semi")
-    )
+    nearby = store.read(TRADES, _days_of_buckets(touched, width))
+    # As sets of bits, even the buckets of a large delivery can be broadcast.
+    wanted = broadcast_if_small(id_sets(touched, ["pair"], column="bucket"))
+    trades = among(nearby.withColumn("bucket", bucket_number("timestamp", width)), wanted, "bucket")
     start = F.col("bucket") * width
     stale = touched.select("pair", utc_time(start).alias("timestamp"), utc_date(start).alias("trade_date"))
     store.merge(CANDLES, stale, _stored_candles(trades, interval, touched=True))
@@ -134,7 +139,7 @@ def _days_of_buckets(buckets: DataFrame, width: int) -> list[dt.date]:
     start = F.col("bucket") * width
     days = F.sequence(bucket_number(start, DAY), bucket_number(start + (width - 1), DAY))
     spanned = buckets.select(F.explode(days).alias("day"))
-    return partitions_of(TRADES, spanned.withColumn("trade_date", utc_date(F.col("day") * DAY)))
+    return partitions_of(spanned.withColumn("trade_date", utc_date(F.col("day") * DAY)), "trade_date")
 
 
 def _stored_candles(trades: DataFrame, interval: str, touched: bool) -> DataFrame:

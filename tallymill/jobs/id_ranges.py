@@ -1,0 +1,36 @@
+"""Which trade ids a store has seen on which days.
+
+Tables of trades are partitioned by day, but a correction may name any day for its trade. This
+small table tells in which partitions the earlier version has to be looked for.
+"""
+
+import datetime as dt
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tallymill.functions.times import bucket_number, utc_date
+from tallymill.sources.store import Store, Table, partitions_of
+
+ID_RANGES = Table("id_ranges", "pair string, stretch bigint, trade_date date, low_id bigint, high_id bigint")
+STRETCH_KEY = ["pair", "stretch"]
+
+_IDS_PER_STRETCH = 16_384
+
+
+def with_stretch(trades: DataFrame) -> DataFrame:
+    """Add the number of the ``stretch`` of neighbouring ids that each trade lies in."""
+    return trades.withColumn("stretch", bucket_number("trade_id", _IDS_PER_STRETCH))
+
+
+def record_ids(trades: DataFrame, store: Store) -> list[dt.date]:
+    """Note the ids of arriving trades, and return the days on which any of them may have been seen before."""
+    is_first, earlier = store.is_empty(ID_RANGES), store.read(ID_RANGES)
+    stretches = with_stretch(trades).groupBy(*STRETCH_KEY, utc_date("timestamp").alias("trade_date"))
+    ranges = stretches.agg(F.min("trade_id").alias("low_id"), F.max("trade_id").alias("high_id"))
+    arrived = store.append(ID_RANGES, ranges)
+    if is_first:
+        return []
+    wanted = arrived.groupBy(STRETCH_KEY).agg(F.min("low_id").alias("low"), F.max("high_id").alias("high"))
+    overlap = (F.col("low_id") <= F.col("high")) & (F.col("low") <= F.col("high_id"))
+    return partitions_of(earlier.join(wanted, STRETCH_KEY).filter(overlap), "trade_date")

@@ -132,12 +132,17 @@ class OrderedGroups:
         rows = values.withColumns(within_block)
         inherited = dict.fromkeys(columns, F.lit(None))
         if self.cut_count:
-            rows = self.join_per_block(rows, self._inheritance(values, columns))
+            rows = self._join_per_block(rows, self._inheritance(values, columns))
             inherited = {name: F.col(f"_inherited_{name}") for name in columns}
         combined = {name: running.combine(inherited[name], F.col(name)) for name, running in columns.items()}
         return replace(self, rows=rows.withColumns(combined).select(values.columns))
 
-    def join_per_block(self, rows: DataFrame, per_block: DataFrame) -> DataFrame:
+    def before_last_block(self, rows: DataFrame) -> DataFrame:
+        """Of rows with these groups' block numbers, those whose block is followed by another."""
+        followed = self.cuts.select(*self.by, (F.col(BLOCK) - 1).alias(BLOCK))
+        return join_null_safe(rows, _per_cut(followed, self.cut_count), self.block_key)
+
+    def _join_per_block(self, rows: DataFrame, per_block: DataFrame) -> DataFrame:
         """Add a table with one row per block to the rows of split groups; other rows get nulls."""
         counted = per_block.withColumn("_blocks", F.count("*").over(Window.partitionBy(*self.by)))
         split = counted.filter(F.col("_blocks") > 1).drop("_blocks")

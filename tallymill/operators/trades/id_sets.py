@@ -12,13 +12,14 @@ from pyspark.sql import functions as F
 
 ID_SET_SCHEMA = "id_word bigint, id_bits bigint"
 
+_WORD_KEY = ["pair", "id_word"]
 _WORD_SHIFT = 6
 
 
-def id_sets(ticks: DataFrame, by: Sequence[str], *aggregates: Column) -> DataFrame:
+def id_sets(ticks: DataFrame, by: Sequence[str], *aggregates: Column, column: str = "trade_id") -> DataFrame:
     """Each group's ids as ``id_word`` and ``id_bits``, with any further aggregates of each word's ticks."""
-    words = ticks.groupBy(*by, _id_word().alias("id_word"))
-    return words.agg(F.bit_or(_id_bit()).alias("id_bits"), *aggregates)
+    words = ticks.groupBy(*by, _id_word(column).alias("id_word"))
+    return words.agg(F.bit_or(_id_bit(column)).alias("id_bits"), *aggregates)
 
 
 def id_count() -> Column:
@@ -31,18 +32,24 @@ def trade_counts(ticks: DataFrame, by: Sequence[str]) -> DataFrame:
     return id_sets(ticks, by).groupBy(*by).agg(id_count().alias("num_trades"))
 
 
-def unseen(ticks: DataFrame, seen: DataFrame) -> DataFrame:
+def among(ticks: DataFrame, sets: DataFrame, column: str = "trade_id") -> DataFrame:
+    """The ticks whose id is in their pair's set. ``sets`` has one row per pair and word."""
+    looked_up = ticks.withColumn("id_word", _id_word(column)).join(sets, _WORD_KEY)
+    return looked_up.filter(F.col("id_bits").bitwiseAND(_id_bit(column)) != 0).select(ticks.columns)
+
+
+def unseen(ticks: DataFrame, seen: DataFrame, column: str = "trade_id") -> DataFrame:
     """The ticks whose pair and id are in none of the id sets of ``seen``."""
-    word = ["pair", "id_word"]
-    known = seen.groupBy(word).agg(F.bit_or("id_bits").alias("id_bits"))
-    looked_up = ticks.withColumn("id_word", _id_word()).join(known, word, "left")
-    return looked_up.filter(F.coalesce("id_bits", F.lit(0)).bitwiseAND(_id_bit()) == 0).select(ticks.columns)
+    known = seen.groupBy(_WORD_KEY).agg(F.bit_or("id_bits").alias("id_bits"))
+    looked_up = ticks.withColumn("id_word", _id_word(column)).join(known, _WORD_KEY, "left")
+    is_new = F.coalesce("id_bits", F.lit(0)).bitwiseAND(_id_bit(column)) == 0
+    return looked_up.filter(is_new).select(ticks.columns)
 
 
-def _id_word() -> Column:
-    return F.shiftright(F.col("trade_id").cast("long"), _WORD_SHIFT)
+def _id_word(column: str) -> Column:
+    return F.shiftright(F.col(column).cast("long"), _WORD_SHIFT)
 
 
-def _id_bit() -> Column:
-    place = F.col("trade_id").bitwiseAND((1 << _WORD_SHIFT) - 1).cast("int")
+def _id_bit(column: str) -> Column:
+    place = F.col(column).bitwiseAND((1 << _WORD_SHIFT) - 1).cast("int")
     return F.call_function("shiftleft", F.lit(1).cast("long"), place)

@@ -19,14 +19,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.functions.times import utc_time
-from tallymill.operators.ordered import BLOCK
+from tallymill.operators.ordered import BLOCK, OrderedGroups
 from tallymill.operators.trades.ticks import TRADE_ORDER, in_trade_order, priced
+from tallymill.runtime import no_rows
 
+_BLOCK_KEY = ["pair", BLOCK]
 _EXITS_SCHEMA = (
     f"pair string, {BLOCK} int, low array<double>, high array<double>, "
     "closed_bars array<bigint>, exit_low array<double>, exit_high array<double>"
 )
-_ENTRY_SCHEMA = f"pair string, {BLOCK} int, entry struct<number: bigint, low: double, high: double>"
+_ENTRY_SCHEMA = f"pair string, {BLOCK} int, number bigint, low double, high double"
 _PARTS_SCHEMA = (
     f"pair string, {BLOCK} int, bar_no bigint, start_time bigint, end_time bigint, "
     "high double, low double, open double, close double, num_trades bigint"
@@ -43,23 +45,17 @@ def cut_range_bars(ticks: DataFrame, ratio: float) -> DataFrame:
     """Cut each pair's priced trades, once each, into bars that end when ``high >= ratio * low``."""
     if not ratio > 1:
         raise ValueError("The ratio of high to low must be above 1")
-    groups = in_trade_order(priced(ticks), "price").without_copies()
-    blocks = groups.rows.select("pair", BLOCK, *TRADE_ORDER, "price")
+    groups = in_trade_order(priced(ticks), "price")
+    # Steps 1 and 3 read this one shuffle.
+    blocks = groups.rows.select(*_BLOCK_KEY, *TRADE_ORDER, "price").repartition(*_BLOCK_KEY)
 
-    def list_exits(block: pa.Table) -> pa.Table:
-        return _exits(_in_order(block), ratio)
-
-    def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return _entries(batches, ratio)
+    def cut(block: pa.Table, entry: pa.Table) -> pa.Table:
+        inherited = entry.select(_OpenBar._fields).to_pylist()
+        bar = _OpenBar(**inherited[0]) if inherited else _OpenBar()
+        return _bar_parts(block, bar, ratio) if block.num_rows else pa.table({})
 
-    def cut(block: pa.Table) -> pa.Table:
-        return _bar_parts(_in_order(block), ratio)
-
-    if groups.cut_count:
-        exits = blocks.groupBy("pair", BLOCK).applyInArrow(list_exits, _EXITS_SCHEMA)
-        in_order = exits.repartition("pair").sortWithinPartitions("pair", BLOCK)
-        blocks = groups.join_per_block(blocks, in_order.mapInArrow(walk, _ENTRY_SCHEMA))
-    parts = blocks.groupBy("pair", BLOCK).applyInArrow(cut, _PARTS_SCHEMA)
+    entries = _open_bars(groups, blocks, ratio).groupBy(_BLOCK_KEY)
+    parts = blocks.groupBy(_BLOCK_KEY).cogroup(entries).applyInArrow(cut, _PARTS_SCHEMA)
     return parts.groupBy("pair", "bar_no").agg(
         utc_time(F.min("start_time")).alias("start_time"),
         utc_time(F.max("end_time")).alias("end_time"),
@@ -72,8 +68,27 @@ def cut_range_bars(ticks: DataFrame, ratio: float) -> DataFrame:
     )
 
 
-def _in_order(block: pa.Table) -> pa.Table:
-    return block.sort_by([(column, "ascending") for column in TRADE_ORDER])
+def _open_bars(groups: OrderedGroups, blocks: DataFrame, ratio: float) -> DataFrame:
+    """The bar that is open at the start of every block but a pair's first."""
+    if not groups.cut_count:
+        return no_rows(blocks.sparkSession, _ENTRY_SCHEMA)
+
+    def list_exits(block: pa.Table) -> pa.Table:
+        return _exits(block, ratio)
+
+    def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return _entries(batches, ratio)
+
+    exits = groups.before_last_block(blocks).groupBy(_BLOCK_KEY).applyInArrow(list_exits, _EXITS_SCHEMA)
+    return exits.repartition("pair").sortWithinPartitions(_BLOCK_KEY).mapInArrow(walk, _ENTRY_SCHEMA)
+
+
+def _trades(block: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """The times and prices of a block's trades, in order and once each."""
+    times, ids, prices = (block[name].to_numpy() for name in (*TRADE_ORDER, "price"))
+    order = np.lexsort((ids, times))
+    firsts = order[np.append(True, ids[order[1:]] != ids[order[:-1]])]
+    return times[firsts], prices[firsts]
 
 
 def closing_ticks(prices: np.ndarray, ratio: float) -> np.ndarray:
@@ -113,7 +128,8 @@ def _closing_index(bar: _OpenBar, lows: np.ndarray, highs: np.ndarray, ratio: fl
 
 
 def _exits(block: pa.Table, ratio: float) -> pa.Table:
-    prices = block["price"].to_numpy()
+    """Step 1: the running extremes that may close an open bar, and how the block would end after each."""
+    _, prices = _trades(block)
     count = len(prices)
     closing = np.append(closing_ticks(prices, ratio), count)
 
@@ -140,27 +156,27 @@ def _exits(block: pa.Table, ratio: float) -> pa.Table:
 
 
 def _entries(batches: Iterator[pa.RecordBatch], ratio: float) -> Iterator[pa.RecordBatch]:
-    entry_type = pa.struct({"number": pa.int64(), "low": pa.float64(), "high": pa.float64()})
+    """Step 2: each block's exits lead from the bar that it inherits to the one that it hands on."""
     pair, bar = None, _OpenBar()
     for batch in batches:
         entries = []
         for exits in batch.to_pandas().itertuples():
             if exits.pair != pair:
                 pair, bar = exits.pair, _OpenBar()
-            entries.append(bar._asdict())
             index = _closing_index(bar, exits.low, exits.high, ratio)
             if index < len(exits.low):
                 number = bar.number + exits.closed_bars[index]
                 bar = _OpenBar(number, exits.exit_low[index], exits.exit_high[index])
             else:
                 bar = _OpenBar(bar.number, min(bar.low, exits.low[-1]), max(bar.high, exits.high[-1]))
-        yield batch.select(["pair", BLOCK]).append_column("entry", pa.array(entries, entry_type))
+            entries.append(bar)
+        following = {"pair": batch["pair"], BLOCK: batch[BLOCK].to_numpy() + 1}
+        yield pa.record_batch(following | dict(zip(_OpenBar._fields, zip(*entries))))
 
 
-def _bar_parts(block: pa.Table, ratio: float) -> pa.Table:
-    entry = block["entry"][0].as_py() if "entry" in block.column_names else None
-    bar = _OpenBar(**(entry or {}))
-    prices, times = block["price"].to_numpy(), block["timestamp"].to_numpy()
+def _bar_parts(block: pa.Table, bar: _OpenBar, ratio: float) -> pa.Table:
+    """Step 3: a block's bars, of which the first continues ``bar``."""
+    times, prices = _trades(block)
     closing = closing_ticks(prices, ratio)
     ends = [_closing_index(bar, np.minimum.accumulate(prices), np.maximum.accumulate(prices), ratio)]
     while ends[-1] + 1 < len(prices):

@@ -11,7 +11,10 @@ from tallymill.operators.ordered import OrderedGroups, split_groups
 from tallymill.sources.ticks import TICK_COLUMNS, TRADE_FIELDS
 
 TRADE_KEY = ["pair", "trade_id"]
+TRADE_VALUES = [name for name in TICK_COLUMNS if name not in TRADE_KEY]
 TRADE_ORDER = ["timestamp", "trade_id"]
+# The order of the messages that deliver versions of a trade.
+MESSAGE_ORDER = ["received_at", "update_id"]
 
 
 def combine_ticks(*deliveries: DataFrame) -> DataFrame:

@@ -5,6 +5,8 @@ import uuid
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tallymill.sources.files import file_size, qualify
 
@@ -56,6 +58,12 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def no_rows(spark: SparkSession, schema: str) -> DataFrame:
+    """An empty table, which Spark knows to be empty when it plans."""
+    nulls = (F.lit(None).cast(column.dataType).alias(column.name) for column in StructType.fromDDL(schema))
+    return spark.range(0).select(*nulls).limit(0)
+
+
 def spread(rows: DataFrame) -> DataFrame:
     """Deal the rows of a few small files out to all cores, ahead of costly per-row work.
 

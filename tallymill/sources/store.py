@@ -46,19 +46,22 @@ class Store:
         """The values of a table's partition column, as text."""
         return set(map(_partition_value, self._folders(table)))
 
+    def is_empty(self, table: Table, partitions: Collection | None = None) -> bool:
+        """Whether a table, or some of its partitions, have no files."""
+        return not self._folders(table, partitions)
+
     def read(self, table: Table, partitions: Collection | None = None) -> DataFrame:
         """A table's rows, or those of some partitions. A table that was never written is empty."""
-        paths = [f"{self.folder}/{name}" for name in self._folders(table, partitions)]
-        return read_parquet(self.spark, table.schema, paths, base=f"{self.folder}/{table.name}")
+        return self._read(table, self._folders(table, partitions))
 
-    def append(self, table: Table, rows: DataFrame, clustered: bool = False) -> None:
-        """Add rows. ``clustered`` is as in ``write_parquet``."""
-        self.replace(table, rows, [], clustered)
+    def append(self, table: Table, rows: DataFrame, clustered: bool = False) -> DataFrame:
+        """Add rows, and return them as written. ``clustered`` is as in ``write_parquet``."""
+        return self.replace(table, rows, [], clustered)
 
     def replace(
         self, table: Table, rows: DataFrame, partitions: Collection | None = None, clustered: bool = False
-    ) -> None:
-        """Withdraw the given partitions, by default all, and add ``rows``."""
+    ) -> DataFrame:
+        """Withdraw the given partitions, by default all, and ``append``."""
         name = f"{table.name}/{self._edition.new_folder()}"
         path = f"{self.folder}/{name}"
         columns = StructType.fromDDL(table.schema).names
@@ -70,6 +73,7 @@ class Store:
         withdrawn = set(self._folders(table, partitions))
         self._edition.folders = [kept for kept in self._edition.folders if kept not in withdrawn] + written
         self._gather_scattered(table)
+        return self._read(table, written)
 
     def merge(self, table: Table, stale: DataFrame, fresh: DataFrame) -> list | None:
         """Withdraw the rows that match a row of ``stale`` in all its columns, and add ``fresh``.
@@ -77,8 +81,8 @@ class Store:
         Only the partitions named in ``stale`` are rewritten, and these are returned. Their rows
         are not shuffled if ``stale`` is small. It is read more than once, so materialize it.
         """
-        partitions = partitions_of(table, stale) if table.partition_by else None
-        if not self._folders(table, partitions):
+        partitions = partitions_of(stale, table.partition_by) if table.partition_by else None
+        if self.is_empty(table, partitions):
             self.append(table, fresh)
             return partitions
         in_place = fits_broadcast(stale)
@@ -102,6 +106,10 @@ class Store:
         self._edition.number += 1
         publish(self.folder, self._edition)
 
+    def _read(self, table: Table, folders: list[str]) -> DataFrame:
+        paths = [f"{self.folder}/{name}" for name in folders]
+        return read_parquet(self.spark, table.schema, paths, base=f"{self.folder}/{table.name}")
+
     def _folders(self, table: Table, partitions: Collection | None = None) -> list[str]:
         folders = [name for name in self._edition.folders if name.startswith(f"{table.name}/")]
         if partitions is None:
@@ -120,9 +128,9 @@ class Store:
             self.replace(table, self.read(table, scattered), scattered)
 
 
-def partitions_of(table: Table, rows: DataFrame) -> list:
-    """The partitions of a table that ``rows`` belong to."""
-    return [value for (value,) in rows.select(table.partition_by).distinct().collect()]
+def partitions_of(rows: DataFrame, column: str) -> list:
+    """The different values of a partition column."""
+    return [value for (value,) in rows.select(column).distinct().collect()]
 
 
 def _partition_value(folder: str) -> str:

@@ -3,9 +3,9 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tallymill.runtime import no_rows
 from tallymill.sources.files import qualify
 from tallymill.sources.publishing import EDITION, current_paths, replacing
 
@@ -35,10 +35,9 @@ def read_parquet(
     spark: SparkSession, schema: str, paths: Sequence[str], base: str | None = None
 ) -> DataFrame:
     """The columns of ``schema`` from any number of paths, whose partitions are named from ``base`` down."""
-    columns = StructType.fromDDL(schema)
     if not paths:
-        nulls = (F.lit(None).cast(column.dataType).alias(column.name) for column in columns)
-        return spark.range(0).select(*nulls).limit(0)
+        return no_rows(spark, schema)
+    columns = StructType.fromDDL(schema)
     reader = spark.read.schema(columns)
     if base is not None:
         reader = reader.option("basePath", base)

@@ -50,7 +50,7 @@ def keep_candles(ticks: DataFrame, folder: str, interval: str, every: str | None
 
     def apply_batch(batch: DataFrame, store: Store) -> None:
         require_same_interval(store, interval)
-        days = partitions_of(CANDLES, batch)
+        days = partitions_of(batch, "day")
         new_trades = unseen(without_copies(batch, "day", "price", "quantity"), store.read(COUNTED_IDS, days))
         parts = store.read(CANDLES, days).unionByName(candle_parts(new_trades, interval, by))
         store.replace(CANDLES, merge_parts(parts, by), days)

@@ -173,6 +173,15 @@ def test_a_delivery_does_not_read_days_that_cannot_hold_its_trades(spark, tmp_pa
     assert rows_of(this_year.select(*TICK_COLUMNS, "outcome")) == [(*corrected, "updated")]
 
 
+def test_a_delivery_of_new_trades_rewrites_nothing(spark, tmp_path):
+    deliveries.start_store(frame(spark, [Tick()]), tmp_path)
+    first_paths = current_paths(spark, tmp_path)
+    deliveries.apply_delivery(frame(spark, [update(Tick(trade_id=2), 1, NEW_YEAR)], UPDATE_SCHEMA), tmp_path)
+    assert set(first_paths) < set(current_paths(spark, tmp_path))
+    history = deliveries.current_trades(spark, tmp_path).select("trade_id", "delivery", "outcome")
+    assert_same_rows(history, [(1, 0, "unchanged"), (2, 1, "inserted")])
+
+
 def range_bars_one_by_one(ticks, ratio):
     trades = sorted({(tick.pair, tick.timestamp, tick.trade_id, tick.price) for tick in ticks if tick.price})
     for pair, own in itertools.groupby(trades, key=lambda trade: trade[0]):
