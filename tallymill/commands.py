@@ -55,6 +55,12 @@ def sort(spark: SparkSession, paths: list[str], *, output: str) -> DataFrame:
     return packed.sort(list_files(spark, paths), output).left_out
 
 
+@command
+def compact(spark: SparkSession, paths: list[str], *, output: str) -> DataFrame:
+    """Join many small packed files into a few large ones with an index, and show the skipped files."""
+    return packed.compact(list_files(spark, paths), output).left_out
+
+
 @command
 def export(spark: SparkSession, path: str, *, output: str) -> DataFrame:
     """Write a table's value column as packed files, and show the rejected rows by row_id."""

@@ -9,12 +9,15 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # The characters of a word, and the shapes of words that the statistics single out.
-WORD = r"[\p{L}\p{N}\p{M}._-]+"
+WORD_CHARACTER = r"[\p{L}\p{N}\p{M}._-]"
+WORD = f"{WORD_CHARACTER}+"
 LATIN = r"[A-Za-z]+"
 CYRILLIC = r"[Ѐ-ӿ]+"
 SHORT_ABBREVIATION = r"[\p{L}\p{M}]{1,2}\."
 DOTTED_ABBREVIATION = r"\p{L}\.\p{L}\."
-INITIALS = r"(?:\p{IsUppercase}\.){1,2}"
+INITIAL = r"\p{IsUppercase}\."
+INITIALS = f"(?:{INITIAL}){{1,2}}"
+SURNAME = r"\p{Lu}\p{Ll}[\p{L}\p{M}-]*"
 
 # What counts as a capital: in any script, or in the basic Latin and Cyrillic alphabets only.
 ANY_CAPITAL = r"\p{IsUppercase}"
@@ -41,6 +44,12 @@ def numbered_words_of(text: Column | str) -> Column:
     return F.filter(pieces, lambda piece: piece["word"] != "")
 
 
+def cutting_separators(text: Column | str) -> Column:
+    """The array of whatever stands between two runs of word characters within a piece, as in ``don't``."""
+    separator = rf"{WORD}([\S&&[^{WORD_CHARACTER}]]++(?={WORD_CHARACTER}))?"
+    return F.array_remove(F.regexp_extract_all(text, F.lit(separator), 1), "")
+
+
 def has_shape(word: Column | str, shape: str) -> Column:
     """Whether the whole word matches a pattern."""
     return F.rlike(word, F.lit(rf"\A(?:{shape})\z"))
@@ -56,6 +65,11 @@ def without_final_dots(word: Column | str) -> Column:
     return F.rtrim(word, F.lit("."))
 
 
+def without_marks(word: Column | str) -> Column:
+    """A lower-cased word less the signs that writers often leave out: combining marks and the dots of ё."""
+    return F.translate(F.regexp_replace(word, r"\p{M}", ""), "ё", "е")
+
+
 def starts_with_capital(word: Column | str, capital: str = ANY_CAPITAL) -> Column:
     """Whether the first character is a capital. Title-case letters are not."""
     return F.rlike(word, F.lit(rf"\A{capital}"))

@@ -15,18 +15,22 @@ from tallymill.sources.packed import (
     RECORD_BYTES,
     list_files,
     read_packed,
+    read_runs,
     require_valid,
     skipped_files,
     task_count,
     valid_bytes,
 )
-from tallymill.sources.packed_writer import write_packed, write_random
+from tallymill.sources.packed_writer import pack_into, write_packed, write_random
+from tallymill.sources.publishing import current_paths, replacing
 
 log = logging.getLogger(__name__)
 
 # Two gibibytes of records.
 DEFAULT_VALUE_COUNT = 536_870_912
 
+_INDEX = "index"
+
 
 class PackedOutput(NamedTuple):
     """How many values were written, and the input that was left out, each row with the reason."""
@@ -83,16 +87,40 @@ def sort(files: DataFrame, folder: str) -> PackedOutput:
     return PackedOutput(written, _reported(skipped_files(files), "status", "files"))
 
 
+def compact(files: DataFrame, folder: str) -> PackedOutput:
+    """Replace a folder's data set with the values of a file list, in name order and in a few large files.
+
+    An index of where each original file went is published with them; see ``read_index``.
+    """
+    spark, order = files.sparkSession, ["file_name", "first_pos"]
+    runs = read_runs(files).repartitionByRange(task_count(spark, valid_bytes(files)), *order)
+    with replacing(spark, folder) as path:
+        written = pack_into(runs.sortWithinPartitions(order).select(F.explode("values").alias("value")), path)
+        _index(files).write.parquet(f"{path}/{_INDEX}")
+    log.info("Wrote %d values to %s", written, folder)
+    return PackedOutput(written, _reported(skipped_files(files), "status", "files"))
+
+
+def read_index(spark: SparkSession, folder: str) -> DataFrame:
+    """Each original ``file_name`` of a compacted data set, with its ``first_pos`` and ``value_count``."""
+    return spark.read.parquet(*(f"{path}/{_INDEX}" for path in current_paths(spark, folder)))
+
+
 def read_sequence(spark: SparkSession, folder: str) -> DataFrame:
     """A data set as one sequence of ``pos`` and ``value``, with its files in name order."""
-    files = list_files(spark, [folder]).filter(F.col("status") == "ok")
-    ends, _ = with_overall_totals(files, ["file_name"], end=F.col("byte_count"))
-    first_pos = F.call_function("div", F.col("end") - F.col("byte_count"), F.lit(RECORD_BYTES))
-    starts = ends.select("file_name", "byte_count", first_pos.alias("first_pos"))
-    records = attach(read_packed(files), starts, ["file_name"], "byte_count")
+    files = list_files(spark, [folder])
+    records = attach(read_packed(files), _index(files), ["file_name"], "value_count")
     return records.select((F.col("first_pos") + F.col("pos")).alias("pos"), "value")
 
 
+def _index(files: DataFrame) -> DataFrame:
+    """Where each valid file starts if all are laid end to end in name order."""
+    value_count = F.call_function("div", F.col("byte_count"), F.lit(RECORD_BYTES)).alias("value_count")
+    sizes = files.filter(F.col("status") == "ok").select("file_name", value_count)
+    ends, _ = with_overall_totals(sizes, ["file_name"], end=F.col("value_count"))
+    return ends.select("file_name", (F.col("end") - F.col("value_count")).alias("first_pos"), "value_count")
+
+
 def _reported(left_out: DataFrame, reason: str, things: str) -> DataFrame:
     for why, count in sorted(left_out.groupBy(reason).count().collect()):
         log.warning("Left out %d %s: %s", count, things, why)

@@ -11,8 +11,8 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallymill.functions.times import HOUR, bucket_number, day_start, utc_time
-from tallymill.operators.trades.id_sets import trade_counts
+from tallymill.functions.times import HOUR, day_start, utc_time
+from tallymill.operators.trades.rhythm import hourly_counts
 from tallymill.runtime import materialize
 
 _RECENT_HOURS = (1, 2, 6, 24, 72)
@@ -37,11 +37,10 @@ def forecast_trade_counts(ticks: DataFrame, first_day: dt.date) -> DataFrame:
 
 def _hourly_activity(ticks: DataFrame, is_past: Column) -> DataFrame:
     """Every hour of the table's span, empty ones included, for each pair with a past."""
-    key = ["pair", "hour"]
-    counts = materialize(trade_counts(ticks.withColumn("hour", bucket_number("timestamp", HOUR)), key))
+    counts = materialize(hourly_counts(ticks))
     span = (F.lit(end).cast("long") for end in counts.agg(F.min("hour"), F.max("hour")).first())
     pairs = counts.filter(is_past).select("pair").distinct()
-    hours = pairs.withColumn("hour", F.explode(F.sequence(*span))).join(counts, key, "left")
+    hours = pairs.withColumn("hour", F.explode(F.sequence(*span))).join(counts, ["pair", "hour"], "left")
     return hours.fillna(0, "num_trades").withColumn("activity", F.log1p("num_trades"))
 
 

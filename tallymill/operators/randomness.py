@@ -1,17 +1,23 @@
 """Signs that packed files do not hold independent random values."""
 
-from pyspark.sql import DataFrame
+import hashlib
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallymill.operators.joins import attach
 from tallymill.runtime import materialize
-from tallymill.sources.packed import block_digests
+from tallymill.sources.packed import Block, map_blocks
 
 # The uniformity test: equal bins, the fewest values that give each bin an expected count of
 # five, and the chi-square value that 15 degrees of freedom exceed once in a thousand.
 BINS = 16
 FEWEST_TESTED_VALUES = 80
 CHI_SQUARE_LIMIT = 37.697
+# The normal deviation that is exceeded, either way, once in a thousand.
+DEVIATION_LIMIT = 3.291
 
 _BIN_SHIFT = 28
 
@@ -44,6 +50,24 @@ def bit_usage(records: DataFrame) -> DataFrame:
     )
 
 
+def order_check(files: DataFrame, block_bytes: int | None = None) -> DataFrame:
+    """How often each valid file's values rise and fall from one to the next. A sorted file never falls.
+
+    Values can be uniform and still not independent. ``deviation`` is the surplus of rises in
+    standard deviations of a random order, and ``suspect`` is null for files too short to judge.
+    """
+    earlier = F.lag("last").over(Window.partitionBy("file_name").orderBy("first_pos"))
+    blocks = _block_steps(files, block_bytes).withColumn("seam", F.col("first") - earlier)
+    steps = blocks.groupBy("file_name").agg(
+        F.sum("value_count").alias("value_count"),
+        (F.sum("rises") + F.count_if(F.col("seam") > 0)).alias("rises"),
+        (F.sum("falls") + F.count_if(F.col("seam") < 0)).alias("falls"),
+    )
+    deviation = (F.col("rises") - F.col("falls")) / F.sqrt((F.col("value_count") + 1) / 3)
+    suspect = F.when(F.col("value_count") >= FEWEST_TESTED_VALUES, F.abs(deviation) > DEVIATION_LIMIT)
+    return steps.withColumns({"deviation": deviation, "suspect": suspect})
+
+
 def duplicate_files(files: DataFrame, block_bytes: int | None = None) -> DataFrame:
     """The valid files that have the content of another, whose smallest name is their ``original_name``.
 
@@ -52,10 +76,49 @@ def duplicate_files(files: DataFrame, block_bytes: int | None = None) -> DataFra
     """
     fingerprint = ["byte_count", "low", "high"]
     halves = (F.bit_xor(half).alias(half) for half in ("low", "high"))
-    blocks = block_digests(files, block_bytes)
+    blocks = _block_digests(files, block_bytes)
     hashed = materialize(blocks.groupBy("file_name").agg(F.sum("byte_count").alias("byte_count"), *halves))
     contents = hashed.groupBy(fingerprint).agg(
         F.min("file_name").alias("original_name"), F.count("*").alias("files")
     )
     copies = attach(hashed, contents.filter(F.col("files") > 1), fingerprint, "files")
     return copies.filter("file_name != original_name").select("file_name", "original_name", "byte_count")
+
+
+def _block_steps(files: DataFrame, block_bytes: int | None) -> DataFrame:
+    """The rises and falls within each block of the valid files, and the values at its ends."""
+
+    def as_steps(blocks: list[Block]) -> pa.RecordBatch:
+        names, positions, runs = zip(*blocks)
+        return pa.record_batch(
+            {
+                "file_name": names,
+                "first_pos": positions,
+                "value_count": [len(values) for values in runs],
+                "first": [int(values[0]) for values in runs],
+                "last": [int(values[-1]) for values in runs],
+                "rises": [np.count_nonzero(values[1:] > values[:-1]) for values in runs],
+                "falls": [np.count_nonzero(values[1:] < values[:-1]) for values in runs],
+            }
+        )
+
+    numbers = ("first_pos", "value_count", "first", "last", "rises", "falls")
+    schema = "file_name string, " + ", ".join(f"{name} bigint" for name in numbers)
+    return map_blocks(files, as_steps, schema, block_bytes)
+
+
+def _block_digests(files: DataFrame, block_bytes: int | None) -> DataFrame:
+    """A 128-bit hash of the content and position of each block of the valid files, in two halves."""
+
+    def as_digests(blocks: list[Block]) -> pa.RecordBatch:
+        digests = b"".join(
+            hashlib.blake2b(values, digest_size=16, salt=first_pos.to_bytes(8)).digest()
+            for _, first_pos, values in blocks
+        )
+        low, high = np.frombuffer(digests, "<i8").reshape(-1, 2).T
+        names = [name for name, _, _ in blocks]
+        sizes = [values.nbytes for _, _, values in blocks]
+        return pa.record_batch({"file_name": names, "byte_count": sizes, "low": low, "high": high})
+
+    schema = "file_name string, byte_count bigint, low bigint, high bigint"
+    return map_blocks(files, as_digests, schema, block_bytes)

@@ -1,8 +1,9 @@
-"""Groups of inflected forms."""
+"""Different words that are really one: inflected forms and other spellings."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallymill.functions.words import without_marks
 from tallymill.operators.graphs import forest_roots
 from tallymill.operators.joins import attach
 from tallymill.operators.text.vocabulary import case_counts
@@ -35,3 +36,15 @@ def word_form_groups(documents: DataFrame, shortest: int = 5) -> DataFrame:
         F.sum("total_count").alias("group_count"),
     )
     return attach(members, groups, ["root"], "group_size").drop("root")
+
+
+def spelling_variants(documents: DataFrame) -> DataFrame:
+    """The lower-cased words that are also written with other marks, with the commonest of their spellings."""
+    counts = case_counts(documents).select("word_lower", "total_count")
+    vocabulary = materialize(counts.withColumn("bare", without_marks("word_lower")))
+    groups = vocabulary.groupBy("bare").agg(
+        F.min(F.struct(-F.col("total_count"), "word_lower"))["word_lower"].alias("usual_spelling"),
+        F.count("*").alias("spellings"),
+        F.sum("total_count").alias("group_count"),
+    )
+    return attach(vocabulary, groups.filter(F.col("spellings") > 1), ["bare"], "spellings").drop("bare")

@@ -4,7 +4,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallymill.functions.words import (
+    INITIAL,
     INITIALS,
+    SURNAME,
     ends_in_dot,
     has_shape,
     starts_with_capital,
@@ -37,6 +39,18 @@ def capitalized_phrases(documents: DataFrame, fewest: int = 2) -> DataFrame:
     )
 
 
+def initialled_names(documents: DataFrame) -> DataFrame:
+    """How often each surname follows each one or two initials, whether these are joined or spaced."""
+    named = (
+        words_in_context(documents)
+        .withColumn("surname", without_final_dots("next"))
+        .filter(ends_in_dot("word") & has_shape("word", INITIALS) & has_shape("surname", SURNAME))
+    )
+    is_spaced = has_shape("prev", INITIAL) & has_shape("word", INITIAL)
+    initials = F.when(is_spaced, F.concat("prev", "word")).otherwise(F.col("word"))
+    return named.groupBy("surname", initials.alias("initials")).agg(F.count("*").alias("total_count"))
+
+
 def collocations(documents: DataFrame, count_above: int = 10) -> DataFrame:
     """Frequent pairs of neighbouring lower-cased words, with how many times more often than by chance."""
     pairs = materialize(

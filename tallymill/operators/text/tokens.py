@@ -16,6 +16,20 @@ def word_counts(documents: DataFrame, *by: str) -> DataFrame:
     return words(documents, *by).groupBy(*by, "word").count()
 
 
+def document_word_counts(documents: DataFrame, *keep: str) -> DataFrame:
+    """The ``count`` of each ``word_lower`` within each document: the runs of its sorted words."""
+
+    def run_end(word: Column, index: Column) -> Column:
+        return F.when(~word.eqNullSafe(F.get("words", index + 1)), index + 1)
+
+    ordered = documents.select(*keep, F.sort_array(words_of("text", lower=True)).alias("words"))
+    runs = ordered.withColumn("ends", F.array_compact(F.transform("words", run_end)))
+    exploded = runs.select("*", F.posexplode_outer("ends").alias("run", "end")).filter(F.isnotnull("run"))
+    start = F.coalesce(F.get("ends", F.col("run") - 1), F.lit(0))
+    count = (F.col("end") - start).cast("long")
+    return exploded.select(*keep, F.get("words", start).alias("word_lower"), count.alias("count"))
+
+
 def words_in_context(documents: DataFrame, *keep: str, lower: bool = False) -> DataFrame:
     """``prev``, ``word`` and ``next`` per occurrence; ``word_no`` counts a document's words from 0."""
     return _with_neighbours(documents, words_of("text", lower), keep)

@@ -3,7 +3,8 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallymill.functions.words import LATIN, alphabet, has_shape, starts_with_capital, words_of
+from tallymill.functions.times import bucket_start
+from tallymill.functions.words import LATIN, alphabet, cutting_separators, has_shape, starts_with_capital, words_of
 from tallymill.operators.ordered import with_overall_totals
 from tallymill.operators.ranking import leaderboard
 from tallymill.operators.sketches import distinct_sketch, group_in_lanes
@@ -53,6 +54,30 @@ def word_frequencies(documents: DataFrame) -> DataFrame:
     return ranked.withColumn("cumulative_share", share).drop("covered")
 
 
+def vocabulary_growth(documents: DataFrame, id_column: str, steps: int = 100) -> DataFrame:
+    """How the lower-cased vocabulary grows as the documents are read, in about ``steps`` equal ranges of ids.
+
+    One row per range with words, named by ``from_id``, with its ``new_words`` and the totals so far.
+    """
+    lowest, highest = documents.agg(F.min(id_column), F.max(id_column)).first()
+    width = 1 if lowest is None else (highest - lowest) // steps + 1
+    ranged = documents.withColumn("from_id", bucket_start(id_column, width))
+    uses = words(ranged, "from_id").groupBy("from_id", F.lower("word").alias("word")).count()
+    is_new = F.col("from_id") == F.min("from_id").over(Window.partitionBy("word"))
+    ranges = (
+        uses.withColumn("is_new", is_new)
+        .groupBy("from_id")
+        .agg(F.sum("count").alias("count"), F.count_if("is_new").alias("new_words"))
+    )
+    totals = {"word_count": F.col("count"), "vocabulary_size": F.col("new_words")}
+    return with_overall_totals(ranges, ["from_id"], **totals)[0].drop("count")
+
+
+def cut_off_words(documents: DataFrame) -> DataFrame:
+    """What the statistics miss, since a piece gives only its first word: the losses at each ``separator``."""
+    return occurrence_counts(documents, cutting_separators("text"), "separator")
+
+
 def length_profile(documents: DataFrame) -> DataFrame:
     """Count, mean, lower median and greatest length of the occurrences, per alphabet and for ``all``."""
     lengths = (

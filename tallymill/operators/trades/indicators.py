@@ -4,20 +4,16 @@ The ticks are first reduced to candles, whose prices no copy can change. A pair'
 holds at most one row per bucket of the calendar, however busy the pair is.
 """
 
-import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tallymill.functions.times import bucket_number, epoch_micros, interval_micros, utc_date
-from tallymill.operators.trades.candles import candles
+from tallymill.functions.times import utc_date
+from tallymill.operators.trades.candles import PRICES, candles
 from tallymill.operators.trades.id_sets import trade_counts
+from tallymill.operators.trades.smoothing import Average, with_averages
 from tallymill.operators.trades.ticks import priced
-from tallymill.runtime import materialize
-
-# Weights within a stretch of an exponential average stay below this, far from overflow.
-_LARGEST_WEIGHT = 1e100
 
 
 def moving_bands(ticks: DataFrame, interval: str, span: int = 20, deviations: float = 2.0) -> DataFrame:
@@ -25,8 +21,7 @@ def moving_bands(ticks: DataFrame, interval: str, span: int = 20, deviations: fl
 
     Empty buckets are passed over. The indicators are null until a pair has ``span`` candles.
     """
-    in_time = Window.partitionBy("pair").orderBy("timestamp")
-    recent = in_time.rowsBetween(1 - span, 0)
+    recent = _in_time().rowsBetween(1 - span, 0)
     mean, band = F.avg("close").over(recent), deviations * F.stddev_pop("close").over(recent)
     indicators = {
         "moving_mean": mean,
@@ -35,7 +30,7 @@ def moving_bands(ticks: DataFrame, interval: str, span: int = 20, deviations: fl
         "channel_high": F.max("high").over(recent),
         "channel_low": F.min("low").over(recent),
     }
-    is_complete = F.row_number().over(in_time) >= span
+    is_complete = F.row_number().over(_in_time()) >= span
     shown = (F.when(is_complete, value).alias(name) for name, value in indicators.items())
     return candles(priced(ticks), interval).select("pair", "timestamp", "close", *shown)
 
@@ -43,24 +38,48 @@ def moving_bands(ticks: DataFrame, interval: str, span: int = 20, deviations: fl
 def exponential_averages(ticks: DataFrame, interval: str, spans: Sequence[int] = (12, 26)) -> DataFrame:
     """Each candle's close with one column ``ema_<span>`` per span, over the pair's whole history.
 
-    An average starts at the first close and then moves ``2 / (span + 1)`` of the way to each
-    new one. Within a stretch of candles that recurrence is a running sum with growing weights.
-    The stretches are then chained, so no history is cut off.
+    An average starts at the first close and then moves ``2 / (span + 1)`` of the way to each new one.
     """
     if min(spans) < 2:
         raise ValueError("A span must be at least 2")
-    decays = {f"ema_{span}": 1 - 2 / (span + 1) for span in spans}
-    stretch_length = int(math.log(_LARGEST_WEIGHT) / -math.log(min(decays.values())))
-    bucket = bucket_number(epoch_micros("timestamp"), interval_micros(interval))
-    closes = candles(priced(ticks), interval).select(
-        "pair", "timestamp", "close", bucket_number(bucket, stretch_length).alias("stretch")
-    )
-    own = materialize(_averages_from_zero(closes, decays))
-    averages = {
-        name: F.col(name) + F.col(f"start_{name}") * decay ** F.col("step") for name, decay in decays.items()
+    averages = {f"ema_{span}": Average("close", 2 / (span + 1)) for span in spans}
+    closes = candles(priced(ticks), interval).select("pair", "timestamp", "close")
+    return with_averages(closes, interval, **averages)
+
+
+def strength_and_range(ticks: DataFrame, interval: str, span: int = 14) -> DataFrame:
+    """Each candle's close with the relative strength index and the average true range.
+
+    ``rsi`` is the percentage of recent movement that went up, null while there was none. ``atr``
+    averages the candles' ranges, each stretched to the close before. Both give the newest candle a
+    weight of ``1 / span``. A pair's first candle moves from its own open.
+    """
+    if span < 2:
+        raise ValueError("A span must be at least 2")
+    earlier = F.coalesce(F.lag("close").over(_in_time()), "open")
+    moves = {
+        "gain": F.greatest(F.col("close") - earlier, F.lit(0)),
+        "loss": F.greatest(earlier - F.col("close"), F.lit(0)),
+        "range": F.greatest("high", earlier) - F.least("low", earlier),
     }
-    chained = own.join(_starting_averages(own, decays), ["pair", "stretch"]).withColumns(averages)
-    return chained.select("pair", "timestamp", "close", *averages)
+    moved = candles(priced(ticks), interval).withColumns(moves).select("pair", "timestamp", "close", *moves)
+    smoothed = with_averages(moved, interval, **{f"mean_{name}": Average(name, 1 / span) for name in moves})
+    rsi = 100 * F.try_divide("mean_gain", F.col("mean_gain") + F.col("mean_loss"))
+    return smoothed.select("pair", "timestamp", "close", rsi.alias("rsi"), F.col("mean_range").alias("atr"))
+
+
+def heikin_ashi(ticks: DataFrame, interval: str) -> DataFrame:
+    """Candles redrawn to show trends: each closes at its mean price and opens amid the body of the last."""
+    plain = candles(priced(ticks), interval).withColumn("mean", sum(map(F.col, PRICES)) / len(PRICES))
+    earlier = F.coalesce(F.lag("mean").over(_in_time()), (F.col("open") + F.col("close")) / 2)
+    return with_averages(plain.withColumn("earlier", earlier), interval, start=Average("earlier", 0.5)).select(
+        "pair",
+        "timestamp",
+        F.greatest("high", "start").alias("high"),
+        F.least("low", "start").alias("low"),
+        F.col("start").alias("open"),
+        F.col("mean").alias("close"),
+    )
 
 
 def realized_volatility(ticks: DataFrame, interval: str) -> DataFrame:
@@ -91,33 +110,5 @@ def daily_ranking(ticks: DataFrame) -> DataFrame:
     )
 
 
-def _averages_from_zero(closes: DataFrame, decays: dict[str, float]) -> DataFrame:
-    """The averages as they would be if every stretch began at zero. ``step`` counts its candles from 1."""
-    in_stretch = Window.partitionBy("pair", "stretch").orderBy("timestamp")
-    so_far = in_stretch.rowsBetween(Window.unboundedPreceding, 0)
-
-    def average(decay: float) -> Column:
-        faded = decay ** F.col("step")
-        return faded * F.sum((1 - decay) * F.col("close") / faded).over(so_far)
-
-    numbered = closes.withColumn("step", F.row_number().over(in_stretch))
-    return numbered.withColumns({name: average(decay) for name, decay in decays.items()})
-
-
-def _starting_averages(own: DataFrame, decays: dict[str, float]) -> DataFrame:
-    """The true averages at which each stretch begins, folded from one row per earlier stretch."""
-    stretches = own.groupBy("pair", "stretch").agg(
-        F.max("step").alias("steps"),
-        F.min_by("close", "step").alias("first_close"),
-        *(F.max_by(name, "step").alias(name) for name in decays),
-    )
-    in_pair = Window.partitionBy("pair").orderBy("stretch")
-
-    def start(name: str, decay: float) -> Column:
-        effect = F.struct((decay ** F.col("steps")).alias("kept"), F.col(name).alias("added"))
-        earlier = F.collect_list(effect).over(in_pair.rowsBetween(Window.unboundedPreceding, -1))
-        first_close = F.first("first_close").over(in_pair)
-        return F.aggregate(earlier, first_close, lambda average, past: average * past["kept"] + past["added"])
-
-    starts = (start(name, decay).alias(f"start_{name}") for name, decay in decays.items())
-    return stretches.select("pair", "stretch", *starts)
+def _in_time() -> WindowSpec:
+    return Window.partitionBy("pair").orderBy("timestamp")

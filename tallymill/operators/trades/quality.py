@@ -1,19 +1,9 @@
-"""Defects in ticks and in their delivery that would distort candles and bars."""
-
-from collections.abc import Sequence
+"""Defects in stored ticks that would distort candles and bars."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallymill.functions.times import (
-    HOUR,
-    SECOND,
-    bucket_start,
-    epoch_micros,
-    interval_micros,
-    utc_date,
-    utc_time,
-)
+from tallymill.functions.times import SECOND, bucket_start, interval_micros, utc_date, utc_time
 from tallymill.functions.trades import notional
 from tallymill.operators.ordered import COPIES, split_groups
 from tallymill.runtime import materialize
@@ -99,25 +89,6 @@ def market_halts(ticks: DataFrame, longer_than: str) -> DataFrame:
     )
 
 
-def late_shares(messages: DataFrame, graces: Sequence[str]) -> DataFrame:
-    """For each hour of arrival and each ``grace``, how many messages came more than that after their trade.
-
-    This tells how long a bar must stay open to miss few trades. Repeated messages count each time.
-    """
-    received = epoch_micros("received_at")
-    delay = received - F.col("timestamp")
-    outcomes = (
-        F.struct(F.lit(grace).alias("grace"), F.count_if(delay > interval_micros(grace)).alias("late_count"))
-        for grace in graces
-    )
-    return (
-        messages.groupBy(bucket_start(received, HOUR).alias("hour"))
-        .agg(F.count("*").alias("message_count"), F.array(*outcomes).alias("outcomes"))
-        .select(utc_time("hour").alias("received_hour"), "message_count", F.inline("outcomes"))
-        .withColumn("late_share", F.col("late_count") / F.col("message_count"))
-    )
-
-
 def _with_lower_neighbour(ticks: DataFrame, *columns: str) -> DataFrame:
     """Every tick with the id and time of the one before it in its pair's id order, which may be its copy."""
     by_id = split_groups(ticks.select("pair", "trade_id", "timestamp", *columns), ["pair"], ["trade_id"])

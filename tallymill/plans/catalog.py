@@ -6,14 +6,14 @@ from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallymill.plans import archives, candles, integers, market, models, names, ticks, words
+from tallymill.plans import archives, candles, indicators, integers, market, models, names, ticks, words
 
 Query = Callable[[SparkSession, str], DataFrame]
 
 
 def ready_made_queries() -> dict[str, Query]:
     """The queries of this package."""
-    return queries_of(integers, archives, ticks, candles, market, models, words, names)
+    return queries_of(integers, archives, ticks, candles, market, indicators, models, words, names)
 
 
 def queries_of(*modules: ModuleType) -> dict[str, Query]:

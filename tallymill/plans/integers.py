@@ -78,6 +78,19 @@ SORT_PACKED_INTEGERS_SQL = f"""
     SELECT row_number() OVER (ORDER BY value) - 1 AS pos, value FROM {PACKED_RECORDS}"""
 
 
+def compact_packed_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Join all packed files into a few large ones, and return the stored index of where each went."""
+    output = scratch_folder(spark, "compacted")
+    packed.compact(_files(spark, folder), output)
+    return packed.read_index(spark, output)
+
+
+COMPACT_PACKED_FILES_SQL = f"""
+    SELECT file_name, min(place) AS first_pos, count(*) AS value_count
+    FROM (SELECT *, row_number() OVER (ORDER BY file_name, pos) - 1 AS place FROM {PACKED_RECORDS})
+    GROUP BY file_name"""
+
+
 def packed_uniformity_check(spark: SparkSession, folder: str) -> DataFrame:
     """Each packed file's histogram, and whether it is too uneven for random values."""
     return randomness.uniformity_check(read_packed(_files(spark, folder)))
@@ -107,6 +120,21 @@ PACKED_BIT_USAGE_SQL = f"""
     FROM tails GROUP BY file_name"""
 
 
+def packed_order_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Each packed file's rises and falls, and whether they are too one-sided for a random order."""
+    return randomness.order_check(_files(spark, folder))
+
+
+PACKED_ORDER_CHECK_SQL = f"""
+    SELECT file_name, count(*) AS value_count,
+           count(*) FILTER (step > 0) AS rises, count(*) FILTER (step < 0) AS falls,
+           (rises - falls) / sqrt((value_count + 1) / 3) AS deviation,
+           CASE WHEN value_count >= 80 THEN abs(deviation) > 3.291 END AS suspect
+    FROM (SELECT *, value - lag(value) OVER (PARTITION BY file_name ORDER BY pos) AS step
+          FROM {PACKED_RECORDS})
+    GROUP BY file_name"""
+
+
 def duplicate_packed_files(spark: SparkSession, folder: str) -> DataFrame:
     """The packed files that are copies of another, and would count its values twice."""
     return randomness.duplicate_files(_files(spark, folder))

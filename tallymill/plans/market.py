@@ -1,9 +1,8 @@
-"""Queries that measure prices and order flow in ``trade_ticks``."""
+"""Queries that measure prices and order flow in ``trade_ticks``, trade by trade."""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallymill.operators.trades import correlation, drawdown, flow, indicators, markouts, vwap
-from tallymill.plans.candles import GAP_FILLED_CANDLES_SQL
+from tallymill.operators.trades import drawdown, flow, markouts, rhythm, steps, vwap
 from tallymill.plans.sql_parts import PRICED_TRADES, SIDE_QUANTITIES, TRADE_TYPE, TRADES, bars
 from tallymill.sources.inputs import input_table
 
@@ -114,85 +113,68 @@ TRADE_MARKOUTS_SQL = f"""
     FROM probes ASOF JOIN quotes USING (pair, due) GROUP BY ALL"""
 
 
-def daily_pair_ranking(spark: SparkSession, folder: str) -> DataFrame:
-    """All pairs ranked for each day by activity and by price gain."""
-    return indicators.daily_ranking(_ticks(spark, folder))
+def effective_spreads(spark: SparkSession, folder: str) -> DataFrame:
+    """Each pair's daily gap between ask and bid, from how the price bounces between the maker sides."""
+    return steps.effective_spreads(_ticks(spark, folder))
 
 
-DAILY_PAIR_RANKING_SQL = f"""
-    SELECT timestamp::DATE AS trade_date, pair, num_trades, open, close, close / open AS price_ratio,
-           num_trades / sum(num_trades) OVER (PARTITION BY timestamp) AS trade_share,
-           rank() OVER (PARTITION BY timestamp ORDER BY num_trades DESC)::INT AS activity_rank,
-           rank() OVER (PARTITION BY timestamp ORDER BY close / open DESC)::INT AS gain_rank
-    FROM {bars(PRICED_TRADES, "1 day")}"""
+EFFECTIVE_SPREADS_SQL = f"""
+    WITH steps AS (
+        SELECT *, is_buyer_maker = lag(is_buyer_maker) OVER trades AS same_side,
+               if(is_buyer_maker, price, lag(price) OVER trades) AS bid,
+               if(is_buyer_maker, lag(price) OVER trades, price) AS ask,
+               2 * (ask - bid) / (ask + bid) AS gap
+        FROM {PRICED_TRADES} WHERE is_buyer_maker IS NOT NULL
+        WINDOW trades AS (PARTITION BY pair ORDER BY time, trade_id)
+        QUALIFY time <= lag(time) OVER trades + INTERVAL 1 MINUTE)
+    SELECT pair, time::DATE AS trade_date, count(*) AS step_count, avg(same_side::INT) AS same_side_share,
+           count(*) FILTER (NOT same_side AND abs(gap) <= 0.01) AS bounce_count,
+           avg(gap) FILTER (NOT same_side AND abs(gap) <= 0.01) AS spread
+    FROM steps GROUP BY ALL"""
 
 
-def moving_price_bands(spark: SparkSession, folder: str) -> DataFrame:
-    """Five-minute closes with the mean, bands and channel of the last twenty."""
-    return indicators.moving_bands(_ticks(spark, folder), "5m")
+def time_weighted_prices(spark: SparkSession, folder: str) -> DataFrame:
+    """Each pair's hourly mean price over time, in which a brief spike weighs next to nothing."""
+    return steps.time_weighted_prices(_ticks(spark, folder), "1h")
 
 
-MOVING_PRICE_BANDS_SQL = f"""
-    WITH spans AS (
-        SELECT pair, timestamp, close, count(*) OVER recent AS size,
-               avg(close) OVER recent AS moving_mean,
-               moving_mean + 2 * list_stddev_pop(list(close) OVER recent) AS upper_band,
-               moving_mean - 2 * list_stddev_pop(list(close) OVER recent) AS lower_band,
-               max(high) OVER recent AS channel_high, min(low) OVER recent AS channel_low
-        FROM {bars(PRICED_TRADES, "5 minutes")}
-        WINDOW recent AS (PARTITION BY pair ORDER BY timestamp ROWS 19 PRECEDING))
-    SELECT * EXCLUDE (size) FROM spans WHERE size = 20
-    UNION ALL BY NAME SELECT pair, timestamp, close FROM spans WHERE size < 20"""
+TIME_WEIGHTED_PRICES_SQL = f"""
+    WITH held AS (
+        SELECT pair, price, date_trunc('hour', time) AS hour, lag(price) OVER trades AS earlier,
+               if(lag(time) OVER trades < hour, timestamp - epoch_us(hour), 0) AS waited,
+               epoch_us(least(lead(time) OVER trades, hour + INTERVAL 1 HOUR)) - timestamp AS lasted
+        FROM {PRICED_TRADES} WINDOW trades AS (PARTITION BY pair ORDER BY time, trade_id))
+    SELECT pair, hour AS timestamp,
+           sum(coalesce(earlier, 0) * waited + price * lasted) / sum(waited + lasted) AS twap,
+           count(*) FILTER (price <> earlier) AS changes
+    FROM held GROUP BY ALL"""
 
 
-def exponential_candle_averages(spark: SparkSession, folder: str) -> DataFrame:
-    """One-minute closes with their fast and slow exponential averages."""
-    return indicators.exponential_averages(_ticks(spark, folder), "1m")
+def intraday_trade_curves(spark: SparkSession, folder: str) -> DataFrame:
+    """How each pair's trades usually spread over the hours of the day."""
+    return rhythm.intraday_curves(_ticks(spark, folder))
 
 
-def realized_volatility(spark: SparkSession, folder: str) -> DataFrame:
-    """Each pair's daily volatility from its five-minute closes."""
-    return indicators.realized_volatility(_ticks(spark, folder), "5m")
+INTRADAY_TRADE_CURVES_SQL = f"""
+    WITH weighted AS (
+        SELECT *, 1 / count(*) OVER (PARTITION BY pair, time::DATE)
+                    / count(DISTINCT time::DATE) OVER (PARTITION BY pair) AS weight
+        FROM {TRADES})
+    SELECT *, sum(share) OVER (PARTITION BY pair ORDER BY hour_of_day) AS cumulative_share
+    FROM (SELECT pair, hour(time)::INT AS hour_of_day, count(*) AS num_trades, sum(weight) AS share
+          FROM weighted GROUP BY ALL)"""
 
 
-REALIZED_VOLATILITY_SQL = f"""
-    WITH moves AS (
-        SELECT pair, timestamp::DATE AS trade_date,
-               ln(close / lag(close) OVER (PARTITION BY pair, trade_date ORDER BY timestamp)) AS move
-        FROM {bars(PRICED_TRADES, "5 minutes")})
-    SELECT pair, trade_date, count(*) AS return_count, sqrt(sum(move * move)) AS volatility,
-           max(abs(move)) AS largest_move
-    FROM moves WHERE move IS NOT NULL GROUP BY ALL"""
+def activity_surges(spark: SparkSession, folder: str) -> DataFrame:
+    """The hours in which a pair traded more than three times as often as over the day before."""
+    return rhythm.activity_surges(_ticks(spark, folder))
 
 
-def pair_return_correlation(spark: SparkSession, folder: str) -> DataFrame:
-    """How closely the hourly returns of every two pairs move together."""
-    return correlation.return_correlations(_ticks(spark, folder))
-
-
-PAIR_RETURN_CORRELATION_SQL = f"""
-    WITH moves AS (
-        SELECT pair, timestamp, ln(close / lag(close) OVER (PARTITION BY pair ORDER BY timestamp)) AS move
-        FROM ({GAP_FILLED_CANDLES_SQL}) QUALIFY move IS NOT NULL)
-    SELECT a.pair AS pair_a, b.pair AS pair_b, count(*) AS common_hours,
-           CASE WHEN min(a.move) = max(a.move) OR min(b.move) = max(b.move) THEN NULL
-                WHEN abs(corr(a.move, b.move)) < 1e-9 THEN 0 ELSE corr(a.move, b.move) END AS correlation
-    FROM moves AS a JOIN moves AS b ON a.timestamp = b.timestamp AND a.pair < b.pair
-    GROUP BY a.pair, b.pair HAVING common_hours >= 24"""
-
-
-def correlated_pair_groups(spark: SparkSession, folder: str) -> DataFrame:
-    """The groups of pairs that move together, directly or through other pairs."""
-    return correlation.correlated_groups(_ticks(spark, folder))
-
-
-CORRELATED_PAIR_GROUPS_SQL = f"""
-    WITH RECURSIVE links AS MATERIALIZED (
-        SELECT unnest([pair_a, pair_b]) AS origin, unnest([pair_b, pair_a]) AS target
-        FROM ({PAIR_RETURN_CORRELATION_SQL}) WHERE correlation > 0.5),
-    reach AS (
-        SELECT pair, pair AS reached FROM trade_ticks WHERE price > 0
-        UNION SELECT pair, target FROM reach JOIN links ON reached = origin)
-    SELECT pair, min(reached) AS group_pair, count(*) AS group_size,
-           (SELECT count(*) FROM links WHERE origin = pair) AS link_count
-    FROM reach GROUP BY pair"""
+ACTIVITY_SURGES_SQL = f"""
+    WITH hours AS {bars(TRADES, "1 hour", "count(*) AS num_trades")}
+    SELECT *, coalesce(sum(num_trades) OVER day_before, 0) / 24 AS usual_trades
+    FROM hours
+    WINDOW day_before AS (
+        PARTITION BY pair ORDER BY timestamp RANGE INTERVAL 24 HOUR PRECEDING EXCLUDE CURRENT ROW)
+    QUALIFY num_trades >= 10 AND num_trades > 3 * usual_trades
+        AND timestamp >= min(timestamp) OVER (PARTITION BY pair) + INTERVAL 24 HOUR"""

@@ -4,7 +4,8 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallymill.models import forecast, impact, shapes, sides
+from tallymill.models import betas, forecast, impact, shapes, sides
+from tallymill.plans.indicators import HOURLY_RETURNS_SQL
 from tallymill.plans.sql_parts import PRICED_TRADES, PRICES, SIDE_QUANTITIES, bars
 from tallymill.sources.inputs import input_table
 
@@ -35,6 +36,19 @@ FIT_PRICE_IMPACT_SQL = f"""
     FROM lines"""
 
 
+def market_betas(spark: SparkSession, folder: str) -> DataFrame:
+    """How strongly each pair's hourly returns follow those of the whole market."""
+    return betas.market_betas(input_table(spark, folder, "trade_ticks"))
+
+
+MARKET_BETAS_SQL = f"""
+    SELECT pair, count(*) AS hour_count,
+           if(min(market) < max(market), covar_pop(move, market) / var_pop(market), NULL) AS beta,
+           if(beta IS NOT NULL AND min(move) < max(move), pow(corr(move, market), 2), NULL) AS r_squared
+    FROM (SELECT *, avg(move) OVER (PARTITION BY timestamp) AS market FROM ({HOURLY_RETURNS_SQL}))
+    GROUP BY pair HAVING hour_count >= 24"""
+
+
 def predict_trade_side(spark: SparkSession, folder: str) -> DataFrame:
     """The predicted chance that the buyer was the maker, for the held-out trades."""
     return sides.predict_sides(input_table(spark, folder, "trade_ticks"), FIRST_HELD_OUT_DAY)

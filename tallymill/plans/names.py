@@ -115,6 +115,22 @@ CAPITALIZED_PHRASES_SQL = f"""
     FROM phrases WHERE word_count >= 2 GROUP BY ALL HAVING total_count >= 2"""
 
 
+def initialled_names(spark: SparkSession, folder: str) -> DataFrame:
+    """The people who are named by initials and surname."""
+    return phrases.initialled_names(article_table(spark, folder))
+
+
+INITIALLED_NAMES_SQL = rf"""
+    SELECT rtrim(next, '.') AS surname,
+           if(regexp_full_match(prev || ' ' || word, '{CAPITAL}\. {CAPITAL}\.'), prev || word, word)
+               AS initials,
+           count(*) AS total_count
+    FROM {words()}
+    WHERE regexp_full_match(word, '({CAPITAL}\.){{1,2}}')
+        AND regexp_full_match(surname, '\p{{Lu}}\p{{Ll}}[\pL\pM-]*')
+    GROUP BY ALL"""
+
+
 def word_collocations(spark: SparkSession, folder: str) -> DataFrame:
     """Frequent pairs of neighbouring words, scored against chance."""
     return phrases.collocations(article_table(spark, folder))

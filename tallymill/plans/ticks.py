@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallymill.jobs import deliveries
 from tallymill.jobs.bars import store_labelled
-from tallymill.operators.trades import quality, spikes
+from tallymill.operators.trades import intake, quality, spikes
 from tallymill.operators.trades.ticks import combine_ticks
 from tallymill.plans.archives import LOCATION
 from tallymill.plans.sql_parts import LATEST_UPDATES, PRICED_TRADES, TRADE_TYPE, TRADES, bars
@@ -44,6 +44,28 @@ STORE_LABELLED_TICKS_SQL = f"""
     FROM trade_ticks"""
 
 
+def delivery_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """What merging the updates would add to each pair and correct in it."""
+    ticks, updates = (input_table(spark, folder, name) for name in ("trade_ticks", "tick_updates"))
+    return intake.delivery_changes(ticks, updates)
+
+
+DELIVERY_CHANGES_SQL = f"""
+    WITH old AS (SELECT DISTINCT {_COLUMNS} FROM trade_ticks),
+    new AS (SELECT {_COLUMNS} FROM {LATEST_UPDATES}),
+    compared AS (
+        SELECT new.pair, old, new, old.pair IS NOT NULL AS known, old IS DISTINCT FROM new AS differs
+        FROM new LEFT JOIN old ON old.pair = new.pair AND old.trade_id = new.trade_id)
+    SELECT pair, count(*) FILTER (NOT known) AS new_trades, count(*) FILTER (NOT differs) AS repeated_trades,
+           count(*) FILTER (known AND differs) AS corrected_trades,
+           count(*) FILTER (known AND old.price IS DISTINCT FROM new.price) AS corrected_prices,
+           count(*) FILTER (known AND old.quantity IS DISTINCT FROM new.quantity) AS corrected_quantities,
+           count(*) FILTER (old.timestamp <> new.timestamp) AS corrected_times,
+           coalesce(sum(new.price * new.quantity) FILTER (differs), 0) AS added_amount,
+           coalesce(sum(old.price * old.quantity) FILTER (differs), 0) AS removed_amount
+    FROM compared GROUP BY pair"""
+
+
 def upsert_ticks(spark: SparkSession, folder: str) -> DataFrame:
     """Store the ticks, merge the updates in, and return every trade with what happened to it."""
     return deliveries.current_trades(spark, _merged_store(spark, folder)).select(*TICK_COLUMNS, "outcome")
@@ -139,7 +161,7 @@ MARKET_HALTS_SQL = f"""
 
 def late_message_shares(spark: SparkSession, folder: str) -> DataFrame:
     """The share of each hour's messages that would be late, for several lengths of grace."""
-    return quality.late_shares(input_table(spark, folder, "tick_updates"), list(_GRACES))
+    return intake.late_shares(input_table(spark, folder, "tick_updates"), list(_GRACES))
 
 
 LATE_MESSAGE_SHARES_SQL = f"""

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tallymill.jobs import corpus
-from tallymill.operators.text import forms, report, tokens, vocabulary
-from tallymill.plans.sql_parts import CAPITAL, IS_LATIN, words
+from tallymill.operators.text import articles, forms, report, tokens, vocabulary
+from tallymill.plans.sql_parts import ARTICLE_TEXT, CAPITAL, IS_LATIN, words
 from tallymill.runtime import scratch_folder, spread
 from tallymill.sources.corpus import article_table
 from tallymill.sources.inputs import input_table
@@ -71,6 +71,37 @@ WORD_FREQUENCIES_SQL = f"""
     WINDOW ranking AS (ORDER BY total_count DESC, word_lower)"""
 
 
+def vocabulary_growth(spark: SparkSession, folder: str) -> DataFrame:
+    """The words and different words so far, after each hundredth of the dump."""
+    return vocabulary.vocabulary_growth(article_table(spark, folder), "line_id")
+
+
+VOCABULARY_GROWTH_SQL = f"""
+    WITH placed AS (
+        SELECT line_id - (line_id % width + width) % width AS from_id,
+               row_number() OVER (PARTITION BY lower(word) ORDER BY line_id, pos) = 1 AS is_new
+        FROM (SELECT *, (SELECT (max(line_id) - min(line_id)) // 100 + 1 FROM corpus_lines) AS width
+              FROM {words()}))
+    SELECT from_id, count(*) FILTER (is_new) AS new_words,
+           sum(count(*)) OVER (ORDER BY from_id)::BIGINT AS word_count,
+           sum(new_words) OVER (ORDER BY from_id)::BIGINT AS vocabulary_size
+    FROM placed GROUP BY from_id"""
+
+
+def cut_off_words(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words go uncounted after each separator that is no white space, such as an apostrophe."""
+    return vocabulary.cut_off_words(article_table(spark, folder))
+
+
+CUT_OFF_WORDS_SQL = rf"""
+    WITH pieces AS (
+        SELECT line_id, unnest(regexp_split_to_array({ARTICLE_TEXT}, '[ \t-\r]+')) AS piece FROM corpus_lines)
+    SELECT separator, count(*) AS total_count, count(DISTINCT line_id) AS line_count
+    FROM (SELECT line_id, unnest(regexp_split_to_array(piece, '[\pL\pN\pM._-]+')[2:-2]) AS separator
+          FROM pieces)
+    GROUP BY separator"""
+
+
 def word_length_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Mean, median and greatest word length, by alphabet and in all."""
     return vocabulary.length_profile(article_table(spark, folder))
@@ -125,6 +156,23 @@ def article_word_stats(spark: SparkSession, folder: str) -> DataFrame:
 ARTICLE_WORD_STATS_SQL = _word_stats_sql("(SELECT line_id FROM corpus_lines)", words(), "line_id")
 
 
+def article_keywords(spark: SparkSession, folder: str) -> DataFrame:
+    """The five words of each line that are frequent there and rare elsewhere."""
+    return articles.keywords(article_table(spark, folder), "line_id")
+
+
+ARTICLE_KEYWORDS_SQL = rf"""
+    WITH scored AS (
+        SELECT *, count(*) OVER (PARTITION BY word_lower) AS line_count,
+               count * ln((SELECT count(*) FROM corpus_lines) / line_count) AS score
+        FROM (SELECT line_id, lower(word) AS word_lower, count(*) AS count
+              FROM {words()} WHERE regexp_matches(word, '\pL') GROUP BY ALL))
+    SELECT line_id,
+           row_number() OVER (PARTITION BY line_id ORDER BY round(score, 9) DESC, word_lower)::INT AS place,
+           word_lower, count, line_count, score
+    FROM scored QUALIFY place <= 5"""
+
+
 def word_stats_by_language(spark: SparkSession, folder: str) -> DataFrame:
     """The word statistics of each language in ``documents``."""
     return report.group_word_stats(spread(input_table(spark, folder, "documents")), ["lang"])
@@ -162,6 +210,42 @@ WORD_FORM_GROUPS_SQL = f"""
     FROM counts JOIN groups USING (word_lower)"""
 
 
+def spelling_variants(spark: SparkSession, folder: str) -> DataFrame:
+    """The words whose count is split over spellings with and without stress marks or the dots of ё."""
+    return forms.spelling_variants(article_table(spark, folder))
+
+
+SPELLING_VARIANTS_SQL = rf"""
+    SELECT *, first(word_lower) OVER (alike ORDER BY total_count DESC, word_lower) AS usual_spelling,
+           count(*) OVER alike AS spellings, sum(total_count) OVER alike::BIGINT AS group_count
+    FROM (SELECT lower(word) AS word_lower, count(*) AS total_count FROM {words()} GROUP BY ALL)
+    WINDOW alike AS (PARTITION BY replace(regexp_replace(word_lower, '\pM', '', 'g'), 'ё', 'е'))
+    QUALIFY spellings > 1"""
+
+
+def revision_word_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words each revision adds to the version before it, and how many it removes."""
+    revisions = article_table(spark, folder, "corpus_revisions")
+    return articles.revision_changes(article_table(spark, folder), revisions, "line_id")
+
+
+REVISION_WORD_CHANGES_SQL = rf"""
+    WITH versions AS (
+        SELECT *, split_part(line, chr(9), 1) AS url,
+               [lower(regexp_extract(piece, '[\pL\pN\pM._-]+'))
+                FOR piece IN regexp_split_to_array({ARTICLE_TEXT}, '[ \t-\r]+')
+                IF regexp_matches(piece, '[\pL\pN\pM._-]')] AS new
+        FROM (FROM corpus_lines UNION ALL BY NAME FROM corpus_revisions)),
+    compared AS (
+        SELECT *, lag(new, 1, []) OVER history AS old, row_number() OVER history = 1 AS is_new
+        FROM versions
+        WINDOW history AS (PARTITION BY url ORDER BY line_id NULLS LAST, revised_at, revision_id))
+    SELECT revision_id, url, is_new, len(old)::INT AS words_before, len(new)::INT AS words_after,
+           (list_unique(old || new) - list_unique(old))::INT AS added_words,
+           (list_unique(old || new) - list_unique(new))::INT AS removed_words
+    FROM compared WHERE revision_id IS NOT NULL"""
+
+
 def refresh_word_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Store the articles and their word counts, apply the revisions, and return the counts."""
     store = scratch_folder(spark, "articles")

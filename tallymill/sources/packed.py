@@ -5,7 +5,6 @@ Reading starts from a *file list*: a DataFrame with ``file_name``, ``byte_count`
 into blocks of whole records, so that many tasks share one large file.
 """
 
-import hashlib
 import math
 from collections.abc import Callable, Iterator, Sequence
 
@@ -71,6 +70,12 @@ def require_valid(files: DataFrame) -> None:
 
 def read_packed(files: DataFrame, block_bytes: int | None = None) -> DataFrame:
     """One row of ``file_name``, ``pos`` and ``value`` for each record of the valid files."""
+    records = read_runs(files, block_bytes).select("*", F.posexplode("values").alias("index", "value"))
+    return records.select("file_name", (F.col("first_pos") + F.col("index")).alias("pos"), "value")
+
+
+def read_runs(files: DataFrame, block_bytes: int | None = None) -> DataFrame:
+    """The valid files as short arrays of ``values``, each with its ``file_name`` and ``first_pos``."""
 
     def as_arrays(blocks: list[Block]) -> pa.RecordBatch:
         runs = [
@@ -84,46 +89,31 @@ def read_packed(files: DataFrame, block_bytes: int | None = None) -> DataFrame:
         return pa.record_batch({"file_name": names, "first_pos": positions, "values": arrays})
 
     schema = "file_name string, first_pos bigint, values array<bigint>"
-    runs = _map_blocks(files, as_arrays, schema, block_bytes)
-    records = runs.select("file_name", "first_pos", F.posexplode("values").alias("index", "value"))
-    return records.select("file_name", (F.col("first_pos") + F.col("index")).alias("pos"), "value")
-
-
-def block_totals(files: DataFrame, block_bytes: int | None = None) -> DataFrame:
-    """Count, sum and extremes of each block of the valid files, without a row for each value."""
-
-    def as_totals(blocks: list[Block]) -> pa.RecordBatch:
-        names, _, packed = zip(*blocks)
-        native = [values.astype(np.uint32) for values in packed]
-        return pa.record_batch(
-            {
-                "file_name": names,
-                "value_count": [len(values) for values in native],
-                "total_sum": [int(values.sum(dtype=np.int64)) for values in native],
-                "min_value": [int(values.min()) for values in native],
-                "max_value": [int(values.max()) for values in native],
-            }
-        )
+    return map_blocks(files, as_arrays, schema, block_bytes)
 
-    schema = "file_name string, value_count bigint, total_sum bigint, min_value bigint, max_value bigint"
-    return _map_blocks(files, as_totals, schema, block_bytes)
 
+def map_blocks(
+    files: DataFrame, convert: Callable[[list[Block]], pa.RecordBatch], schema: str, block_bytes: int | None
+) -> DataFrame:
+    """Pass the blocks of the valid files to ``convert``, about a mebibyte or one block at a time."""
 
-def block_digests(files: DataFrame, block_bytes: int | None = None) -> DataFrame:
-    """A 128-bit hash of the content and position of each block of the valid files, in two halves."""
-
-    def as_digests(blocks: list[Block]) -> pa.RecordBatch:
-        digests = b"".join(
-            hashlib.blake2b(values, digest_size=16, salt=first_pos.to_bytes(8)).digest()
-            for _, first_pos, values in blocks
-        )
-        low, high = np.frombuffer(digests, "<i8").reshape(-1, 2).T
-        names = [name for name, _, _ in blocks]
-        sizes = [values.nbytes for _, _, values in blocks]
-        return pa.record_batch({"file_name": names, "byte_count": sizes, "low": low, "high": high})
+    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pending, pending_bytes = [], 0
+        for block in (row for batch in batches for row in batch.to_pylist()):
+            content = block["content"] if "content" in block else _read_block(block)
+            first_pos = block["offset"] // RECORD_BYTES
+            pending.append((block["file_name"], first_pos, np.frombuffer(content, RECORD)))
+            pending_bytes += len(content)
+            if pending_bytes >= MEBIBYTE:
+                yield convert(pending)
+                pending, pending_bytes = [], 0
+        if pending:
+            yield convert(pending)
 
-    schema = "file_name string, byte_count bigint, low bigint, high bigint"
-    return _map_blocks(files, as_digests, schema, block_bytes)
+    if block_bytes is not None and (not 0 < block_bytes <= TASK_BYTES or block_bytes % RECORD_BYTES):
+        raise ValueError(f"A block must be a multiple of {RECORD_BYTES} bytes, up to {TASK_BYTES}")
+    cut = _inline_blocks if "content" in files.columns else _stored_blocks
+    return cut(files.filter(F.col("status") == "ok"), block_bytes).mapInArrow(decode, schema)
 
 
 def task_count(spark: SparkSession, byte_count: int) -> int:
@@ -157,30 +147,6 @@ def _with_status(files: DataFrame) -> DataFrame:
     return files.withColumn("status", status)
 
 
-def _map_blocks(
-    files: DataFrame, convert: Callable[[list[Block]], pa.RecordBatch], schema: str, block_bytes: int | None
-) -> DataFrame:
-    """Pass the blocks of the valid files to ``convert``, about a mebibyte or one block at a time."""
-
-    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pending, pending_bytes = [], 0
-        for block in (row for batch in batches for row in batch.to_pylist()):
-            content = block["content"] if "content" in block else _read_block(block)
-            first_pos = block["offset"] // RECORD_BYTES
-            pending.append((block["file_name"], first_pos, np.frombuffer(content, RECORD)))
-            pending_bytes += len(content)
-            if pending_bytes >= MEBIBYTE:
-                yield convert(pending)
-                pending, pending_bytes = [], 0
-        if pending:
-            yield convert(pending)
-
-    if block_bytes is not None and (not 0 < block_bytes <= TASK_BYTES or block_bytes % RECORD_BYTES):
-        raise ValueError(f"A block must be a multiple of {RECORD_BYTES} bytes, up to {TASK_BYTES}")
-    cut = _inline_blocks if "content" in files.columns else _stored_blocks
-    return cut(files.filter(F.col("status") == "ok"), block_bytes).mapInArrow(decode, schema)
-
-
 def _inline_blocks(files: DataFrame, block_bytes: int | None) -> DataFrame:
     block_bytes = block_bytes or _SMALLEST_BLOCK
     content = F.substring("content", F.col("offset").cast("int") + 1, block_bytes)

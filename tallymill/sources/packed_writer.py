@@ -23,10 +23,16 @@ _VALUES_PER_DRAW = 65_536
 
 
 def write_packed(values: DataFrame, folder: str, column: str = "value") -> int:
-    """Write a column's values, and return how many there were.
+    """Replace a folder's data set with a column's values, and return how many there were.
 
     A value that the format cannot hold fails the job, which leaves the earlier data set in force.
     """
+    with replacing(values.sparkSession, folder) as path:
+        return pack_into(values, path, column)
+
+
+def pack_into(values: DataFrame, path: str, column: str = "value") -> int:
+    """``write_packed`` to a new path, for a caller who publishes more beside the files."""
     if dict(values.dtypes)[column] not in ("tinyint", "smallint", "int", "bigint"):
         raise TypeError(f"Only integer columns can be packed, and {column!r} is none")
 
@@ -36,7 +42,7 @@ def write_packed(values: DataFrame, folder: str, column: str = "value") -> int:
             raise ValueError(f"Packed files hold only non-null values from 0 to {UINT32_MAX}")
         yield numbers
 
-    return _write(values.select(F.col(column).cast("long")), checked, folder)
+    return _write(values.select(F.col(column).cast("long")), checked, path)
 
 
 def write_random(spark: SparkSession, folder: str, count: int, seed: int) -> int:
@@ -54,22 +60,20 @@ def write_random(spark: SparkSession, folder: str, count: int, seed: int) -> int
             yield generator.random_raw(min(_VALUES_PER_DRAW, count - start)) >> 32
 
     starts = spark.range(0, count, _VALUES_PER_DRAW, task_count(spark, count * RECORD_BYTES))
-    return _write(starts, drawn, folder)
-
-
-def _write(rows: DataFrame, values_of: Callable[[pa.RecordBatch], Iterator[np.ndarray]], folder: str) -> int:
-    with replacing(rows.sparkSession, folder) as path:
-
-        def write_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            runs = (values for batch in batches if batch.num_rows for values in values_of(batch))
-            chunks = (values.astype(RECORD).tobytes() for values in runs)
-            first = next(chunks, None)
-            if first is not None:
-                with new_file(f"{path}/part-{TaskContext.get().partitionId():09d}.bin") as file:
-                    written = sum(file.write(chunk) for chunk in itertools.chain([first], chunks))
-                yield pa.record_batch({"byte_count": [written]})
-
-        make_folder(path)
-        files = rows.mapInArrow(write_partition, "byte_count bigint")
-        byte_count = files.agg(F.sum("byte_count")).first()[0] or 0
-    return byte_count // RECORD_BYTES
+    with replacing(spark, folder) as path:
+        return _write(starts, drawn, path)
+
+
+def _write(rows: DataFrame, values_of: Callable[[pa.RecordBatch], Iterator[np.ndarray]], path: str) -> int:
+    def write_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        runs = (values for batch in batches if batch.num_rows for values in values_of(batch))
+        chunks = (values.astype(RECORD).tobytes() for values in runs)
+        first = next(chunks, None)
+        if first is not None:
+            with new_file(f"{path}/part-{TaskContext.get().partitionId():09d}.bin") as file:
+                written = sum(file.write(chunk) for chunk in itertools.chain([first], chunks))
+            yield pa.record_batch({"byte_count": [written]})
+
+    make_folder(path)
+    files = rows.mapInArrow(write_partition, "byte_count bigint")
+    return (files.agg(F.sum("byte_count")).first()[0] or 0) // RECORD_BYTES

@@ -40,6 +40,44 @@ def test_exponential_averages_equal_the_recurrence(spark, spans):
     assert_same_rows(indicators.exponential_averages(untidy, "1m", spans), expected)
 
 
+@pytest.fixture
+def long_history(spark):
+    """Untidy ticks that fill several stretches of averages, and each pair's minute candles in order."""
+    draw = random.Random(13)
+    ticks = awkward_ticks() + [Tick("LONG", n, draw.uniform(1, 9), timestamp=n * MINUTE // 3) for n in range(12_000)]
+    minutes = collections.defaultdict(lambda: collections.defaultdict(list))
+    for tick in sorted((tick for tick in ticks if tick.price), key=lambda tick: (tick.timestamp, tick.trade_id)):
+        minutes[tick.pair][at(tick.timestamp // MINUTE * MINUTE)].append(tick.price)
+    return frame(spark, ticks), minutes
+
+
+def test_strength_and_range_equal_their_recurrences(long_history):
+    ticks, minutes = long_history
+    expected = []
+    for pair, own in minutes.items():
+        means, close = None, None
+        for minute, prices in own.items():
+            earlier, close = close or prices[0], prices[-1]
+            reach = max(earlier, *prices) - min(earlier, *prices)
+            moves = np.array([max(close - earlier, 0), max(earlier - close, 0), reach])
+            means = moves if means is None else (13 * means + moves) / 14
+            gain, loss, true_range = means.tolist()
+            expected.append((pair, minute, close, 100 * gain / (gain + loss) if gain + loss else None, true_range))
+    assert_same_rows(indicators.strength_and_range(ticks, "1m"), expected)
+
+
+def test_heikin_ashi_candles_equal_those_drawn_one_by_one(long_history):
+    ticks, minutes = long_history
+    expected = []
+    for pair, own in minutes.items():
+        body = None
+        for minute, prices in own.items():
+            ends = prices[0], prices[-1]
+            body = sum(body or ends) / 2, (sum(ends) + max(prices) + min(prices)) / 4
+            expected.append((pair, minute, max(*prices, *body), min(*prices, *body), *body))
+    assert_same_rows(indicators.heikin_ashi(ticks, "1m"), expected)
+
+
 def test_an_expired_huge_trade_costs_the_trailing_price_no_precision(spark):
     ticks = [Tick("A", 1, 1e5, 1e15), Tick("A", 2, 3.0, 1e-12, timestamp=NEW_YEAR + 5 * MINUTE)]
     trailing = dict(rows_of(vwap.running_vwap(frame(spark, ticks)).select("trade_id", "trailing_vwap")))

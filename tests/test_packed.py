@@ -15,7 +15,7 @@ from tallymill.operators.integers import (
     random_values,
     sorted_values,
 )
-from tallymill.operators.randomness import duplicate_files
+from tallymill.operators.randomness import duplicate_files, order_check
 from tallymill.plans.integers import generate_packed_dataset
 from tallymill.sources import packed_writer
 from tallymill.sources.packed import inline_files, list_files, read_packed
@@ -128,6 +128,24 @@ def test_files_are_copies_only_if_their_blocks_come_in_the_same_order(spark):
     assert rows_of(duplicate_files(files, block_bytes=4)) == [("c", "a", 8)]
 
 
+@pytest.mark.parametrize("block_bytes", [4, 28, None])
+def test_rises_and_falls_are_counted_across_blocks(spark, block_bytes):
+    contents = [("sorted", packed(*range(107))), ("mixed", packed(5, 2**32 - 1, 0, 0, 7, 3))]
+    files = inline_files(frame(spark, contents, "file_name string, content binary"))
+    expected = [("sorted", 107, 106, 0, 106 / 6, True), ("mixed", 6, 2, 2, 0.0, None)]
+    assert_same_rows(order_check(files, block_bytes), expected)
+
+
+def test_every_compacted_file_can_be_cut_out_again(spark, tmp_path):
+    originals = dict(awkward_rows()["packed_files"], long=packed(*range(150_000, 0, -1)))
+    files = inline_files(frame(spark, list(originals.items()), "file_name string, content binary"))
+    skipped = rows_of(jobs.compact(files, tmp_path).left_out.select("file_name"))
+    values = [value for _, value in sorted(rows_of(jobs.read_sequence(spark, tmp_path)))]
+    for name, first_pos, value_count in rows_of(jobs.read_index(spark, tmp_path)):
+        assert packed(*values[first_pos : first_pos + value_count]) == originals.pop(name)
+    assert set(originals) == {name for (name,) in skipped} == {"missing", "empty", "misaligned"}
+
+
 @pytest.mark.parametrize("value", [None, -1, 2**32])
 def test_the_writer_never_wraps_a_value_and_publishes_nothing_when_it_fails(spark, tmp_path, value):
     write_packed(spark.range(2), tmp_path, "id")

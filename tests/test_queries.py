@@ -12,11 +12,13 @@ from tests.support import assert_matches_sql, physical_plan, rows_of, sample_tab
 
 # These take other paths when a group is too large for one task.
 ORDERED = [
+    "effective_spreads",
     "max_drawdown",
     "notional_bars",
     "running_vwap",
     "taker_orders",
     "tick_quality_audit",
+    "time_weighted_prices",
     "trade_count_bars",
     "trade_id_gaps",
     "trade_markouts",
