@@ -55,6 +55,11 @@ def has_shape(word: Column | str, shape: str) -> Column:
     return F.rlike(word, F.lit(rf"\A(?:{shape})\z"))
 
 
+def has_letter(word: Column | str) -> Column:
+    """Whether the word is more than digits and punctuation."""
+    return F.rlike(word, F.lit(r"\p{L}"))
+
+
 def ends_in_dot(word: Column | str) -> Column:
     """Whether the word may be an abbreviation or a sentence's last word."""
     return F.endswith(word, F.lit("."))

@@ -93,6 +93,8 @@ class OrderedGroups:
     cut_count: int = 0
     # Whether the rows at some one position were too many for a block.
     crowded: bool = False
+    # Whether most rows belong to groups that were not cut.
+    mostly_whole: bool = False
 
     @property
     def block_key(self) -> list[str]:
@@ -150,6 +152,10 @@ class OrderedGroups:
 
     def _inheritance(self, values: DataFrame, columns: dict[str, Running]) -> DataFrame:
         """What the running values have reached when each block starts."""
+        if self.mostly_whole:
+            # Spark moves this ahead of the shuffle, which is cheaper than reading all of that one again.
+            split = _per_cut(self.cuts.select(*self.by), self.cut_count)
+            values = join_null_safe(values, split, self.by, "left_semi")
         position = F.struct(*self.order)
         summaries = values.groupBy(self.block_key).agg(
             *(running.summarize(F.col(name), position).alias(name) for name, running in columns.items())
@@ -167,28 +173,38 @@ def split_groups(rows: DataFrame, by: Sequence[str], order: Sequence[str]) -> Or
 
     That takes up to two passes, so ``rows`` should be a plain scan or materialized. Rows at one
     position of ``order`` stay together. If they are too many for a block, the result is marked
-    ``crowded``, and equal rows are first merged into one that counts its ``COPIES``.
+    ``crowded``, and the equal ones among them are first merged into one that counts its ``COPIES``.
     """
-    single = rows.withColumns({COPIES: F.lit(1), BLOCK: F.lit(0)})
-    block_rows = _block_rows(rows, by)
+    whole = OrderedGroups(rows.withColumns({COPIES: F.lit(1), BLOCK: F.lit(0)}), by, order)
+    row_count, block_rows = _measure(rows, by)
     if block_rows is None:
-        return OrderedGroups(single, by, order)
+        return whole
 
     cuts = materialize(_cut_rows(rows, by, order, block_rows))
     cut_count, most_cuts, crowded = cuts.agg(F.count("*"), F.max(BLOCK), F.bool_or("_crowded")).first()
     if not cut_count:
-        return OrderedGroups(single, by, order)
+        return whole
 
-    counted = rows.groupBy(rows.columns).agg(F.count("*").alias(COPIES)) if crowded else single
     positions = cuts.groupBy(*by).agg(F.sort_array(F.collect_list(F.struct(*order))).alias("_cuts"))
-    with_cuts = join_null_safe(counted, _per_cut(positions, cut_count), by, "left")
+    with_cuts = join_null_safe(whole.rows, _per_cut(positions, cut_count), by, "left")
     numbered = _number_blocks(with_cuts, order, most_cuts)
-    return OrderedGroups(numbered, by, order, cuts.drop("_crowded"), cut_count, crowded)
+    if crowded:
+        merged = numbered.filter("_at_cut").groupBy(*rows.columns, BLOCK).agg(F.count("*").alias(COPIES))
+        numbered = numbered.filter("not _at_cut").unionByName(merged, allowMissingColumns=True)
+    return replace(
+        whole,
+        rows=numbered.drop("_at_cut"),
+        cuts=cuts.drop("_crowded"),
+        cut_count=cut_count,
+        crowded=crowded,
+        mostly_whole=2 * cut_count * block_rows < row_count,
+    )
 
 
 def has_oversized_group(rows: DataFrame, by: Sequence[str]) -> bool:
     """Whether some group may be too large for a plain window. Takes one pass over the keys."""
-    return _block_rows(rows, by) is not None
+    _, block_rows = _measure(rows, by)
+    return block_rows is not None
 
 
 def with_overall_totals(
@@ -222,18 +238,18 @@ def _per_cut(table: DataFrame, cut_count: int) -> DataFrame:
     return F.broadcast(table) if cut_count <= 2 * _MOST_CUTS else table
 
 
-def _block_rows(rows: DataFrame, by: Sequence[str]) -> int | None:
-    """The size of the blocks to cut, or None if every group fits the limit and one task's fair share."""
+def _measure(rows: DataFrame, by: Sequence[str]) -> tuple[int, int | None]:
+    """The number of rows, and the size of the blocks to cut; None if every group fits one task."""
     lots = rows.groupBy(F.pmod(F.xxhash64(*by), F.lit(_LOTS))).count()
     row_count, largest = lots.agg(F.sum("count"), F.max("count")).first()
     if not row_count:
-        return None
+        return 0, None
     limit = setting(rows.sparkSession, BLOCK_ROWS)
     fair_share = row_count // max(cores(rows.sparkSession), _FEWEST_TASKS)
     if largest <= min(limit, max(fair_share, _FEWEST_BLOCK_ROWS)):
-        return None
+        return row_count, None
     wanted = min(limit, max(fair_share // _BLOCKS_PER_TASK, _FEWEST_BLOCK_ROWS))
-    return max(wanted, math.ceil(row_count / _MOST_CUTS))
+    return row_count, max(wanted, math.ceil(row_count / _MOST_CUTS))
 
 
 def _cut_rows(rows: DataFrame, by: Sequence[str], order: Sequence[str], block_rows: int) -> DataFrame:
@@ -259,4 +275,5 @@ def _number_blocks(rows: DataFrame, order: Sequence[str], most_cuts: int) -> Dat
         further = F.col(BLOCK) + (1 << level)
         passed = F.get("_cuts", further - 1) < F.col("_position")
         rows = rows.withColumn(BLOCK, F.when(passed, further).otherwise(F.col(BLOCK)))
-    return rows.drop("_cuts", "_position")
+    at_cut = F.get("_cuts", F.col(BLOCK)).eqNullSafe(F.col("_position"))
+    return rows.withColumn("_at_cut", at_cut).drop("_cuts", "_position")

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallymill.functions.words import abbreviation_kind, ends_in_dot, without_final_dots
+from tallymill.functions.words import abbreviation_kind, ends_in_dot, has_letter, without_final_dots
 from tallymill.operators.ranking import top_per_group
 from tallymill.operators.text.tokens import word_counts, words_in_context
 from tallymill.runtime import materialize
@@ -42,7 +42,7 @@ def dot_bound_stems(counts: DataFrame, score_above: float = SIGNIFICANT_SCORE) -
 
     ``score`` is the log-likelihood ratio of the stem's own share of dots against the corpus's.
     """
-    lettered = counts.filter(F.col("word").rlike(r"\p{L}"))
+    lettered = counts.filter(has_letter("word"))
     dotted_count = F.sum(ends_in_dot("word").cast("int") * F.col("count"))
     stems = lettered.groupBy(without_final_dots(F.lower("word")).alias("stem")).agg(
         F.sum("count").alias("total_count"), dotted_count.alias("dotted_count")

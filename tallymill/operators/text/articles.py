@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.functions.times import epoch_micros
-from tallymill.functions.words import words_of
+from tallymill.functions.words import has_letter, words_of
 from tallymill.operators.joins import attach, fits_broadcast
 from tallymill.operators.ordered import split_groups
 from tallymill.operators.ranking import latest_per_key, top_per_group
@@ -21,8 +21,9 @@ def keywords(documents: DataFrame, id_column: str, k: int = 5) -> DataFrame:
 
     A word's ``score`` is its count there, times the logarithm of how few documents hold it.
     """
-    uses = document_word_counts(documents, id_column).filter(F.col("word_lower").rlike(r"\p{L}"))
-    reach = uses.groupBy("word_lower").agg(F.count("*").alias("line_count"))
+    held = documents.select(F.explode(F.array_distinct(words_of("text", lower=True))).alias("word_lower"))
+    reach = held.filter(has_letter("word_lower")).groupBy("word_lower").agg(F.count("*").alias("line_count"))
+    uses = document_word_counts(documents, id_column)
     score = F.col("count") * F.log(documents.count() / F.col("line_count"))
     scored = attach(uses, reach, ["word_lower"], "line_count").withColumn("score", score)
     order = [F.rint(F.col("score") * 10**_SCORE_DECIMALS).desc(), "word_lower"]
