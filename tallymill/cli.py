@@ -15,6 +15,8 @@ from tallymill.sources.archives import FIRST_DAY
 from tallymill.sources.ticks import TIME_UNITS
 
 _SHOWN_ROWS = 100
+# Without the second, a long-running stream would pile up the checkpoints of all its batches.
+_SETTINGS = {"spark.ui.enabled": "false", "spark.cleaner.referenceTracking.cleanCheckpoints": "true"}
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -22,7 +24,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options = vars(_parser().parse_args(arguments))
     logging.basicConfig(format="%(message)s")
     logging.getLogger("tallymill").setLevel(logging.INFO)
-    spark = SparkSession.builder.config("spark.ui.enabled", "false").getOrCreate()
+    spark = SparkSession.builder.config(map=_SETTINGS).getOrCreate()
     command = options.pop("command")
     result = command(spark, **options)
     if isinstance(result, DataFrame):

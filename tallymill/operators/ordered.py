@@ -134,7 +134,8 @@ class OrderedGroups:
         rows = values.withColumns(within_block)
         inherited = dict.fromkeys(columns, F.lit(None))
         if self.cut_count:
-            rows = self._join_per_block(rows, self._inheritance(values, columns))
+            per_block = _per_cut(self._inheritance(values, columns), self.cut_count)
+            rows = join_null_safe(rows, per_block, self.block_key, "left")
             inherited = {name: F.col(f"_inherited_{name}") for name in columns}
         combined = {name: running.combine(inherited[name], F.col(name)) for name, running in columns.items()}
         return replace(self, rows=rows.withColumns(combined).select(values.columns))
@@ -144,28 +145,29 @@ class OrderedGroups:
         followed = self.cuts.select(*self.by, (F.col(BLOCK) - 1).alias(BLOCK))
         return join_null_safe(rows, _per_cut(followed, self.cut_count), self.block_key)
 
-    def _join_per_block(self, rows: DataFrame, per_block: DataFrame) -> DataFrame:
-        """Add a table with one row per block to the rows of split groups; other rows get nulls."""
-        counted = per_block.withColumn("_blocks", F.count("*").over(Window.partitionBy(*self.by)))
-        split = counted.filter(F.col("_blocks") > 1).drop("_blocks")
-        return join_null_safe(rows, _per_cut(split, self.cut_count), self.block_key, "left")
-
     def _inheritance(self, values: DataFrame, columns: dict[str, Running]) -> DataFrame:
-        """What the running values have reached when each block starts."""
+        """What the running values have reached when each block of a split group starts."""
         if self.mostly_whole:
             # Spark moves this ahead of the shuffle, which is cheaper than reading all of that one again.
             split = _per_cut(self.cuts.select(*self.by), self.cut_count)
             values = join_null_safe(values, split, self.by, "left_semi")
         position = F.struct(*self.order)
-        summaries = values.groupBy(self.block_key).agg(
+        blocks = values.dropna("all", subset=list(columns)).groupBy(self.block_key)
+        summaries = blocks.agg(
             *(running.summarize(F.col(name), position).alias(name) for name, running in columns.items())
         )
 
         def inherited(name: str, running: Running) -> Column:
-            earlier = _window(self.by, [BLOCK], running.backward).rowsBetween(Window.unboundedPreceding, -1)
+            earlier = _window(self.by, [BLOCK], running.backward).rangeBetween(Window.unboundedPreceding, -1)
             return running.accumulate(F.col(name)).over(earlier).alias(f"_inherited_{name}")
 
-        return summaries.select(*self.block_key, *itertools.starmap(inherited, columns.items()))
+        # A block without any value has no summary, and yet inherits.
+        beside_cuts = F.explode(F.array(F.col(BLOCK) - 1, BLOCK)).alias(BLOCK)
+        heirs = self.cuts.select(*self.by, beside_cuts, F.lit(True).alias("_is_heir")).distinct()
+        reached = summaries.unionByName(heirs, allowMissingColumns=True).select(
+            *heirs.columns, *itertools.starmap(inherited, columns.items())
+        )
+        return reached.filter("_is_heir").drop("_is_heir")
 
 
 def split_groups(rows: DataFrame, by: Sequence[str], order: Sequence[str]) -> OrderedGroups:

@@ -54,7 +54,7 @@ def order_check(files: DataFrame, block_bytes: int | None = None) -> DataFrame:
     """How often each valid file's values rise and fall from one to the next. A sorted file never falls.
 
     Values can be uniform and still not independent. ``deviation`` is the surplus of rises in
-    standard deviations of a random order, and ``suspect`` is null for files too short to judge.
+    standard deviations of a random order, and ``suspect`` is null for files too short to test.
     """
     earlier = F.lag("last").over(Window.partitionBy("file_name").orderBy("first_pos"))
     blocks = _block_steps(files, block_bytes).withColumn("seam", F.col("first") - earlier)

@@ -40,9 +40,8 @@ def revision_changes(articles: DataFrame, revisions: DataFrame, id_column: str)
     urls = revisions.select("url").distinct()
     candidates = articles.join(F.broadcast(urls), "url", "left_semi") if fits_broadcast(urls) else articles
     originals = latest_per_key(candidates, ["url"], [id_column]).join(urls, "url")
-    versions = revisions.select("url", epoch_micros("revised_at").alias("saved"), "revision_id", "text").union(
-        originals.select("url", F.lit(_BEFORE_ALL_REVISIONS), id_column, "text")
-    )
+    revised = revisions.select("url", epoch_micros("revised_at").alias("saved"), "revision_id", "text")
+    versions = revised.union(originals.select("url", F.lit(_BEFORE_ALL_REVISIONS), id_column, "text"))
     history = split_groups(materialize(versions), ["url"], ["saved", "revision_id"])
     compared = (
         history.with_previous(old_id="revision_id", old_text="text")

@@ -4,7 +4,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallymill.functions.times import bucket_start
-from tallymill.functions.words import LATIN, alphabet, cutting_separators, has_shape, starts_with_capital, words_of
+from tallymill.functions.words import (
+    LATIN,
+    alphabet,
+    cutting_separators,
+    has_shape,
+    starts_with_capital,
+    words_of,
+)
 from tallymill.operators.ordered import with_overall_totals
 from tallymill.operators.ranking import leaderboard
 from tallymill.operators.sketches import distinct_sketch, group_in_lanes

@@ -72,7 +72,8 @@ def heikin_ashi(ticks: DataFrame, interval: str) -> DataFrame:
     """Candles redrawn to show trends: each closes at its mean price and opens amid the body of the last."""
     plain = candles(priced(ticks), interval).withColumn("mean", sum(map(F.col, PRICES)) / len(PRICES))
     earlier = F.coalesce(F.lag("mean").over(_in_time()), (F.col("open") + F.col("close")) / 2)
-    return with_averages(plain.withColumn("earlier", earlier), interval, start=Average("earlier", 0.5)).select(
+    smoothed = with_averages(plain.withColumn("earlier", earlier), interval, start=Average("earlier", 0.5))
+    return smoothed.select(
         "pair",
         "timestamp",
         F.greatest("high", "start").alias("high"),

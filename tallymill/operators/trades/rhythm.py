@@ -34,7 +34,7 @@ def intraday_curves(ticks: DataFrame) -> DataFrame:
 def activity_surges(ticks: DataFrame, factor: float = 3.0, fewest_trades: int = 10) -> DataFrame:
     """The hours in which a pair traded more than ``factor`` times as often as in the 24 hours before.
 
-    Hours without trades count towards that mean. A pair's first 24 hours are not judged.
+    Hours without trades count towards that mean. A pair's first 24 hours are left out.
     """
     own = Window.partitionBy("pair")
     earlier_trades = F.sum("num_trades").over(own.orderBy("hour").rangeBetween(-_HOURS_PER_DAY, -1))

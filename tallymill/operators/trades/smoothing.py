@@ -30,7 +30,7 @@ class Average(NamedTuple):
 
 
 def with_averages(candles: DataFrame, interval: str, **averages: Average) -> DataFrame:
-    """Add one column per average to rows of ``pair`` and ``timestamp`` that lie ``interval`` or more apart."""
+    """Add one column per average to a table with one row per ``pair`` and bucket (``timestamp``)."""
     fastest = max(average.weight for average in averages.values())
     stretch_length = int(math.log(_LARGEST_WEIGHT) / -math.log1p(-fastest))
     bucket = bucket_number(epoch_micros("timestamp"), interval_micros(interval))

@@ -44,9 +44,11 @@ def test_exponential_averages_equal_the_recurrence(spark, spans):
 def long_history(spark):
     """Untidy ticks that fill several stretches of averages, and each pair's minute candles in order."""
     draw = random.Random(13)
-    ticks = awkward_ticks() + [Tick("LONG", n, draw.uniform(1, 9), timestamp=n * MINUTE // 3) for n in range(12_000)]
+    ticks = awkward_ticks()
+    ticks += [Tick("LONG", n, draw.uniform(1, 9), timestamp=n * MINUTE // 3) for n in range(12_000)]
+    priced = (tick for tick in ticks if tick.price)
     minutes = collections.defaultdict(lambda: collections.defaultdict(list))
-    for tick in sorted((tick for tick in ticks if tick.price), key=lambda tick: (tick.timestamp, tick.trade_id)):
+    for tick in sorted(priced, key=lambda tick: (tick.timestamp, tick.trade_id)):
         minutes[tick.pair][at(tick.timestamp // MINUTE * MINUTE)].append(tick.price)
     return frame(spark, ticks), minutes
 
@@ -62,7 +64,8 @@ def test_strength_and_range_equal_their_recurrences(long_history):
             moves = np.array([max(close - earlier, 0), max(earlier - close, 0), reach])
             means = moves if means is None else (13 * means + moves) / 14
             gain, loss, true_range = means.tolist()
-            expected.append((pair, minute, close, 100 * gain / (gain + loss) if gain + loss else None, true_range))
+            strength = 100 * gain / (gain + loss) if gain + loss else None
+            expected.append((pair, minute, close, strength, true_range))
     assert_same_rows(indicators.strength_and_range(ticks, "1m"), expected)
 
 

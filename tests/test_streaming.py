@@ -7,6 +7,7 @@ from pyspark.errors import StreamingQueryException
 
 from tallymill.functions.times import DAY, HOUR, MINUTE, SECOND
 from tallymill.jobs.deliveries import TRADES
+from tallymill.operators.trades.activity import trade_bursts
 from tallymill.operators.trades.candles import candles, rolling_candles
 from tallymill.sources.inputs import SCHEMAS
 from tallymill.sources.store import Store
@@ -112,6 +113,14 @@ def test_a_late_tick_joins_two_bursts_across_midnight(stream):
     )
 
 
+def test_bursts_from_shuffled_deliveries_equal_those_of_one_batch_run(spark, stream):
+    rows = samples.awkward_ticks()
+    deliver = stream(TICK_SCHEMA, ticks.keep_bursts, "10s")
+    deliver(*rows[::2])
+    expected = rows_of(trade_bursts(frame(spark, rows), "10s"))
+    assert_same_rows(deliver(*rows[1::2]).read(ticks.BURSTS).drop("day"), expected)
+
+
 def test_an_older_version_read_later_does_not_replace_a_newer_one(stream):
     deliver = stream(UPDATE_SCHEMA, feed.keep_latest_trades)
     deliver(update(Tick(price=None), 1, NEW_YEAR + 1), update(Tick(trade_id=2), 2, NEW_YEAR))
