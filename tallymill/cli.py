@@ -12,6 +12,7 @@ from tallymill import commands
 from tallymill.jobs.packed import DEFAULT_VALUE_COUNT
 from tallymill.plans.catalog import ready_made_queries
 from tallymill.sources.archives import FIRST_DAY
+from tallymill.sources.tables import write_table
 from tallymill.sources.ticks import TIME_UNITS
 
 _SHOWN_ROWS = 100
@@ -25,10 +26,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(message)s")
     logging.getLogger("tallymill").setLevel(logging.INFO)
     spark = SparkSession.builder.config(map=_SETTINGS).getOrCreate()
-    command = options.pop("command")
+    command, save = options.pop("command"), options.pop("save", None)
     result = command(spark, **options)
     if isinstance(result, DataFrame):
-        result.show(_SHOWN_ROWS, truncate=False)
+        (write_table(result, save) if save else result).show(_SHOWN_ROWS, truncate=False)
     elif result:
         print(*result, sep="\n")
 
@@ -45,7 +46,10 @@ def _parser() -> argparse.ArgumentParser:
 def _add_arguments(parser: argparse.ArgumentParser, command: Callable) -> None:
     """A command's plain parameters become arguments, and its keyword-only ones become options."""
     parser.set_defaults(command=command)
-    _, *parameters = inspect.signature(command).parameters.values()
+    signature = inspect.signature(command)
+    if signature.return_annotation is DataFrame:
+        parser.add_argument("--save", help=f"folder for the whole table; only {_SHOWN_ROWS} rows are shown")
+    _, *parameters = signature.parameters.values()
     for parameter in parameters:
         described = _argument_descriptions()[parameter.name]
         if parameter.kind is parameter.KEYWORD_ONLY:
@@ -63,7 +67,6 @@ def _argument_descriptions() -> dict[str, dict]:
         "pairs": {"nargs": "+", "help": "names of pairs"},
         "name": {"choices": sorted(ready_made_queries()), "metavar": "NAME", "help": "one of %(choices)s"},
         "output": {"help": "output folder"},
-        "save": {"default": None, "help": "folder to write the result to"},
         "interval": {"help": "such as 500ms, 1s, 5m, 1h or 3d"},
         "intervals": {"nargs": "+", "help": "such as 1s 5m 1h"},
         "grace": {"default": "10m", "help": "how long after its trade a message may come"},

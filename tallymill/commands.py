@@ -10,7 +10,7 @@ from tallymill.plans.catalog import ready_made_queries
 from tallymill.sources.corpus import parse_articles, read_corpus
 from tallymill.sources.packed import RECORD_BYTES, list_files
 from tallymill.sources.publishing import current_paths, superseded_folders
-from tallymill.sources.tables import read_table, write_table
+from tallymill.sources.tables import read_table
 from tallymill.sources.ticks import TICK_SCHEMA, UPDATE_SCHEMA, read_ticks
 from tallymill.streaming.archives import ingest_arrivals, landing_archives
 from tallymill.streaming.feed import keep_latest_trades, publish_final_side_bars
@@ -217,10 +217,9 @@ def watch_words(spark: SparkSession, path: str, *, output: str, every: str | Non
 
 
 @command
-def query(spark: SparkSession, name: str, path: str, *, save: str | None) -> DataFrame:
+def query(spark: SparkSession, name: str, path: str) -> DataFrame:
     """Run a ready-made query over a folder of the standard tables."""
-    result = ready_made_queries()[name](spark, path)
-    return write_table(result, save) if save else result
+    return ready_made_queries()[name](spark, path)
 
 
 @command

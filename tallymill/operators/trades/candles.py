@@ -19,18 +19,6 @@ CANDLE_VALUES = "high double, low double, open double, close double, num_trades
 CANDLE_ENDS = ", ".join(f"{end} struct<timestamp: bigint, trade_id: bigint>" for end in ("opened", "closed"))
 
 
-def candle_values(order: Column) -> list[Column]:
-    """The aggregates of a candle. Open and close are the first and last price by ``order``, even if null."""
-    return [
-        F.max("price").alias("high"),
-        F.min("price").alias("low"),
-        F.min_by("price", order).alias("open"),
-        F.max_by("price", order).alias("close"),
-        F.count("price").alias("num_trades"),
-        total(notional()).alias("volume"),
-    ]
-
-
 def candles(
     ticks: DataFrame,
     interval: str,
@@ -93,7 +81,7 @@ def candle_parts(
         )
 
     parts = placed.groupBy(*by, "start", "high_id", *ties).agg(
-        *candle_values(F.col("place")),
+        *_candle_values(F.col("place")),
         position(F.min("place")).alias("opened"),
         position(F.max("place")).alias("closed"),
         *aggregates,
@@ -189,6 +177,18 @@ def with_side_amounts(pair_candles: DataFrame, pair_side_bars: DataFrame) -> Dat
     return pair_candles.join(amounts, ["pair", "timestamp"])
 
 
+def _candle_values(order: Column) -> list[Column]:
+    """The aggregates of a candle. Open and close are the first and last price by ``order``, even if null."""
+    return [
+        F.max("price").alias("high"),
+        F.min("price").alias("low"),
+        F.min_by("price", order).alias("open"),
+        F.max_by("price", order).alias("close"),
+        F.count("price").alias("num_trades"),
+        total(notional()).alias("volume"),
+    ]
+
+
 def _merged_values(opening_order: str, closing_order: str) -> list[Column]:
     return [
         F.max("high").alias("high"),

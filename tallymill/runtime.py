@@ -16,8 +16,10 @@ MEBIBYTE = 1 << 20
 BLOCK_ROWS = "spark.tallymill.blockRows"
 # The most bytes of a measured table that are broadcast.
 BROADCAST_BYTES = "spark.tallymill.broadcastBytes"
+# About the most bytes of files that a stream takes in one batch.
+BATCH_BYTES = "spark.tallymill.batchBytes"
 
-_DEFAULTS = {BLOCK_ROWS: 2_000_000, BROADCAST_BYTES: 64 * MEBIBYTE}
+_DEFAULTS = {BLOCK_ROWS: 2_000_000, BROADCAST_BYTES: 64 * MEBIBYTE, BATCH_BYTES: 1 << 40}
 _SPLIT_BYTES = 128 * MEBIBYTE
 
 

@@ -7,11 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tallymill.functions.times import interval_micros
+from tallymill.runtime import BATCH_BYTES, setting
 from tallymill.sources.files import qualify
 from tallymill.sources.store import Store
 
 _LAST_BATCH = "last_batch"
 _INTERVAL = "interval_micros"
+# By default, Spark silently passes over files that were last changed a week before the newest.
+_ANY_AGE = "36500d"
 
 # State lives on disk, and a batch uploads only its changes, unless the session chooses otherwise.
 _STATE_SETTINGS = {
@@ -23,19 +26,20 @@ _STATE_SETTINGS = {
 }
 
 
-def arriving_files(spark: SparkSession, path: str, schema: str, batch_bytes: int | None = None) -> DataFrame:
-    """The Parquet files that land in a folder or below it, in batches of about ``batch_bytes`` at most."""
-    reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
-    if batch_bytes is not None:
-        reader = reader.option("maxBytesPerTrigger", batch_bytes)
-    return reader.parquet(qualify(spark, path))
+def arriving_files(
+    spark: SparkSession, path: str, schema: str, file_format: str = "parquet", names: str = "*"
+) -> DataFrame:
+    """The rows of the files that land in a folder or below it. A large backlog comes in several batches."""
+    reader = spark.readStream.format(file_format).options(
+        recursiveFileLookup=True, pathGlobFilter=names, maxBytesPerTrigger=setting(spark, BATCH_BYTES)
+    )
+    return reader.option("maxFileAge", _ANY_AGE).schema(schema).load(qualify(spark, path))
 
 
 def arriving_binary_files(spark: SparkSession, path: str, names: str = "*") -> DataFrame:
     """The ``path`` of each file that lands in a folder or below it. ``content`` is only read if selected."""
-    reader = spark.readStream.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter=names)
     schema = "path string, modificationTime timestamp, length bigint, content binary"
-    return reader.schema(schema).load(qualify(spark, path))
+    return arriving_files(spark, path, schema, "binaryFile", names)
 
 
 def feed_store(

@@ -6,19 +6,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tallymill.functions.times import HOUR, bucket_start, interval_micros, utc_date, utc_time
+from tallymill.functions.times import bucket_start, interval_micros, utc_date
 from tallymill.operators.trades.activity import burst_pieces, join_bursts
 from tallymill.operators.trades.candles import (
     CANDLE_ENDS,
     CANDLE_VALUES,
     candle_parts,
-    candle_values,
     merge_parts,
     rolling_candles,
 )
 from tallymill.operators.trades.id_sets import ID_SET_SCHEMA, id_sets, unseen
-from tallymill.operators.trades.ticks import TRADE_ORDER, without_copies
-from tallymill.runtime import materialize
+from tallymill.operators.trades.ticks import without_copies
 from tallymill.sources.store import Store, Table, partitions_of
 from tallymill.streaming.runner import feed_store, require_same_interval
 
@@ -29,13 +27,14 @@ def _daily_table(name: str, columns: str) -> Table:
 
 CANDLES = _daily_table("candles", f"timestamp timestamp_ntz, {CANDLE_VALUES}, {CANDLE_ENDS}")
 COUNTED_IDS = _daily_table("counted_ids", ID_SET_SCHEMA)
-HOURS = _daily_table("hours", f"timestamp timestamp_ntz, {CANDLE_VALUES}")
+HOURS = _daily_table("hours", f"timestamp timestamp_ntz, {CANDLE_VALUES}, {CANDLE_ENDS}")
 DAY_TICKER = _daily_table("ticker", f"window_end timestamp_ntz, {CANDLE_VALUES}")
 # Bursts are filed under the day on which they end.
 BURSTS = _daily_table(
     "bursts", "start_time timestamp_ntz, end_time timestamp_ntz, num_trades bigint, volume double"
 )
 
+_PAIR_DAY = ["day", "pair"]
 _ONE_DAY = dt.timedelta(days=1)
 
 
@@ -46,15 +45,13 @@ def keep_candles(ticks: DataFrame, folder: str, interval: str, every: str | None
     per trade it keeps one bit, in ``COUNTED_IDS``, and a batch reads only the bits of its own days.
     """
     day = utc_date(bucket_start("timestamp", interval_micros(interval)))
-    by = ["day", "pair"]
 
     def apply_batch(batch: DataFrame, store: Store) -> None:
         require_same_interval(store, interval)
         days = partitions_of(batch, "day")
         new_trades = unseen(without_copies(batch, "day", "price", "quantity"), store.read(COUNTED_IDS, days))
-        parts = store.read(CANDLES, days).unionByName(candle_parts(new_trades, interval, by))
-        store.replace(CANDLES, merge_parts(parts, by), days)
-        store.append(COUNTED_IDS, id_sets(batch, by))
+        _merge_candles(new_trades, interval, store, CANDLES, days)
+        store.append(COUNTED_IDS, id_sets(batch, _PAIR_DAY))
 
     return feed_store(ticks.withColumn("day", day), folder, apply_batch, every)
 
@@ -62,23 +59,18 @@ def keep_candles(ticks: DataFrame, folder: str, interval: str, every: str | None
 def keep_day_ticker(ticks: DataFrame, folder: str, every: str | None = None) -> StreamingQuery:
     """Keep ``DAY_TICKER`` current: a candle for the 24 hours up to every whole hour. Copies count each time.
 
-    The stream's state holds hourly candles, so a tick updates one row and not twenty-four.
+    A batch is merged into hourly candles, so a tick updates one row and not twenty-four.
     """
-    changed_hours = (
-        ticks.groupBy("pair", bucket_start("timestamp", HOUR).alias("start"))
-        .agg(*candle_values(F.struct(*TRADE_ORDER)))
-        .withColumns({"timestamp": utc_time("start"), "day": utc_date("start")})
-    )
-
-    def apply_batch(changed: DataFrame, store: Store) -> None:
-        changed = materialize(changed)
-        days = store.merge(HOURS, stale=changed.select("day", "pair", "timestamp"), fresh=changed)
+
+    def apply_batch(batch: DataFrame, store: Store) -> None:
+        days = partitions_of(batch, "day")
+        _merge_candles(batch, "1h", store, HOURS, days)
         ending_days = {*days, *(day + _ONE_DAY for day in days)}
         hours = store.read(HOURS, {*ending_days, *(day - _ONE_DAY for day in days)})
         windows = rolling_candles(hours, "1h", 24).withColumn("day", F.to_date("window_end"))
         store.replace(DAY_TICKER, windows.filter(F.col("day").isin(ending_days)), ending_days)
 
-    return feed_store(changed_hours, folder, apply_batch, every, output_mode="update")
+    return feed_store(ticks.withColumn("day", utc_date("timestamp")), folder, apply_batch, every)
 
 
 def keep_bursts(ticks: DataFrame, folder: str, pause: str, every: str | None = None) -> StreamingQuery:
@@ -94,3 +86,9 @@ def keep_bursts(ticks: DataFrame, folder: str, pause: str, every: str | None = N
             store.replace(BURSTS, join_bursts(pieces, pause).withColumn("day", F.to_date("end_time")), days)
 
     return feed_store(ticks, folder, apply_batch, every)
+
+
+def _merge_candles(ticks: DataFrame, interval: str, store: Store, table: Table, days: list[dt.date]) -> None:
+    """Add ticks to the stored candles of their days, without the ticks that those were made from."""
+    parts = store.read(table, days).unionByName(candle_parts(ticks, interval, _PAIR_DAY))
+    store.replace(table, merge_parts(parts, _PAIR_DAY), days)

@@ -1,22 +1,20 @@
 """The lists of capitalised words and stable abbreviations, kept as articles arrive."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallymill.operators.text.lists import qualifies, tally, word_uses
 from tallymill.runtime import materialize
 from tallymill.sources.corpus import parse_articles
-from tallymill.sources.files import qualify
 from tallymill.sources.store import Store, Table
-from tallymill.streaming.runner import feed_store
+from tallymill.streaming.runner import arriving_files, feed_store
 
 WORD_LISTS = Table("word_lists", "kind string, word_lower string, total_count bigint, hits bigint")
 
 
 def landing_articles(spark: SparkSession, path: str) -> DataFrame:
     """The articles of the dumps that land in a folder."""
-    return parse_articles(spark.readStream.text(qualify(spark, path)).select(F.col("value").alias("line")))
+    return parse_articles(arriving_files(spark, path, "line string", "text"))
 
 
 def keep_word_lists(documents: DataFrame, folder: str, every: str | None = None) -> StreamingQuery:

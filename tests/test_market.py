@@ -165,8 +165,9 @@ def test_predicted_sides_use_neither_held_out_flags_nor_later_trades(spark, requ
     assert partial and set(partial) < set(full)
 
 
-def test_the_forecast_beats_the_last_hour_and_the_mean_on_held_out_days(spark):
-    folder = sample_tables("sf0.01")
+@pytest.mark.parametrize("size", ["sf0.001", "sf0.01", "sf0.1"])
+def test_the_forecast_beats_the_last_hour_and_the_mean_on_held_out_days(spark, size):
+    folder = sample_tables(size)
     hourly = f"SELECT pair, date_trunc('hour', time), ln(1 + count(*)) FROM {TRADES} GROUP BY ALL"
     activity = {(pair, hour): value for pair, hour, value in duckdb_over(folder).sql(hourly).fetchall()}
     cut, one_hour = at(day_start(FIRST_HELD_OUT_DAY)), dt.timedelta(hours=1)

@@ -1,6 +1,7 @@
 """Streaming jobs, stopped and started again between batches. All input is made up for the tests."""
 
 import datetime as dt
+import os
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -9,7 +10,9 @@ from tallymill.functions.times import DAY, HOUR, MINUTE, SECOND
 from tallymill.jobs.deliveries import TRADES
 from tallymill.operators.trades.activity import trade_bursts
 from tallymill.operators.trades.candles import candles, rolling_candles
+from tallymill.runtime import BATCH_BYTES
 from tallymill.sources.inputs import SCHEMAS
+from tallymill.sources.publishing import latest_edition
 from tallymill.sources.store import Store
 from tallymill.sources.ticks import TICK_SCHEMA, UPDATE_SCHEMA
 from tallymill.streaming import archives, feed, packed, ticks, words
@@ -77,6 +80,26 @@ def test_totals_of_files_that_are_announced_by_path(stream, tmp_path):
     assert rows_of(store.read(packed.TOTALS)) == [(1, 1, 2, 3, 1, 2)]
 
 
+def test_a_backlog_of_old_files_is_worked_off_in_several_batches(spark, tmp_path):
+    def work_off():
+        arrivals = packed.landing_packed_files(spark, tmp_path / "landed")
+        packed.keep_totals(arrivals, tmp_path / "store").awaitTermination()
+
+    (tmp_path / "landed").mkdir()
+    (tmp_path / "landed/new.bin").write_bytes(samples.packed(1))
+    work_off()
+    for value in (20, 300):
+        (tmp_path / f"landed/{value}.bin").write_bytes(samples.packed(value))
+        os.utime(tmp_path / f"landed/{value}.bin", (value, value))
+    spark.conf.set(BATCH_BYTES, 4)
+    try:
+        work_off()
+    finally:
+        spark.conf.unset(BATCH_BYTES)
+    assert rows_of(Store(spark, tmp_path / "store").read(packed.TOTALS)) == [(3, 0, 3, 321, 1, 300)]
+    assert latest_edition(str(tmp_path / "store")).number == 3
+
+
 def test_words_leave_the_lists_and_state_survives_a_replayed_batch(stream, monkeypatch):
     deliver = stream("text string", words.keep_word_lists)
     commit = Store.commit

@@ -137,8 +137,9 @@ def test_abbreviations_expand_by_their_contexts_and_otherwise_by_spelling(spark)
     assert_same_rows(found, [*by_contexts, ("fig.", "figure", "spelling")])
 
 
-def test_restored_capitals_beat_the_simple_rule_on_new_text(spark):
-    folder = sample_tables("sf0.01")
+@pytest.mark.parametrize("size", ["sf0.001", "sf0.01", "sf0.1"])
+def test_restored_capitals_beat_the_simple_rule_on_new_text(spark, size):
+    folder = sample_tables(size)
     lead = collections.Counter()
     for word in plain_words(article_table(spark, folder)):
         lead[word.lower()] += 1 if word[0].isupper() else -1
