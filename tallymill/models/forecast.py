@@ -56,6 +56,7 @@ def _with_features(hours: DataFrame, is_past: Column) -> DataFrame:
     rhythm = past.groupBy("clock").agg(F.avg(F.col("activity") - F.col("level")).alias("rhythm"))
     # Common swings move a busy pair more than one that hardly trades.
     swings = {name: F.coalesce(name, F.lit(0)) * F.col("last_72") for name in ("market", "rhythm")}
+    # The rhythm has a row for each of the 24 hours of the clock.
     return described.join(market, "hour").join(F.broadcast(rhythm), "clock", "left").withColumns(swings)
 
 

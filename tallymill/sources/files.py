@@ -82,7 +82,7 @@ def open_file(path: str) -> pa.NativeFile:
 def new_file(path: str) -> Iterator[pa.NativeFile]:
     """Write a file under a hidden name, and give it its own only once it is complete."""
     system, inner = locate(path)
-    draft = posixpath.join(posixpath.dirname(inner), f"_draft-{uuid.uuid4().hex}")
+    draft = posixpath.join(posixpath.dirname(inner), f".draft-{uuid.uuid4().hex}")
     with system.open_output_stream(draft, compression=None) as stream:
         yield stream
     system.move(draft, inner)

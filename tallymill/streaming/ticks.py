@@ -78,12 +78,9 @@ def keep_bursts(ticks: DataFrame, folder: str, pause: str, every: str | None = N
     pause_micros = interval_micros(pause)
 
     def apply_batch(batch: DataFrame, store: Store) -> None:
-        # A burst that ended more than a pause before the batch's first tick cannot change.
-        first_day = batch.agg(utc_date(F.min("timestamp") - pause_micros)).first()[0]
-        if first_day is not None:
-            days = [day for day in store.partitions(BURSTS) if day >= first_day.isoformat()]
-            pieces = store.read(BURSTS, days).drop("day").unionByName(burst_pieces(batch, pause))
-            store.replace(BURSTS, join_bursts(pieces, pause).withColumn("day", F.to_date("end_time")), days)
+        days = _days_of_nearby_bursts(batch, store, pause_micros)
+        pieces = store.read(BURSTS, days).drop("day").unionByName(burst_pieces(batch, pause))
+        store.replace(BURSTS, join_bursts(pieces, pause).withColumn("day", F.to_date("end_time")), days)
 
     return feed_store(ticks, folder, apply_batch, every)
 
@@ -92,3 +89,17 @@ def _merge_candles(ticks: DataFrame, interval: str, store: Store, table: Table,
     """Add ticks to the stored candles of their days, without the ticks that those were made from."""
     parts = store.read(table, days).unionByName(candle_parts(ticks, interval, _PAIR_DAY))
     store.replace(table, merge_parts(parts, _PAIR_DAY), days)
+
+
+def _days_of_nearby_bursts(ticks: DataFrame, store: Store, pause: int) -> set[dt.date]:
+    """The days within a pause of some tick, and the later ones with a burst that reaches back into these."""
+    first, last = utc_date(F.col("timestamp") - pause), utc_date(F.col("timestamp") + pause)
+    reach = ticks.select(first.alias("first"), last.alias("last")).distinct()
+    near = set(partitions_of(reach.select(F.explode(F.sequence("first", "last")).alias("day")), "day"))
+    first_day = min(near, default=dt.date.max)
+    later = {day for day in map(dt.date.fromisoformat, store.partitions(BURSTS)) if day > first_day} - near
+    if not later:
+        return near
+    spanned = F.explode(F.sequence(F.to_date("start_time"), "day"))
+    long_bursts = store.read(BURSTS, later).withColumn("spanned", spanned).filter(F.col("spanned").isin(near))
+    return near.union(partitions_of(long_bursts, "day"))

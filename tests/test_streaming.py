@@ -12,7 +12,7 @@ from tallymill.operators.trades.activity import trade_bursts
 from tallymill.operators.trades.candles import candles, rolling_candles
 from tallymill.runtime import BATCH_BYTES
 from tallymill.sources.inputs import SCHEMAS
-from tallymill.sources.publishing import latest_edition
+from tallymill.sources.publishing import current_paths, latest_edition
 from tallymill.sources.store import Store
 from tallymill.sources.ticks import TICK_SCHEMA, UPDATE_SCHEMA
 from tallymill.streaming import archives, feed, packed, ticks, words
@@ -136,6 +136,16 @@ def test_a_late_tick_joins_two_bursts_across_midnight(stream):
     )
 
 
+def test_a_late_tick_finds_a_burst_of_many_days_and_leaves_other_days_alone(spark, stream):
+    deliver = stream(TICK_SCHEMA, ticks.keep_bursts, "12h")
+    unbroken = [Tick(timestamp=NEW_YEAR + 12 * n * HOUR) for n in range(11)]
+    folder = deliver(*unbroken, Tick(timestamp=NEW_YEAR + 20 * DAY)).folder
+    (distant,) = (path for path in current_paths(spark, folder) if path.endswith("2025-01-21"))
+    bursts = deliver(Tick(timestamp=NEW_YEAR + DAY + 1)).read(ticks.BURSTS)
+    assert_same_rows(bursts.select("num_trades"), [(12,), (1,)])
+    assert distant in current_paths(spark, folder)
+
+
 def test_bursts_from_shuffled_deliveries_equal_those_of_one_batch_run(spark, stream):
     rows = samples.awkward_ticks()
     deliver = stream(TICK_SCHEMA, ticks.keep_bursts, "10s")
