@@ -278,4 +278,7 @@ def _number_blocks(rows: DataFrame, order: Sequence[str], most_cuts: int) -> Dat
         passed = F.get("_cuts", further - 1) < F.col("_position")
         rows = rows.withColumn(BLOCK, F.when(passed, further).otherwise(F.col(BLOCK)))
     at_cut = F.get("_cuts", F.col(BLOCK)).eqNullSafe(F.col("_position"))
-    return rows.withColumn("_at_cut", at_cut).drop("_cuts", "_position")
+    # Passing the result through a generator keeps Spark from writing all the steps out in later
+    # filters and join keys, where they would triple in size with every level.
+    found = F.inline(F.array(F.struct(BLOCK, at_cut.alias("_at_cut"))))
+    return rows.select(*rows.drop(BLOCK, "_cuts", "_position").columns, found)

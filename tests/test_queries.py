@@ -8,6 +8,7 @@ import pytest
 from tallymill.plans import candles
 from tallymill.plans.catalog import ready_made_queries
 from tallymill.runtime import BLOCK_ROWS
+from tests.samples import NEW_YEAR, Tick, write_tables
 from tests.support import assert_matches_sql, physical_plan, rows_of, sample_tables
 
 # These take other paths when a group is too large for one task.
@@ -64,6 +65,20 @@ def test_on_hot_groups_without_a_crowd_of_copies(spark, tiny_limits, steady_tabl
     check(spark, name, steady_tables)
 
 
+@pytest.fixture(scope="module")
+def frantic_tables(tmp_path_factory):
+    """Made-up ticks that all fall into one minute, with a crowd of copies of one of them."""
+    ticks = [Tick(trade_id=n, price=100 + n % 11 / 4, timestamp=NEW_YEAR + n // 2) for n in range(24_000)]
+    folder = tmp_path_factory.mktemp("frantic")
+    write_tables(folder, {"trade_ticks": ticks + [ticks[99]] * 100})
+    return str(folder)
+
+
+@pytest.mark.parametrize("name", ["notional_bars", "running_vwap", "trade_markouts"])
+def test_on_a_group_of_thousands_of_blocks(spark, tiny_limits, frantic_tables, name):
+    check(spark, name, frantic_tables)
+
+
 @pytest.mark.parametrize("name", ready_made_queries())
 def test_on_empty_tables(spark, empty_tables, name):
     if name in STATED:
