@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tallymill.functions.times import DAY, MILLISECOND, bucket_number, interval_micros, utc_date, utc_time
 from tallymill.jobs.id_ranges import STRETCH_KEY, record_ids, with_stretch
-from tallymill.operators.joins import broadcast_if_small
+from tallymill.operators.joins import fits_broadcast
 from tallymill.operators.ordered import split_groups
 from tallymill.operators.ranking import latest_per_key
 from tallymill.operators.trades.candles import CANDLE_VALUES, candles
@@ -126,13 +126,18 @@ def _refresh_candles(changes: DataFrame, store: Store, interval: str) -> None:
     width = interval_micros(interval)
     times = changes.select("pair", F.explode(F.array("timestamp", "old_time")).alias("time")).dropna()
     touched = materialize(times.select("pair", bucket_number("time", width).alias("bucket")).distinct())
-    nearby = store.read(TRADES, _days_of_buckets(touched, width))
-    # As sets of bits, even the buckets of a large delivery can be broadcast.
-    wanted = broadcast_if_small(id_sets(touched, ["pair"], column="bucket"))
-    trades = among(nearby.withColumn("bucket", bucket_number("timestamp", width)), wanted, "bucket")
     start = F.col("bucket") * width
     stale = touched.select("pair", utc_time(start).alias("timestamp"), utc_date(start).alias("trade_date"))
-    store.merge(CANDLES, stale, _stored_candles(trades, interval, touched=True))
+    nearby = store.read(TRADES, _days_of_buckets(touched, width))
+    # As sets of bits, even millions of buckets can be broadcast.
+    wanted = id_sets(touched, ["pair"], column="bucket")
+    if fits_broadcast(wanted):
+        numbered = nearby.withColumn("bucket", bucket_number("timestamp", width))
+        fresh = _stored_candles(among(numbered, F.broadcast(wanted), "bucket"), interval, touched=True)
+    else:
+        # Summing these days' other buckets too costs less than shuffling the trades to tell them apart.
+        fresh = _stored_candles(nearby, interval, touched=True).join(stale, stale.columns, "left_semi")
+    store.merge(CANDLES, stale, fresh)
 
 
 def _days_of_buckets(buckets: DataFrame, width: int) -> list[dt.date]:

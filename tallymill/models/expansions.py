@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.functions.words import has_shape, starts_with_capital, without_final_dots
-from tallymill.operators.joins import attach
+from tallymill.operators.joins import attach, broadcast_if_small
 from tallymill.operators.text.abbreviations import dot_bound_stems
 from tallymill.operators.text.lists import qualifies, tally, word_usage
 from tallymill.operators.text.tokens import words_in_context
@@ -75,7 +75,7 @@ def _candidates(usage: DataFrame) -> DataFrame:
     full = small.filter(has_shape("word", _SMALL_LETTERS) & (F.length("word") > 2))
     lengths = F.sequence(F.lit(1), F.least(F.length("word") - 2, F.lit(longest)))
     prefixes = full.withColumn("length", F.explode(lengths)).withColumn("stem", F.left("word", "length"))
-    matching = prefixes.join(stems, "stem", "left_semi")
+    matching = prefixes.join(broadcast_if_small(stems), "stem", "left_semi")
     return matching.select(F.concat("stem", F.lit(".")).alias("abbreviation"), "word", "count")
 
 

@@ -60,18 +60,17 @@ def collocations(documents: DataFrame, count_above: int = 10) -> DataFrame:
         .agg(F.count("*").alias("pair_count"))
     )
 
-    def margin(word: str) -> DataFrame:
-        totals = pairs.groupBy(word).agg(F.sum("pair_count").cast("double").alias(f"{word}_count"))
-        return totals.filter(F.col(f"{word}_count") > count_above)
+    is_frequent = F.col("pair_count") > count_above
+    frequent = pairs.filter(is_frequent)
+    for word in ("first_word", "second_word"):
+        margins = pairs.groupBy(word).agg(
+            F.sum("pair_count").cast("double").alias(f"{word}_count"), F.count_if(is_frequent).alias("pairs")
+        )
+        frequent = attach(frequent, margins.filter("pairs > 0"), [word], "pairs").drop("pairs")
 
     everything = pairs.agg(F.sum("pair_count").cast("double")).scalar()
     lift = F.col("pair_count") * everything / (F.col("first_word_count") * F.col("second_word_count"))
-    return (
-        pairs.filter(F.col("pair_count") > count_above)
-        .join(margin("first_word"), "first_word")
-        .join(margin("second_word"), "second_word")
-        .select("first_word", "second_word", "pair_count", lift.alias("lift"))
-    )
+    return frequent.select("first_word", "second_word", "pair_count", lift.alias("lift"))
 
 
 def sentence_lengths(documents: DataFrame, id_column: str) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tallymill.functions.times import HOUR, bucket_number, epoch_micros
 from tallymill.operators.graphs import connected_components
+from tallymill.operators.joins import attach
 from tallymill.operators.trades.candles import candles
 from tallymill.operators.trades.ticks import priced
 from tallymill.runtime import materialize
@@ -92,18 +93,20 @@ def correlated_groups(ticks: DataFrame, above: float = 0.5, fewest_hours: int =
     correlations = return_correlations(ticks, fewest_hours).filter(F.col("correlation") > above)
     links = materialize(correlations.select(F.col("pair_a").alias("a"), F.col("pair_b").alias("b")))
     link_counts = links.select(F.explode(F.array("a", "b")).alias("pair")).groupBy("pair").count()
+    linked = connected_components(links).select(F.col("node").alias("pair"), "root")
     members = (
         priced(ticks)
         .select("pair")
         .distinct()
-        .join(connected_components(links).withColumnRenamed("node", "pair"), "pair", "left")
+        .join(linked, "pair", "left")
         .join(link_counts, "pair", "left")
-        .withColumn("group_pair", F.coalesce("root", "pair"))
+        .withColumn("root", F.coalesce("root", "pair"))
     )
-    return members.select(
+    sizes = linked.groupBy("root").agg((F.count("*") + 1).alias("size"))
+    return attach(members, sizes, ["root"], "size", "left").select(
         "pair",
-        "group_pair",
-        F.count("*").over(Window.partitionBy("group_pair")).alias("group_size"),
+        F.col("root").alias("group_pair"),
+        F.coalesce("size", F.lit(1)).alias("group_size"),
         F.coalesce("count", F.lit(0)).alias("link_count"),
     )
 

@@ -3,6 +3,7 @@
 Ids run in consecutive stretches, so every task shrinks its ticks to about a 64th of the rows
 before anything is shuffled. Copies fall away in the same step, however many there are.
 Scattered ids only cost more rows. Pairs share ids, so every group must lie within one pair.
+Any other integer ``column`` whose values lie close together can stand in for the ids.
 """
 
 from collections.abc import Sequence
