@@ -9,6 +9,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from tallymill import commands
+from tallymill.jobs.corpus import DEFAULT_SHARDS
 from tallymill.jobs.packed import DEFAULT_VALUE_COUNT
 from tallymill.plans.catalog import ready_made_queries
 from tallymill.sources.archives import FIRST_DAY
@@ -22,12 +23,16 @@ _SETTINGS = {"spark.ui.enabled": "false", "spark.cleaner.referenceTracking.clean
 
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run the job that the arguments name, in the session that ``spark-submit`` provides or a local one."""
-    options = vars(_parser().parse_args(arguments))
+    parser = _parser()
+    options = vars(parser.parse_args(arguments))
     logging.basicConfig(format="%(message)s")
     logging.getLogger("tallymill").setLevel(logging.INFO)
     spark = SparkSession.builder.config(map=_SETTINGS).getOrCreate()
     command, save = options.pop("command"), options.pop("save", None)
-    result = command(spark, **options)
+    try:
+        result = command(spark, **options)
+    except (FileNotFoundError, ValueError) as refusal:
+        parser.error(str(refusal))
     if isinstance(result, DataFrame):
         (write_table(result, save) if save else result).show(_SHOWN_ROWS, truncate=False)
     elif result:
@@ -79,5 +84,6 @@ def _argument_descriptions() -> dict[str, dict]:
         "run_date": {**day, "default": dt.datetime.now(dt.UTC).date(), "help": "by default today"},
         "first_day": {**day, "default": FIRST_DAY, "help": "by default %(default)s"},
         "tasks": {"type": int, "default": None, "help": "downloads at once"},
+        "shards": {"type": int, "default": DEFAULT_SHARDS, "help": "with more, a revision rewrites less"},
         "basic": {"action": "store_true", "default": False, "help": "basic capitals only, and no context"},
     }

@@ -154,9 +154,9 @@ def report(spark: SparkSession, path: str, *, basic: bool) -> DataFrame:
 
 
 @command
-def start_articles(spark: SparkSession, path: str, *, output: str) -> None:
+def start_articles(spark: SparkSession, path: str, *, output: str, shards: int) -> None:
     """Store a dump's articles and word counts, so that revisions can be merged in."""
-    corpus.start_store(read_corpus(spark, path), output)
+    corpus.start_store(read_corpus(spark, path), output, shards)
 
 
 @command

@@ -21,6 +21,8 @@ WORD_COUNTS = Table(
     "word_counts", "word_lower string, total_count bigint, capitalized_count bigint, previous_count bigint"
 )
 
+DEFAULT_SHARDS = 16
+
 _VERSION = ["revised_at", "revision_id"]
 _SHARDS = "shards"
 
@@ -30,7 +32,7 @@ def report(spark: SparkSession, path: str, basic: bool = False) -> DataFrame:
     return corpus_report(read_corpus(spark, path), basic)
 
 
-def start_store(articles: DataFrame, folder: str, shards: int = 16) -> None:
+def start_store(articles: DataFrame, folder: str, shards: int = DEFAULT_SHARDS) -> None:
     """Replace a store's content with these articles and their word counts.
 
     Articles are kept in ``shards`` partitions by URL. With more of them, a small batch of

@@ -17,9 +17,16 @@ _WORD_KEY = ["pair", "id_word"]
 _WORD_SHIFT = 6
 
 
+def with_id_word(ticks: DataFrame, column: str = "trade_id") -> DataFrame:
+    """Add the ``id_word`` that holds each id. An existing one is kept, and with it the partitioning."""
+    if "id_word" in ticks.columns:
+        return ticks
+    return ticks.withColumn("id_word", F.shiftright(F.col(column).cast("long"), _WORD_SHIFT))
+
+
 def id_sets(ticks: DataFrame, by: Sequence[str], *aggregates: Column, column: str = "trade_id") -> DataFrame:
     """Each group's ids as ``id_word`` and ``id_bits``, with any further aggregates of each word's ticks."""
-    words = ticks.groupBy(*by, _id_word(column).alias("id_word"))
+    words = with_id_word(ticks, column).groupBy(*by, "id_word")
     return words.agg(F.bit_or(_id_bit(column)).alias("id_bits"), *aggregates)
 
 
@@ -35,22 +42,18 @@ def trade_counts(ticks: DataFrame, by: Sequence[str]) -> DataFrame:
 
 def among(ticks: DataFrame, sets: DataFrame, column: str = "trade_id") -> DataFrame:
     """The ticks whose id is in their pair's set. ``sets`` has one row per pair and word."""
-    looked_up = ticks.withColumn("id_word", _id_word(column)).join(sets, _WORD_KEY)
+    looked_up = with_id_word(ticks, column).join(sets, _WORD_KEY)
     return looked_up.filter(F.col("id_bits").bitwiseAND(_id_bit(column)) != 0).select(ticks.columns)
 
 
 def unseen(ticks: DataFrame, seen: DataFrame, column: str = "trade_id") -> DataFrame:
     """The ticks whose pair and id are in none of the id sets of ``seen``."""
     known = seen.groupBy(_WORD_KEY).agg(F.bit_or("id_bits").alias("id_bits"))
-    looked_up = ticks.withColumn("id_word", _id_word(column)).join(known, _WORD_KEY, "left")
+    looked_up = with_id_word(ticks, column).join(known, _WORD_KEY, "left")
     is_new = F.coalesce("id_bits", F.lit(0)).bitwiseAND(_id_bit(column)) == 0
     return looked_up.filter(is_new).select(ticks.columns)
 
 
-def _id_word(column: str) -> Column:
-    return F.shiftright(F.col(column).cast("long"), _WORD_SHIFT)
-
-
 def _id_bit(column: str) -> Column:
     place = F.col(column).bitwiseAND((1 << _WORD_SHIFT) - 1).cast("int")
     return F.call_function("shiftleft", F.lit(1).cast("long"), place)

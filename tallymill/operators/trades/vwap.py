@@ -14,7 +14,7 @@ from tallymill.functions.times import DAY, bucket_start, interval_micros, utc_ti
 from tallymill.functions.trades import notional
 from tallymill.operators.joins import attach
 from tallymill.operators.ordered import OrderedGroups, running_sum, split_groups
-from tallymill.operators.trades.ticks import TRADE_ORDER, priced
+from tallymill.operators.trades.ticks import TRADE_ORDER, priced, without_copies
 from tallymill.runtime import materialize
 
 _BENCHMARKS = ["day_vwap", "trailing_vwap"]
@@ -31,13 +31,13 @@ def running_vwap(ticks: DataFrame, trailing: str = "5m") -> DataFrame:
         raise ValueError(f"The trailing interval {trailing!r} does not divide a day")
     used = priced(ticks).filter(F.col("quantity") > 0).select("pair", *TRADE_ORDER, "price", "quantity")
     events = _trades_and_echoes(used, width)
-    trades = _by_instant(used.distinct(), width) if events.crowded else _with_benchmarks(events)
+    trades = _by_instant(used, width) if events.crowded else _with_benchmarks(events)
     return trades.select("pair", "trade_id", utc_time("timestamp").alias("timestamp"), "price", *_BENCHMARKS)
 
 
-def _by_instant(trades: DataFrame, width: int) -> DataFrame:
+def _by_instant(ticks: DataFrame, width: int) -> DataFrame:
     """For when one instant has too many ticks for a task: every instant stands in as one big trade."""
-    instant = ["pair", "timestamp"]
+    trades, instant = without_copies(ticks, "price", "quantity"), ["pair", "timestamp"]
     instants = trades.groupBy(instant).agg(
         F.min("trade_id").alias("trade_id"),
         (F.sum(notional()) / F.sum("quantity")).alias("price"),

@@ -20,6 +20,7 @@ from tallymill.operators.ordered import (
     with_overall_totals,
 )
 from tallymill.operators.trades.id_sets import id_sets, trade_counts, unseen
+from tallymill.operators.trades.ticks import without_copies
 from tests.samples import Tick, frame
 from tests.support import assert_same_rows, rows_of
 
@@ -104,6 +105,14 @@ def test_id_sets_tell_apart_neighbours_negative_ids_and_the_ends_of_the_range(sp
     assert_same_rows(unseen(ticks, seen.union(seen)).select("pair", "trade_id"), expected * 2)
 
 
+@pytest.mark.parametrize("partitions", [1, 5])
+def test_copies_with_nulls_are_dropped_however_far_apart_they_lie(spark, partitions):
+    trades = [Tick(pair, 7 * n, None if n % 3 else 1.0) for pair in "AB" for n in range(-2000, 2000)]
+    ticks = frame(spark, trades * 3).repartition(partitions)
+    once = without_copies(ticks, "price").select("pair", "trade_id", "price")
+    assert_same_rows(once, [trade[:3] for trade in trades])
+
+
 def test_forest_roots_of_a_long_chain(spark):
     parents = spark.range(1, 40).selectExpr("id AS node", "id - 1 AS parent")
     assert_same_rows(forest_roots(parents), [(node, 0) for node in range(1, 40)])

@@ -6,7 +6,10 @@ import pytest
 
 from tallymill.cli import main
 from tallymill.commands import COMMANDS
+from tallymill.plans.ticks import REFRESH_CANDLES_SQL
+from tallymill.sources.tables import read_table
 from tests.samples import NEW_YEAR, packed, zipped
+from tests.support import assert_matches_sql, rows_of
 
 
 @pytest.fixture
@@ -36,6 +39,27 @@ def test_catch_up_and_build_candles(spark, run, tmp_path):
     assert run("current", tmp_path / "candles_1h") == written
 
 
+def test_bad_input_is_refused_in_one_line(run, tmp_path, capsys):
+    with pytest.raises(SystemExit, match="2"):
+        run("total", tmp_path / "absent.bin")
+    assert capsys.readouterr().err.endswith("absent.bin is missing\n")
+
+
+def test_trades_are_stored_and_a_delivery_is_merged(spark, run, awkward_tables, tmp_path):
+    run("start-trades", f"{awkward_tables}/trade_ticks.parquet", "--interval", "5m", "--output", tmp_path)
+    run("merge-trades", f"{awkward_tables}/tick_updates.parquet", "--output", tmp_path)
+    candles = read_table(spark, tmp_path / "candles").drop("trade_date")
+    assert_matches_sql(candles, REFRESH_CANDLES_SQL, awkward_tables)
+
+
+def test_articles_are_stored_and_revisions_are_merged(spark, run, awkward_tables, tmp_path):
+    (tmp_path / "dump.txt").write_text("u1\tname\treplaced\nu9\tname\tkept\n")
+    run("start-articles", tmp_path / "dump.txt", "--shards", 3, "--output", tmp_path / "store")
+    run("merge-articles", f"{awkward_tables}/corpus_revisions.parquet", "--output", tmp_path / "store")
+    counted = rows_of(read_table(spark, tmp_path / "store/word_counts"))
+    assert {word for word, *_ in counted} == {"kept", "second", "version", "brand", "new"}
+
+
 def test_report(run, tmp_path):
     (tmp_path / "dump.txt").write_text("url\tname\tthe longest the\n")
     assert "|longest|longest|7.0|" in run("report", tmp_path / "dump.txt").replace(" ", "")
