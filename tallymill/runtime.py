@@ -1,5 +1,6 @@
 """What the library needs from the Spark session: shared storage, parallelism and size limits."""
 
+import statistics
 import tempfile
 import uuid
 from pathlib import Path
@@ -21,6 +22,8 @@ BATCH_BYTES = "spark.tallymill.batchBytes"
 
 _DEFAULTS = {BLOCK_ROWS: 2_000_000, BROADCAST_BYTES: 64 * MEBIBYTE, BATCH_BYTES: 1 << 40}
 _SPLIT_BYTES = 128 * MEBIBYTE
+# An input's size is estimated from this many of its files.
+_MEASURED_FILES = 32
 
 
 def setting(spark: SparkSession, name: str) -> int:
@@ -66,14 +69,15 @@ def no_rows(spark: SparkSession, schema: str) -> DataFrame:
     return spark.range(0).select(*nulls).limit(0)
 
 
-def spread(rows: DataFrame) -> DataFrame:
-    """Deal the rows of a few small files out to all cores, ahead of costly per-row work.
+def spread(rows: DataFrame, uneven: bool = False) -> DataFrame:
+    """Deal the rows of a small input out to all cores, ahead of costly per-row work.
 
-    Such a file may be a single row group, which one task would have to work through alone.
-    Larger inputs already have enough splits and are returned without a shuffle.
+    That helps if it has fewer files than there are cores, as a file may be a single row group, or
+    if its rows are very ``uneven``. Larger inputs have enough splits, and are not shuffled.
     """
     tasks = cores(rows.sparkSession)
     paths = [] if rows.isStreaming else rows.inputFiles()
-    if 0 < len(paths) < tasks and sum(file_size(path) or 0 for path in paths) < tasks * _SPLIT_BYTES:
-        return rows.repartition(tasks)
-    return rows
+    if not paths or (len(paths) >= tasks and not uneven):
+        return rows
+    byte_count = len(paths) * statistics.fmean(file_size(path) or 0 for path in paths[:_MEASURED_FILES])
+    return rows.repartition(tasks) if byte_count < tasks * _SPLIT_BYTES else rows

@@ -151,7 +151,7 @@ def _inline_blocks(files: DataFrame, block_bytes: int | None) -> DataFrame:
     block_bytes = block_bytes or _SMALLEST_BLOCK
     content = F.substring("content", F.col("offset").cast("int") + 1, block_bytes)
     blocks = _with_offsets(files, block_bytes).select("file_name", "offset", content.alias("content"))
-    return spread(blocks)
+    return spread(blocks, uneven=True)
 
 
 def _stored_blocks(files: DataFrame, block_bytes: int | None) -> DataFrame:

@@ -45,7 +45,7 @@ def duckdb_over(folder: str) -> duckdb.DuckDBPyConnection:
     """A database in this process, with a view for each of a folder's tables."""
     connection = duckdb.connect()
     for path in Path(folder).glob("*.parquet"):
-        connection.read_parquet(str(path)).create_view(path.stem)
+        connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(path.stem)
     return connection
 
 
