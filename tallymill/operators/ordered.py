@@ -19,7 +19,7 @@ from functools import reduce
 from typing import Self
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tallymill.operators.joins import join_null_safe
@@ -203,10 +203,10 @@ def split_groups(rows: DataFrame, by: Sequence[str], order: Sequence[str]) -> Or
     )
 
 
-def has_oversized_group(rows: DataFrame, by: Sequence[str]) -> bool:
-    """Whether some group may be too large for a plain window. Takes one pass over the keys."""
-    _, block_rows = _measure(rows, by)
-    return block_rows is not None
+def largest_whole_group(spark: SparkSession, row_count: int) -> int:
+    """The most rows that one group of such an input may have and still go through a plain window."""
+    fair_share = row_count // max(cores(spark), _FEWEST_TASKS)
+    return min(setting(spark, BLOCK_ROWS), max(fair_share, _FEWEST_BLOCK_ROWS))
 
 
 def with_overall_totals(
@@ -244,13 +244,9 @@ def _measure(rows: DataFrame, by: Sequence[str]) -> tuple[int, int | None]:
     """The number of rows, and the size of the blocks to cut; None if every group fits one task."""
     lots = rows.groupBy(F.pmod(F.xxhash64(*by), F.lit(_LOTS))).count()
     row_count, largest = lots.agg(F.sum("count"), F.max("count")).first()
-    if not row_count:
-        return 0, None
-    limit = setting(rows.sparkSession, BLOCK_ROWS)
-    fair_share = row_count // max(cores(rows.sparkSession), _FEWEST_TASKS)
-    if largest <= min(limit, max(fair_share, _FEWEST_BLOCK_ROWS)):
-        return row_count, None
-    wanted = min(limit, max(fair_share // _BLOCKS_PER_TASK, _FEWEST_BLOCK_ROWS))
+    if not row_count or largest <= largest_whole_group(rows.sparkSession, row_count):
+        return row_count or 0, None
+    wanted = largest_whole_group(rows.sparkSession, row_count // _BLOCKS_PER_TASK)
     return row_count, max(wanted, math.ceil(row_count / _MOST_CUTS))
 
 

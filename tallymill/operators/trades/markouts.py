@@ -1,9 +1,9 @@
 """Where the price stands some time after each trade.
 
 This is an as-of join of the trades with themselves, done in one ordered pass, so that no trade
-is ever paired with a range of others. If each day of a pair fits one task, the trades simply
-look ahead. Otherwise every trade sends a probe to each of its horizons, which costs more rows
-but lets the pass be cut anywhere.
+is ever paired with a range of others. If each day of a pair fits one task, its trades simply
+look ahead. The trades of a busier pair send a probe to each of their horizons, which costs more
+rows but lets the pass be cut anywhere.
 """
 
 from collections.abc import Sequence
@@ -12,10 +12,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallymill.functions.times import DAY, SECOND, bucket_number
-from tallymill.functions.trades import trade_type
-from tallymill.operators.joins import attach
-from tallymill.operators.ordered import has_oversized_group, last_known, split_groups
+from tallymill.functions.trades import total, trade_type
+from tallymill.operators.joins import attach, broadcast_if_small
+from tallymill.operators.ordered import largest_whole_group, last_known, split_groups
 from tallymill.operators.trades.ticks import TRADE_ORDER, priced
+from tallymill.runtime import materialize
+
+_ANSWER = ["pair", "is_buyer_maker", "price", "horizon_seconds", "due", "later_price"]
 
 
 def markouts(ticks: DataFrame, horizons: Sequence[int] = (1, 60, 3600)) -> DataFrame:
@@ -27,13 +30,18 @@ def markouts(ticks: DataFrame, horizons: Sequence[int] = (1, 60, 3600)) -> DataF
     if not horizons or horizons[0] <= 0:
         raise ValueError("Give one or more positive horizons")
     used = priced(ticks).select("pair", *TRADE_ORDER, "price", "is_buyer_maker")
-    days = _overlapping_days(used, horizons[-1] * SECOND)
-    too_busy = has_oversized_group(days, ["pair", "day"])
-    answered = _probe(used, horizons) if too_busy else _look_ahead(days, horizons)
+    pairs = materialize(_pair_summaries(used))
+    row_count, busiest_day = pairs.agg(total("rows"), F.max("busiest_day")).first()
+    limit = largest_whole_group(ticks.sparkSession, row_count)
+    if row_count and busiest_day > limit:
+        busy = broadcast_if_small(pairs.filter(F.col("busiest_day") > limit).select("pair"))
+        calm = _look_ahead(used.join(busy, "pair", "left_anti"), horizons)
+        answered = calm.unionByName(_probe(used.join(busy, "pair", "left_semi"), horizons))
+    else:
+        answered = _look_ahead(used, horizons)
 
-    ends = used.groupBy("pair").agg(F.max("timestamp").alias("last_time"), F.count("*").alias("rows"))
     return (
-        attach(answered, ends, ["pair"], "rows")
+        attach(answered, pairs, ["pair"], "rows")
         .filter(F.col("due") <= F.col("last_time"))
         .groupBy("pair", trade_type().alias("trade_type"), "horizon_seconds")
         .agg(
@@ -45,6 +53,15 @@ def markouts(ticks: DataFrame, horizons: Sequence[int] = (1, 60, 3600)) -> DataF
     )
 
 
+def _pair_summaries(ticks: DataFrame) -> DataFrame:
+    days = ticks.groupBy("pair", bucket_number("timestamp", DAY)).agg(
+        F.max("timestamp").alias("last_time"), F.count("*").alias("rows")
+    )
+    return days.groupBy("pair").agg(
+        F.max("last_time").alias("last_time"), F.sum("rows").alias("rows"), F.max("rows").alias("busiest_day")
+    )
+
+
 def _overlapping_days(ticks: DataFrame, reach: int) -> DataFrame:
     """Every tick under its own ``day``, and under the earlier days whose trades can look ahead to it."""
     time = F.col("timestamp")
@@ -52,11 +69,11 @@ def _overlapping_days(ticks: DataFrame, reach: int) -> DataFrame:
     return ticks.withColumn("day", F.explode(days))
 
 
-def _look_ahead(days: DataFrame, horizons: Sequence[int]) -> DataFrame:
+def _look_ahead(ticks: DataFrame, horizons: Sequence[int]) -> DataFrame:
     """Frames that start with the day only ever grow, so Spark works them out in linear time."""
     day = Window.partitionBy("pair", "day")
     in_order = day.orderBy(*TRADE_ORDER)
-    numbered = days.withColumns(
+    numbered = _overlapping_days(ticks, max(horizons) * SECOND).withColumns(
         {"number": F.row_number().over(in_order), "earlier_id": F.lag("trade_id").over(in_order)}
     )
 
@@ -71,6 +88,7 @@ def _look_ahead(days: DataFrame, horizons: Sequence[int]) -> DataFrame:
         .filter((F.col("day") == bucket_number("timestamp", DAY)) & ~is_copy)
         .select("*", F.inline_outer("answers"))
         .withColumn("due", _due())
+        .select(_ANSWER)
     )
 
 
@@ -83,7 +101,7 @@ def _probe(ticks: DataFrame, horizons: Sequence[int]) -> DataFrame:
         .with_running(later_price=last_known(F.when(horizon == 0, F.col("price"))))
         .without_copies()
     )
-    return answered.rows.filter(horizon > 0)
+    return answered.rows.filter(horizon > 0).select(_ANSWER)
 
 
 def _due() -> Column:
