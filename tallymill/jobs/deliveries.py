@@ -2,7 +2,8 @@
 
 Every stored trade remembers the message that it came from, and only a newer message replaces
 it. So deliveries can be applied in any order and any number of times. A delivery rewrites only
-the days that may hold its trades, with one shuffle. Trades with new ids are simply appended.
+the days that may hold its trades, and only a large one shuffles them, once. A delivery of nothing
+but new ids is simply appended.
 """
 
 import datetime as dt
@@ -13,14 +14,13 @@ from pyspark.sql import functions as F
 from tallymill.functions.times import DAY, MILLISECOND, bucket_number, interval_micros, utc_date, utc_time
 from tallymill.jobs.id_ranges import STRETCH_KEY, record_ids, with_stretch
 from tallymill.operators.joins import fits_broadcast
-from tallymill.operators.ordered import split_groups
 from tallymill.operators.ranking import latest_per_key
 from tallymill.operators.trades.candles import CANDLE_VALUES, candles
-from tallymill.operators.trades.id_sets import among, id_sets
-from tallymill.operators.trades.ticks import MESSAGE_ORDER, TRADE_KEY, TRADE_VALUES
+from tallymill.operators.trades.id_sets import among, id_sets, unseen
+from tallymill.operators.trades.ticks import MESSAGE_ORDER, TRADE_KEY, TRADE_VALUES, bundled, unbundled
 from tallymill.runtime import materialize
 from tallymill.sources.store import Store, Table, partitions_of
-from tallymill.sources.ticks import TICK_COLUMNS, UPDATE_SCHEMA
+from tallymill.sources.ticks import TICK_COLUMNS, TRADE_FIELDS, UPDATE_SCHEMA
 
 # What a trade's newest message did: the ``delivery`` that brought it, counted from 1, whether it
 # ``inserted`` the trade, ``updated`` it or left it ``unchanged``, and the trade's time before.
@@ -43,9 +43,9 @@ _DELIVERIES = "deliveries"
 def start_store(ticks: DataFrame, folder: str, candle_interval: str | None = None) -> None:
     """Replace a store's content with one row per trade and, if an interval is given, their candles."""
     milliseconds = interval_micros(candle_interval) // MILLISECOND if candle_interval else 0
-    # One shuffle drops the copies and lays the trades out by day, pair and id.
-    dated = ticks.select(*TICK_COLUMNS, utc_date("timestamp").alias("trade_date"))
-    trades = split_groups(dated, ["trade_date"], TRADE_KEY).without_copies().rows
+    dated = ticks.withColumn("trade_date", utc_date("timestamp"))
+    by_day = bundled(dated, list(TRADE_FIELDS), ["trade_date"]).hint("rebalance", "trade_date")
+    trades = unbundled(by_day.sortWithinPartitions("trade_date", "pair", "id_word"))
     history = {
         "update_id": F.lit(None).cast("bigint"),
         "received_at": F.lit(None).cast("timestamp_ntz"),
@@ -78,9 +78,10 @@ def merge_delivery(updates: DataFrame, store: Store) -> None:
         {"delivery": F.lit(number), "trade_date": utc_date("timestamp")}
     )
     days = record_ids(messages, store)
+    involved, bystanders = _split_stored(store, days, messages)
     newest = latest_per_key(messages, TRADE_KEY, MESSAGE_ORDER)
-    versions = store.read(TRADES, days).unionByName(newest, allowMissingColumns=True)
-    merged = store.replace(TRADES, _current_versions(versions, is_delivered), days, clustered=True)
+    current = _current_versions(involved.unionByName(newest, allowMissingColumns=True), is_delivered)
+    merged = store.replace(TRADES, current.unionByName(bystanders), days, clustered=True)
     store.set_mark(_DELIVERIES, number)
     if milliseconds := store.mark(_CANDLE_MILLISECONDS):
         _refresh_candles(merged.filter(is_delivered), store, f"{milliseconds}ms")
@@ -96,6 +97,14 @@ def current_candles(spark: SparkSession, folder: str) -> DataFrame:
     return Store(spark, folder).read(CANDLES)
 
 
+def _split_stored(store: Store, days: list[dt.date], messages: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """These days' trades that must be compared with the messages, and those that can be copied unshuffled."""
+    stored, named = store.read(TRADES, days), id_sets(messages, ["pair"])
+    if days and fits_broadcast(named):
+        return materialize(among(stored, F.broadcast(named))), unseen(stored, F.broadcast(named))
+    return stored, store.read(TRADES, [])
+
+
 def _current_versions(versions: DataFrame, is_delivered: Column) -> DataFrame:
     """Of a trade's stored and its delivered version the newer one, or the stored one if they are the same.
 
@@ -116,9 +125,10 @@ def _current_versions(versions: DataFrame, is_delivered: Column) -> DataFrame:
         "outcome": F.when(old.isNull(), "inserted").when(is_unchanged, "unchanged").otherwise("updated"),
         "old_time": old["timestamp"],
     }
-    return compared.filter(~F.col("next_id").eqNullSafe(F.col("trade_id"))).withColumns(
+    current = compared.filter(~F.col("next_id").eqNullSafe(F.col("trade_id"))).withColumns(
         {name: F.when(is_delivered, value).otherwise(F.col(name)) for name, value in history.items()}
     )
+    return current.select(versions.columns)
 
 
 def _refresh_candles(changes: DataFrame, store: Store, interval: str) -> None:

@@ -1,5 +1,6 @@
 """Selecting, labelling and ordering ticks."""
 
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -37,14 +38,23 @@ def priced(ticks: DataFrame) -> DataFrame:
 
 
 def without_copies(ticks: DataFrame, *columns: str) -> DataFrame:
-    """Each trade once, with its pair, id, ``id_word`` and time, and the given columns.
+    """Each trade once, with its pair, id, ``id_word`` and time, and the given columns."""
+    return unbundled(bundled(ticks, [*TRADE_ORDER, *columns]))
 
-    The up to 64 trades of a word are shuffled as one row. That is twice as fast as ``distinct``, and
-    keeps neighbours in time together for whatever is summed next.
+
+def bundled(ticks: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
+    """Some columns of each trade once, as an array of up to 64 ``trades`` per pair and ``id_word``.
+
+    Shuffling bundles is twice as fast as ``distinct``, and keeps neighbours in time together for
+    whatever is summed next.
     """
-    words = with_id_word(ticks).groupBy("id_word", "pair")
-    packed = words.agg(F.collect_set(F.struct(*TRADE_ORDER, *columns)).alias("trades"))
-    return packed.select("pair", "id_word", F.inline_outer("trades"))
+    words = with_id_word(ticks).groupBy("id_word", "pair", *by)
+    return words.agg(F.collect_set(F.struct(*columns)).alias("trades"))
+
+
+def unbundled(bundles: DataFrame) -> DataFrame:
+    """One row for each trade of ``bundled``."""
+    return bundles.select("*", F.inline_outer("trades")).drop("trades")
 
 
 def in_trade_order(ticks: DataFrame, *columns: str) -> OrderedGroups:
