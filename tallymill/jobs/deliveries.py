@@ -125,7 +125,7 @@ def _current_versions(versions: DataFrame, is_delivered: Column) -> DataFrame:
         "outcome": F.when(old.isNull(), "inserted").when(is_unchanged, "unchanged").otherwise("updated"),
         "old_time": old["timestamp"],
     }
-    current = compared.filter(~F.col("next_id").eqNullSafe(F.col("trade_id"))).withColumns(
+    current = compared.filter("(next_id = trade_id) IS NOT TRUE").withColumns(
         {name: F.when(is_delivered, value).otherwise(F.col(name)) for name, value in history.items()}
     )
     return current.select(versions.columns)

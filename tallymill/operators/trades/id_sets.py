@@ -50,7 +50,7 @@ def unseen(ticks: DataFrame, seen: DataFrame, column: str = "trade_id") -> DataF
     """The ticks whose pair and id are in none of the id sets of ``seen``."""
     known = seen.groupBy(_WORD_KEY).agg(F.bit_or("id_bits").alias("id_bits"))
     looked_up = with_id_word(ticks, column).join(known, _WORD_KEY, "left")
-    is_new = F.coalesce("id_bits", F.lit(0)).bitwiseAND(_id_bit(column)) == 0
+    is_new = F.coalesce(F.col("id_bits").bitwiseAND(_id_bit(column)), F.lit(0)) == 0
     return looked_up.filter(is_new).select(ticks.columns)
 
 

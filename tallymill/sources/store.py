@@ -15,11 +15,13 @@ from tallymill.sources.tables import read_parquet, write_parquet
 
 # A partition that appends have scattered over more folders than this is rewritten as one.
 _MOST_FOLDERS = 32
+# How Spark writes a null in a partition's folder name.
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
 @dataclass(frozen=True)
 class Table:
-    """A stored table. The partition column is never null and has few values: days or hash buckets."""
+    """A stored table. The partition column has few values: days or hash buckets."""
 
     name: str
     schema: str
@@ -114,7 +116,7 @@ class Store:
         folders = [name for name in self._edition.folders if name.startswith(f"{table.name}/")]
         if partitions is None:
             return folders
-        wanted = set(map(str, partitions))
+        wanted = {_NULL_PARTITION if value is None else str(value) for value in partitions}
         return [name for name in folders if _partition_value(name) in wanted]
 
     def _gather_scattered(self, table: Table) -> None:
@@ -129,7 +131,7 @@ class Store:
 
 
 def partitions_of(rows: DataFrame, column: str) -> list:
-    """The different values of a partition column."""
+    """The different values of a partition column, which are few enough to collect."""
     return [value for (value,) in rows.select(column).distinct().collect()]
 
 

@@ -1,4 +1,7 @@
-"""Tables kept from a stream of ticks that may arrive in any order and however late."""
+"""Tables kept from a stream of ticks that may arrive in any order and however late.
+
+Ticks without a time belong to no bucket or burst, and are left out.
+"""
 
 import datetime as dt
 
@@ -53,7 +56,7 @@ def keep_candles(ticks: DataFrame, folder: str, interval: str, every: str | None
         _merge_candles(new_trades, interval, store, CANDLES, days)
         store.append(COUNTED_IDS, id_sets(batch, _PAIR_DAY))
 
-    return feed_store(ticks.withColumn("day", day), folder, apply_batch, every)
+    return feed_store(_timed(ticks).withColumn("day", day), folder, apply_batch, every)
 
 
 def keep_day_ticker(ticks: DataFrame, folder: str, every: str | None = None) -> StreamingQuery:
@@ -70,7 +73,7 @@ def keep_day_ticker(ticks: DataFrame, folder: str, every: str | None = None) ->
         windows = rolling_candles(hours, "1h", 24).withColumn("day", F.to_date("window_end"))
         store.replace(DAY_TICKER, windows.filter(F.col("day").isin(ending_days)), ending_days)
 
-    return feed_store(ticks.withColumn("day", utc_date("timestamp")), folder, apply_batch, every)
+    return feed_store(_timed(ticks).withColumn("day", utc_date("timestamp")), folder, apply_batch, every)
 
 
 def keep_bursts(ticks: DataFrame, folder: str, pause: str, every: str | None = None) -> StreamingQuery:
@@ -82,7 +85,11 @@ def keep_bursts(ticks: DataFrame, folder: str, pause: str, every: str | None = N
         pieces = store.read(BURSTS, days).drop("day").unionByName(burst_pieces(batch, pause))
         store.replace(BURSTS, join_bursts(pieces, pause).withColumn("day", F.to_date("end_time")), days)
 
-    return feed_store(ticks, folder, apply_batch, every)
+    return feed_store(_timed(ticks), folder, apply_batch, every)
+
+
+def _timed(ticks: DataFrame) -> DataFrame:
+    return ticks.filter(F.isnotnull("timestamp"))
 
 
 def _merge_candles(ticks: DataFrame, interval: str, store: Store, table: Table, days: list[dt.date]) -> None:

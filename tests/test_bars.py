@@ -182,6 +182,17 @@ def test_a_delivery_of_new_trades_rewrites_nothing(spark, tmp_path):
     assert_same_rows(history, [(1, 0, "unchanged"), (2, 1, "inserted")])
 
 
+@pytest.mark.parametrize("is_small", [True, False])
+def test_a_merge_keeps_trades_without_id_and_mends_those_without_time(spark, tmp_path, monkeypatch, is_small):
+    monkeypatch.setattr(deliveries, "fits_broadcast", lambda _: is_small)
+    others = [Tick(trade_id=None), Tick(trade_id=None, price=5.0), Tick(trade_id=2)]
+    deliveries.start_store(frame(spark, [Tick(timestamp=None), *others]), tmp_path, "1m")
+    messages = [update(Tick(trade_id=number), number, NEW_YEAR) for number in (1, 2)]
+    deliveries.apply_delivery(frame(spark, messages, UPDATE_SCHEMA), tmp_path)
+    assert_same_rows(deliveries.current_trades(spark, tmp_path).select(TICK_COLUMNS), [Tick(), *others])
+    assert rows_of(deliveries.current_candles(spark, tmp_path).select("num_trades")) == [(4,)]
+
+
 def range_bars_one_by_one(ticks, ratio):
     trades = sorted({(tick.pair, tick.timestamp, tick.trade_id, tick.price) for tick in ticks if tick.price})
     for pair, own in itertools.groupby(trades, key=lambda trade: trade[0]):

@@ -50,6 +50,19 @@ def test_candles_take_late_trades_and_ignore_resent_ones(stream):
     )
 
 
+@pytest.mark.parametrize(
+    ("job", "arguments", "table", "row_count"),
+    [
+        (ticks.keep_candles, ["1m"], ticks.CANDLES, 1),
+        (ticks.keep_day_ticker, [], ticks.DAY_TICKER, 24),
+        (ticks.keep_bursts, ["10s"], ticks.BURSTS, 1),
+    ],
+)
+def test_a_tick_without_a_time_does_not_stop_a_stream(stream, job, arguments, table, row_count):
+    store = stream(TICK_SCHEMA, job, *arguments)(Tick(), Tick(trade_id=2, timestamp=None))
+    assert rows_of(store.read(table).select("num_trades")) == [(1,)] * row_count
+
+
 def test_a_stream_cannot_resume_at_another_interval(stream):
     stream(TICK_SCHEMA, ticks.keep_candles, "1m")(Tick())
     with pytest.raises(StreamingQueryException, match="not of the interval '5m'"):
