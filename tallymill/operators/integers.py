@@ -16,7 +16,7 @@ from tallymill.operators.sketches import (
     quantile_sketch,
     sketched_quantiles,
 )
-from tallymill.sources.packed import RECORD_BYTES, Block, map_blocks, task_count
+from tallymill.sources.packed import RECORD_BYTES, measure_blocks, task_count
 
 _RANGE_SHIFT = 20
 _TARGET = pa.schema(
@@ -107,28 +107,13 @@ def _percentile_targets(histogram: dict[int, int]) -> pa.Table:
 
 
 def _files_and_blocks(files: DataFrame, block_bytes: int | None) -> DataFrame:
-    described = files.select("file_name", "status", "byte_count")
-    return described.unionByName(_block_totals(files, block_bytes), allowMissingColumns=True)
-
-
-def _block_totals(files: DataFrame, block_bytes: int | None) -> DataFrame:
-    """Count, sum and extremes of each block of the valid files, without a row for each value."""
-
-    def as_totals(blocks: list[Block]) -> pa.RecordBatch:
-        names, _, packed = zip(*blocks)
-        native = [values.astype(np.uint32) for values in packed]
-        return pa.record_batch(
-            {
-                "file_name": names,
-                "value_count": [len(values) for values in native],
-                "total_sum": [int(values.sum(dtype=np.int64)) for values in native],
-                "min_value": [int(values.min()) for values in native],
-                "max_value": [int(values.max()) for values in native],
-            }
-        )
-
-    schema = "file_name string, value_count bigint, total_sum bigint, min_value bigint, max_value bigint"
-    return map_blocks(files, as_totals, schema, block_bytes)
+    """A row for every file's status, and one for every block's totals. A block's sum fits 64 bits."""
+
+    def totals(values: np.ndarray) -> tuple:
+        return values.sum(dtype=np.int64), values.min(), values.max()
+
+    blocks = measure_blocks(files, totals, ["total_sum", "min_value", "max_value"], block_bytes)
+    return files.select("file_name", "status", "byte_count").unionByName(blocks, allowMissingColumns=True)
 
 
 def _totals() -> list[Column]:

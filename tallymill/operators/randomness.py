@@ -1,15 +1,17 @@
-"""Signs that packed files do not hold independent random values."""
+"""Signs that packed files do not hold independent random values.
+
+Each check takes a file list, reduces every block to a few numbers and merges these per file.
+"""
 
 import hashlib
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallymill.operators.joins import attach
 from tallymill.runtime import materialize
-from tallymill.sources.packed import Block, map_blocks
+from tallymill.sources.packed import RECORD_BYTES, measure_blocks
 
 # The uniformity test: equal bins, the fewest values that give each bin an expected count of
 # five, and the chi-square value that 15 degrees of freedom exceed once in a thousand.
@@ -22,31 +24,40 @@ DEVIATION_LIMIT = 3.291
 _BIN_SHIFT = 28
 
 
-def uniformity_check(records: DataFrame) -> DataFrame:
-    """Each file's histogram and chi-square statistic, and whether it is too uneven to be random."""
-    bins = records.groupBy("file_name", F.shiftright("value", _BIN_SHIFT).alias("bin")).count()
-    counts = [F.sum(F.when(F.col("bin") == number, F.col("count")).otherwise(0)) for number in range(BINS)]
-    files = bins.groupBy("file_name").agg(
-        F.sum("count").alias("value_count"), F.array(counts).alias("bin_counts")
+def uniformity_check(files: DataFrame, block_bytes: int | None = None) -> DataFrame:
+    """Each valid file's histogram and chi-square statistic, and whether it is too uneven to be random."""
+
+    def histogram(values: np.ndarray) -> np.ndarray:
+        return np.bincount(values >> _BIN_SHIFT, minlength=BINS)
+
+    bins = [f"bin_{number}" for number in range(BINS)]
+    blocks = measure_blocks(files, histogram, bins, block_bytes)
+    counted = blocks.groupBy("file_name").agg(
+        F.sum("value_count").alias("value_count"), F.array(*map(F.sum, bins)).alias("bin_counts")
     )
     expected = F.col("value_count") / BINS
     squares = F.aggregate("bin_counts", F.lit(0.0), lambda total, count: total + (count - expected) ** 2)
     suspect = F.when(F.col("value_count") >= FEWEST_TESTED_VALUES, F.col("chi_square") > CHI_SQUARE_LIMIT)
-    return files.withColumn("chi_square", squares / expected).withColumn("suspect", suspect)
+    return counted.withColumn("chi_square", squares / expected).withColumn("suspect", suspect)
 
 
-def bit_usage(records: DataFrame) -> DataFrame:
-    """For each file, how many of the 32 bits ever change, and how many zeros end it.
+def bit_usage(files: DataFrame, block_bytes: int | None = None) -> DataFrame:
+    """For each valid file, how many of the 32 bits ever change, and how many zeros end it.
 
     These show the two usual reasons for a failed uniformity check: a generator with too few
     bits, and a file that was made at full length but not written to its end.
     """
-    changing = F.bit_or("value").bitwiseXOR(F.bit_and("value"))
-    written = F.coalesce(F.max(F.when(F.col("value") != 0, F.col("pos") + 1)), F.lit(0))
-    return records.groupBy("file_name").agg(
-        F.count("*").alias("value_count"),
-        F.bit_count(changing).alias("changing_bits"),
-        (F.count("*") - written).alias("trailing_zeros"),
+
+    def bits(values: np.ndarray) -> tuple:
+        ever, always = np.bitwise_or.reduce(values), np.bitwise_and.reduce(values)
+        return ever, always, len(values) - (values[::-1] != 0).argmax()
+
+    blocks = measure_blocks(files, bits, ["ever", "always", "written"], block_bytes)
+    written = F.max(F.when(F.col("ever") != 0, F.col("first_pos") + F.col("written")).otherwise(0))
+    return blocks.groupBy("file_name").agg(
+        F.sum("value_count").alias("value_count"),
+        F.bit_count(F.bit_or("ever").bitwiseXOR(F.bit_and("always"))).alias("changing_bits"),
+        (F.sum("value_count") - written).alias("trailing_zeros"),
     )
 
 
@@ -56,69 +67,45 @@ def order_check(files: DataFrame, block_bytes: int | None = None) -> DataFrame:
     Values can be uniform and still not independent. ``deviation`` is the surplus of rises in
     standard deviations of a random order, and ``suspect`` is null for files too short to test.
     """
-    earlier = F.lag("last").over(Window.partitionBy("file_name").orderBy("first_pos"))
-    blocks = _block_steps(files, block_bytes).withColumn("seam", F.col("first") - earlier)
-    steps = blocks.groupBy("file_name").agg(
+
+    def steps(values: np.ndarray) -> tuple:
+        earlier, later = values[:-1], values[1:]
+        return values[0], values[-1], np.count_nonzero(later > earlier), np.count_nonzero(later < earlier)
+
+    blocks = measure_blocks(files, steps, ["first", "last", "rises", "falls"], block_bytes)
+    seam = F.col("first") - F.lag("last").over(Window.partitionBy("file_name").orderBy("first_pos"))
+    joined = blocks.withColumn("seam", seam)
+    counted = joined.groupBy("file_name").agg(
         F.sum("value_count").alias("value_count"),
         (F.sum("rises") + F.count_if(F.col("seam") > 0)).alias("rises"),
         (F.sum("falls") + F.count_if(F.col("seam") < 0)).alias("falls"),
     )
     deviation = (F.col("rises") - F.col("falls")) / F.sqrt((F.col("value_count") + 1) / 3)
     suspect = F.when(F.col("value_count") >= FEWEST_TESTED_VALUES, F.abs(deviation) > DEVIATION_LIMIT)
-    return steps.withColumns({"deviation": deviation, "suspect": suspect})
+    return counted.withColumns({"deviation": deviation, "suspect": suspect})
 
 
 def duplicate_files(files: DataFrame, block_bytes: int | None = None) -> DataFrame:
     """The valid files that have the content of another, whose smallest name is their ``original_name``.
 
-    A file's fingerprint joins the hashes of its blocks, so files of any size are compared
-    without moving their content.
+    A file's fingerprint of 128 bits joins the hashes and positions of its blocks, so files of any
+    size are compared without moving their content.
     """
-    fingerprint = ["byte_count", "low", "high"]
-    halves = (F.bit_xor(half).alias(half) for half in ("low", "high"))
-    blocks = _block_digests(files, block_bytes)
-    hashed = materialize(blocks.groupBy("file_name").agg(F.sum("byte_count").alias("byte_count"), *halves))
+
+    def digest(values: np.ndarray) -> np.ndarray:
+        return np.frombuffer(hashlib.blake2b(values, digest_size=16).digest(), np.int64)
+
+    halves = ["low", "high"]
+    blocks = measure_blocks(files, digest, halves, block_bytes)
+    hashed = materialize(
+        blocks.groupBy("file_name").agg(
+            (F.sum("value_count") * RECORD_BYTES).alias("byte_count"),
+            *(F.bit_xor(F.xxhash64(half, "first_pos")).alias(half) for half in halves),
+        )
+    )
+    fingerprint = ["byte_count", *halves]
     contents = hashed.groupBy(fingerprint).agg(
         F.min("file_name").alias("original_name"), F.count("*").alias("files")
     )
     copies = attach(hashed, contents.filter(F.col("files") > 1), fingerprint, "files")
     return copies.filter("file_name != original_name").select("file_name", "original_name", "byte_count")
-
-
-def _block_steps(files: DataFrame, block_bytes: int | None) -> DataFrame:
-    """The rises and falls within each block of the valid files, and the values at its ends."""
-
-    def as_steps(blocks: list[Block]) -> pa.RecordBatch:
-        names, positions, runs = zip(*blocks)
-        return pa.record_batch(
-            {
-                "file_name": names,
-                "first_pos": positions,
-                "value_count": [len(values) for values in runs],
-                "first": [int(values[0]) for values in runs],
-                "last": [int(values[-1]) for values in runs],
-                "rises": [np.count_nonzero(values[1:] > values[:-1]) for values in runs],
-                "falls": [np.count_nonzero(values[1:] < values[:-1]) for values in runs],
-            }
-        )
-
-    numbers = ("first_pos", "value_count", "first", "last", "rises", "falls")
-    schema = "file_name string, " + ", ".join(f"{name} bigint" for name in numbers)
-    return map_blocks(files, as_steps, schema, block_bytes)
-
-
-def _block_digests(files: DataFrame, block_bytes: int | None) -> DataFrame:
-    """A 128-bit hash of the content and position of each block of the valid files, in two halves."""
-
-    def as_digests(blocks: list[Block]) -> pa.RecordBatch:
-        digests = b"".join(
-            hashlib.blake2b(values, digest_size=16, salt=first_pos.to_bytes(8)).digest()
-            for _, first_pos, values in blocks
-        )
-        low, high = np.frombuffer(digests, "<i8").reshape(-1, 2).T
-        names = [name for name, _, _ in blocks]
-        sizes = [values.nbytes for _, _, values in blocks]
-        return pa.record_batch({"file_name": names, "byte_count": sizes, "low": low, "high": high})
-
-    schema = "file_name string, byte_count bigint, low bigint, high bigint"
-    return map_blocks(files, as_digests, schema, block_bytes)

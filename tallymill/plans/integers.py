@@ -93,7 +93,7 @@ COMPACT_PACKED_FILES_SQL = f"""
 
 def packed_uniformity_check(spark: SparkSession, folder: str) -> DataFrame:
     """Each packed file's histogram, and whether it is too uneven for random values."""
-    return randomness.uniformity_check(read_packed(_files(spark, folder)))
+    return randomness.uniformity_check(_files(spark, folder))
 
 
 PACKED_UNIFORMITY_CHECK_SQL = f"""
@@ -107,7 +107,7 @@ PACKED_UNIFORMITY_CHECK_SQL = f"""
 
 def packed_bit_usage(spark: SparkSession, folder: str) -> DataFrame:
     """How many bits change within each packed file, and how many zeros end it."""
-    return randomness.bit_usage(read_packed(_files(spark, folder)))
+    return randomness.bit_usage(_files(spark, folder))
 
 
 PACKED_BIT_USAGE_SQL = f"""

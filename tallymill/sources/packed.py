@@ -6,7 +6,7 @@ into blocks of whole records, so that many tasks share one large file.
 """
 
 import math
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -89,31 +89,29 @@ def read_runs(files: DataFrame, block_bytes: int | None = None) -> DataFrame:
         return pa.record_batch({"file_name": names, "first_pos": positions, "values": arrays})
 
     schema = "file_name string, first_pos bigint, values array<bigint>"
-    return map_blocks(files, as_arrays, schema, block_bytes)
+    return _map_blocks(files, as_arrays, schema, block_bytes)
 
 
-def map_blocks(
-    files: DataFrame, convert: Callable[[list[Block]], pa.RecordBatch], schema: str, block_bytes: int | None
+def measure_blocks(
+    files: DataFrame,
+    measure: Callable[[np.ndarray], Iterable[int]],
+    names: Sequence[str],
+    block_bytes: int | None = None,
 ) -> DataFrame:
-    """Pass the blocks of the valid files to ``convert``, about a mebibyte or one block at a time."""
+    """One row per block of the valid files, which is much cheaper than one per value.
 
-    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pending, pending_bytes = [], 0
-        for block in (row for batch in batches for row in batch.to_pylist()):
-            content = block["content"] if "content" in block else _read_block(block)
-            first_pos = block["offset"] // RECORD_BYTES
-            pending.append((block["file_name"], first_pos, np.frombuffer(content, RECORD)))
-            pending_bytes += len(content)
-            if pending_bytes >= MEBIBYTE:
-                yield convert(pending)
-                pending, pending_bytes = [], 0
-        if pending:
-            yield convert(pending)
+    It holds ``file_name``, ``first_pos``, ``value_count`` and, under ``names``, the integers that
+    ``measure`` gives for the block's values.
+    """
+    columns = ["first_pos", "value_count", *names]
 
-    if block_bytes is not None and (not 0 < block_bytes <= TASK_BYTES or block_bytes % RECORD_BYTES):
-        raise ValueError(f"A block must be a multiple of {RECORD_BYTES} bytes, up to {TASK_BYTES}")
-    cut = _inline_blocks if "content" in files.columns else _stored_blocks
-    return cut(files.filter(F.col("status") == "ok"), block_bytes).mapInArrow(decode, schema)
+    def as_figures(blocks: list[Block]) -> pa.RecordBatch:
+        rows = [(start, len(values), *measure(values.astype(np.uint32))) for _, start, values in blocks]
+        figures = dict(zip(columns, np.array(rows, np.int64).T))
+        return pa.record_batch({"file_name": [name for name, _, _ in blocks], **figures})
+
+    schema = ", ".join(["file_name string", *(f"{name} bigint" for name in columns)])
+    return _map_blocks(files, as_figures, schema, block_bytes)
 
 
 def task_count(spark: SparkSession, byte_count: int) -> int:
@@ -147,6 +145,30 @@ def _with_status(files: DataFrame) -> DataFrame:
     return files.withColumn("status", status)
 
 
+def _map_blocks(
+    files: DataFrame, convert: Callable[[list[Block]], pa.RecordBatch], schema: str, block_bytes: int | None
+) -> DataFrame:
+    """Pass the blocks of the valid files to ``convert``, about a mebibyte or one block at a time."""
+
+    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pending, pending_bytes = [], 0
+        for block in (row for batch in batches for row in batch.to_pylist()):
+            content = block["content"] if "content" in block else _read_block(block)
+            first_pos = block["offset"] // RECORD_BYTES
+            pending.append((block["file_name"], first_pos, np.frombuffer(content, RECORD)))
+            pending_bytes += len(content)
+            if pending_bytes >= MEBIBYTE:
+                yield convert(pending)
+                pending, pending_bytes = [], 0
+        if pending:
+            yield convert(pending)
+
+    if block_bytes is not None and (not 0 < block_bytes <= TASK_BYTES or block_bytes % RECORD_BYTES):
+        raise ValueError(f"A block must be a multiple of {RECORD_BYTES} bytes, up to {TASK_BYTES}")
+    cut = _inline_blocks if "content" in files.columns else _stored_blocks
+    return cut(files.filter(F.col("status") == "ok"), block_bytes).mapInArrow(decode, schema)
+
+
 def _inline_blocks(files: DataFrame, block_bytes: int | None) -> DataFrame:
     block_bytes = block_bytes or _SMALLEST_BLOCK
     content = F.substring("content", F.col("offset").cast("int") + 1, block_bytes)

@@ -15,7 +15,7 @@ from tallymill.operators.integers import (
     random_values,
     sorted_values,
 )
-from tallymill.operators.randomness import duplicate_files, order_check
+from tallymill.operators.randomness import bit_usage, duplicate_files, order_check, uniformity_check
 from tallymill.plans.integers import generate_packed_dataset
 from tallymill.sources import packed_writer
 from tallymill.sources.packed import inline_files, list_files, read_packed
@@ -136,6 +136,12 @@ def test_rises_and_falls_are_counted_across_blocks(spark, block_bytes):
     assert_same_rows(order_check(files, block_bytes), expected)
 
 
+@pytest.mark.parametrize("check", [uniformity_check, bit_usage])
+def test_checks_of_randomness_do_not_depend_on_the_blocks(spark, check):
+    files = inline_files(frame(spark, awkward_rows()["packed_files"], "file_name string, content binary"))
+    assert_same_rows(check(files, block_bytes=8), rows_of(check(files)))
+
+
 def test_every_compacted_file_can_be_cut_out_again(spark, tmp_path):
     originals = dict(awkward_rows()["packed_files"], long=packed(*range(150_000, 0, -1)))
     files = inline_files(frame(spark, list(originals.items()), "file_name string, content binary"))
