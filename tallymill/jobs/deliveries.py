@@ -12,13 +12,13 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallymill.functions.times import DAY, MILLISECOND, bucket_number, interval_micros, utc_date, utc_time
-from tallymill.jobs.id_ranges import STRETCH_KEY, record_ids, with_stretch
 from tallymill.operators.joins import fits_broadcast
 from tallymill.operators.ranking import latest_per_key
 from tallymill.operators.trades.candles import CANDLE_VALUES, candles
 from tallymill.operators.trades.id_sets import among, id_sets, unseen
 from tallymill.operators.trades.ticks import MESSAGE_ORDER, TRADE_KEY, TRADE_VALUES, bundled, unbundled
 from tallymill.runtime import materialize
+from tallymill.sources.id_ranges import STRETCH_KEY, record_ids, with_stretch
 from tallymill.sources.store import Store, Table, partitions_of
 from tallymill.sources.ticks import TICK_COLUMNS, TRADE_FIELDS, UPDATE_SCHEMA
 

@@ -29,7 +29,7 @@ def predict_sides(ticks: DataFrame, first_day: dt.date) -> DataFrame:
     is_past = (F.col("timestamp") < day_start(first_day)).alias("is_past")
     described = _situations(ticks).select("pair", "trade_id", "is_buyer_maker", is_past, *_SITUATION)
     trades = materialize(described)
-    seen = (
+    seen = materialize(
         trades.filter("is_past")
         .groupBy(_SITUATION)
         .agg(F.count("is_buyer_maker").alias("trades"), F.count_if("is_buyer_maker").alias("buyers"))

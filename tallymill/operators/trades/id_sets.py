@@ -46,12 +46,11 @@ def among(ticks: DataFrame, sets: DataFrame, column: str = "trade_id") -> DataFr
     return looked_up.filter(F.col("id_bits").bitwiseAND(_id_bit(column)) != 0).select(ticks.columns)
 
 
-def unseen(ticks: DataFrame, seen: DataFrame, column: str = "trade_id") -> DataFrame:
+def unseen(ticks: DataFrame, seen: DataFrame) -> DataFrame:
     """The ticks whose pair and id are in none of the id sets of ``seen``."""
     known = seen.groupBy(_WORD_KEY).agg(F.bit_or("id_bits").alias("id_bits"))
-    looked_up = with_id_word(ticks, column).join(known, _WORD_KEY, "left")
-    is_new = F.coalesce(F.col("id_bits").bitwiseAND(_id_bit(column)), F.lit(0)) == 0
-    return looked_up.filter(is_new).select(ticks.columns)
+    is_new = F.coalesce(F.col("id_bits").bitwiseAND(_id_bit("trade_id")), F.lit(0)) == 0
+    return with_id_word(ticks).join(known, _WORD_KEY, "left").filter(is_new).select(ticks.columns)
 
 
 def _id_bit(column: str) -> Column:

@@ -6,12 +6,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tallymill.functions.times import epoch_micros, interval_micros, utc_date
 from tallymill.jobs.deliveries import merge_delivery
-from tallymill.jobs.id_ranges import record_ids
 from tallymill.operators.ranking import top_per_group
 from tallymill.operators.trades.candles import merge_side_bars, side_bars
 from tallymill.operators.trades.id_sets import id_sets, unseen
 from tallymill.operators.trades.ticks import MESSAGE_ORDER, TRADE_KEY
 from tallymill.runtime import materialize
+from tallymill.sources.id_ranges import record_ids
 from tallymill.sources.store import Store, Table
 from tallymill.sources.ticks import UPDATE_SCHEMA
 from tallymill.streaming.runner import feed_store, require_same_interval
