@@ -1,21 +1,23 @@
 """Joins that broadcast only what has been measured, and stay balanced when one key holds many rows."""
 
+import math
 import operator
 from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
 from tallymill.runtime import BROADCAST_BYTES, materialize, setting
 
-# What a row costs in a broadcast hash table, apart from the bytes of its strings.
+# What a row costs in a broadcast hash table, apart from the contents of its strings and arrays.
 _ROW_OVERHEAD_BYTES = 48
 _FIELD_BYTES = 16
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
-    """Measure a table of plain columns against the broadcast limit. It should be cheap to read twice."""
+    """Measure a table against the broadcast limit. It should be cheap to read twice."""
     byte_count = rows.agg(F.sum(_row_bytes(rows))).first()[0] or 0
     return byte_count <= setting(rows.sparkSession, BROADCAST_BYTES)
 
@@ -33,17 +35,23 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
 
 
 def attach(
-    rows: DataFrame, facts: DataFrame, keys: Sequence[str], weight: str, how: str = "inner"
+    rows: DataFrame,
+    facts: DataFrame,
+    keys: Sequence[str],
+    weight: str,
+    how: str = "inner",
+    most_bytes: float = math.inf,
 ) -> DataFrame:
     """Add to every row the facts of its key, by an ``inner`` or ``left`` join.
 
-    ``facts`` has one row of plain columns per key; its ``weight`` column tells about how many
+    ``facts`` has one row per key; its ``weight`` column tells about how many
     rows the key has. The facts are measured, and broadcast if they fit the broadcast limit.
     Otherwise only the facts of the heaviest keys are broadcast, as many as the limit allows,
-    and the remaining rows, none of whose keys is hot, are joined by a shuffle.
+    and the remaining rows, none of whose keys is hot, are joined by a shuffle. ``most_bytes``
+    lowers the limit for this join.
     """
     facts = materialize(facts)
-    limit = setting(rows.sparkSession, BROADCAST_BYTES)
+    limit = min(setting(rows.sparkSession, BROADCAST_BYTES), most_bytes)
     row_bytes = _row_bytes(facts)
     total_bytes, total_weight = facts.agg(F.sum(row_bytes), F.sum(weight)).first()
     if (total_bytes or 0) <= limit:
@@ -57,5 +65,17 @@ def attach(
 
 
 def _row_bytes(rows: DataFrame) -> Column:
-    texts = (F.coalesce(F.octet_length(name), F.lit(0)) for name, kind in rows.dtypes if kind == "string")
-    return sum(texts, F.lit(_ROW_OVERHEAD_BYTES + _FIELD_BYTES * len(rows.columns)).cast("long"))
+    fields = (_value_bytes(F.col(field.name), field.dataType) for field in rows.schema)
+    return sum(fields, F.lit(_ROW_OVERHEAD_BYTES).cast("long"))
+
+
+def _value_bytes(value: Column, kind: DataType) -> Column:
+    fixed = F.lit(_FIELD_BYTES).cast("long")
+    if isinstance(kind, StringType | BinaryType):
+        return fixed + F.coalesce(F.octet_length(value), F.lit(0))
+    if isinstance(kind, StructType):
+        return sum((_value_bytes(value[field.name], field.dataType) for field in kind), F.lit(0))
+    if isinstance(kind, ArrayType):
+        filled = F.aggregate(value, fixed, lambda total, item: total + _value_bytes(item, kind.elementType))
+        return F.coalesce(filled, fixed)
+    return fixed

@@ -1,6 +1,5 @@
 """What the library needs from the Spark session: shared storage, parallelism and size limits."""
 
-import statistics
 import tempfile
 import uuid
 from pathlib import Path
@@ -9,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallymill.sources.files import file_size, qualify
+from tallymill.sources.files import qualify
 
 MEBIBYTE = 1 << 20
 
@@ -22,8 +21,6 @@ BATCH_BYTES = "spark.tallymill.batchBytes"
 
 _DEFAULTS = {BLOCK_ROWS: 2_000_000, BROADCAST_BYTES: 64 * MEBIBYTE, BATCH_BYTES: 1 << 40}
 _SPLIT_BYTES = 128 * MEBIBYTE
-# An input's size is estimated from this many of its files.
-_MEASURED_FILES = 32
 
 
 def setting(spark: SparkSession, name: str) -> int:
@@ -36,6 +33,11 @@ def cores(spark: SparkSession) -> int:
     return spark.sparkContext.defaultParallelism
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """Into how many partitions the session shuffles."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that ``spark.checkpoint.dir`` names, which outlives any executor.
 
@@ -79,5 +81,10 @@ def spread(rows: DataFrame, uneven: bool = False) -> DataFrame:
     paths = [] if rows.isStreaming else rows.inputFiles()
     if not paths or (len(paths) >= tasks and not uneven):
         return rows
-    byte_count = len(paths) * statistics.fmean(file_size(path) or 0 for path in paths[:_MEASURED_FILES])
-    return rows.repartition(tasks) if byte_count < tasks * _SPLIT_BYTES else rows
+    return rows.repartition(tasks) if _input_bytes(rows) < tasks * _SPLIT_BYTES else rows
+
+
+def _input_bytes(rows: DataFrame) -> int:
+    """The size of what a plan reads, from Spark's own listing, so that any store will do."""
+    leaves = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+    return sum(int(leaves.apply(index).stats().sizeInBytes()) for index in range(leaves.size()))
