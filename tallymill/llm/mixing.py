@@ -15,8 +15,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallymill.llm.texts import look_up, row_key, unused_name, with_finding, words_of
-from tallymill.operators.joins import join_null_safe
+from tallymill.llm.texts import row_key, unused_name, with_finding, words_of
+from tallymill.operators.joins import attach, join_null_safe
 from tallymill.operators.ordered import running_sum, split_groups, with_overall_totals
 from tallymill.runtime import materialize, spread
 
@@ -40,7 +40,7 @@ class Mix:
     def usage(self) -> DataFrame:
         """One row per input row: its size, its source's size and target, and the tokens ``taken`` from it."""
         used = self.uses.groupBy("key", "copy").agg(F.sort_array(F.collect_list("position")).alias("positions"))
-        rows = look_up(self.sizes, self.sources, ["source"], "row_count").join(used, ["key", "copy"], "left")
+        rows = attach(self.sizes, self.sources, ["source"], "row_count").join(used, ["key", "copy"], "left")
         positions = F.coalesce("positions", F.array())
         taken = (F.col("size") * F.size(positions)).alias("taken")
         return rows.select(
@@ -138,7 +138,7 @@ def _with_targets(sources: DataFrame, budget: float, max_epochs: int) -> DataFra
 
 def _queues(sizes: DataFrame, sources: DataFrame, budget: float, seed: int) -> DataFrame:
     """The uses that start before their source has met its target, with their virtual finish times."""
-    wanted = look_up(sizes.filter("size > 0"), sources.filter("target > 0"), ["source"], "row_count")
+    wanted = attach(sizes.filter("size > 0"), sources.filter("target > 0"), ["source"], "row_count")
     epochs = F.sequence(F.lit(1), F.ceil(F.col("target") / F.col("source_size")).cast("int"))
     uses = wanted.select(*sizes.columns, "target", F.explode(epochs).alias("epoch"))
     shuffled = materialize(uses.withColumn("draw", F.xxhash64(F.lit(seed), "key", "copy", "epoch")))

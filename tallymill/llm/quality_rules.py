@@ -14,7 +14,8 @@ from tallymill.llm.kernels.concentration import chi_squared_quantile
 from tallymill.llm.kernels.measures import MEASURES
 from tallymill.llm.measures import ratio, with_measures
 from tallymill.llm.robust import BLOCK_ROWS, mahalanobis, robust_estimates
-from tallymill.llm.texts import look_up, row_key, unused_name, with_finding
+from tallymill.llm.texts import row_key, unused_name, with_finding
+from tallymill.operators.joins import attach
 from tallymill.runtime import materialize
 
 
@@ -90,7 +91,7 @@ def _verdicts(docs: DataFrame, rules: QualityRules) -> DataFrame:
     points = materialize(sound.withColumn("vector", F.array(*values)))
     estimates = robust_estimates(points, least_spreads, rules.support, rules.block_rows)
     distance = mahalanobis("vector", len(values)).alias("distance")
-    judged = look_up(points, estimates, ["group"], "size").select(*measured.columns, distance)
+    judged = attach(points, estimates, ["group"], "size").select(*measured.columns, distance)
 
     bound = math.sqrt(chi_squared_quantile(rules.confidence, len(values)))
     everything = judged.unionByName(measured.filter("base_failed"), allowMissingColumns=True)
@@ -98,6 +99,6 @@ def _verdicts(docs: DataFrame, rules: QualityRules) -> DataFrame:
 
 
 def _with_groups(rows: DataFrame, fewest_rows: int) -> DataFrame:
-    counted = look_up(rows, rows.groupBy("lang", "source").count(), ["lang", "source"], "count")
+    counted = attach(rows, rows.groupBy("lang", "source").count(), ["lang", "source"], "count")
     names = F.when(F.col("count") >= fewest_rows, F.array("lang", "source")).otherwise(F.array("lang"))
     return counted.withColumn("group", F.to_json(names)).drop("count")

@@ -95,7 +95,8 @@ def _repeats(docs: DataFrame, window_words: int, anchor_words: int) -> DataFrame
     texts = texts.select(row_key("text").alias("key"), readable().alias("text"))
 
     seeds, whole_copies = _seeds_and_copies(texts, sizes)
-    wanted = with_finding(texts, F.col("key"), _shared_seeds(seeds), "wanted").filter(F.isnotnull("wanted"))
+    # With a hash join, the texts pass through without being sorted.
+    wanted = texts.join(_shared_seeds(seeds).hint("shuffle_hash"), "key")
     contexts = materialize(wanted.mapInArrow(partial(_fetch_contexts, **sizes), _CONTEXTS))
     matches = _match_contexts(contexts, window_words).unionByName(whole_copies)
 
@@ -111,12 +112,14 @@ def _seeds_and_copies(texts: DataFrame, sizes: dict[str, int]) -> tuple[DataFram
     winnowed = texts.select("key", text_function(partial(_winnow_texts, **sizes), returns)("text").alias("found"))
     winnowed = materialize(winnowed.select("key", "found.*")).filter(F.col("length") >= sizes["window_words"])
 
-    classes = winnowed.groupBy("digest").agg(F.min("key.doc_id").alias("source_id"), F.count("*").alias("size"))
-    classed = look_up(winnowed, classes.filter("size > 1"), ["digest"], "size", "left")
-    firsts = classed.filter("source_id = key.doc_id").dropDuplicates(["digest"])
-    seeds = classed.filter(F.isnull("source_id")).unionByName(firsts).select("key.*", F.inline("seeds"))
+    classes = winnowed.groupBy("digest").agg(
+        F.min("key").alias("first"), F.count("*").alias("size"), F.any_value("seeds").alias("seeds")
+    )
+    classes = materialize(classes)
+    copied = classes.filter("size > 1").select("digest", "size", F.col("first.doc_id").alias("source_id"))
     whole = [F.array(F.lit(0)).alias("starts"), F.lit(0).alias("offset"), "length"]
-    return seeds, classed.filter(F.isnotnull("source_id")).select("key", *whole, "source_id")
+    copies = look_up(winnowed.drop("seeds"), copied, "digest", "size").select("key", *whole, "source_id")
+    return classes.select("first.*", F.inline("seeds")), copies
 
 
 def _shared_seeds(seeds: DataFrame) -> DataFrame:
@@ -125,10 +128,10 @@ def _shared_seeds(seeds: DataFrame) -> DataFrame:
     anchors = seeds.groupBy("anchor").agg(
         F.min(place).alias("first"), F.max("doc_id").alias("last_id"), F.count("*").alias("seed_count")
     )
-    shared = look_up(seeds, anchors.filter("first.doc_id < last_id").drop("last_id"), ["anchor"], "seed_count")
+    shared = look_up(seeds, anchors.filter("first.doc_id < last_id").drop("last_id"), "anchor", "seed_count")
     seed_count = F.when(place == F.col("first"), F.col("seed_count")).otherwise(0).alias("seed_count")
     per_text = shared.groupBy(F.struct("doc_id", "content").alias("key"))
-    return materialize(per_text.agg(F.collect_list(F.struct("start", seed_count)).alias("finding")))
+    return materialize(per_text.agg(F.collect_list(F.struct("start", seed_count)).alias("wanted")))
 
 
 def _match_contexts(contexts: DataFrame, window_words: int) -> DataFrame:
@@ -136,12 +139,12 @@ def _match_contexts(contexts: DataFrame, window_words: int) -> DataFrame:
     source = F.struct("key.doc_id", "lead", "context").alias("source")
     sources = contexts.filter("seed_count > 0").select("anchor", "seed_count", source)
     later = contexts.filter("seed_count = 0").drop("seed_count")
-    paired = look_up(later, sources.dropDuplicates(["anchor"]), ["anchor"], "seed_count")
+    paired = look_up(later, sources.dropDuplicates(["anchor"]), "anchor", "seed_count")
     extended = materialize(paired.mapInArrow(partial(_extend_seeds, window_words=window_words), _MATCHES))
 
     leftovers = extended.filter(F.isnotnull("leftover")).drop("source_id")
     holders = leftovers.groupBy("leftover").agg(F.min("key.doc_id").alias("source_id"), F.count("*").alias("size"))
-    settled = look_up(leftovers, holders.filter("size > 1"), ["leftover"], "size").drop("size")
+    settled = look_up(leftovers, holders.filter("size > 1"), "leftover", "size").drop("size")
     return extended.filter(F.isnull("leftover")).unionByName(settled).drop("leftover")
 
 

@@ -14,8 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.llm.kernels.concentration import Concentration, Estimate
-from tallymill.llm.texts import look_up
-from tallymill.operators.joins import broadcast_if_small
+from tallymill.operators.joins import attach, broadcast_if_small
 from tallymill.operators.ranking import top_per_group
 from tallymill.runtime import cores, materialize
 
@@ -50,7 +49,7 @@ def robust_estimates(
     groups = materialize(points.groupBy("group").agg(F.count("*").alias("size"), medians.alias("medians")))
 
     block = F.pmod(F.xxhash64("row"), F.ceil(F.col("size") / block_rows))
-    dealt = look_up(points, groups, ["group"], "size").groupBy(*groups.columns, block.alias("block"))
+    dealt = attach(points, groups, ["group"], "size").groupBy(*groups.columns, block.alias("block"))
     blocks = materialize(dealt.agg(F.flatten(F.collect_list("vector")).alias("vectors")))
 
     is_whole = F.col("size") <= block_rows

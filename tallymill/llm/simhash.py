@@ -22,6 +22,7 @@ from tallymill.llm.kernels.lists import as_lists, ranges
 from tallymill.llm.kernels.words import Words
 from tallymill.llm.texts import batched, look_up, readable, row_key, text_function, unused_name, with_finding
 from tallymill.operators.graphs import connected_components
+from tallymill.operators.joins import attach
 from tallymill.runtime import materialize, shuffle_partitions
 
 SHINGLE_WORDS = 4
@@ -112,8 +113,8 @@ def _members(docs: DataFrame, shingle_words: int, max_distance: int, tile_rows:
     rooted = classes.join(roots.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
     rooted = materialize(rooted.withColumn("root", F.coalesce("root", "fingerprint")))
     groups = rooted.groupBy("root").agg(F.min("rank")["key"].alias("first"), F.sum("copies").alias("size"))
-    shared = look_up(rooted, groups.filter("size > 1"), ["root"], "size")
-    members = look_up(rows, shared.select("fingerprint", "first", "copies"), ["fingerprint"], "copies", "left")
+    shared = look_up(rooted, groups.filter("size > 1"), "root", "size")
+    members = look_up(rows, shared.select("fingerprint", "first", "copies"), "fingerprint", "copies", "left")
     return members.withColumn("first", F.coalesce("first", "key"))
 
 
@@ -122,7 +123,7 @@ def _in_cells(entries: DataFrame, tile_rows: int) -> DataFrame:
     crowded = entries.groupBy("bucket").count().filter(F.col("count") > tile_rows)
     tiles = F.coalesce(F.ceil(F.col("count") / tile_rows), F.lit(1))
     own = F.pmod(F.xxhash64("fingerprint"), tiles)
-    paired = look_up(entries, crowded, ["bucket"], "count", "left").withColumn(
+    paired = attach(entries, crowded, ["bucket"], "count", "left").withColumn(
         "other", F.explode(F.sequence(F.lit(0), tiles - 1))
     )
     tile_pair = F.xxhash64("bucket", F.least(own, "other"), F.greatest(own, "other"))

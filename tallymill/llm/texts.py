@@ -1,6 +1,6 @@
 """How the operators split texts into words, hand them to array code, and find their rows again."""
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -9,15 +9,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.llm.kernels.lists import runs
-from tallymill.operators.joins import attach, broadcast_if_small, join_null_safe
-from tallymill.runtime import MEBIBYTE, spread
+from tallymill.operators.joins import broadcast_if_small, join_null_safe
+from tallymill.runtime import MEBIBYTE, materialize, spread
 
 WORD = r"[^\x20\x09-\x0D]+"
 
 _ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _BATCH_BYTES = 4 * MEBIBYTE
-# Lookups for narrow rows broadcast no more than this, which is plenty for the hot keys.
-_LOOKUP_BYTES = 8 * MEBIBYTE
+# A hot key is split into shares of at least this many rows. They grow so that there are at most this
+# many in all, which bounds the list of hot keys.
+_FEWEST_SHARE_ROWS = 256
+_MOST_SHARES = 1 << 17
 
 
 def words_of(text: Column | str) -> Column:
@@ -97,6 +99,16 @@ def with_finding(docs: DataFrame, key: Column, findings: DataFrame, name: str) -
     return join_null_safe(keyed, broadcast_if_small(findings), [key_name], "left").drop(key_name)
 
 
-def look_up(rows: DataFrame, facts: DataFrame, keys: Sequence[str], weight: str, how="inner") -> DataFrame:
-    """Join narrow rows to the facts of their key: by broadcast for the hot keys, else by shuffle."""
-    return attach(rows, facts, keys, weight, how, _LOOKUP_BYTES)
+def look_up(rows: DataFrame, facts: DataFrame, key: str, weight: str, how: str = "inner") -> DataFrame:
+    """Join rows to the facts of their key, where there are too many facts to broadcast and keys may be hot.
+
+    ``facts`` has one row per key, which is never null, and its ``weight`` tells about how many rows
+    have that key. The rows of a hot key are salted by the partition that they come from.
+    """
+    facts = materialize(facts)
+    share = max((facts.agg(F.sum(weight)).first()[0] or 0) / _MOST_SHARES, _FEWEST_SHARE_ROWS)
+    salts = F.ceil(F.col(weight) / share).cast("int")
+    hot = F.broadcast(facts.filter(salts > 1).select(key, salts.alias("salt")))
+    salt = F.coalesce(F.spark_partition_id() % F.col("salt"), F.lit(0))
+    copied = facts.withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return rows.join(hot, key, "left").withColumn("salt", salt).join(copied, [key, "salt"], how).drop("salt")

@@ -48,7 +48,7 @@ def link_replies(messages: DataFrame, within: Sequence[str] = ()) -> DataFrame:
 
     turns = split_groups(rooted, ["root"], ["order"]).with_running(turn=running_sum(F.lit(1))).rows
     openings = rooted.groupBy("root").agg(F.min("order").alias("opening"), F.count("*").alias("n_turns"))
-    placed = look_up(turns.select("node", "root", "turn"), openings, ["root"], "n_turns")
+    placed = look_up(turns.select("node", "root", "turn"), openings, "root", "n_turns")
     return (
         parsed.join(placed, "node")
         .join(links, "node", "left")
