@@ -60,9 +60,16 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into the shared folder and cut their lineage."""
+    """Compute ``rows`` once into the shared folder and cut their lineage.
+
+    The shuffles on the way are never read again, so Spark may free them now instead of at its next
+    garbage collection. A job of many steps then needs only the disk of its largest.
+    """
     shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    own_plan = rows.select("*")
+    stored = own_plan.checkpoint()
+    own_plan._jdf.queryExecution().toRdd().cleanShuffleDependencies(False)
+    return stored
 
 
 def no_rows(spark: SparkSession, schema: str) -> DataFrame:
