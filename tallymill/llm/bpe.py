@@ -9,7 +9,7 @@ the ids are the tokenizer's own, whichever corpus it was made from.
 
 import hashlib
 import io
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from tallymill.llm.kernels.lists import chained, lengths_of, offsets_of
 from tallymill.llm.kernels.transducer import Transducer, compile_transducer
 from tallymill.llm.kernels.words import Words
-from tallymill.llm.texts import batched, readable, slices, text_function
+from tallymill.llm.texts import batched, readable, slices, text_function, with_fields
 from tallymill.llm.word_tokenizer import WordTokenizer
 from tallymill.runtime import MEBIBYTE, materialize, shared_folder
 from tallymill.sources.files import file_size, make_folder, new_file
@@ -30,7 +30,8 @@ from tallymill.sources.files import file_size, make_folder, new_file
 LEXICON_WORDS = 100_000
 LONGEST_WORD = 48
 
-_SLICE_BYTES = 8 * MEBIBYTE
+_SLICE_BYTES = 4 * MEBIBYTE
+_FORMS = {"token_ids": "array<int>", "packed_ids": "binary", "decoded": "string"}
 
 
 @dataclass(frozen=True)
@@ -62,7 +63,7 @@ def word_counts(docs: DataFrame, tokenizer: WordTokenizer) -> DataFrame:
     """Every ``word``, as the tokenizer cuts and normalises it, with its ``uses`` in all texts."""
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for texts in (batch[0][stretch] for batch in batches for stretch in slices(batch[0], _SLICE_BYTES)):
+        for texts in (batch[0][stretch] for batch in batches for stretch in slices(batch[0], 4 * _SLICE_BYTES)):
             chunks, uses = Words(texts).values.value_counts().flatten()
             words = tokenizer.split(chunks)
             each = pa.table({"word": words.flatten(), "uses": np.repeat(uses.to_numpy(), lengths_of(words))})
@@ -73,18 +74,28 @@ def word_counts(docs: DataFrame, tokenizer: WordTokenizer) -> DataFrame:
     return partial_counts.groupBy("word").agg(F.sum("uses").alias("uses"))
 
 
-def encode(docs: DataFrame, lexicon: Lexicon) -> DataFrame:
-    """Add ``token_ids``, the ids of each whole text; none if it is null, empty or blank.
+def encode(docs: DataFrame, lexicon: Lexicon, forms: Sequence[str] = ("token_ids",)) -> DataFrame:
+    """Add ``n_tokens`` and the ids of each whole text; there are none if it is null, empty or blank.
+
+    The ids come in any of three ``forms``: ``token_ids`` is an array, ``packed_ids`` holds them as
+    little-endian 32-bit integers, and ``decoded`` is what ``decode`` makes of them, in the same pass.
 
     Nothing is cut off or padded. No special token is added, but one that a text spells out gets its
-    id. Every row is encoded on its own. Other columns stay, and an earlier ``token_ids`` is replaced.
+    id. Every row is encoded on its own. Other columns stay, except that those of the new names are
+    replaced.
     """
+    if not set(forms) <= set(_FORMS):
+        raise ValueError(f"The forms must be among {', '.join(_FORMS)}")
 
     def encoded(texts: pa.Array) -> pa.Array:
         transducer = Transducer(np.asarray(np.load(SparkFiles.get(lexicon.file_name), mmap_mode="r")))
-        return encode_batch(texts, lexicon.tokenizer, transducer)
+        ids = encode_batch(texts, lexicon.tokenizer, transducer)
+        convert = {"token_ids": lambda same: same, "packed_ids": _packed, "decoded": lexicon.tokenizer.decode}
+        columns = [lengths_of(ids), *(convert[form](ids) for form in forms)]
+        return pa.StructArray.from_arrays(columns, ["n_tokens", *forms])
 
-    return batched(docs).withColumn("token_ids", text_function(encoded, "array<int>", _SLICE_BYTES)(readable()))
+    returns = ", ".join(["n_tokens long", *(f"{form} {_FORMS[form]}" for form in forms)])
+    return with_fields(batched(docs), text_function(encoded, returns, _SLICE_BYTES)(readable()))
 
 
 def decode(rows: DataFrame, tokenizer: WordTokenizer) -> DataFrame:
@@ -116,6 +127,11 @@ def encode_batch(texts: pa.Array, tokenizer: WordTokenizer, transducer: Transduc
     return chained(per_chunk.take(chunk_numbers), chunks.offsets)
 
 
+def _packed(id_lists: pa.ListArray) -> pa.Array:
+    ids = id_lists.flatten().to_numpy().astype("<u4")
+    return pa.array([some.tobytes() for some in np.split(ids, offsets_of(lengths_of(id_lists))[1:-1])])
+
+
 def _distribute(spark: SparkSession, compiled: np.ndarray) -> str:
     """Store an array in the shared folder under a name made from its contents, and send it to executors."""
     content = io.BytesIO()

@@ -1,12 +1,9 @@
 """The operators with their production settings, applied to the ``documents`` table of a folder."""
 
-import hashlib
-
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallymill.llm.bpe import build_lexicon, decode, encode
+from tallymill.llm.bpe import build_lexicon, encode
 from tallymill.llm.languages import fit_languages
 from tallymill.llm.mixing import Mix, mix_sources
 from tallymill.llm.quality_classifier import fit_quality_classifier
@@ -33,11 +30,9 @@ def standard_mix(docs: DataFrame) -> Mix:
     return mix_sources(docs, weights=(5, 2, 1), budget_share=1.5, max_epochs=2)
 
 
-def round_trip(docs: DataFrame) -> DataFrame:
-    """Add ``token_ids`` under the standard tokenizer, ``n_tokens``, and the text ``decoded`` from the ids."""
-    tokenizer = WordTokenizer(WORD_TOKENIZER)
-    encoded = encode(docs, build_lexicon(docs, tokenizer))
-    return decode(encoded, tokenizer).withColumn("n_tokens", F.size("token_ids").cast("long"))
+def round_trip(docs: DataFrame, form: str = "token_ids") -> DataFrame:
+    """Add the ids under the standard tokenizer, ``n_tokens``, and the text ``decoded`` from the ids."""
+    return encode(docs, build_lexicon(docs, WordTokenizer(WORD_TOKENIZER)), (form, "decoded"))
 
 
 def token_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -113,11 +108,5 @@ def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def bpe_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's number of tokens, and digests of its ids and of the text decoded from them."""
-
-    @F.arrow_udf("string")
-    def ids_digest(id_lists: pa.Array) -> pa.Array:
-        packed = (ids.values.to_numpy().astype("<u4") for ids in id_lists)
-        return pa.array([hashlib.sha256(ids).hexdigest() for ids in packed], pa.string())
-
-    digests = ids_digest("token_ids").alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256")
-    return round_trip(read_documents(spark, sf_dir)).select("doc_id", "n_tokens", *digests)
+    digests = F.sha2("packed_ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256")
+    return round_trip(read_documents(spark, sf_dir), "packed_ids").select("doc_id", "n_tokens", *digests)

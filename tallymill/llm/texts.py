@@ -15,7 +15,7 @@ from tallymill.runtime import MEBIBYTE, materialize, spread
 WORD = r"[^\x20\x09-\x0D]+"
 
 _ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
-_BATCH_BYTES = 4 * MEBIBYTE
+_BATCH_BYTES = 16 * MEBIBYTE
 # A hot key is split into shares of at least this many rows. They grow so that there are at most this
 # many in all, which bounds the list of hot keys.
 _FEWEST_SHARE_ROWS = 256
@@ -33,7 +33,7 @@ def readable(text: Column | str = "text") -> Column:
 
 
 def batched(docs: DataFrame) -> DataFrame:
-    """Make rows ready for array code: on all cores, and in batches of a few megabytes.
+    """Make rows ready for array code: on all cores, and in batches of bounded size.
 
     The batch size is a setting of the session, and is only chosen here if the session names none.
     """
