@@ -6,18 +6,21 @@ from pyspark.sql import functions as F
 from tallymill.operators.trades.correlation import hourly_returns
 
 
-def market_betas(ticks: DataFrame, fewest_hours: int = 24) -> DataFrame:
-    """Per pair, the least-squares slope of its hourly returns on the mean return of all pairs.
+def market_betas(ticks: DataFrame) -> DataFrame:
+    """For every pair, the least-squares slope of its hourly returns on the mean return of all other pairs.
 
-    Unlike a correlation matrix, this grows only in step with the number of pairs. ``r_squared`` is
-    the share of the pair's variance that the market explains. Undefined figures are null.
+    Unlike a correlation matrix, this grows only in step with the number of pairs. ``hour_count`` is
+    the number of hours with both returns, and ``r_squared`` the share of the pair's variance that the
+    market explains. Undefined figures are null.
     """
-    market = F.avg("log_return").over(Window.partitionBy("hour"))
-    hours = hourly_returns(ticks).withColumn("market", market)
+    # Exact sums, so that taking a pair's own return out again leaves no trace of it.
+    own, hour = F.col("log_return").cast("decimal(24, 20)"), Window.partitionBy("hour")
+    market = F.try_divide((F.sum(own).over(hour) - own).cast("double"), F.count(own).over(hour) - 1)
+    hours = hourly_returns(ticks).withColumn("market", market).filter(F.isnotnull("market"))
     market_varies, pair_varies = (F.min(name) < F.max(name) for name in ("market", "log_return"))
     lines = hours.groupBy("pair").agg(
         F.count("*").alias("hour_count"),
         F.when(market_varies, F.regr_slope("log_return", "market")).alias("beta"),
         F.when(market_varies & pair_varies, F.regr_r2("log_return", "market")).alias("r_squared"),
     )
-    return lines.filter(F.col("hour_count") >= fewest_hours)
+    return ticks.select("pair").distinct().join(lines, "pair", "left").fillna(0, "hour_count")

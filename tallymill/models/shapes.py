@@ -5,6 +5,7 @@ histogram of fixed size, and just the last few on the points themselves. The sea
 from the four quadrants and never gets worse, and no chance is involved.
 """
 
+import logging
 from typing import NamedTuple
 
 import numpy as np
@@ -15,6 +16,8 @@ from tallymill.operators.trades.candles import candles
 from tallymill.operators.trades.ticks import priced
 from tallymill.runtime import materialize
 
+log = logging.getLogger(__name__)
+
 _GRID = 64
 _MOST_PASSES = 200
 # The search is over when at most this share of the points would still change cluster.
@@ -59,6 +62,8 @@ def cluster_unit_square(points: DataFrame, x: str, y: str, k: int) -> DataFrame:
         seeds = found.outliers[: k - len(found.means)]
         is_complete = len(found.means) == len(centres) and not seeds
         earlier, centres = centres if is_complete else None, found.means + seeds
+    else:
+        log.warning("The clusters had not settled after %d passes", _MOST_PASSES)
     return points.withColumn("cluster", _nearest(x, y, earlier or centres)["cluster"])
 
 

@@ -31,10 +31,11 @@ def intraday_curves(ticks: DataFrame) -> DataFrame:
     return shares.withColumn("cumulative_share", F.sum("share").over(own.orderBy("hour_of_day")))
 
 
-def activity_surges(ticks: DataFrame, factor: float = 3.0, fewest_trades: int = 10) -> DataFrame:
+def activity_surges(ticks: DataFrame, factor: float = 3.0) -> DataFrame:
     """The hours in which a pair traded more than ``factor`` times as often as in the 24 hours before.
 
-    Hours without trades count towards that mean. A pair's first 24 hours are left out.
+    Hours without trades count towards that mean, so any trade after a silent day is a surge.
+    A pair's first 24 hours have no day before them to be compared with.
     """
     own = Window.partitionBy("pair")
     earlier_trades = F.sum("num_trades").over(own.orderBy("hour").rangeBetween(-_HOURS_PER_DAY, -1))
@@ -45,6 +46,6 @@ def activity_surges(ticks: DataFrame, factor: float = 3.0, fewest_trades: int =
         }
     )
     trades = F.col("num_trades")
-    is_surge = (trades >= fewest_trades) & (trades > factor * F.col("usual_trades"))
+    is_surge = trades > factor * F.col("usual_trades")
     surges = compared.filter(is_surge & (F.col("age") >= _HOURS_PER_DAY))
     return surges.select("pair", utc_time(F.col("hour") * HOUR).alias("timestamp"), trades, "usual_trades")

@@ -7,26 +7,33 @@ from tallymill.functions.times import bucket_start, interval_micros, utc_date, u
 from tallymill.functions.trades import total
 from tallymill.operators.trades.ticks import TRADE_ORDER, in_trade_order, priced
 
+# Bounces are rounded to this many steps per unit, so that a median is found among few different values.
+_BOUNCE_GRID = 1 << 24
 
-def effective_spreads(ticks: DataFrame, within: str = "1m", widest: float = 0.01) -> DataFrame:
-    """Per pair and day, the gap between ask and bid as a share of the price, estimated without quotes.
+
+def effective_spreads(ticks: DataFrame) -> DataFrame:
+    """For every pair and day with ticks, the gap between ask and bid as a share of the price.
 
     A trade with a resting buyer is at the bid and any other at the ask, so the price *bounces*
-    by the spread when the side changes. Steps count if both sides are known and the trades lie
-    ``within`` this time. A change of more than ``widest`` is taken for a jump, not a bounce.
+    by the spread when the side changes. The estimate is the median of all the day's bounces, which
+    jumps and spikes hardly move. A bounce in the wrong direction counts as 0. Only priced trades with
+    a known side make steps, and the spread is null on a day on which the side never changes.
     """
     price, earlier_price, at_bid = F.col("price"), F.col("earlier_price"), F.col("is_buyer_maker")
     steps = _steps(ticks.filter(at_bid.isNotNull()), "price", "is_buyer_maker")
-    quick = steps.filter(F.col("timestamp") - F.col("earlier_timestamp") <= interval_micros(within))
     same_side = at_bid == F.col("earlier_is_buyer_maker")
     change = 2 * (price - earlier_price) / (price + earlier_price)
-    bounce = F.when(~same_side & (F.abs(change) <= widest), F.when(at_bid, -change).otherwise(change))
-    return quick.groupBy("pair", utc_date("timestamp").alias("trade_date")).agg(
-        F.count("*").alias("step_count"),
-        (F.count_if(same_side) / F.count("*")).alias("same_side_share"),
+    rounded = F.floor(F.when(at_bid, -change).otherwise(change) * _BOUNCE_GRID + 0.5) / _BOUNCE_GRID
+    bounce = F.when(~same_side, F.greatest(rounded, F.lit(0.0)))
+    day = ["pair", utc_date("timestamp").alias("trade_date")]
+    measured = steps.groupBy(*day).agg(
+        F.count(same_side).alias("step_count"),
+        F.avg(same_side.cast("int")).alias("same_side_share"),
         F.count(bounce).alias("bounce_count"),
-        F.avg(bounce).alias("spread"),
+        F.median(bounce).alias("spread"),
     )
+    every_day = ticks.select(*day).distinct().join(measured, ["pair", "trade_date"], "left")
+    return every_day.fillna(0, ["step_count", "bounce_count"])
 
 
 def time_weighted_prices(ticks: DataFrame, interval: str) -> DataFrame:

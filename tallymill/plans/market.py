@@ -120,17 +120,17 @@ def effective_spreads(spark: SparkSession, folder: str) -> DataFrame:
 
 EFFECTIVE_SPREADS_SQL = f"""
     WITH steps AS (
-        SELECT *, is_buyer_maker = lag(is_buyer_maker) OVER trades AS same_side,
+        SELECT *, time::DATE AS trade_date, is_buyer_maker = lag(is_buyer_maker) OVER trades AS same_side,
                if(is_buyer_maker, price, lag(price) OVER trades) AS bid,
                if(is_buyer_maker, lag(price) OVER trades, price) AS ask,
-               2 * (ask - bid) / (ask + bid) AS gap
+               floor(2 * (ask - bid) / (ask + bid) * 16777216 + 0.5) / 16777216 AS gap
         FROM {PRICED_TRADES} WHERE is_buyer_maker IS NOT NULL
-        WINDOW trades AS (PARTITION BY pair ORDER BY time, trade_id)
-        QUALIFY time <= lag(time) OVER trades + INTERVAL 1 MINUTE)
-    SELECT pair, time::DATE AS trade_date, count(*) AS step_count, avg(same_side::INT) AS same_side_share,
-           count(*) FILTER (NOT same_side AND abs(gap) <= 0.01) AS bounce_count,
-           avg(gap) FILTER (NOT same_side AND abs(gap) <= 0.01) AS spread
-    FROM steps GROUP BY ALL"""
+        WINDOW trades AS (PARTITION BY pair ORDER BY time, trade_id))
+    SELECT pair, trade_date, count(same_side) AS step_count, avg(same_side::INT) AS same_side_share,
+           count(*) FILTER (NOT same_side) AS bounce_count,
+           median(greatest(gap, 0)) FILTER (NOT same_side) AS spread
+    FROM (SELECT DISTINCT pair, time::DATE AS trade_date FROM {TRADES})
+    LEFT JOIN steps USING (pair, trade_date) GROUP BY ALL"""
 
 
 def time_weighted_prices(spark: SparkSession, folder: str) -> DataFrame:
@@ -176,5 +176,5 @@ ACTIVITY_SURGES_SQL = f"""
     FROM hours
     WINDOW day_before AS (
         PARTITION BY pair ORDER BY timestamp RANGE INTERVAL 24 HOUR PRECEDING EXCLUDE CURRENT ROW)
-    QUALIFY num_trades >= 10 AND num_trades > 3 * usual_trades
+    QUALIFY num_trades > 3 * usual_trades
         AND timestamp >= min(timestamp) OVER (PARTITION BY pair) + INTERVAL 24 HOUR"""

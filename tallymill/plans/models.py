@@ -37,16 +37,19 @@ FIT_PRICE_IMPACT_SQL = f"""
 
 
 def market_betas(spark: SparkSession, folder: str) -> DataFrame:
-    """How strongly each pair's hourly returns follow those of the whole market."""
+    """How strongly each pair's hourly returns follow those of all the others."""
     return betas.market_betas(input_table(spark, folder, "trade_ticks"))
 
 
 MARKET_BETAS_SQL = f"""
-    SELECT pair, count(*) AS hour_count,
+    SELECT pair, count(market) AS hour_count,
            if(min(market) < max(market), covar_pop(move, market) / var_pop(market), NULL) AS beta,
            if(beta IS NOT NULL AND min(move) < max(move), pow(corr(move, market), 2), NULL) AS r_squared
-    FROM (SELECT *, avg(move) OVER (PARTITION BY timestamp) AS market FROM ({HOURLY_RETURNS_SQL}))
-    GROUP BY pair HAVING hour_count >= 24"""
+    FROM (SELECT DISTINCT pair FROM trade_ticks) LEFT JOIN (
+        SELECT own.pair, own.move, avg(other.move) AS market
+        FROM ({HOURLY_RETURNS_SQL}) own JOIN ({HOURLY_RETURNS_SQL}) other USING (timestamp)
+        WHERE own.pair <> other.pair GROUP BY own.pair, timestamp, own.move) USING (pair)
+    GROUP BY pair"""
 
 
 def predict_trade_side(spark: SparkSession, folder: str) -> DataFrame:
