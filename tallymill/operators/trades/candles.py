@@ -29,25 +29,22 @@ def candles(
 ) -> DataFrame:
     """High, low, open, close, number of prices and traded amount per bucket. Copies count each time.
 
-    With a ``seed``, ``random`` is the price of one repeatably drawn trade. ``sums`` names further
+    With a ``seed``, ``random`` is the price of one repeatably drawn row. ``sums`` names further
     amounts to total. Turn ``unique_ids`` off if one id may stand for several prices, or be null;
     such ties then go by price. Ticks without a time are left out.
     """
     sums = sums or {}
-    draw = F.xxhash64(F.lit(seed or 0).cast("long"), *by, "timestamp", "trade_id", "price")
     parts = candle_parts(
-        ticks.withColumn("draw", draw),
+        ticks,
         interval,
         by,
-        F.min_by("price", "draw").alias("random"),
-        F.min("draw").alias("draw"),
+        *([] if seed is None else [_draw(seed, by).alias("draw")]),
         *(total(amount).alias(name) for name, amount in sums.items()),
-        ties=[] if unique_ids else ["price"],
+        ties=[] if unique_ids and seed is None else ["price"],
     )
-    whole = merge_parts(
-        parts, by, F.min_by("random", "draw").alias("random"), *(F.sum(name).alias(name) for name in sums)
-    )
-    drawn = [] if seed is None else ["random"]
+    drawn = {} if seed is None else {"random": F.min_by("open", "draw")}
+    extras = drawn | {name: F.sum(name) for name in sums}
+    whole = merge_parts(parts, by, *(value.alias(name) for name, value in extras.items()))
     return whole.select(*by, "timestamp", *PRICES, *drawn, "num_trades", "volume", *sums)
 
 
@@ -177,6 +174,12 @@ def with_side_amounts(pair_candles: DataFrame, pair_side_bars: DataFrame) -> Dat
     return pair_candles.join(amounts, ["pair", "timestamp"])
 
 
+def _draw(seed: int, by: Sequence[str]) -> Column:
+    """For the rows of one price in a bucket, a waiting time that is the least in proportion to their number."""
+    bits = F.shiftrightunsigned(F.xxhash64(F.lit(seed).cast("long"), *by, "start", "price"), 11)
+    return -F.log((bits + 1) / (1 << 53)) / F.count("*")
+
+
 def _candle_values(order: Column) -> list[Column]:
     """The aggregates of a candle. Open and close are the first and last price by ``order``, even if null."""
     return [
