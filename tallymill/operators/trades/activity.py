@@ -5,8 +5,11 @@ from pyspark.sql import functions as F
 
 from tallymill.functions.times import bucket_number, bucket_start, epoch_micros, interval_micros, utc_time
 from tallymill.functions.trades import notional, total, trade_type
+from tallymill.operators.joins import join_null_safe
 from tallymill.operators.ordered import running_sum, split_groups
+from tallymill.operators.trades.history import STRETCH_BUCKETS
 from tallymill.operators.trades.ticks import in_trade_order, priced
+from tallymill.runtime import materialize
 
 
 def notional_bars(ticks: DataFrame, bar_amount: int) -> DataFrame:
@@ -89,18 +92,41 @@ def burst_pieces(ticks: DataFrame, pause: str) -> DataFrame:
 
 
 def join_bursts(bursts: DataFrame, pause: str) -> DataFrame:
-    """Join a pair's bursts that overlap or lie at most ``pause`` apart."""
-    in_time = Window.partitionBy("pair").orderBy("start_time")
+    """Join a pair's bursts that overlap or lie at most ``pause`` apart.
+
+    They are first joined within stretches of time. Of each stretch, only the last burst and those
+    that an earlier stretch reaches can still grow, and they go on as at most two rows.
+    """
+    width = interval_micros(pause)
+    stretch = bucket_number(bucket_number(epoch_micros("start_time"), width), STRETCH_BUCKETS)
+    local = materialize(_joined_within(bursts.withColumn("stretch", stretch), ["pair", "stretch"], width))
+
+    earlier = Window.partitionBy("pair").orderBy("stretch").rowsBetween(Window.unboundedPreceding, -1)
+    ends = local.groupBy("pair", "stretch").agg(F.max("end_time").alias("last_end"))
+    ends = ends.withColumn("reached", F.max("last_end").over(earlier))
+    is_reached = epoch_micros("start_time") - epoch_micros("reached") <= width
+    edge = F.when(is_reached, "first").when(F.col("end_time") == F.col("last_end"), "last")
+    placed = join_null_safe(local, ends, ["pair", "stretch"]).withColumn("edge", edge)
+    edges = _merged(placed.filter(F.isnotnull("edge")), ["pair", "stretch", "edge"])
+    across = _joined_within(edges, ["pair"], width)
+    return across.union(placed.filter(F.isnull("edge")).select(across.columns))
+
+
+def _joined_within(bursts: DataFrame, by: list[str], pause: int) -> DataFrame:
+    in_time = Window.partitionBy(by).orderBy("start_time")
     earlier_end = F.max("end_time").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
-    is_new = epoch_micros("start_time") - epoch_micros(earlier_end) > interval_micros(pause)
+    is_new = epoch_micros("start_time") - epoch_micros(earlier_end) > pause
     numbered = bursts.withColumn("is_new", is_new).withColumn("burst", F.count_if("is_new").over(in_time))
-    joined = numbered.groupBy("pair", "burst").agg(
+    return _merged(numbered, [*by, "burst"]).drop("burst")
+
+
+def _merged(bursts: DataFrame, by: list[str]) -> DataFrame:
+    return bursts.groupBy(by).agg(
         F.min("start_time").alias("start_time"),
         F.max("end_time").alias("end_time"),
         F.sum("num_trades").alias("num_trades"),
         F.sum("volume").alias("volume"),
     )
-    return joined.drop("burst")
 
 
 def _bar_values(order: str) -> list[Column]:

@@ -1,16 +1,17 @@
 """Price indicators over candles.
 
-The ticks are first reduced to candles, whose prices no copy can change. A pair's window then
-holds at most one row per bucket of the calendar, however busy the pair is.
+The ticks are first reduced to candles, whose prices no copy can change. Windows then run over
+one stretch of a pair's candles at a time.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window, WindowSpec
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallymill.functions.times import utc_date
 from tallymill.operators.trades.candles import PRICES, candles
+from tallymill.operators.trades.history import in_time, looking_back
 from tallymill.operators.trades.id_sets import trade_counts
 from tallymill.operators.trades.smoothing import Average, with_averages
 from tallymill.operators.trades.ticks import priced
@@ -21,7 +22,7 @@ def moving_bands(ticks: DataFrame, interval: str, span: int = 20, deviations: fl
 
     Empty buckets are passed over. The indicators are null until a pair has ``span`` candles.
     """
-    recent = _in_time().rowsBetween(1 - span, 0)
+    recent = in_time().rowsBetween(1 - span, 0)
     mean, band = F.avg("close").over(recent), deviations * F.stddev_pop("close").over(recent)
     indicators = {
         "moving_mean": mean,
@@ -30,9 +31,10 @@ def moving_bands(ticks: DataFrame, interval: str, span: int = 20, deviations: fl
         "channel_high": F.max("high").over(recent),
         "channel_low": F.min("low").over(recent),
     }
-    is_complete = F.row_number().over(_in_time()) >= span
-    shown = (F.when(is_complete, value).alias(name) for name, value in indicators.items())
-    return candles(priced(ticks), interval).select("pair", "timestamp", "close", *shown)
+    is_complete = F.row_number().over(in_time()) >= span
+    shown = {name: F.when(is_complete, value) for name, value in indicators.items()}
+    banded = looking_back(_prices(ticks, interval), interval, span - 1, **shown)
+    return banded.select("pair", "timestamp", "close", *shown)
 
 
 def exponential_averages(ticks: DataFrame, interval: str, spans: Sequence[int] = (12, 26)) -> DataFrame:
@@ -56,13 +58,13 @@ def strength_and_range(ticks: DataFrame, interval: str, span: int = 14) -> DataF
     """
     if span < 2:
         raise ValueError("A span must be at least 2")
-    earlier = F.coalesce(F.lag("close").over(_in_time()), "open")
+    earlier = F.coalesce(F.lag("close").over(in_time()), "open")
     moves = {
         "gain": F.greatest(F.col("close") - earlier, F.lit(0)),
         "loss": F.greatest(earlier - F.col("close"), F.lit(0)),
         "range": F.greatest("high", earlier) - F.least("low", earlier),
     }
-    moved = candles(priced(ticks), interval).withColumns(moves).select("pair", "timestamp", "close", *moves)
+    moved = looking_back(_prices(ticks, interval), interval, 1, **moves).drop("open", "high", "low")
     smoothed = with_averages(moved, interval, **{f"mean_{name}": Average(name, 1 / span) for name in moves})
     rsi = 100 * F.try_divide("mean_gain", F.col("mean_gain") + F.col("mean_loss"))
     return smoothed.select("pair", "timestamp", "close", rsi.alias("rsi"), F.col("mean_range").alias("atr"))
@@ -70,9 +72,10 @@ def strength_and_range(ticks: DataFrame, interval: str, span: int = 14) -> DataF
 
 def heikin_ashi(ticks: DataFrame, interval: str) -> DataFrame:
     """Candles redrawn to show trends: each closes at its mean price and opens amid the body of the last."""
-    plain = candles(priced(ticks), interval).withColumn("mean", sum(map(F.col, PRICES)) / len(PRICES))
-    earlier = F.coalesce(F.lag("mean").over(_in_time()), (F.col("open") + F.col("close")) / 2)
-    smoothed = with_averages(plain.withColumn("earlier", earlier), interval, start=Average("earlier", 0.5))
+    plain = _prices(ticks, interval).withColumn("mean", sum(map(F.col, PRICES)) / len(PRICES))
+    earlier = F.coalesce(F.lag("mean").over(in_time()), (F.col("open") + F.col("close")) / 2)
+    following = looking_back(plain, interval, 1, earlier=earlier)
+    smoothed = with_averages(following, interval, start=Average("earlier", 0.5))
     return smoothed.select(
         "pair",
         "timestamp",
@@ -111,5 +114,5 @@ def daily_ranking(ticks: DataFrame) -> DataFrame:
     )
 
 
-def _in_time() -> WindowSpec:
-    return Window.partitionBy("pair").orderBy("timestamp")
+def _prices(ticks: DataFrame, interval: str) -> DataFrame:
+    return candles(priced(ticks), interval).select("pair", "timestamp", *PRICES)

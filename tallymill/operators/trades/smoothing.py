@@ -31,8 +31,8 @@ class Average(NamedTuple):
 
 def with_averages(candles: DataFrame, interval: str, **averages: Average) -> DataFrame:
     """Add one column per average to a table with one row per ``pair`` and bucket (``timestamp``)."""
-    fastest = max(average.weight for average in averages.values())
-    stretch_length = int(math.log(_LARGEST_WEIGHT) / -math.log1p(-fastest))
+    fading = [int(math.log(_LARGEST_WEIGHT) / -math.log1p(-average.weight)) for average in averages.values()]
+    stretch_length, reach = min(fading), min(fading) + max(fading)
     bucket = bucket_number(epoch_micros("timestamp"), interval_micros(interval))
     stretched = candles.withColumn("stretch", bucket_number(bucket, stretch_length))
     own = materialize(_averages_from_zero(stretched, averages))
@@ -40,7 +40,7 @@ def with_averages(candles: DataFrame, interval: str, **averages: Average) -> Dat
         name: F.col(name) + F.col(f"start_{name}") * average.left_after("step")
         for name, average in averages.items()
     }
-    started = own.join(_starting_averages(own, averages), ["pair", "stretch"])
+    started = own.join(_starting_averages(own, averages, reach), ["pair", "stretch"])
     return started.withColumns(chained).select(*candles.columns, *averages)
 
 
@@ -57,18 +57,23 @@ def _averages_from_zero(candles: DataFrame, averages: dict[str, Average]) -> Dat
     return numbered.withColumns({name: from_zero(average) for name, average in averages.items()})
 
 
-def _starting_averages(own: DataFrame, averages: dict[str, Average]) -> DataFrame:
-    """The true averages at which each stretch begins, folded from one row per earlier stretch."""
+def _starting_averages(own: DataFrame, averages: dict[str, Average], reach: int) -> DataFrame:
+    """The true averages at which each stretch begins, folded from one row per earlier stretch.
+
+    What lies more than ``reach`` steps back has faded to nothing, so no fold is longer than that.
+    """
     stretches = own.groupBy("pair", "stretch").agg(
         F.max("step").alias("steps"),
         *(F.min_by(average.column, "step").alias(f"first_{name}") for name, average in averages.items()),
         *(F.max_by(name, "step").alias(name) for name in averages),
     )
     in_pair = Window.partitionBy("pair").orderBy("stretch")
+    stretches = stretches.withColumn("passed", F.sum("steps").over(in_pair))
+    within_reach = Window.partitionBy("pair").orderBy("passed").rangeBetween(-reach, -1)
 
     def start(name: str, average: Average) -> Column:
         effect = F.struct(average.left_after("steps").alias("kept"), F.col(name).alias("added"))
-        earlier = F.collect_list(effect).over(in_pair.rowsBetween(Window.unboundedPreceding, -1))
+        earlier = F.collect_list(effect).over(within_reach)
         first_value = F.first(f"first_{name}").over(in_pair)
         return F.aggregate(earlier, first_value, lambda reached, past: reached * past["kept"] + past["added"])
 

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallymill.operators.trades import correlation, indicators
+from tallymill.operators.trades import breakouts, correlation, indicators
 from tallymill.plans.candles import GAP_FILLED_CANDLES_SQL
 from tallymill.plans.sql_parts import PRICED_TRADES, bars
 from tallymill.sources.inputs import input_table
@@ -106,3 +106,8 @@ CORRELATED_PAIR_GROUPS_SQL = f"""
     SELECT pair, min(reached) AS group_pair, count(*) AS group_size,
            (SELECT count(*) FROM links WHERE origin = pair) AS link_count
     FROM reach GROUP BY pair"""
+
+
+def backtest_breakouts(spark: SparkSession, folder: str) -> DataFrame:
+    """What trading on breakouts from the last 12, 48 or 288 five-minute closes would have earned."""
+    return breakouts.backtest_breakouts(_ticks(spark, folder), "5m", (12, 48, 288))
