@@ -6,6 +6,9 @@ the corpus at large. Failing that, one wins on its *spelling* if almost no other
 that way. Only lower-case uses count, which keeps initials and names out. Words meet
 abbreviations through their own prefixes, so the work grows with the vocabulary and not with
 the product of the two.
+
+The candidates for ``e.g.`` are the pairs of successive words with those initials. One wins as a
+*phrase* if its words stand together far more often than chance would have it.
 """
 
 import math
@@ -31,12 +34,53 @@ _DOMINANT_SHARE = 0.8
 
 
 def expand_abbreviations(documents: DataFrame) -> DataFrame:
-    """One row for each discovered one-word abbreviation whose ``expansion`` the corpus reveals.
+    """One row for every discovered abbreviation, with its ``expansion``; null if the corpus leaves it open.
 
-    ``evidence`` is ``contexts`` or ``spelling``. ``context_score`` is the log-likelihood ratio
-    from the neighbours, and ``prefix_share`` the word's share among all that begin this way.
+    ``evidence`` is ``contexts``, ``spelling`` or ``phrase``. The other columns describe the best
+    ``candidate``, convincing or not: ``context_score`` is its log-likelihood ratio, and
+    ``prefix_share`` its share among all that begin this way.
     """
     usage = materialize(word_usage(documents))
+    listed = tally(usage, ["short", "dotted"]).filter(qualifies()).withColumnRenamed("word_lower", "abbreviation")
+    phrases = _best_phrases(documents, usage, listed.filter("kind = 'dotted'").select("abbreviation"))
+    best = _best_words(documents, usage).unionByName(phrases, allowMissingColumns=True)
+    expansion = F.when(F.isnotnull("evidence"), F.col("candidate")).alias("expansion")
+    every = listed.select("abbreviation").join(best, "abbreviation", "full")
+    return every.select("abbreviation", expansion, *best.drop("abbreviation").columns)
+
+
+def _best_phrases(documents: DataFrame, usage: DataFrame, dotted: DataFrame) -> DataFrame:
+    """For each dotted abbreviation, the pair of words with its initials that is least likely by chance."""
+    pairs = words_in_context(documents).select("prev", without_final_dots("word").alias("word"))
+    initials = F.concat(F.left("prev", F.lit(1)), F.lit("."), F.left("word", F.lit(1)), F.lit("."))
+    fitting = pairs.withColumn("abbreviation", initials).join(broadcast_if_small(dotted), "abbreviation")
+    counted = fitting.groupBy("abbreviation", "prev", "word").count()
+    full = usage.groupBy(without_final_dots("word").alias("word")).agg(F.sum("count").alias("uses"))
+    full = full.filter(has_shape("word", _SMALL_LETTERS) & (F.length("word") > 1))
+    for side in ("prev", "word"):
+        counted = attach(counted, full.toDF(side, f"{side}_uses"), [side], f"{side}_uses")
+
+    expected = F.col("prev_uses") / usage.agg(F.sum("count")).scalar() * F.col("word_uses")
+    count = F.col("count")
+    surprise = F.when(count > expected, count * F.log(count / expected) - count + expected).otherwise(0)
+    details = F.struct(F.concat_ws(" ", "prev", "word").alias("words"), "count", "score")
+    best = counted.withColumn("score", surprise).groupBy("abbreviation")
+    best = best.agg(
+        F.min_by(details, F.struct(-F.col("score"), "prev", "word")).alias("best"), F.sum(count).alias("rivals")
+    )
+    convinces = (F.col("best.score") > F.log(F.col("rivals") * _CONVINCING_ODDS)) & (F.col("best.count") > 2)
+    return best.select(
+        "abbreviation",
+        F.when(convinces, "phrase").alias("evidence"),
+        F.col("best.words").alias("candidate"),
+        F.col("best.count").alias("candidate_count"),
+        F.col("best.score").alias("context_score"),
+        (F.col("best.count") / F.col("rivals")).alias("prefix_share"),
+    )
+
+
+def _best_words(documents: DataFrame, usage: DataFrame) -> DataFrame:
+    """For each one-word abbreviation that has any, its best candidate."""
     candidates = materialize(_candidates(usage))
     # A neighbour that the abbreviation never has counts against a word.
     unshared = 2 * F.col("count") * math.log(1 - _SHARED_HABITS)
@@ -54,11 +98,11 @@ def expand_abbreviations(documents: DataFrame) -> DataFrame:
     share = F.col("best.count") / F.col("prefix_count")
     by_contexts = F.col("best.context_score") + F.log(share) > math.log(_CONVINCING_ODDS)
     by_spelling = (share >= _DOMINANT_SHARE) & (F.col("best.count") > 1) & (F.length("abbreviation") > 2)
-    return best.filter(by_contexts | by_spelling).select(
+    return best.select(
         "abbreviation",
-        F.col("best.word").alias("expansion"),
-        F.when(by_contexts, "contexts").otherwise("spelling").alias("evidence"),
-        F.col("best.count").alias("expansion_count"),
+        F.when(by_contexts, "contexts").when(by_spelling, "spelling").alias("evidence"),
+        F.col("best.word").alias("candidate"),
+        F.col("best.count").alias("candidate_count"),
         "best.shared_contexts",
         "best.context_score",
         share.alias("prefix_share"),

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallymill.functions.words import BASIC_CAPITAL
 from tallymill.models import casing, expansions
-from tallymill.operators.text import abbreviations, lists, phrases
+from tallymill.operators.text import abbreviations, lists, mentions, phrases
 from tallymill.plans.sql_parts import ABBREVIATION_KIND, CAPITAL, word_lists, words
 from tallymill.sources.corpus import article_table
 
@@ -162,3 +162,31 @@ def predict_word_case(spark: SparkSession, folder: str) -> DataFrame:
     """Learn capitals from the dump, and restore them in the lower-cased words of the revisions."""
     model = casing.fit_case_model(article_table(spark, folder))
     return casing.predict_case(article_table(spark, folder, "corpus_revisions"), model, "revision_id")
+
+
+def article_mentions(spark: SparkSession, folder: str) -> DataFrame:
+    """How often, and in how many articles under other URLs, each article's name occurs."""
+    return mentions.article_mentions(article_table(spark, folder), "line_id")
+
+
+def _dotless_words_sql(field: int) -> str:
+    return f"""(
+        SELECT line_id, split_part(line, chr(9), 1) AS url, list(rtrim(word, '.') ORDER BY pos) AS words
+        FROM {words(text=f"split_part(line, chr(9), {field})")} JOIN corpus_lines USING (line_id)
+        WHERE rtrim(word, '.') <> '' GROUP BY ALL)"""
+
+
+ARTICLE_MENTIONS_SQL = f"""
+    WITH names AS MATERIALIZED {_dotless_words_sql(2)},
+    parts AS (SELECT *, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM names),
+    texts AS (
+        SELECT line_id, url, unnest(words) AS word, generate_subscripts(words, 1) AS place
+        FROM {_dotless_words_sql(3)}),
+    mentions AS (
+        SELECT parts.line_id, texts.line_id AS citing
+        FROM parts JOIN texts ON parts.word = texts.word AND parts.url <> texts.url
+        GROUP BY parts.line_id, texts.line_id, texts.place - parts.place
+        HAVING count(*) = min(len(parts.words)))
+    SELECT line_id, array_to_string(words, ' ') AS name,
+           count(citing) AS mention_count, count(DISTINCT citing) AS line_count
+    FROM names LEFT JOIN mentions USING (line_id) GROUP BY ALL"""

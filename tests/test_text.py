@@ -131,10 +131,12 @@ def test_abbreviations_expand_by_their_contexts_and_otherwise_by_spelling(spark)
 
     uses = ["see vol. 12", "see volume 34", "volcano", "volcano", "volley", "fig.", "figure"]
     uses += ["st.", "stone", "stick", "Song Li.", "Lisa", "gen. Ames", "general Burr", "gentle", "gentle"]
+    uses += ["p.a.", "per annum", "x.y."]
     texts = documents(spark, *(f"{filler()} {use} {filler()}" for use in uses * 30), None)
     found = expansions.expand_abbreviations(texts).select("abbreviation", "expansion", "evidence")
+    unsure = [("st.", None, None), ("x.y.", None, None)]
     by_contexts = [("vol.", "volume", "contexts"), ("gen.", "general", "contexts")]
-    assert_same_rows(found, [*by_contexts, ("fig.", "figure", "spelling")])
+    assert_same_rows(found, [*by_contexts, ("fig.", "figure", "spelling"), ("p.a.", "per annum", "phrase"), *unsure])
 
 
 @pytest.mark.parametrize("size", ["sf0.001", "sf0.01", "sf0.1"])
