@@ -59,7 +59,8 @@ def _add_arguments(parser: argparse.ArgumentParser, command: Callable) -> None:
         described = _argument_descriptions()[parameter.name]
         if parameter.kind is parameter.KEYWORD_ONLY:
             flag = "--" + parameter.name.replace("_", "-")
-            parser.add_argument(flag, required="default" not in described, **described)
+            required = "default" not in described and parameter.default is parameter.empty
+            parser.add_argument(flag, required=required, **described)
         else:
             parser.add_argument(parameter.name, **described)
 

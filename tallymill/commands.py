@@ -1,11 +1,12 @@
 """The jobs of the command line. Each returns a table to show, lines to print, or nothing."""
 
 import datetime as dt
+import inspect
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallymill.jobs import archives, bars, corpus, deliveries, packed
+from tallymill.jobs import archives, bars, corpus, deliveries, imports, packed, repairs
 from tallymill.plans.catalog import ready_made_queries
 from tallymill.sources.corpus import parse_articles, read_corpus
 from tallymill.sources.packed import RECORD_BYTES, list_files
@@ -99,9 +100,35 @@ def catch_up(
     output: str,
     run_date: dt.date,
     first_day: dt.date,
-) -> None:
-    """Add the daily archives that a tick table lacks."""
-    archives.catch_up(spark, pairs, location, run_date, output, first_day)
+) -> DataFrame:
+    """Add the daily archives that a tick table lacks, and show the skipped days."""
+    return archives.catch_up(spark, pairs, location, run_date, output, first_day).orderBy("pair", "trade_date")
+
+
+@command
+def check_archives(
+    spark: SparkSession,
+    pairs: list[str],
+    *,
+    location: str,
+    run_date: dt.date,
+    first_day: dt.date,
+    tasks: int | None,
+) -> DataFrame:
+    """Show the days that a location would not load, and why, without storing any tick."""
+    return _skipped_days(archives.check_location(spark, pairs, location, run_date, first_day, tasks))
+
+
+@command
+def backfill(spark: SparkSession, path: str, *, location: str, tasks: int | None) -> DataFrame:
+    """Fetch the trades that a tick table's ids skip, and show the archives that could not be loaded."""
+    return _skipped_days(repairs.backfill(spark, path, location, tasks).report)
+
+
+@command
+def import_ticks(spark: SparkSession, paths: list[str], *, output: str, time_unit: str) -> DataFrame:
+    """Bring the tick files of other writers into one table, and show what became of each."""
+    return imports.import_ticks(spark, paths, output, time_unit).summary().orderBy("status", "file_name")
 
 
 @command
@@ -174,25 +201,26 @@ def watch_archives(spark: SparkSession, path: str, *, output: str, every: str |
 @command
 def watch_candles(spark: SparkSession, path: str, *, interval: str, output: str, every: str | None) -> None:
     """Keep candles current from the tick files that land in a folder."""
-    keep_candles(arriving_files(spark, path, TICK_SCHEMA), output, interval, every).awaitTermination()
+    keep_candles(_arriving_ticks(spark, path), output, interval, every).awaitTermination()
 
 
 @command
 def watch_ticker(spark: SparkSession, path: str, *, output: str, every: str | None) -> None:
     """Keep 24-hour summaries current from the tick files that land in a folder."""
-    keep_day_ticker(arriving_files(spark, path, TICK_SCHEMA), output, every).awaitTermination()
+    keep_day_ticker(_arriving_ticks(spark, path), output, every).awaitTermination()
 
 
 @command
 def watch_bursts(spark: SparkSession, path: str, *, pause: str, output: str, every: str | None) -> None:
     """Keep bursts of activity current from the tick files that land in a folder."""
-    keep_bursts(arriving_files(spark, path, TICK_SCHEMA), output, pause, every).awaitTermination()
+    keep_bursts(_arriving_ticks(spark, path), output, pause, every).awaitTermination()
 
 
 @command
 def watch_trades(spark: SparkSession, path: str, *, output: str, every: str | None) -> None:
     """Keep the latest version of every trade from the message files that land in a folder."""
-    keep_latest_trades(arriving_files(spark, path, UPDATE_SCHEMA), output, every).awaitTermination()
+    messages = arriving_files(spark, path, UPDATE_SCHEMA, any_order=True)
+    keep_latest_trades(messages, output, every).awaitTermination()
 
 
 @command
@@ -217,9 +245,16 @@ def watch_words(spark: SparkSession, path: str, *, output: str, every: str | Non
 
 
 @command
-def query(spark: SparkSession, name: str, path: str) -> DataFrame:
+def query(
+    spark: SparkSession, name: str, path: str, *, location: str | None = None, run_date: dt.date
+) -> DataFrame:
     """Run a ready-made query over a folder of the standard tables."""
-    return ready_made_queries()[name](spark, path)
+    function = ready_made_queries()[name]
+    accepted = inspect.signature(function).parameters
+    if "location" in accepted and location is None:
+        raise ValueError(f"{name} needs --location")
+    options = {"location": location, "run_date": run_date}
+    return function(spark, path, **{option: value for option, value in options.items() if option in accepted})
 
 
 @command
@@ -241,4 +276,8 @@ def superseded(spark: SparkSession, path: str) -> list[str]:
 
 
 def _skipped_days(verdicts: DataFrame) -> DataFrame:
-    return verdicts.filter("status != 'ok'").orderBy("pair", "trade_date")
+    return archives.skipped_days(verdicts).orderBy("pair", "trade_date")
+
+
+def _arriving_ticks(spark: SparkSession, path: str) -> DataFrame:
+    return arriving_files(spark, path, TICK_SCHEMA, any_order=True)

@@ -15,6 +15,7 @@ ARTICLES = Table(
     "articles",
     "url string, name string, text string, revised_at timestamp_ntz, revision_id bigint, shard int",
     partition_by="shard",
+    key=("shard", "url"),
 )
 # ``previous_count`` is the word's count before the last refresh that changed an article.
 WORD_COUNTS = Table(
@@ -36,7 +37,7 @@ def start_store(articles: DataFrame, folder: str, shards: int = DEFAULT_SHARDS)
     """Replace a store's content with these articles and their word counts.
 
     Articles are kept in ``shards`` partitions by URL. With more of them, a small batch of
-    revisions rewrites less.
+    revisions reads less.
     """
     store = Store(articles.sparkSession, folder)
     store.clear()
@@ -50,8 +51,8 @@ def start_store(articles: DataFrame, folder: str, shards: int = DEFAULT_SHARDS)
 def apply_revisions(revisions: DataFrame, folder: str) -> None:
     """Let each URL's newest revision replace its stored articles, and adjust the counts in the same commit.
 
-    Only added and removed texts are tokenized. A revision that is not newer than the stored
-    article is ignored, so running this again changes nothing.
+    Only the added texts are written, and only they and the removed ones are tokenized. A revision
+    that is not newer than the stored article is ignored, so running this again changes nothing.
     """
     store = Store(revisions.sparkSession, folder)
     shards = store.mark(_SHARDS)
@@ -65,7 +66,7 @@ def apply_revisions(revisions: DataFrame, folder: str) -> None:
     urls = added.select("shard", "url")
     removed = stored.join(broadcast_if_small(urls), urls.columns, "left_semi")
     store.replace(WORD_COUNTS, _adjusted_counts(store.read(WORD_COUNTS), added, removed))
-    store.merge(ARTICLES, stale=urls, fresh=added)
+    store.revise(ARTICLES, added)
     store.commit()
 
 

@@ -1,24 +1,23 @@
 """Jobs that keep stored trades and their candles current as deliveries of updates arrive.
 
 Every stored trade remembers the message that it came from, and only a newer message replaces
-it. So deliveries can be applied in any order and any number of times. A delivery rewrites only
-the days that may hold its trades, and only a large one shuffles them, once. A delivery of nothing
-but new ids is simply appended.
+it. So deliveries can be applied in any order and any number of times. A delivery reads only the
+days that may hold its trades, and writes only the trades and candles that it changes.
 """
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymill.functions.times import DAY, MILLISECOND, bucket_number, interval_micros, utc_date, utc_time
 from tallymill.operators.joins import fits_broadcast
 from tallymill.operators.ranking import latest_per_key
 from tallymill.operators.trades.candles import CANDLE_VALUES, candles
-from tallymill.operators.trades.id_sets import among, id_sets, unseen
+from tallymill.operators.trades.id_sets import among, id_sets
 from tallymill.operators.trades.ticks import MESSAGE_ORDER, TRADE_KEY, TRADE_VALUES, bundled, unbundled
 from tallymill.runtime import materialize
-from tallymill.sources.id_ranges import STRETCH_KEY, record_ids, with_stretch
+from tallymill.sources.id_ranges import record_ids
 from tallymill.sources.store import Store, Table, partitions_of
 from tallymill.sources.ticks import TICK_COLUMNS, TRADE_FIELDS, UPDATE_SCHEMA
 
@@ -28,12 +27,14 @@ TRADES = Table(
     "trades",
     f"{UPDATE_SCHEMA}, delivery int, outcome string, old_time bigint, trade_date date",
     partition_by="trade_date",
+    key=("trade_date", *TRADE_KEY),
 )
 # ``touched`` marks the candles that a delivery made necessary to compute again.
 CANDLES = Table(
     "candles",
     f"pair string, timestamp timestamp_ntz, {CANDLE_VALUES}, touched boolean, trade_date date",
     partition_by="trade_date",
+    key=("trade_date", "pair", "timestamp"),
 )
 
 _CANDLE_MILLISECONDS = "candle_milliseconds"
@@ -73,18 +74,16 @@ def apply_delivery(updates: DataFrame, folder: str) -> None:
 def merge_delivery(updates: DataFrame, store: Store) -> None:
     """The changes of ``apply_delivery``, not yet committed."""
     number = (store.mark(_DELIVERIES) or 0) + 1
-    is_delivered = F.col("delivery") == number
     messages = updates.select(*TICK_COLUMNS, *MESSAGE_ORDER).withColumns(
         {"delivery": F.lit(number), "trade_date": utc_date("timestamp")}
     )
-    days = record_ids(messages, store)
-    involved, bystanders = _split_stored(store, days, messages)
-    newest = latest_per_key(messages, TRADE_KEY, MESSAGE_ORDER)
-    current = _current_versions(involved.unionByName(newest, allowMissingColumns=True), is_delivered)
-    merged = store.replace(TRADES, current.unionByName(bystanders), days, clustered=True)
+    stored = _possibly_named(store, record_ids(messages, store), messages)
+    changes = materialize(_newer_versions(latest_per_key(messages, TRADE_KEY, MESSAGE_ORDER), stored))
+    moved = changes.filter((F.col("outcome") == "updated") & ~utc_date("old_time").eqNullSafe(F.col("trade_date")))
+    store.revise(TRADES, changes, stale=moved.withColumn("trade_date", utc_date("old_time")))
     store.set_mark(_DELIVERIES, number)
     if milliseconds := store.mark(_CANDLE_MILLISECONDS):
-        _refresh_candles(merged.filter(is_delivered), store, f"{milliseconds}ms")
+        _refresh_candles(changes, store, f"{milliseconds}ms")
 
 
 def current_trades(spark: SparkSession, folder: str) -> DataFrame:
@@ -97,38 +96,21 @@ def current_candles(spark: SparkSession, folder: str) -> DataFrame:
     return Store(spark, folder).read(CANDLES)
 
 
-def _split_stored(store: Store, days: list[dt.date], messages: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """These days' trades that must be compared with the messages, and those that can be copied unshuffled."""
+def _possibly_named(store: Store, days: list[dt.date], messages: DataFrame) -> DataFrame:
+    """These days' trades, or if the ids of the messages fit a broadcast, only the trades with those."""
     stored, named = store.read(TRADES, days), id_sets(messages, ["pair"])
-    if days and fits_broadcast(named):
-        return materialize(among(stored, F.broadcast(named))), unseen(stored, F.broadcast(named))
-    return stored, store.read(TRADES, [])
-
-
-def _current_versions(versions: DataFrame, is_delivered: Column) -> DataFrame:
-    """Of a trade's stored and its delivered version the newer one, or the stored one if they are the same.
-
-    A stretch has at most two rows per id, so none is hot. Ids mostly rise with time, so a task
-    with a range of stretches has only a few days to write.
-    """
-    in_order = Window.partitionBy(STRETCH_KEY).orderBy("trade_id", *MESSAGE_ORDER, F.desc("delivery"))
-    neighbours = {
-        "next_id": F.lead("trade_id").over(in_order),
-        "previous_id": F.lag("trade_id").over(in_order),
-        "previous": F.struct(*(F.lag(name).over(in_order).alias(name) for name in TRADE_VALUES)),
-    }
-    compared = with_stretch(versions).repartitionByRange(*STRETCH_KEY).withColumns(neighbours)
+    return among(stored, F.broadcast(named)) if days and fits_broadcast(named) else stored
 
-    old = F.when(F.col("previous_id") == F.col("trade_id"), F.col("previous"))
-    is_unchanged = old == F.struct(*TRADE_VALUES)
-    history = {
-        "outcome": F.when(old.isNull(), "inserted").when(is_unchanged, "unchanged").otherwise("updated"),
-        "old_time": old["timestamp"],
-    }
-    current = compared.filter("(next_id = trade_id) IS NOT TRUE").withColumns(
-        {name: F.when(is_delivered, value).otherwise(F.col(name)) for name, value in history.items()}
-    )
-    return current.select(versions.columns)
+
+def _newer_versions(delivered: DataFrame, stored: DataFrame) -> DataFrame:
+    """The delivered trades that are not stored from the same or a newer message, with what they change."""
+    values, version = F.struct(*TRADE_VALUES), F.struct(*MESSAGE_ORDER)
+    earlier = latest_per_key(stored, TRADE_KEY, [*MESSAGE_ORDER, *TRADE_VALUES])
+    earlier = earlier.select(*TRADE_KEY, values.alias("old"), version.alias("old_version"))
+    is_new = F.isnull("old")
+    outcome = F.when(is_new, "inserted").when(F.col("old") == values, "unchanged").otherwise("updated")
+    newer = delivered.join(earlier, TRADE_KEY, "left").filter(is_new | (version > F.col("old_version")))
+    return newer.select(*delivered.columns, outcome.alias("outcome"), F.col("old.timestamp").alias("old_time"))
 
 
 def _refresh_candles(changes: DataFrame, store: Store, interval: str) -> None:
@@ -147,7 +129,7 @@ def _refresh_candles(changes: DataFrame, store: Store, interval: str) -> None:
     else:
         # Summing these days' other buckets too costs less than shuffling the trades to tell them apart.
         fresh = _stored_candles(nearby, interval, touched=True).join(stale, stale.columns, "left_semi")
-    store.merge(CANDLES, stale, fresh)
+    store.revise(CANDLES, fresh, stale)
 
 
 def _days_of_buckets(buckets: DataFrame, width: int) -> list[dt.date]:

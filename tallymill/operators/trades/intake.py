@@ -14,8 +14,8 @@ from tallymill.operators.trades.ticks import MESSAGE_ORDER, TRADE_KEY, TRADE_VAL
 from tallymill.sources.archives import DAY_KEY
 
 
-def audit_archives(ticks: DataFrame) -> DataFrame:
-    """What is odd about each archive that loaded, from ticks with their archive's ``trade_date``.
+def audit_archives(ticks: DataFrame, loaded: DataFrame) -> DataFrame:
+    """What is odd about each ``loaded`` pair and day, from ticks with their archive's ``trade_date``.
 
     A *stray* is timed on another day; a day full of them counts time in the wrong unit.
     ``skipped_ids`` lie between the last id of the day before and this day's first. The number is
@@ -35,6 +35,7 @@ def audit_archives(ticks: DataFrame) -> DataFrame:
         F.min("low_id").alias("low_id"),
         F.max("high_id").alias("high_id"),
     )
+    days = loaded.select(DAY_KEY).join(days, DAY_KEY, "left").fillna(0, [*counts, "ids"])
     day_before = Window.partitionBy("pair").orderBy(F.unix_date("trade_date")).rangeBetween(-1, -1)
     expected_id = F.try_add(F.max("high_id").over(day_before), F.lit(1))
     return days.select(

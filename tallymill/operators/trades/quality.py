@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.functions.times import SECOND, bucket_start, interval_micros, utc_date, utc_time
-from tallymill.functions.trades import notional
-from tallymill.operators.ordered import COPIES, split_groups
+from tallymill.functions.trades import notional, total
+from tallymill.operators.ordered import COPIES, last_known, split_groups
 from tallymill.runtime import materialize
 
 # How far a stated amount may lie from price times quantity.
@@ -57,18 +57,42 @@ def id_gaps(ticks: DataFrame) -> DataFrame:
 
 
 def days_with_gaps(gaps: DataFrame) -> DataFrame:
-    """From ``id_gaps``, each pair's days that may hold missing trades, with their gaps and missing ids.
+    """From ``id_gaps``, each pair's days that may hold missing trades, and how many at most.
 
     A gap counts on every day from that of the trade on one side to that of the trade on the other.
+    So ``most_missing`` is an upper bound for its day, and does not add up over days.
     """
     ends = F.to_date("time_before"), F.to_date("time_after")
     return (
         gaps.withColumn("trade_date", F.explode(F.sequence(F.least(*ends), F.greatest(*ends))))
         .groupBy("pair", "trade_date")
-        .agg(F.count("*").alias("gap_count"), F.sum("missing_count").alias("missing_count"))
+        .agg(F.count("*").alias("gap_count"), F.sum("missing_count").alias("most_missing"))
     )
 
 
+def within_gaps(ticks: DataFrame, gaps: DataFrame) -> DataFrame:
+    """The ticks whose id lies in one of their pair's ``id_gaps``, with that gap's ``first_missing_id``.
+
+    Gaps and ticks are put in one order, in which every tick looks back to the last gap before it.
+    """
+    gap = F.struct("first_missing_id", "last_missing_id")
+    openings = gaps.select("pair", F.col("first_missing_id").alias("trade_id"), gap.alias("gap"))
+    both = ticks.unionByName(openings, allowMissingColumns=True).withColumn("is_tick", F.isnull("gap"))
+    placed = split_groups(both, ["pair"], ["trade_id", "is_tick"]).with_running(gap=last_known(F.col("gap")))
+    inside = placed.rows.filter("is_tick and trade_id <= gap.last_missing_id")
+    return inside.select(*ticks.columns, "gap.first_missing_id")
+
+
+def gap_fillings(ticks: DataFrame, gaps: DataFrame) -> DataFrame:
+    """For each of some earlier ``id_gaps``, the rows and the amount that now lie in it, and the ids still absent."""
+    key = ["pair", "first_missing_id"]
+    filled = within_gaps(ticks.select("pair", "trade_id", "price", "quantity"), gaps).groupBy(key)
+    filled = filled.agg(F.count("*").alias("filled_count"), total(notional()).alias("filled_volume"))
+    every = gaps.join(filled, key, "left").fillna(0, ["filled_count", "filled_volume"])
+    still_missing = (F.col("missing_count") - F.col("filled_count")).alias("still_missing")
+    return every.select(*key, "last_missing_id", "filled_count", "filled_volume", still_missing)
+
+
 def market_halts(ticks: DataFrame, longer_than: str) -> DataFrame:
     """The stretches in which no pair at all traded: a halt of the exchange, or an outage of the feed.
 

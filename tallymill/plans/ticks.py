@@ -131,10 +131,10 @@ TRADE_ID_GAPS_SQL = f"""
     QUALIFY missing_count > 0"""
 
 
-def refetch_manifest(spark: SparkSession, folder: str) -> DataFrame:
+def refetch_manifest(spark: SparkSession, folder: str, location: str = LOCATION) -> DataFrame:
     """The archives that may hold the missing trades, with the gaps that each could fill."""
     days = quality.days_with_gaps(trade_id_gaps(spark, folder))
-    return with_addresses(days, LOCATION).drop("archive_path", "member")
+    return with_addresses(days, location).drop("archive_path", "member")
 
 
 REFETCH_MANIFEST_SQL = f"""
@@ -143,7 +143,7 @@ REFETCH_MANIFEST_SQL = f"""
                                          greatest(time_before, time_after)::DATE,
                                          INTERVAL 1 DAY))::DATE AS trade_date
         FROM ({TRADE_ID_GAPS_SQL}))
-    SELECT pair, trade_date, count(*) AS gap_count, sum(missing_count)::BIGINT AS missing_count,
+    SELECT pair, trade_date, count(*) AS gap_count, sum(missing_count)::BIGINT AS most_missing,
            concat('{LOCATION}/', pair, '/', pair, '-trades-', trade_date, '.zip') AS uri
     FROM days GROUP BY pair, trade_date"""
 

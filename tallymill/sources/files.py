@@ -4,7 +4,7 @@ import os
 import posixpath
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from functools import lru_cache
 from urllib.parse import urlsplit
 
@@ -66,6 +66,37 @@ def children(folder: str) -> list[fs.FileInfo]:
     return sorted(visible, key=lambda entry: entry.base_name)
 
 
+def files_below(path: str) -> Iterator[str]:
+    """A file itself, or the visible files in a folder and its subfolders."""
+    if is_folder(path):
+        for entry in children(path):
+            inner = f"{path}/{entry.base_name}"
+            yield from [inner] if entry.is_file else files_below(inner)
+    elif file_size(path) is not None:
+        yield path
+
+
+def move_files(source: str, target: str) -> int:
+    """Move a folder's files to the same places in another, and count them. Safe to repeat after a stop."""
+    paths = list(files_below(source))
+    for path in paths:
+        (system, old), new = locate(path), locate(target + path.removeprefix(source))[1]
+        system.create_dir(posixpath.dirname(new))
+        # Someone else may be finishing the same move.
+        with suppress(FileNotFoundError):
+            system.move(old, new)
+    return len(paths)
+
+
+def rename_folder(spark: SparkSession, source: str, target: str) -> None:
+    """Give a folder a new path, through Hadoop, which can do that on object stores too."""
+    old, new = map(spark._jvm.org.apache.hadoop.fs.Path, (source, target))
+    system = old.getFileSystem(spark._jsc.hadoopConfiguration())
+    system.mkdirs(new.getParent())
+    if system.exists(new) or not system.rename(old, new):
+        raise RuntimeError(f"{source} could not become {target}; is another job writing there?")
+
+
 def make_folder(folder: str) -> None:
     """Create a folder and its parents, unless they exist."""
     system, inner = locate(folder)
@@ -79,13 +110,23 @@ def open_file(path: str) -> pa.NativeFile:
 
 
 @contextmanager
-def new_file(path: str) -> Iterator[pa.NativeFile]:
-    """Write a file under a hidden name, and give it its own only once it is complete."""
+def new_file(path: str, exclusive: bool = False) -> Iterator[pa.NativeFile]:
+    """Write a file under a hidden name, and give it its own only once it is complete.
+
+    If that name is taken, an ``exclusive`` write raises ``FileExistsError``. In local and mounted
+    folders, that holds even for two writers in the same instant.
+    """
     system, inner = locate(path)
     draft = posixpath.join(posixpath.dirname(inner), f".draft-{uuid.uuid4().hex}")
     with system.open_output_stream(draft, compression=None) as stream:
         yield stream
-    system.move(draft, inner)
+    if exclusive and isinstance(system, fs.LocalFileSystem):
+        os.link(draft, inner)
+        system.delete_file(draft)
+    elif exclusive and file_size(path) is not None:
+        raise FileExistsError(path)
+    else:
+        system.move(draft, inner)
 
 
 @lru_cache(maxsize=1)

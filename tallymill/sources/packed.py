@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymill.runtime import MEBIBYTE, cores, materialize, spread
-from tallymill.sources.files import children, file_size, is_folder, open_file
+from tallymill.sources.files import file_size, open_file
+from tallymill.sources.listing import list_below
 from tallymill.sources.publishing import current_paths
 
 RECORD = ">u4"
@@ -30,23 +31,19 @@ Block = tuple[str, int, np.ndarray]
 
 
 def list_files(spark: SparkSession, paths: Sequence[str] | DataFrame) -> DataFrame:
-    """The file list of some files, folders or published data sets, with paths as names.
+    """The file list of some files, published data sets, or folders with their subfolders.
 
-    Very many files can be given as a DataFrame of unique ``file_name`` and ``path`` instead.
+    Executors do the listing, and paths serve as names. Files can also be given as a DataFrame of
+    unique ``file_name`` and ``path``.
     """
     if isinstance(paths, DataFrame):
         return _with_status(_look_up_sizes(paths))
     if isinstance(paths, str):
         raise ValueError("Give a list of paths")
-    sizes = {}
-    for path in (found for given in paths for found in current_paths(spark, given)):
-        if is_folder(path):
-            sizes.update({f"{path}/{file.base_name}": file.size for file in children(path) if file.is_file})
-        else:
-            sizes[path] = file_size(path)
-    names, byte_counts = pa.array(sizes.keys(), pa.string()), pa.array(sizes.values(), pa.int64())
-    listing = pa.table({"file_name": names, "path": names, "byte_count": byte_counts})
-    return _with_status(spark.createDataFrame(listing))
+    places = {found for given in paths for found in current_paths(spark, given)}
+    listing = list_below(spark, places).select(F.col("path").alias("file_name"), "path", "byte_count")
+    # One of several places may lie inside another.
+    return _with_status(listing.distinct() if len(places) > 1 else listing)
 
 
 def inline_files(contents: DataFrame) -> DataFrame:

@@ -1,13 +1,13 @@
-"""Replace an output in one step, without deleting anything.
+"""Change a store of several tables, or a packed data set, in one step, without deleting anything.
 
 A job writes into a new subfolder of its output folder and then adds a small numbered record
 that names the subfolders now in force. Readers follow the newest record. So a run that stops
 half-way leaves the earlier output in force, and a reader never sees a mixture of two runs.
 Each output folder has one writer at a time.
 
-    candles_1m/_editions/edition=v1-5f0c.../part-00000.parquet
-    candles_1m/_editions/edition=v2-91be.../part-00000.parquet
-    candles_1m/_published/000000000002.json
+    random/_editions/edition=v1-5f0c.../part-00000.bin
+    random/_editions/edition=v2-91be.../part-00000.bin
+    random/_published/000000000002.json
 
 The editions are hidden, so that a reader who skips the record cannot add several of them up.
 """
@@ -36,6 +36,10 @@ class Edition:
     number: int = 0
     folders: list[str] = field(default_factory=list)
     marks: dict[str, int] = field(default_factory=dict)
+    # For the tables whose later folders revise the earlier ones, the columns that name a row.
+    keys: dict[str, list[str]] = field(default_factory=dict)
+    # Subfolders whose files join a plain table as soon as this edition is in force, and those tables.
+    handovers: dict[str, str] = field(default_factory=dict)
 
     def new_folder(self) -> str:
         """A name for a subfolder of the next edition, which no earlier attempt can have used."""
@@ -61,12 +65,12 @@ def latest_edition(folder: str) -> Edition:
 
 def publish(folder: str, edition: Edition) -> None:
     """Put an edition in force."""
-    path = _record_path(folder, edition.number)
-    if file_size(path) is not None:
-        raise RuntimeError(f"Another job changed {folder} in the meantime; run this one again")
     make_folder(f"{folder}/{_RECORDS}")
-    with new_file(path) as record:
-        record.write(json.dumps(asdict(edition), indent=1).encode())
+    try:
+        with new_file(_record_path(folder, edition.number), exclusive=True) as record:
+            record.write(json.dumps(asdict(edition), indent=1).encode())
+    except FileExistsError as error:
+        raise RuntimeError(f"Another job changed {folder} in the meantime; run this one again") from error
 
 
 @contextmanager
@@ -90,8 +94,14 @@ def current_paths(spark: SparkSession, path: str) -> list[str]:
     return [path]
 
 
+def aside_folder(folder: str) -> str:
+    """Where a plain table's drafts and earlier contents lie: beside it, out of any reader's way."""
+    parent, _, name = folder.rpartition("/")
+    return f"{parent}/_aside/{name}"
+
+
 def superseded_folders(spark: SparkSession, folder: str) -> list[str]:
-    """Subfolders of earlier or stopped runs. Their owner may remove them while no job uses the output."""
+    """Folders of earlier or stopped runs. Their owner may remove them while no job uses the output."""
     folder = qualify(spark, folder)
     in_force = set(current_paths(spark, folder))
     partly_in_force = {path.rpartition("/")[0] for path in in_force}
@@ -103,7 +113,9 @@ def superseded_folders(spark: SparkSession, folder: str) -> list[str]:
             elif path not in in_force:
                 yield path
 
-    return [path for table in (folder, *_subfolders(folder)) for path in unused(f"{table}/{_EDITIONS}")]
+    tables = (folder, *_subfolders(folder))
+    places = (place for table in tables for place in (f"{table}/{_EDITIONS}", aside_folder(table)))
+    return [path for place in places for path in unused(place)]
 
 
 def _record_path(folder: str, number: int) -> str:

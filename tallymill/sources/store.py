@@ -1,20 +1,23 @@
-"""Parquet tables that are changed a few partitions at a time, and published together."""
+"""Parquet tables that are changed a few rows or partitions at a time, and published together."""
 
-from collections import Counter
-from collections.abc import Collection
+from collections import defaultdict
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallymill.operators.joins import fits_broadcast
-from tallymill.sources.files import children, qualify
+from tallymill.runtime import MEBIBYTE
+from tallymill.sources.files import children, is_folder, move_files, qualify
 from tallymill.sources.publishing import Edition, latest_edition, publish
-from tallymill.sources.tables import read_parquet, write_parquet
+from tallymill.sources.tables import read_parquet, read_revised, write_parquet
 
-# A partition that appends have scattered over more folders than this is rewritten as one.
+# A partition is rewritten as one folder if it has more than this many, or if its revisions
+# outweigh both half of its bulk and this many bytes.
 _MOST_FOLDERS = 32
+_TOLERATED_BYTES = 8 * MEBIBYTE
+_CHANGES = "changes"
 # How Spark writes a null in a partition's folder name.
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
@@ -26,6 +29,8 @@ class Table:
     name: str
     schema: str
     partition_by: str | None = None
+    # For a table that is revised row by row, the columns that name a row, the partition column included.
+    key: Sequence[str] = ()
 
 
 class Store:
@@ -39,6 +44,7 @@ class Store:
         self.spark = spark
         self.folder = qualify(spark, folder)
         self._edition = latest_edition(self.folder)
+        self._finish_handovers()
 
     def mark(self, name: str) -> int | None:
         """A progress mark of an earlier commit."""
@@ -54,7 +60,21 @@ class Store:
 
     def read(self, table: Table, partitions: Collection | None = None) -> DataFrame:
         """A table's rows, or those of some partitions. A table that was never written is empty."""
-        return self._read(table, self._folders(table, partitions))
+        paths = [f"{self.folder}/{name}" for name in self._folders(table, partitions)]
+        return read_revised(self.spark, table.schema, paths, f"{self.folder}/{table.name}", table.key)
+
+    def read_plain(self, table: Table) -> DataFrame:
+        """The rows that have been handed over to a table."""
+        folder = f"{self.folder}/{table.name}"
+        return read_parquet(self.spark, table.schema, [folder] if is_folder(folder) else [])
+
+    def draft(self) -> str:
+        """An unused path for files that are to be handed over."""
+        return f"{self.folder}/{self._edition.new_folder()}"
+
+    def hand_over(self, path: str, table: Table) -> None:
+        """Let a draft's files join a table that only grows, and that any reader can open, upon the commit."""
+        self._edition.handovers[path.removeprefix(f"{self.folder}/")] = table.name
 
     def append(self, table: Table, rows: DataFrame, clustered: bool = False) -> DataFrame:
         """Add rows, and return them as written. ``clustered`` is as in ``write_parquet``."""
@@ -64,36 +84,24 @@ class Store:
         self, table: Table, rows: DataFrame, partitions: Collection | None = None, clustered: bool = False
     ) -> DataFrame:
         """Withdraw the given partitions, by default all, and ``append``."""
-        name = f"{table.name}/{self._edition.new_folder()}"
-        path = f"{self.folder}/{name}"
         columns = StructType.fromDDL(table.schema).names
-        write_parquet(rows.select(columns), path, table.partition_by, clustered)
-        if table.partition_by is None:
-            written = [name]
-        else:
-            written = [f"{name}/{child.base_name}" for child in children(path) if not child.is_file]
-        withdrawn = set(self._folders(table, partitions))
-        self._edition.folders = [kept for kept in self._edition.folders if kept not in withdrawn] + written
-        self._gather_scattered(table)
-        return self._read(table, written)
+        written = self._write(table, rows.select(columns), self._folders(table, partitions), clustered)
+        return read_parquet(self.spark, table.schema, written, base=f"{self.folder}/{table.name}")
 
-    def merge(self, table: Table, stale: DataFrame, fresh: DataFrame) -> list | None:
-        """Withdraw the rows that match a row of ``stale`` in all its columns, and add ``fresh``.
+    def revise(self, table: Table, fresh: DataFrame, stale: DataFrame | None = None) -> None:
+        """Withdraw the keys of ``stale``, and let the ``fresh`` rows replace whatever has their key.
 
-        Only the partitions named in ``stale`` are rewritten, and these are returned. Their rows
-        are not shuffled if ``stale`` is small. It is read more than once, so materialize it.
+        Only these rows are written. Readers pick the latest version, until there are enough
+        revisions in a partition to be worth folding in.
         """
-        partitions = partitions_of(stale, table.partition_by) if table.partition_by else None
-        if self.is_empty(table, partitions):
-            self.append(table, fresh)
-            return partitions
-        in_place = fits_broadcast(stale)
-        if in_place:
-            stale = F.broadcast(stale)
-            fresh = fresh.hint("rebalance", table.partition_by) if table.partition_by else fresh
-        kept = self.read(table, partitions).join(stale, stale.columns, "left_anti")
-        self.replace(table, kept.unionByName(fresh.select(kept.columns)), partitions, clustered=in_place)
-        return partitions
+        number = (self.mark(_CHANGES) or 0) + 2
+        self.set_mark(_CHANGES, number)
+        self._edition.keys[table.name] = list(table.key)
+        changes = fresh.select(*StructType.fromDDL(table.schema).names, F.lit(number).alias("change_no"))
+        if stale is not None:
+            marks = {"change_no": F.lit(number - 1), "is_withdrawn": F.lit(True)}
+            changes = changes.unionByName(stale.select(*table.key).withColumns(marks), allowMissingColumns=True)
+        self._write(table, changes.withColumn("change_no", F.col("change_no").cast("long")), [])
 
     def clear(self) -> None:
         """Withdraw all tables and marks."""
@@ -107,10 +115,26 @@ class Store:
         """Publish all changes at once."""
         self._edition.number += 1
         publish(self.folder, self._edition)
+        self._finish_handovers()
 
-    def _read(self, table: Table, folders: list[str]) -> DataFrame:
-        paths = [f"{self.folder}/{name}" for name in folders]
-        return read_parquet(self.spark, table.schema, paths, base=f"{self.folder}/{table.name}")
+    def _finish_handovers(self) -> None:
+        """Also runs whenever a store is opened, in case the last job stopped right after its commit."""
+        for source, table in self._edition.handovers.items():
+            move_files(f"{self.folder}/{source}", f"{self.folder}/{table}")
+        self._edition.handovers = {}
+
+    def _write(self, table: Table, rows: DataFrame, withdrawn: list[str], clustered: bool = False) -> list[str]:
+        name = f"{table.name}/{self._edition.new_folder()}"
+        path = f"{self.folder}/{name}"
+        write_parquet(rows, path, table.partition_by, clustered)
+        if table.partition_by is None:
+            written = [name]
+        else:
+            written = [f"{name}/{child.base_name}" for child in children(path) if not child.is_file]
+        gone = set(withdrawn)
+        self._edition.folders = [kept for kept in self._edition.folders if kept not in gone] + written
+        self._gather_scattered(table, written)
+        return [f"{self.folder}/{name}" for name in written]
 
     def _folders(self, table: Table, partitions: Collection | None = None) -> list[str]:
         folders = [name for name in self._edition.folders if name.startswith(f"{table.name}/")]
@@ -119,16 +143,24 @@ class Store:
         wanted = {_NULL_PARTITION if value is None else str(value) for value in partitions}
         return [name for name in folders if _partition_value(name) in wanted]
 
-    def _gather_scattered(self, table: Table) -> None:
-        """Keeps a stream's many small appends from slowing down the table's readers."""
+    def _gather_scattered(self, table: Table, written: list[str]) -> None:
+        """Keeps a stream's many small writes from slowing down the table's readers."""
         if table.partition_by is None:
             if len(self._folders(table)) > _MOST_FOLDERS:
                 self.replace(table, self.read(table).hint("rebalance"))
             return
-        folder_counts = Counter(map(_partition_value, self._folders(table)))
-        if scattered := [value for value, count in folder_counts.items() if count > _MOST_FOLDERS]:
+        folders = defaultdict(list)
+        for name in self._folders(table, set(map(_partition_value, written))):
+            folders[_partition_value(name)].append(name)
+        if scattered := [value for value, names in folders.items() if self._is_scattered(table, names)]:
             self.replace(table, self.read(table, scattered), scattered)
 
+    def _is_scattered(self, table: Table, folders: list[str]) -> bool:
+        if not table.key or not 1 < len(folders) <= _MOST_FOLDERS:
+            return len(folders) > _MOST_FOLDERS
+        bulk, *revisions = (sum(file.size for file in children(f"{self.folder}/{name}")) for name in folders)
+        return sum(revisions) > max(bulk / 2, _TOLERATED_BYTES)
+
 
 def partitions_of(rows: DataFrame, column: str) -> list:
     """The different values of a partition column, which are few enough to collect."""

@@ -1,34 +1,34 @@
-"""Parquet tables that are written whole."""
+"""Parquet tables that any reader can open at their folder."""
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tallymill.operators.joins import broadcast_if_small, join_null_safe
+from tallymill.operators.ranking import latest_per_key
 from tallymill.runtime import no_rows
-from tallymill.sources.files import qualify
-from tallymill.sources.publishing import EDITION, current_paths, replacing
+from tallymill.sources.files import children, file_size, is_folder, qualify, rename_folder
+from tallymill.sources.publishing import EDITION, aside_folder, current_paths, latest_edition
+
+# What the rows that revise a table carry: the number of their change, and whether they only withdraw a key.
+CHANGE_SCHEMA = "change_no bigint, is_withdrawn boolean"
 
 
 def read_table(spark: SparkSession, folder: str) -> DataFrame:
-    """The current table of an output folder, one table of a store, or any plain Parquet path."""
+    """A plain Parquet path, or the current rows of one table of a store."""
     folder = qualify(spark, folder)
     paths = current_paths(spark, folder)
     if not paths:
         raise FileNotFoundError(f"No rows have been published at {folder}")
     if paths == [folder]:
         return spark.read.parquet(folder)
-    return spark.read.option("basePath", folder).parquet(*paths).drop(EDITION)
-
-
-def write_table(
-    rows: DataFrame, folder: str, partition_by: str | None = None, clustered: bool = False
-) -> DataFrame:
-    """Replace a folder's table with ``rows`` and return it as written. See ``write_parquet``."""
-    spark = rows.sparkSession
-    with replacing(spark, folder) as path:
-        write_parquet(rows, path, partition_by, clustered)
-    return spark.read.schema(rows.schema).parquet(path).select(rows.columns)
+    store, _, name = folder.rpartition("/")
+    columns = spark.read.option("basePath", folder).parquet(*paths).drop(EDITION, "change_no", "is_withdrawn")
+    key = latest_edition(store).keys.get(name)
+    return read_revised(spark, columns.schema.toDDL(), paths, folder, key)
 
 
 def read_parquet(
@@ -44,6 +44,54 @@ def read_parquet(
     return reader.parquet(*paths).select(columns.names)
 
 
+def read_revised(
+    spark: SparkSession, schema: str, paths: Sequence[str], base: str, key: Sequence[str] | None
+) -> DataFrame:
+    """As ``read_parquet``, but in each partition the rows of later paths replace those of the same ``key``.
+
+    A partition's first path holds the bulk of its rows, which are only filtered.
+    """
+    if not key:
+        return read_parquet(spark, schema, paths, base)
+    firsts = set({path.rpartition("/")[2]: path for path in reversed(paths)}.values())
+    rows = read_parquet(spark, f"{schema}, {CHANGE_SCHEMA}", sorted(firsts), base)
+    if later := [path for path in paths if path not in firsts]:
+        changes = read_parquet(spark, f"{schema}, {CHANGE_SCHEMA}", later, base)
+        unchanged = join_null_safe(rows, broadcast_if_small(changes.select(*key)), key, "left_anti")
+        rows = unchanged.unionByName(latest_per_key(changes, key, ["change_no"]))
+    return rows.filter(F.isnull("is_withdrawn")).drop("change_no", "is_withdrawn")
+
+
+def write_table(
+    rows: DataFrame, folder: str, partition_by: str | None = None, clustered: bool = False
+) -> DataFrame:
+    """Replace a folder's table with ``rows`` and return it as written. See ``write_parquet``."""
+    spark = rows.sparkSession
+    draft = new_draft(spark, folder)
+    write_parquet(rows, draft, partition_by, clustered)
+    return put_in_place(spark, draft, folder, rows.schema.toDDL())
+
+
+def new_draft(spark: SparkSession, folder: str) -> str:
+    """An unused path beside a table's folder. A folder that holds anything but a table is refused."""
+    folder = qualify(spark, folder)
+    if file_size(folder) is not None:
+        raise ValueError(f"{folder} is a file; name a folder for the table")
+    for entry in children(folder):
+        if not (entry.base_name.endswith(".parquet") if entry.is_file else "=" in entry.base_name):
+            raise ValueError(f"{folder} holds {entry.base_name}, which is no part of a table")
+    return f"{aside_folder(folder)}/draft-{uuid.uuid4().hex}"
+
+
+def put_in_place(spark: SparkSession, draft: str, folder: str, schema: str) -> DataFrame:
+    """Give a finished draft the folder's name, and read it there. The earlier table is kept beside it."""
+    folder = qualify(spark, folder)
+    if is_folder(folder):
+        rename_folder(spark, folder, f"{aside_folder(folder)}/earlier-{uuid.uuid4().hex}")
+    rename_folder(spark, draft, folder)
+    return read_parquet(spark, schema, [folder])
+
+
 def write_parquet(rows: DataFrame, path: str, partition_by: str | None, clustered: bool = False) -> None:
     """Write to a new path, in well-sized files however uneven the partitions are.
 

@@ -1,56 +1,80 @@
 """Tick files in Parquet."""
 
-from collections.abc import Sequence
+from collections import Counter, defaultdict
+from collections.abc import Collection, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallymill.functions.times import MILLISECOND, SECOND
-from tallymill.sources.files import file_size, is_folder, qualify
+from tallymill.functions.times import MILLISECOND, SECOND, bucket_number
+from tallymill.sources.files import children, is_folder, qualify
 from tallymill.sources.publishing import current_paths
-from tallymill.sources.tables import read_parquet
-
-# The fields of a trade, in the order in which the daily archives list them.
-TRADE_FIELDS = {
-    "trade_id": "bigint",
-    "price": "double",
-    "quantity": "double",
-    "quote_qty": "double",
-    "timestamp": "bigint",
-    "is_buyer_maker": "boolean",
-    "is_best_match": "boolean",
-}
+from tallymill.sources.tables import read_table
+from tallymill.sources.tick_layouts import TRADE_FIELDS, Layout, TickInput, inspect_inputs
+
 TICK_COLUMNS = ["pair", *TRADE_FIELDS]
 TRADE_SCHEMA = ", ".join(f"{name} {kind}" for name, kind in TRADE_FIELDS.items())
 TICK_SCHEMA = f"pair string, {TRADE_SCHEMA}"
 UPDATE_SCHEMA = f"{TICK_SCHEMA}, update_id bigint, received_at timestamp_ntz"
 
 TIME_UNITS = {"us": 1, "ms": MILLISECOND, "s": SECOND}
+# Without these a table is no use as ticks.
+ESSENTIAL_FIELDS = ("price", "quantity", "timestamp")
+
+_NANOSECONDS_AS_INTEGERS = "spark.sql.legacy.parquet.nanosAsLong"
 
 
-def read_ticks(spark: SparkSession, paths: Sequence[str], time_unit: str = "us") -> DataFrame:
-    """Read Parquet files, folders or published outputs as ticks timed in microseconds.
+def read_ticks(
+    spark: SparkSession, paths: Sequence[str], time_unit: str = "us", required: Collection[str] = ESSENTIAL_FIELDS
+) -> DataFrame:
+    """Read Parquet files or folders as ticks timed in microseconds.
 
-    ``time_unit`` says what the files' timestamps count. Other columns are ignored, and files
-    without a ``pair`` column form one market whose pair is null. A missing or zero-byte input
-    is refused before anything is read.
+    Typed timestamps are converted, and ``time_unit`` says what plain integers count. Other columns
+    are ignored, and files without a ``pair`` column form one market whose pair is null. An input that
+    is missing or empty, lacks a ``required`` column or has one of a wrong type is refused at once.
     """
     if time_unit not in TIME_UNITS:
         raise ValueError(f"Invalid time unit {time_unit!r}: give one of {list(TIME_UNITS)}")
     if isinstance(paths, str) or not paths:
         raise ValueError("Give a list of one or more tick paths")
-    files, scans = [], []
-    for path in (qualify(spark, given) for given in paths):
-        if is_folder(path):
-            scans.append(read_parquet(spark, TICK_SCHEMA, current_paths(spark, path), base=path))
-        elif (size := file_size(path)) is None:
-            raise FileNotFoundError(f"No tick file at {path}")
-        elif size == 0:
-            raise ValueError(f"The tick file {path} has no bytes")
+    inputs = inspect_inputs(spark, [qualify(spark, path) for path in paths], required)
+    for path, status, reason, _ in inputs:
+        if status != "ok":
+            raise (FileNotFoundError if status == "missing" else ValueError)(f"No ticks at {path}: {reason}")
+    return scan_ticks(spark, inputs, time_unit)
+
+
+def scan_ticks(
+    spark: SparkSession, inputs: Sequence[TickInput], time_unit: str = "us", pair: Column | None = None
+) -> DataFrame:
+    """The ticks of accepted inputs. ``pair`` may make the pair out of the column and a file's ``_metadata``.
+
+    Inputs of one layout share a scan, unless they are partitioned or given more than once.
+    """
+    scans, shared, uses = [], defaultdict(list), Counter()
+    for path, _, _, layout in inputs:
+        uses[path] += 1
+        if current_paths(spark, path) != [path]:
+            scans.append(read_table(spark, path).select(TICK_COLUMNS))
         else:
-            files.append(path)
-    ticks = reduce(DataFrame.unionByName, scans, read_parquet(spark, TICK_SCHEMA, files))
-    if time_unit == "us":
-        return ticks
-    return ticks.withColumn("timestamp", F.col("timestamp") * TIME_UNITS[time_unit])
+            is_partitioned = is_folder(path) and not all(entry.is_file for entry in children(path))
+            shared[layout, uses[path], is_partitioned and path].append(path)
+    for (layout, *_), paths in shared.items():
+        if layout.time_unit == "ns":
+            spark.conf.set(_NANOSECONDS_AS_INTEGERS, "true")
+        kinds = {"pair": "string", **TRADE_FIELDS, **dict(layout.columns)}
+        stored = spark.read.schema(", ".join(map(" ".join, kinds.items()))).parquet(*paths)
+        fields = {name: F.col(name).cast(kind) for name, kind in TRADE_FIELDS.items()}
+        columns = {"pair": F.col("pair") if pair is None else pair, **fields, "timestamp": _micros(layout, time_unit)}
+        scans.append(stored.select(*(value.alias(name) for name, value in columns.items())))
+    return reduce(DataFrame.unionByName, scans)
+
+
+def _micros(layout: Layout, integer_unit: str) -> Column:
+    time, unit = F.col("timestamp"), layout.time_unit or integer_unit
+    if ("timestamp", "timestamp_ltz") in layout.columns:
+        return F.unix_micros(time)
+    if unit == "ns":
+        return bucket_number(time, 1_000)
+    return time if unit == "us" else time * TIME_UNITS[unit]

@@ -1,17 +1,13 @@
 """Loading daily archives as they land."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallymill.jobs.archives import TICKS, with_stored_counts
-from tallymill.sources.archives import (
-    DAY_KEY,
-    REPORT_SCHEMA,
-    identify_archives,
-    load_archives,
-    unpack_responses,
-)
+from tallymill.operators.joins import broadcast_if_small
+from tallymill.runtime import materialize
+from tallymill.sources.archives import DAY_KEY, REPORT_SCHEMA, identify_archives, load_archives
 from tallymill.sources.store import Store, Table
 from tallymill.streaming.runner import arriving_binary_files, feed_store
 
@@ -19,26 +15,41 @@ VERDICTS = Table("verdicts", REPORT_SCHEMA)
 
 
 def landing_archives(spark: SparkSession, path: str) -> DataFrame:
-    """The ZIP files that land under a folder, as the responses that ``ingest_arrivals`` takes."""
+    """The ZIP files that land under a folder, by path. Tasks open them, so they may be of any size."""
     return arriving_binary_files(spark, path, "*.zip").select(
-        F.substring_index("path", "/", -2).alias("archive_path"), F.lit(200).alias("http_status"), "content"
+        F.substring_index("path", "/", -2).alias("archive_path"), F.col("path").alias("uri")
     )
 
 
-def ingest_arrivals(responses: DataFrame, folder: str, every: str | None = None) -> StreamingQuery:
+def ingest_arrivals(arrivals: DataFrame, folder: str, every: str | None = None) -> StreamingQuery:
     """Append the ticks of arriving archives to ``TICKS``, and the verdict on each to ``VERDICTS``.
 
-    ``responses`` has ``archive_path``, ``http_status`` and ``content``, and no path twice in a
-    batch. A later archive can repair a day that was broken, but never doubles a loaded one.
+    An arrival has an ``archive_path``, and either a ``uri`` or ``http_status`` and ``content``. A
+    day's archives are tried one after the other until one loads, in one batch or over several. So a
+    later archive can repair a day that was broken, but never doubles a loaded one.
     """
+    identity = F.col("uri") if "uri" in arrivals.columns else F.xxhash64("http_status", "content")
 
-    def apply_batch(batch: DataFrame, store: Store) -> None:
-        already = store.read(VERDICTS).filter(F.col("status") == "ok")
-        loaded = load_archives(unpack_responses(batch.join(already, DAY_KEY, "left_anti")))
-        store.append(TICKS, loaded.ticks, clustered=True)
-        store.append(VERDICTS, loaded.report)
+    def load(archives: DataFrame, store: Store) -> DataFrame:
+        loaded = load_archives(archives, store.draft())
+        store.hand_over(loaded.folder, TICKS)
+        return store.append(VERDICTS, loaded.report)
 
-    return feed_store(identify_archives(responses), folder, apply_batch, every)
+    def apply_batch(batch: DataFrame, store: Store) -> None:
+        is_loaded = F.col("status") == "ok"
+        due = batch.groupBy(DAY_KEY).count().join(store.read(VERDICTS).filter(is_loaded), DAY_KEY, "left_anti")
+        due = materialize(due)
+        wanted = batch.join(broadcast_if_small(due), DAY_KEY)
+        load(wanted.filter("count = 1"), store)
+        if due.filter("count > 1").isEmpty():
+            return
+        turn = F.row_number().over(Window.partitionBy(DAY_KEY).orderBy(identity))
+        waiting = wanted.filter("count > 1")
+        while not (waiting := materialize(waiting.withColumn("turn", turn))).isEmpty():
+            verdicts = load(waiting.filter("turn = 1"), store)
+            waiting = waiting.filter("turn > 1").join(verdicts.filter(is_loaded), DAY_KEY, "left_anti")
+
+    return feed_store(identify_archives(arrivals), folder, apply_batch, every)
 
 
 def ingested_days(spark: SparkSession, folder: str) -> DataFrame:

@@ -39,8 +39,9 @@ def publish_final_side_bars(
 ) -> StreamingQuery:
     """Append each side bar to ``FINAL_BARS`` once, as soon as no timely message can change it.
 
-    Batches must come in order of ``received_at``. A message received more than ``grace`` after
-    its trade goes to ``LATE_MESSAGES``, and so does one that breaks that order and finds its bar
+    Batches must come in order of ``received_at``, as those of ``arriving_files`` do if deliveries
+    land whole and in that order. A message received more than ``grace`` after its trade
+    goes to ``LATE_MESSAGES``, and so does one that breaks that order and finds its bar
     published. Of the others, only a trade's first counts. The clock is ``received_at``: unlike a
     watermark on trade times, it cannot be pushed ahead by one wrongly dated trade.
     """

@@ -27,19 +27,29 @@ _STATE_SETTINGS = {
 
 
 def arriving_files(
-    spark: SparkSession, path: str, schema: str, file_format: str = "parquet", names: str = "*"
+    spark: SparkSession,
+    path: str,
+    schema: str,
+    file_format: str = "parquet",
+    names: str = "*",
+    any_order: bool = False,
 ) -> DataFrame:
-    """The rows of the files that land in a folder or below it. A large backlog comes in several batches."""
-    reader = spark.readStream.format(file_format).options(
-        recursiveFileLookup=True, pathGlobFilter=names, maxBytesPerTrigger=setting(spark, BATCH_BYTES)
-    )
-    return reader.option("maxFileAge", _ANY_AGE).schema(schema).load(qualify(spark, path))
+    """The rows of the files that land in a folder or below it. A batch takes all that have landed.
+
+    For jobs that can take rows in ``any_order``, a large backlog is cut into several batches. Such
+    cuts fall between arbitrary files, even within one delivery.
+    """
+    reader = spark.readStream.format(file_format).schema(schema)
+    reader = reader.options(recursiveFileLookup=True, pathGlobFilter=names, maxFileAge=_ANY_AGE)
+    if any_order:
+        reader = reader.option("maxBytesPerTrigger", setting(spark, BATCH_BYTES))
+    return reader.load(qualify(spark, path))
 
 
 def arriving_binary_files(spark: SparkSession, path: str, names: str = "*") -> DataFrame:
     """The ``path`` of each file that lands in a folder or below it. ``content`` is only read if selected."""
     schema = "path string, modificationTime timestamp, length bigint, content binary"
-    return arriving_files(spark, path, schema, "binaryFile", names)
+    return arriving_files(spark, path, schema, "binaryFile", names, any_order=True)
 
 
 def feed_store(

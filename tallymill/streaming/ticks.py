@@ -5,11 +5,12 @@ Ticks without a time belong to no bucket or burst, and are left out.
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tallymill.functions.times import bucket_start, interval_micros, utc_date
+from tallymill.functions.times import bucket_number, bucket_start, epoch_micros, interval_micros, utc_date
+from tallymill.operators.joins import broadcast_if_small, join_null_safe
 from tallymill.operators.trades.activity import burst_pieces, join_bursts
 from tallymill.operators.trades.candles import (
     CANDLE_ENDS,
@@ -20,23 +21,27 @@ from tallymill.operators.trades.candles import (
 )
 from tallymill.operators.trades.id_sets import ID_SET_SCHEMA, id_sets, unseen
 from tallymill.operators.trades.ticks import without_copies
+from tallymill.runtime import materialize
 from tallymill.sources.store import Store, Table, partitions_of
 from tallymill.streaming.runner import feed_store, require_same_interval
 
 
-def _daily_table(name: str, columns: str) -> Table:
-    return Table(name, f"pair string, {columns}, day date", partition_by="day")
+def _daily_table(name: str, columns: str, revised_by: str | None = None) -> Table:
+    key = ("day", "pair", revised_by) if revised_by else ()
+    return Table(name, f"pair string, {columns}, day date", partition_by="day", key=key)
 
 
-CANDLES = _daily_table("candles", f"timestamp timestamp_ntz, {CANDLE_VALUES}, {CANDLE_ENDS}")
+CANDLES = _daily_table("candles", f"timestamp timestamp_ntz, {CANDLE_VALUES}, {CANDLE_ENDS}", "timestamp")
 COUNTED_IDS = _daily_table("counted_ids", ID_SET_SCHEMA)
-HOURS = _daily_table("hours", f"timestamp timestamp_ntz, {CANDLE_VALUES}, {CANDLE_ENDS}")
+HOURS = _daily_table("hours", f"timestamp timestamp_ntz, {CANDLE_VALUES}, {CANDLE_ENDS}", "timestamp")
 DAY_TICKER = _daily_table("ticker", f"window_end timestamp_ntz, {CANDLE_VALUES}")
 # Bursts are filed under the day on which they end.
 BURSTS = _daily_table(
-    "bursts", "start_time timestamp_ntz, end_time timestamp_ntz, num_trades bigint, volume double"
+    "bursts", "start_time timestamp_ntz, end_time timestamp_ntz, num_trades bigint, volume double", "start_time"
 )
 
+# New ticks look for the bursts that they may touch in cells of time that are this many pauses long.
+_CELL_PAUSES = 16
 _PAIR_DAY = ["day", "pair"]
 _ONE_DAY = dt.timedelta(days=1)
 
@@ -82,8 +87,13 @@ def keep_bursts(ticks: DataFrame, folder: str, pause: str, every: str | None = N
 
     def apply_batch(batch: DataFrame, store: Store) -> None:
         days = _days_of_nearby_bursts(batch, store, pause_micros)
-        pieces = store.read(BURSTS, days).drop("day").unionByName(burst_pieces(batch, pause))
-        store.replace(BURSTS, join_bursts(pieces, pause).withColumn("day", F.to_date("end_time")), days)
+        pieces = burst_pieces(batch, pause)
+        touched = store.read(BURSTS, [])
+        if not store.is_empty(BURSTS, days):
+            pieces = materialize(pieces)
+            touched = materialize(_bursts_near(store.read(BURSTS, days), pieces, pause_micros))
+        joined = join_bursts(touched.drop("day").unionByName(pieces), pause)
+        store.revise(BURSTS, joined.withColumn("day", F.to_date("end_time")), stale=touched)
 
     return feed_store(_timed(ticks), folder, apply_batch, every)
 
@@ -93,9 +103,25 @@ def _timed(ticks: DataFrame) -> DataFrame:
 
 
 def _merge_candles(ticks: DataFrame, interval: str, store: Store, table: Table, days: list[dt.date]) -> None:
-    """Add ticks to the stored candles of their days, without the ticks that those were made from."""
-    parts = store.read(table, days).unionByName(candle_parts(ticks, interval, _PAIR_DAY))
-    store.replace(table, merge_parts(parts, _PAIR_DAY), days)
+    """Add ticks to their stored candles, without the ticks that those were made from. Others stay put."""
+    parts = candle_parts(ticks, interval, _PAIR_DAY)
+    if not store.is_empty(table, days):
+        parts = materialize(parts)
+        changed = broadcast_if_small(parts.select(*table.key))
+        parts = parts.unionByName(join_null_safe(store.read(table, days), changed, table.key, "left_semi"))
+    store.revise(table, merge_parts(parts, _PAIR_DAY))
+
+
+def _bursts_near(bursts: DataFrame, pieces: DataFrame, pause: int) -> DataFrame:
+    """The bursts that share a cell of time with a piece, or with the pause on either side of it."""
+
+    def cells(margin: int) -> Column:
+        ends = epoch_micros("start_time") - margin, epoch_micros("end_time") + margin
+        return F.explode(F.sequence(*(bucket_number(end, _CELL_PAUSES * pause) for end in ends))).alias("cell")
+
+    wanted = broadcast_if_small(pieces.select("pair", cells(pause)).distinct())
+    near = join_null_safe(bursts.select("*", cells(0)), wanted, ["pair", "cell"], "left_semi")
+    return near.drop("cell").distinct()
 
 
 def _days_of_nearby_bursts(ticks: DataFrame, store: Store, pause: int) -> set[dt.date]:

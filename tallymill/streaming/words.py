@@ -14,7 +14,7 @@ WORD_LISTS = Table("word_lists", "kind string, word_lower string, total_count bi
 
 def landing_articles(spark: SparkSession, path: str) -> DataFrame:
     """The articles of the dumps that land in a folder."""
-    return parse_articles(arriving_files(spark, path, "line string", "text"))
+    return parse_articles(arriving_files(spark, path, "line string", "text", any_order=True))
 
 
 def keep_word_lists(documents: DataFrame, folder: str, every: str | None = None) -> StreamingQuery:

@@ -13,6 +13,8 @@ import pyarrow.parquet as pq
 class Archive(NamedTuple):
     status: str
     trades: list[tuple]
+    # The reason, the HTTP status, the number of bad lines and the first of them.
+    fault: tuple | None = None
 
 
 def archives(folder: str) -> dict[tuple[str, dt.date], Archive]:
@@ -30,17 +32,31 @@ def requested_days(folder: str) -> dict[tuple[str, dt.date], Archive]:
     pairs = {(name or "").strip().upper() for name in names} - {""}
     days = [(pair, dt.date(2025, 1, day)) for pair in pairs for day in range(1, 15)]
     recorded = archives(folder)
-    return {day: recorded.get(day, Archive("missing", [])) for day in days}
+    return {day: recorded.get(day, Archive("missing", [], ("absent", None, None, None))) for day in days}
 
 
 def _read(response: dict, member: str) -> Archive:
+    def skipped(reason: str, bad: list[int] = ()) -> Archive:
+        fault = reason, response["http_status"], len(bad) or None, min(bad, default=None)
+        return Archive("missing" if reason == "bad_status" else "error", [], fault)
+
     if response["http_status"] != 200:
-        return Archive("error" if response["http_status"] is None else "missing", [])
+        return skipped("no_answer" if response["http_status"] is None else "bad_status")
+    if not zipfile.is_zipfile(content := io.BytesIO(response["content"])):
+        return skipped("not_zip")
     try:
-        text = zipfile.ZipFile(io.BytesIO(response["content"])).read(member).decode()
-        return Archive("ok", [_trade(line) for line in re.split(r"\r?\n", text) if line])
-    except (zipfile.BadZipFile, zlib.error, KeyError, ValueError):
-        return Archive("error", [])
+        lines = re.split(r"\r?\n", zipfile.ZipFile(content).read(member).decode(errors="replace"))
+    except KeyError:
+        return skipped("no_member")
+    except (zipfile.BadZipFile, zlib.error):
+        return skipped("damaged")
+    trades, bad = [], []
+    for number, line in enumerate(lines, 1):
+        try:
+            trades += [_trade(line)] if line else []
+        except (KeyError, ValueError):
+            bad.append(number)
+    return skipped("bad_lines", bad) if bad else Archive("ok", trades)
 
 
 def _trade(line: str) -> tuple:

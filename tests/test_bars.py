@@ -94,6 +94,11 @@ def test_the_drawn_price_is_uniform_and_repeatable(spark):
     assert frequencies == pytest.approx(dict.fromkeys(range(4), 500), abs=80)
 
 
+def test_a_repeated_tick_is_drawn_as_often_as_it_has_rows(spark):
+    rows = [Tick(trade_id=min(n, 1), price=float(min(n, 1)), timestamp=at * SECOND) for at in range(2000) for n in range(10)]
+    assert candles(frame(spark, rows), "1s", seed=1).filter("random = 0").count() == pytest.approx(200, abs=45)
+
+
 def test_building_from_several_files_in_milliseconds_without_pairs(spark, tmp_path):
     schema = "trade_id bigint, price double, quantity double, timestamp bigint, unrelated string"
     rows = [(n, 10.0 + n, 1.0, NEW_YEAR // 1000, "x") for n in (1, 2)]
@@ -173,6 +178,19 @@ def test_a_delivery_does_not_read_days_that_cannot_hold_its_trades(spark, tmp_pa
     assert rows_of(this_year.select(*TICK_COLUMNS, "outcome")) == [(*corrected, "updated")]
 
 
+def test_one_correction_a_day_writes_a_small_share_of_the_table(spark, tmp_path):
+    def stored_bytes():
+        return sum(file.stat().st_size for file in tmp_path.rglob("*.parquet"))
+
+    ticks = [Tick(trade_id=n, price=n**0.5, timestamp=NEW_YEAR + 3 * n * SECOND) for n in range(80_000)]
+    deliveries.start_store(frame(spark, ticks), tmp_path, "1m")
+    before = stored_bytes()
+    corrections = [update(tick._replace(price=999.0), tick.trade_id, NEW_YEAR) for tick in ticks[::30_000]]
+    deliveries.apply_delivery(frame(spark, corrections, UPDATE_SCHEMA), tmp_path)
+    assert stored_bytes() < 1.03 * before
+    assert deliveries.current_candles(spark, tmp_path).filter("high = 999").count() == 3
+
+
 def test_a_delivery_of_new_trades_rewrites_nothing(spark, tmp_path):
     deliveries.start_store(frame(spark, [Tick()]), tmp_path)
     first_paths = current_paths(spark, tmp_path)

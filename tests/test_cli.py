@@ -33,7 +33,11 @@ def test_catch_up_and_build_candles(spark, run, tmp_path):
     (tmp_path / "P").mkdir()
     content = zipped({"P-trades-2025-01-01.csv": f"1,2.5,4,10,{NEW_YEAR},True,True"})
     (tmp_path / "P/P-trades-2025-01-01.zip").write_bytes(content)
-    run("catch-up", "p", "--location", tmp_path, "--run-date", "2025-01-05", "--output", tmp_path / "store")
+    days = "p", "--location", tmp_path, "--run-date", "2025-01-05"
+    skipped = run("catch-up", *days, "--output", tmp_path / "store")
+    assert "|P|2025-01-02|absent|" in skipped.replace(" ", "") and run("check-archives", *days) == skipped
+    run("watch-candles", tmp_path / "store/ticks", "--interval", "1h", "--output", tmp_path / "live")
+    assert read_table(spark, tmp_path / "live/candles").first()["volume"] == 10
     written = run("candles", tmp_path / "store/ticks", "--interval", "1h", "--output", tmp_path)
     assert spark.read.parquet(written).first()["volume"] == 10
     assert run("current", tmp_path / "candles_1h") == written
@@ -71,6 +75,13 @@ def test_a_ready_made_query_is_saved_and_shown(run, awkward_tables, tmp_path):
     assert run("show", tmp_path) == printed
 
 
+def test_a_query_takes_its_location_and_run_date_from_the_command_line(run, awkward_tables):
+    printed = run("query", "archive_manifest", awkward_tables, "--location", "/mirror", "--run-date", "2025-02-01")
+    assert "/mirror/AAABBB/AAABBB-trades-2025-01-29.zip" in printed and "2025-01-30" not in printed
+    with pytest.raises(SystemExit, match="2"):
+        run("query", "refetch_manifest", awkward_tables)
+
+
 def test_watching_a_folder_of_packed_files(run, tmp_path):
     (tmp_path / "landed").mkdir()
     for name, value in [("first file.bin", 40), ("second.bin", 2)]:

@@ -15,7 +15,7 @@ from tallymill.operators.trades.candles import candles, side_bars
 from tallymill.operators.trades.id_sets import id_sets
 from tallymill.plans.catalog import ready_made_queries
 from tallymill.runtime import BLOCK_ROWS
-from tallymill.sources.archives import archive_manifest, fetch_archives, load_archives
+from tallymill.sources.archives import archive_manifest, load_archives
 from tallymill.sources.inputs import input_table
 from tallymill.sources.packed_writer import write_packed
 from tests.samples import frame, zipped
@@ -84,5 +84,5 @@ def test_a_worker_that_dies_during_a_download_loses_no_day(spark):
         return io.BytesIO(content)
 
     manifest = archive_manifest(frame(spark, [("p",)], "pair string"), "unused", dt.date(2025, 1, 6))
-    loaded = load_archives(fetch_archives(manifest, tasks=1, opener=dying_once))
+    loaded = load_archives(manifest, tasks=1, opener=dying_once)
     assert_same_rows(loaded.ticks.select("trade_id"), [(1,), (2,), (3,)])

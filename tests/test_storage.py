@@ -3,6 +3,7 @@
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 
@@ -15,19 +16,28 @@ from tests.samples import frame
 from tests.support import assert_same_rows
 
 NOTES = Table("notes", "key int, note string, shard int", partition_by="shard")
+REVISED_NOTES = Table("notes", NOTES.schema, partition_by="shard", key=("shard", "key"))
 
 
 def notes(spark, *rows):
     return frame(spark, list(rows), NOTES.schema)
 
 
-def test_a_second_write_replaces_the_first_and_deletes_nothing(spark, tmp_path):
+@pytest.mark.parametrize("partition_by", [None, "shard"])
+def test_any_reader_gets_exactly_the_second_of_two_writes(spark, tmp_path, partition_by):
+    folder = tmp_path / "notes"
+    notes(spark, (1, "old", 7)).write.parquet(str(folder))
+    write_table(notes(spark, (2, "new", 0), (3, "new", 1)), folder, partition_by)
+    assert_same_rows(spark.read.parquet(str(folder)), [(2, "new", 0), (3, "new", 1)])
+    assert sorted(pq.read_table(folder)["key"].to_pylist()) == [2, 3]
+    (earlier,) = superseded_folders(spark, folder)
+    assert_same_rows(spark.read.parquet(earlier), [(1, "old", 7)])
+
+
+def test_a_folder_with_other_files_is_not_replaced(spark, tmp_path):
     (tmp_path / "keep.txt").write_text("someone else's file")
-    write_table(spark.range(5), tmp_path)
-    first = current_paths(spark, tmp_path)
-    write_table(spark.range(2), tmp_path)
-    assert_same_rows(read_table(spark, tmp_path), [(0,), (1,)])
-    assert superseded_folders(spark, tmp_path) == first
+    with pytest.raises(ValueError, match="keep.txt"):
+        write_table(spark.range(5), tmp_path)
     assert (tmp_path / "keep.txt").exists()
 
 
@@ -49,26 +59,40 @@ def test_changes_to_a_store_are_hidden_until_they_are_committed(spark, tmp_path)
 
 
 @pytest.mark.parametrize("is_small", [True, False])
-def test_a_merge_rewrites_only_partitions_with_stale_rows(spark, tmp_path, monkeypatch, is_small):
-    monkeypatch.setattr("tallymill.sources.store.fits_broadcast", lambda _: is_small)
+def test_revisions_move_change_and_withdraw_rows_without_rewriting_any(spark, tmp_path, monkeypatch, is_small):
+    monkeypatch.setattr("tallymill.operators.joins.fits_broadcast", lambda _: is_small)
     store = Store(spark, tmp_path)
-    store.append(NOTES, notes(spark, (1, "moves", 0), (2, "stays", 1), (3, "changes", 2), (4, "stays", 2)))
+    store.append(NOTES, notes(spark, (1, "moves", 0), (2, "stays", 1), (3, "changes", 2), (4, "goes", 2)))
+    store.revise(REVISED_NOTES, notes(spark, (1, "moved", 1), (3, "changed", 2)), notes(spark, (1, None, 0)))
+    stale = notes(spark, (3, None, 2), (4, None, 2), (9, None, 9))
+    store.revise(REVISED_NOTES, notes(spark, (3, "changed again", 2), (None, "new", None)), stale)
     store.commit()
-    stale = frame(spark, [(1, 0), (3, 2)], "key int, shard int")
-    store.merge(NOTES, stale, notes(spark, (1, "moved", 1), (3, "changed", 2)))
-    store.commit()
-    expected = [(1, "moved", 1), (2, "stays", 1), (3, "changed", 2), (4, "stays", 2)]
-    assert_same_rows(store.read(NOTES), expected)
+    expected = [(1, "moved", 1), (2, "stays", 1), (3, "changed again", 2), (None, "new", None)]
+    assert_same_rows(store.read(REVISED_NOTES), expected)
     assert_same_rows(read_table(spark, tmp_path / "notes"), expected)
-    assert store.partitions(NOTES) == {"1", "2"}
-    assert [Path(folder).name for folder in superseded_folders(spark, tmp_path)] == ["shard=0", "shard=2"]
+    assert superseded_folders(spark, tmp_path) == []
 
 
-def test_a_reader_who_skips_the_record_cannot_add_up_two_runs(spark, tmp_path):
-    for _ in range(2):
-        write_table(spark.range(5), tmp_path)
-    with pytest.raises(PySparkException, match="UNABLE_TO_INFER_SCHEMA"):
-        spark.read.parquet(str(tmp_path))
+def test_revisions_are_folded_in_once_they_outweigh_half_their_partition(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("tallymill.sources.store._TOLERATED_BYTES", 0)
+    store, bulk = Store(spark, tmp_path), [(key, f"note {key}", 1) for key in range(2, 5_000)]
+    store.append(REVISED_NOTES, notes(spark, (0, "old", 0), (1, "old", 1), *bulk))
+    store.revise(REVISED_NOTES, notes(spark, (0, "new", 0), (1, "new", 1)))
+    store.commit()
+    assert sorted(Path(path).name for path in current_paths(spark, tmp_path)) == ["shard=0", "shard=1", "shard=1"]
+    assert_same_rows(store.read(REVISED_NOTES), [(0, "new", 0), (1, "new", 1), *bulk])
+
+
+def test_a_handover_that_stops_after_the_commit_is_finished_by_the_next_job(spark, tmp_path, monkeypatch):
+    store = Store(spark, tmp_path)
+    draft = store.draft()
+    notes(spark, (1, "a", 0)).write.partitionBy("shard").parquet(draft)
+    store.hand_over(draft, NOTES)
+    with monkeypatch.context() as crash, pytest.raises(ZeroDivisionError):
+        crash.setattr("tallymill.sources.store.move_files", lambda *_: 1 / 0)
+        store.commit()
+    assert_same_rows(Store(spark, tmp_path).read_plain(NOTES), [(1, "a", 0)])
+    assert pq.read_table(tmp_path / "notes").num_rows == 1
 
 
 def test_the_newest_of_any_number_of_records_is_found(tmp_path):

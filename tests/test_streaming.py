@@ -3,6 +3,7 @@
 import datetime as dt
 import os
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -191,6 +192,33 @@ def test_side_bars_are_published_once_and_only_when_final(stream):
     assert_same_rows(store.read(feed.LATE_MESSAGES).select("update_id"), [(4,), (6,)])
 
 
+def test_a_delivery_of_several_files_gives_the_same_bars_at_any_batch_size(spark, tmp_path):
+    # The file with the latest message is the oldest, and so would be read first.
+    for age, minute in enumerate([60, 0, 1, 2]):
+        message = update(Tick(trade_id=minute, timestamp=NEW_YEAR + minute * MINUTE), minute, NEW_YEAR + minute * MINUTE)
+        os.utime(write_rows(tmp_path / f"landed/delivery/{age}.parquet", [message], UPDATE_SCHEMA), (age, age))
+    spark.conf.set(BATCH_BYTES, 1)
+    try:
+        messages = arriving_files(spark, tmp_path / "landed", UPDATE_SCHEMA)
+        feed.publish_final_side_bars(messages, tmp_path / "store", "5m", "10m").awaitTermination()
+    finally:
+        spark.conf.unset(BATCH_BYTES)
+    store = Store(spark, tmp_path / "store")
+    assert rows_of(store.read(feed.FINAL_BARS).select("num_trades")) == [(3,)]
+    assert store.read(feed.LATE_MESSAGES).isEmpty()
+
+
+@pytest.mark.parametrize(("job", "argument", "table"), [(ticks.keep_candles, "1m", ticks.CANDLES), (ticks.keep_bursts, "10s", ticks.BURSTS)])
+def test_a_late_tick_writes_only_the_row_that_it_changes(stream, tmp_path, job, argument, table):
+    deliver = stream(TICK_SCHEMA, job, argument)
+    deliver(*(Tick(trade_id=n, timestamp=NEW_YEAR + 10 * n * MINUTE) for n in range(100)))
+    before = set(tmp_path.glob(f"store/{table.name}/**/*.parquet"))
+    counts = deliver(Tick(trade_id=500)).read(table).select("num_trades")
+    assert_same_rows(counts, [(2,)] + [(1,)] * 99)
+    written = set(tmp_path.glob(f"store/{table.name}/**/*.parquet")) - before
+    assert sum(pq.read_metadata(file).num_rows for file in written) <= 2
+
+
 def test_a_broken_day_can_be_repaired_but_a_loaded_one_is_never_doubled(spark, stream):
     def response(day, text, folder="P"):
         return f"{folder}/P-trades-{day}.zip", 200, zipped({f"P-trades-{day}.csv": text})
@@ -205,10 +233,11 @@ def test_a_broken_day_can_be_repaired_but_a_loaded_one_is_never_doubled(spark, s
     assert_same_rows(archives.ingested_days(spark, store.folder), expected)
 
 
-def test_zip_files_are_picked_up_from_a_landing_folder(spark, tmp_path):
-    (tmp_path / "landed/P").mkdir(parents=True)
+def test_a_day_that_lands_several_times_is_stored_once_from_a_good_copy(spark, tmp_path):
     content = zipped({"P-trades-2025-01-01.csv": "7,,,,,,"})
-    (tmp_path / "landed/P/P-trades-2025-01-01.zip").write_bytes(content)
+    for upload, body in {"a": content[:-9], "b b": content, "c": content}.items():
+        (tmp_path / "landed" / upload / "P").mkdir(parents=True)
+        (tmp_path / "landed" / upload / "P/P-trades-2025-01-01.zip").write_bytes(body)
     arrivals = archives.landing_archives(spark, tmp_path / "landed")
     archives.ingest_arrivals(arrivals, tmp_path / "store").awaitTermination()
     days = archives.ingested_days(spark, tmp_path / "store")
