@@ -33,7 +33,8 @@ def plain_kernel(texts, others):
 
 def lessons(spark):
     rows = [(1, text, lang, None) for text, lang in LESSONS.items()]
-    return with_clashes(corpus(spark, [*rows, rows[0], (2, None, "xx", None), (3, "123", "yy", None), (4, "abc", None, None)]))
+    useless = [(2, None, "xx", None), (3, "123", "yy", None), (4, "abc", None, None)]
+    return with_clashes(corpus(spark, [*rows, rows[0], *useless]))
 
 
 def test_held_out_accuracy_on_the_sample_documents(spark):

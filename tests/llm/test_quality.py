@@ -80,7 +80,8 @@ def test_an_estimate_ignores_a_fifth_of_outliers_and_is_the_same_in_any_blocks(s
 
 
 def test_the_determinant_is_the_least_of_all_subsets(spark):
-    points = np.array([[0, 0], [1, 1], [2, 1], [1, 2], [3, 3], [2, 3], [3, 2], [0, 1], [4, 4], [9, -7], [8, -8], [-9, 9]], float)
+    core = [[0, 0], [1, 1], [2, 1], [1, 2], [3, 3], [2, 3], [3, 2], [0, 1], [4, 4]]
+    points = np.array([*core, [9, -7], [8, -8], [-9, 9]], float)
     inflation = Concentration.of(0.75, [0.01, 0.01]).inflation
     scatters = (np.cov(np.transpose(subset), bias=True) for subset in itertools.combinations(points, 9))
     least = min(np.linalg.slogdet(inflation * scatter + 1e-4 * np.eye(2))[1] for scatter in scatters)
@@ -97,7 +98,8 @@ def test_the_label_model_recovers_accuracies_that_it_never_sees():
     votes = truth[:, None] * np.where(draw.random((40_000, 5)) < accuracies, 1, -1) * (draw.random((40_000, 5)) < 0.7)
     model = fit_label_model(list("abcde"), *np.unique(votes, axis=0, return_counts=True))
     assert [model.good_share, *model.accuracies.values()] == pytest.approx([0.7, *accuracies], abs=0.02)
-    assert np.mean((model.posterior(votes) > 0.5) == (truth > 0)) > np.mean((votes.sum(axis=1) >= 0) == (truth > 0)) + 0.05
+    majority_accuracy = np.mean((votes.sum(axis=1) >= 0) == (truth > 0))
+    assert np.mean((model.posterior(votes) > 0.5) == (truth > 0)) > majority_accuracy + 0.05
 
 
 def test_the_classifier_agrees_with_labels_that_it_never_sees(spark):

@@ -40,7 +40,8 @@ def plain_components(rows):
     printed = [(key, plain_fingerprint(text)) for key, text in rows]
     groups = plain_groups([value for _, value in printed])
     for key, value in printed:
-        yield key, value, min((other for other, near in printed if near in groups[value] and other is not None), default=None)
+        reached = (other for other, near in printed if near in groups[value] and other is not None)
+        yield key, value, min(reached, default=None)
 
 
 def test_the_sample_documents(spark):

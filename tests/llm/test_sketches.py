@@ -28,7 +28,8 @@ def test_a_sketch_is_every_hash_under_the_threshold_or_else_the_smallest(spark):
         assert len(every) == len(shingles(text))
         assert kept == reread == ([value for value in every if value < 2**60] or every[:1])
     assert_clashes_intact(docs)
-    assert not re.search("Python|Arrow|Pandas|Exchange", physical_plan(with_sketch(spark.range(1).selectExpr("string(id) text"))))
+    plan = physical_plan(with_sketch(spark.range(1).selectExpr("string(id) AS text")))
+    assert not re.search("Python|Arrow|Pandas|Exchange", plan)
     assert with_sketch(corpus(spark, [])).isEmpty()
 
 
@@ -43,7 +44,8 @@ def test_a_short_text_is_found_in_one_a_hundred_times_as_long(spark):
 
 def test_empty_and_tiny_texts(spark):
     pairs = sketched(spark, (None, " "), ("", "a"), ("a", None), ("A  b", "a\nB"), ("a b", "a c"))
-    assert rows_of(pairs.select(containment("a", "b"), resemblance("a", "b"))) == [(1, 1), (0, 0), (0, 0), (1, 1), (0, 0)]
+    estimates = rows_of(pairs.select(containment("a", "b"), resemblance("a", "b")))
+    assert estimates == [(1, 1), (0, 0), (0, 0), (1, 1), (0, 0)]
 
 
 def test_sketches_merge_and_coarsen_without_their_texts(spark):

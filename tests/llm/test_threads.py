@@ -71,7 +71,8 @@ def test_a_long_conversation_is_written_in_parts(spark, tiny_limits):
 
 def test_odd_rows(spark):
     long, twice = prose(40_000, 1), (2, 2, "user", "> no name\nanswer")
-    messages = [(None, None, None, "no name"), twice, twice, (2, 3, "user", None), (4, 4, "user", long), (5, 5, "user", f"> {long}")]
+    messages = [(None, None, None, "no name"), twice, twice, (2, 3, "user", None)]
+    messages += [(4, 4, "user", long), (5, 5, "user", f"> {long}")]
     chats = format_conversations(link_replies(frame(spark, messages, SCHEMA)), "%s: %s;")
     expected = [(None, 2, "unknown: no name;user: answer;"), (2, 1, ""), (4, 2, f"user: {long};")]
     assert_same_rows(chats.select("conversation_id", "n_turns", "chat"), expected)
