@@ -53,7 +53,7 @@ def read_revised(
     """
     if not key:
         return read_parquet(spark, schema, paths, base)
-    firsts = set({path.rpartition("/")[2]: path for path in reversed(paths)}.values())
+    firsts = set({path.rpartition(f"/{EDITION}=")[2].partition("/")[2]: path for path in reversed(paths)}.values())
     rows = read_parquet(spark, f"{schema}, {CHANGE_SCHEMA}", sorted(firsts), base)
     if later := [path for path in paths if path not in firsts]:
         changes = read_parquet(spark, f"{schema}, {CHANGE_SCHEMA}", later, base)

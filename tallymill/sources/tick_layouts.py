@@ -66,8 +66,10 @@ def inspect_inputs(spark: SparkSession, paths: Sequence[str], required: Collecti
 
 
 def _judge(path: str, files: list[dict], required: Collection[str]) -> TickInput:
+    if not files and is_folder(path):
+        return TickInput(path, "empty", "it holds no file")
     if not files:
-        return TickInput(path, "empty", "it holds no file") if is_folder(path) else TickInput(path, "missing", "it does not exist")
+        return TickInput(path, "missing", "it does not exist")
     for file in files:
         if "status" in file:
             return TickInput(path, **file)

@@ -9,7 +9,9 @@ from tallymill.sources.corpus import parse_articles
 from tallymill.sources.store import Store, Table
 from tallymill.streaming.runner import arriving_files, feed_store
 
-WORD_LISTS = Table("word_lists", "kind string, word_lower string, total_count bigint, hits bigint")
+WORD_LISTS = Table(
+    "word_lists", "kind string, word_lower string, total_count bigint, hits bigint", key=("kind", "word_lower")
+)
 
 
 def landing_articles(spark: SparkSession, path: str) -> DataFrame:
@@ -26,6 +28,7 @@ def keep_word_lists(documents: DataFrame, folder: str, every: str | None = None)
     def apply_batch(changed: DataFrame, store: Store) -> None:
         # A word without a hit is on no list, and never was.
         changed = materialize(changed.filter("hits > 0"))
-        store.merge(WORD_LISTS, stale=changed.select("kind", "word_lower"), fresh=changed.filter(qualifies()))
+        leaving = changed.filter(~qualifies()).join(store.read(WORD_LISTS), list(WORD_LISTS.key), "left_semi")
+        store.revise(WORD_LISTS, changed.filter(qualifies()), stale=leaving)
 
     return feed_store(tally(word_uses(documents)), folder, apply_batch, every, output_mode="update")

@@ -95,7 +95,8 @@ def test_the_drawn_price_is_uniform_and_repeatable(spark):
 
 
 def test_a_repeated_tick_is_drawn_as_often_as_it_has_rows(spark):
-    rows = [Tick(trade_id=min(n, 1), price=float(min(n, 1)), timestamp=at * SECOND) for at in range(2000) for n in range(10)]
+    bucket = [Tick(trade_id=0, price=0.0)] + [Tick()] * 9
+    rows = [tick._replace(timestamp=n * SECOND) for n in range(2000) for tick in bucket]
     assert candles(frame(spark, rows), "1s", seed=1).filter("random = 0").count() == pytest.approx(200, abs=45)
 
 

@@ -84,7 +84,8 @@ def test_bars_of_a_hundred_trades(ask):
 def test_what_a_delivery_would_change_and_how_late_it_is(ask):
     stored = series([10, 20], SECOND)
     versions = [stored[0], stored[1]._replace(price=25.0), Tick("P", 7, 3.0, timestamp=NEW_YEAR - HOUR)]
-    tables = {"trade_ticks": stored, "tick_updates": [update(tick, n, NEW_YEAR + MINUTE) for n, tick in enumerate(versions)]}
+    messages = [update(tick, n, NEW_YEAR + MINUTE) for n, tick in enumerate(versions)]
+    tables = {"trade_ticks": stored, "tick_updates": messages}
     assert rows_of(ask("delivery_changes", **tables)) == [("P", 1, 1, 1, 1, 0, 0, 28.0, 20.0)]
     late = dict(rows_of(ask("late_message_shares", **tables).select("grace", "late_count")))
     assert late == {"10s": 3, "1m": 1, "10m": 1, "1h": 1, "1d": 0}
@@ -113,7 +114,7 @@ def test_breakouts_equal_a_replay_step_by_step(spark, tiny_limits, monkeypatch):
     draw = random.Random(1)
     walk = list(itertools.accumulate((draw.randint(-2, 2) for _ in range(200)), initial=500))
     closes = {"DENSE": walk, "SPARSE": walk[::-1], "LATE": [1, 1, 1, 2], "ONCE": [5]}
-    ticks = [tick for pair, prices in closes.items() for tick in series(prices, HOUR if pair == "SPARSE" else MINUTE, pair)]
+    ticks = [tick for pair in closes for tick in series(closes[pair], HOUR if pair == "SPARSE" else MINUTE, pair)]
     expected = [(pair, count, *replay(prices, count)) for pair, prices in closes.items() for count in (1, 3, 20)]
     assert_same_rows(backtest_breakouts(frame(spark, ticks * 2), "1m", (1, 3, 20)), expected)
 
@@ -137,7 +138,7 @@ def test_candle_shapes_have_the_right_levels_and_tight_clusters(spark):
     shapes = rows_of(ready_made_queries()["cluster_candle_shapes"](spark, folder))
     with duckdb_over(folder) as database:
         candles = database.sql(f"FROM {bars(PRICED_TRADES, '1 hour', PRICES)} WHERE high > low").fetchall()
-    levels = [(*hour, *((end - low) / (high - low) for end in (first, last))) for *hour, high, low, first, last in candles]
+    levels = [(pair, hour, *((end - low) / (high - low) for end in ends)) for pair, hour, high, low, *ends in candles]
     assert_same_rows([shape[:4] for shape in shapes], levels)
 
     points, clusters = np.array([shape[2:4] for shape in shapes]), np.array([shape[4] for shape in shapes])

@@ -195,7 +195,8 @@ def test_side_bars_are_published_once_and_only_when_final(stream):
 def test_a_delivery_of_several_files_gives_the_same_bars_at_any_batch_size(spark, tmp_path):
     # The file with the latest message is the oldest, and so would be read first.
     for age, minute in enumerate([60, 0, 1, 2]):
-        message = update(Tick(trade_id=minute, timestamp=NEW_YEAR + minute * MINUTE), minute, NEW_YEAR + minute * MINUTE)
+        time = NEW_YEAR + minute * MINUTE
+        message = update(Tick(trade_id=minute, timestamp=time), minute, time)
         os.utime(write_rows(tmp_path / f"landed/delivery/{age}.parquet", [message], UPDATE_SCHEMA), (age, age))
     spark.conf.set(BATCH_BYTES, 1)
     try:
@@ -208,7 +209,9 @@ def test_a_delivery_of_several_files_gives_the_same_bars_at_any_batch_size(spark
     assert store.read(feed.LATE_MESSAGES).isEmpty()
 
 
-@pytest.mark.parametrize(("job", "argument", "table"), [(ticks.keep_candles, "1m", ticks.CANDLES), (ticks.keep_bursts, "10s", ticks.BURSTS)])
+@pytest.mark.parametrize(
+    ("job", "argument", "table"), [(ticks.keep_candles, "1m", ticks.CANDLES), (ticks.keep_bursts, "10s", ticks.BURSTS)]
+)
 def test_a_late_tick_writes_only_the_row_that_it_changes(stream, tmp_path, job, argument, table):
     deliver = stream(TICK_SCHEMA, job, argument)
     deliver(*(Tick(trade_id=n, timestamp=NEW_YEAR + 10 * n * MINUTE) for n in range(100)))
