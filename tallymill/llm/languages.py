@@ -6,6 +6,7 @@ the data: texts are only compared with a few hundred landmarks, and tasks add up
 equations. Scoring is then a product of each batch's presence matrix with one weight matrix.
 """
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -31,6 +32,8 @@ FEWEST_LANDMARKS = 8
 # Bounds the model, which takes a mebibyte per language.
 MOST_LANGUAGES = 256
 
+# Spark trims rows ahead of a shuffle only for a short list, so the sample is drawn in strata of this size.
+_STRATUM_TEXTS = 50
 _LETTER = r"\p{L}"
 _SLICE_BYTES = MEBIBYTE // 4
 
@@ -79,8 +82,7 @@ def fit_languages(
     labelled = examples.select("lang", readable().alias("text"))
     labelled = labelled.filter(F.isnotnull("lang") & F.col("text").rlike(_LETTER))
     labelled = labelled.withColumn("draw", F.xxhash64(F.lit(seed), "lang", "text"))
-    draws = labelled.select("lang", "draw").distinct()
-    drawn = materialize(top_per_group(draws, ["lang"], ["draw"], texts_per_language))
+    drawn = materialize(_lowest_draws(labelled.select("lang", "draw").distinct(), texts_per_language))
     languages = sorted(row.lang for row in drawn.filter("place = 1").take(MOST_LANGUAGES + 1))
     if len(languages) > MOST_LANGUAGES:
         raise ValueError(f"The examples have more than {MOST_LANGUAGES} different languages")
@@ -98,6 +100,14 @@ def fit_languages(
     return LanguageModel(languages, _solve(Landmarks(basis), equations, ridge))
 
 
+def _lowest_draws(draws: DataFrame, count: int) -> DataFrame:
+    """At most ``count`` draws per language, numbered in ``place``, without gathering a language in one task."""
+    strata = math.ceil(count / _STRATUM_TEXTS)
+    stratified = draws.withColumn("stratum", F.pmod("draw", F.lit(strata)))
+    lowest = top_per_group(stratified, ["lang", "stratum"], ["draw"], count // strata)
+    return top_per_group(lowest.select(draws.columns), ["lang"], ["draw"], count)
+
+
 def _normal_equations(sample: DataFrame, basis: Presence, languages: list[str]) -> np.ndarray:
     """``Kᵀ [K Y]``, for the kernel ``K`` of the sample with the landmarks and its one-hot languages ``Y``."""
     shares = sample.mapInArrow(

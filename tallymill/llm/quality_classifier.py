@@ -124,7 +124,8 @@ def fit_quality_classifier(
     label_model = fit_label_model(list(labellers), vote_matrix(patterns), patterns["count"].to_numpy())
 
     # Texts beyond the whole allowance of words are passed over, so that they cannot end the sample.
-    texts = ballots.filter(F.col("n_words") <= training_words).groupBy("draw", "n_words")
+    short_list = ballots.filter(F.col("draw") <= _draw_bound(4 * training_texts, patterns["count"].to_numpy().sum()))
+    texts = short_list.filter(F.col("n_words") <= training_words).groupBy("draw", "n_words")
     drawn = texts.agg(F.min("votes").alias("votes")).orderBy("draw").limit(training_texts).toArrow()
     drawn = drawn.filter(drawn["n_words"].to_numpy().cumsum() <= training_words)
     if not len(drawn):
@@ -152,3 +153,8 @@ def fit_label_model(names: list[str], votes: np.ndarray, counts: np.ndarray) ->
         if np.abs(good - previous).max(initial=0) < 1e-7:
             break
     return model
+
+
+def _draw_bound(wanted: int, total: int) -> int:
+    """The 64-bit hash up to which about ``wanted`` of so many rows lie."""
+    return min((wanted << 64) // max(int(total), 1), (1 << 64) - 1) - (1 << 63)
