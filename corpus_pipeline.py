@@ -2,8 +2,12 @@
 
 Every stage takes the session, the documents that the stage before it kept, and the folder of the
 input tables. All but the last return the columns that they were given.
+
+    spark-submit corpus_pipeline.py TABLES OUTPUT
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,6 +17,7 @@ from tallymill.llm.repeats import remove_repeats
 from tallymill.llm.simhash import drop_near_copies
 from tallymill.llm.texts import unused_name
 from tallymill.runtime import scratch_folder
+from tallymill.sources.tables import write_table
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -64,3 +69,17 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         result.write.parquet(f"{folder}/{name}")
         docs = spark.read.schema(result.schema).parquet(f"{folder}/{name}")
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line, and write its result as a table."""
+    parser = argparse.ArgumentParser(description="From raw documents to the token ids of a training mixture.")
+    parser.add_argument("tables", help="folder that holds documents.parquet")
+    parser.add_argument("output", help="folder for the token ids")
+    arguments = parser.parse_args()
+    settings = {"spark.ui.enabled": "false", "spark.cleaner.referenceTracking.cleanCheckpoints": "true"}
+    write_table(run(SparkSession.builder.config(map=settings).getOrCreate(), arguments.tables), arguments.output)
+
+
+if __name__ == "__main__":
+    main()
