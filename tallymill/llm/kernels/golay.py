@@ -8,6 +8,9 @@ A fingerprint is cut into three segments. If two fingerprints differ in at most
 either one segment is the same in both, or each segment holds an error and none can hold more
 than two. The segments themselves are the keys for the first case. For the second, the keys are
 all combinations of the nearby codewords of two segments.
+
+That makes some twenty million keys. Billions of fingerprints fill each with thousands, which are
+told apart inside their task by the nearby codewords of the segments that the key left out.
 """
 
 import itertools
@@ -52,10 +55,25 @@ def nearby_codewords(words: np.ndarray, corrections: np.ndarray) -> np.ndarray:
 
 def fuzzy_keys(fingerprints: np.ndarray, max_distance: int, corrections: np.ndarray) -> np.ndarray:
     """A row of keys for every fingerprint; -1 fills it. A key's top bits tell what it was made from."""
-    segments = [(fingerprints >> first) & ((1 << width) - 1) for first, width in SEGMENTS]
+    segments = _segments(fingerprints)
     kinds = [segment[:, None] for segment in segments]
     for pair in SEGMENT_PAIRS[max_distance]:
         high, low = (nearby_codewords(segments[index], corrections) for index in pair)
         kinds.append((high[:, :, None] << INDEX_BITS | low[:, None, :]).reshape(-1, MOST_NEARBY**2))
     tagged = (np.where(keys >= 0, kind << 2 * INDEX_BITS | keys, -1) for kind, keys in enumerate(kinds))
     return np.hstack(list(tagged))
+
+
+def finer_keys(key: int, fingerprints: np.ndarray, max_distance: int, corrections: np.ndarray) -> np.ndarray:
+    """Further keys for fingerprints that share ``key``. The pairs that rely on it share one of these too."""
+    kind, segments = key >> 2 * INDEX_BITS, _segments(fingerprints)
+    used = [(0,), (1,), (2,), *SEGMENT_PAIRS[max_distance]][kind]
+    if len(used) == 2 and max_distance > 4:
+        # The third segment may hold three errors, which its codewords do not cover.
+        return np.zeros((len(fingerprints), 1), np.int64)
+    unused = (index for index in range(len(segments)) if index not in used)
+    return np.hstack([nearby_codewords(segments[index], corrections) | index << INDEX_BITS for index in unused])
+
+
+def _segments(fingerprints: np.ndarray) -> list[np.ndarray]:
+    return [(fingerprints >> first) & ((1 << width) - 1) for first, width in SEGMENTS]

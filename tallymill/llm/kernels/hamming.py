@@ -1,15 +1,38 @@
 """Connects the fingerprints of a bucket that differ in few bits, with no more links than are needed."""
 
+from collections.abc import Callable
+
 import numpy as np
 
 from tallymill.llm.kernels.lists import ranges, runs
 
 # Buckets up to this size are all compared at once; larger ones are searched one by one.
 _SMALL_BUCKET = 64
+# From this size on it pays to divide a bucket first.
+_LARGE_BUCKET = 256
+
+
+def spanning_links(
+    buckets: np.ndarray, fingerprints: np.ndarray, max_distance: int, divide: Callable[[int, np.ndarray], np.ndarray]
+) -> np.ndarray:
+    """Two rows of fingerprints, whose columns connect whatever is connected within the sorted buckets.
+
+    ``divide`` takes a large bucket and its fingerprints, and gives each a row of finer buckets, filled with -1.
+    """
+    starts, sizes = runs(buckets)
+    is_large = sizes >= _LARGE_BUCKET
+    undivided = np.repeat(~is_large, sizes)
+    links = [_links_within(buckets[undivided], fingerprints[undivided], max_distance)]
+    for start, size in zip(starts[is_large], sizes[is_large]):
+        members = fingerprints[start : start + size]
+        finer = divide(buckets[start], members)
+        rows, keys = np.nonzero(finer >= 0)[0], finer[finer >= 0]
+        order = np.argsort(keys)
+        links.append(_links_within(keys[order], members[rows[order]], max_distance))
+    return _as_stars(np.hstack(links))
 
 
-def spanning_links(buckets: np.ndarray, fingerprints: np.ndarray, max_distance: int) -> np.ndarray:
-    """Two rows of fingerprints, whose columns connect whatever is connected within the sorted buckets."""
+def _links_within(buckets: np.ndarray, fingerprints: np.ndarray, max_distance: int) -> np.ndarray:
     bits = fingerprints.view(np.uint64)
     starts, sizes = runs(buckets)
     small = sizes <= _SMALL_BUCKET

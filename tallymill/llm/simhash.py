@@ -28,9 +28,11 @@ from tallymill.runtime import materialize, shuffle_partitions
 SHINGLE_WORDS = 4
 MAX_DISTANCE = 4
 # A bucket with more fingerprints is cut into tiles of about this size. A task compares two tiles.
-TILE_ROWS = 16_384
+TILE_ROWS = 131_072
 
 _SEED = 42
+# A cell is numbered by its bucket, and above these bits by its pair of tiles.
+_BUCKET_BITS = 32
 
 
 def simhash(text: Column | str, shingle_words: int = SHINGLE_WORDS) -> Column:
@@ -98,7 +100,7 @@ def near_links(fingerprints: DataFrame, max_distance=MAX_DISTANCE, tile_rows=TIL
 
     entries = fingerprints.select("fingerprint", F.explode_outer(buckets_of("fingerprint")).alias("bucket"))
     cells = _in_cells(entries, tile_rows).repartition("cell").sortWithinPartitions("cell")
-    return cells.mapInArrow(partial(_link_cells, max_distance=max_distance), "a long, b long")
+    return cells.mapInArrow(partial(_link_cells, max_distance=max_distance, corrections=corrections), "a long, b long")
 
 
 def _members(docs: DataFrame, shingle_words: int, max_distance: int, tile_rows: int) -> DataFrame:
@@ -126,13 +128,18 @@ def _in_cells(entries: DataFrame, tile_rows: int) -> DataFrame:
     paired = attach(entries, crowded, ["bucket"], "count", "left").withColumn(
         "other", F.explode(F.sequence(F.lit(0), tiles - 1))
     )
-    tile_pair = F.xxhash64("bucket", F.least(own, "other"), F.greatest(own, "other"))
-    return paired.select(F.when(tiles > 1, tile_pair).otherwise(F.col("bucket")).alias("cell"), "fingerprint")
+    tile_pair = F.least(own, "other") * tiles + F.greatest(own, "other")
+    return paired.select((F.shiftleft(tile_pair, _BUCKET_BITS) + F.col("bucket")).alias("cell"), "fingerprint")
 
 
-def _link_cells(batches: Iterator[pa.RecordBatch], max_distance: int) -> Iterator[pa.RecordBatch]:
+def _link_cells(
+    batches: Iterator[pa.RecordBatch], max_distance: int, corrections: np.ndarray
+) -> Iterator[pa.RecordBatch]:
+    def divide(cell: int, fingerprints: np.ndarray) -> np.ndarray:
+        return golay.finer_keys(cell % (1 << _BUCKET_BITS), fingerprints, max_distance, corrections)
+
     def linked(rows: np.ndarray) -> pa.RecordBatch:
-        return pa.record_batch(list(spanning_links(*rows, max_distance)), ["a", "b"])
+        return pa.record_batch(list(spanning_links(*rows, max_distance, divide)), ["a", "b"])
 
     # The last cell of a batch may go on in the next one.
     held = np.empty((2, 0), np.int64)

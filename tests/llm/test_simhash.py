@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 import xxhash
 
-from tallymill.llm.kernels import golay
+from tallymill.llm.kernels import golay, hamming
 from tallymill.llm.queries import simhash_groups
 from tallymill.llm.simhash import drop_near_copies, near_copy_groups, near_links
 from tests.llm.corpus import assert_clashes_intact, corpus, odd_rows, prose, sample_rows, with_clashes
@@ -93,6 +93,20 @@ def test_every_way_to_flip_four_bits_leaves_a_key_in_common():
         assert ((keys[:, 1:] == keys[:, :-1]) & (keys[:, 1:] >= 0)).any(axis=1).all()
 
 
+@pytest.mark.parametrize("distance", [1, 2, 3, 4, 5])
+def test_dividing_every_bucket_further_loses_no_pair(monkeypatch, distance):
+    monkeypatch.setattr(hamming, "_LARGE_BUCKET", 2)
+    draw, corrections = random.Random(distance), golay.correction_table()
+    firsts = [draw.getrandbits(64) for _ in range(300)]
+    twins = [value ^ sum(1 << bit for bit in draw.sample(range(64), distance)) for value in firsts]
+    values = np.array(firsts + twins, np.uint64).view(np.int64)
+    keys = golay.fuzzy_keys(values, distance, corrections)
+    order = np.argsort(keys[keys >= 0])
+    entries = keys[keys >= 0][order], values[np.nonzero(keys >= 0)[0]][order]
+    links = hamming.spanning_links(*entries, distance, lambda *bucket: golay.finer_keys(*bucket, distance, corrections))
+    assert set(map(frozenset, links.T)) == set(map(frozenset, values.reshape(2, -1).T))
+
+
 def test_a_distance_that_the_keys_cannot_guarantee_is_refused(spark):
     with pytest.raises(ValueError, match="distance"):
         near_links(frame(spark, [], "fingerprint long"), 6)
