@@ -15,10 +15,11 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallymill.functions.times import bucket_number
 from tallymill.llm.texts import row_key, unused_name, with_finding, words_of
 from tallymill.operators.joins import attach, join_null_safe
 from tallymill.operators.ordered import running_sum, split_groups, with_overall_totals
-from tallymill.runtime import materialize, spread
+from tallymill.runtime import materialize, shuffle_partitions, spread
 
 
 @dataclass(frozen=True)
@@ -58,7 +59,10 @@ class Mix:
             # The places of a repeated row may be too many for one list.
             places = self.uses.select(F.col("key").alias(key), F.col("position").alias(place))
             placed = docs.withColumn(key, _key()).dropDuplicates([key]).join(places, key).drop(key)
-        return placed.repartitionByRange(place).sortWithinPartitions(place).drop(place)
+        # Places run from 0 without gaps, so their ranges are known without sampling the texts.
+        partitions = shuffle_partitions(docs.sparkSession)
+        ranges = bucket_number(place, self.uses.count() // partitions + 1).cast("int")
+        return placed.repartitionById(partitions, ranges).sortWithinPartitions(place).drop(place)
 
 
 def mix_sources(
