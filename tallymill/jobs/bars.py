@@ -10,7 +10,7 @@ from tallymill.functions.times import interval_micros
 from tallymill.operators.trades.candles import candles, coarser_candles, side_bars
 from tallymill.operators.trades.ticks import labelled
 from tallymill.sources.tables import write_table
-from tallymill.sources.ticks import read_ticks
+from tallymill.sources.ticks import ESSENTIAL_FIELDS, read_ticks
 
 log = logging.getLogger(__name__)
 
@@ -43,7 +43,8 @@ def build_side_bars(
 ) -> StoredBars:
     """Write each pair's bars per maker side to ``<output>/side_bars_<interval>``."""
     interval_micros(interval)
-    return _store(side_bars(read_ticks(spark, paths, time_unit), interval), output, "side_bars", interval)
+    ticks = read_ticks(spark, paths, time_unit, required=(*ESSENTIAL_FIELDS, "is_buyer_maker"))
+    return _store(side_bars(ticks, interval), output, "side_bars", interval)
 
 
 def build_zoom_levels(

@@ -113,20 +113,22 @@ def open_file(path: str) -> pa.NativeFile:
 def new_file(path: str, exclusive: bool = False) -> Iterator[pa.NativeFile]:
     """Write a file under a hidden name, and give it its own only once it is complete.
 
-    If that name is taken, an ``exclusive`` write raises ``FileExistsError``. In local and mounted
-    folders, that holds even for two writers in the same instant.
+    If that name is taken, an ``exclusive`` write raises ``FileExistsError``. In folders with
+    hard links, that holds even for two writers in the same instant.
     """
     system, inner = locate(path)
     draft = posixpath.join(posixpath.dirname(inner), f".draft-{uuid.uuid4().hex}")
     with system.open_output_stream(draft, compression=None) as stream:
         yield stream
     if exclusive and isinstance(system, fs.LocalFileSystem):
-        os.link(draft, inner)
-        system.delete_file(draft)
-    elif exclusive and file_size(path) is not None:
+        # A link never replaces a file. Where links fail, for that reason or any other, the check below decides.
+        with suppress(OSError):
+            os.link(draft, inner)
+            system.delete_file(draft)
+            return
+    if exclusive and file_size(path) is not None:
         raise FileExistsError(path)
-    else:
-        system.move(draft, inner)
+    system.move(draft, inner)
 
 
 @lru_cache(maxsize=1)

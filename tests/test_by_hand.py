@@ -97,6 +97,40 @@ def test_mentions_overlap_and_leave_out_the_articles_own_url(ask):
     assert_same_rows(ask("article_mentions", corpus_lines=list(enumerate(lines))), expected)
 
 
+def articles(*texts):
+    return [(number, f"u{number}\tName\t{text}") for number, text in enumerate(texts)]
+
+
+@pytest.mark.parametrize(
+    ("name", "texts", "expected"),
+    [
+        ("mean_word_length", ["a (bb) — ccc."], [(3, 7 / 3)]),
+        ("cut_off_words", ["don't rock'n'roll", "and/or 'quoted'"], [("'", 3, 1), ("/", 1, 1)]),
+        ("vocabulary_growth", ["a A b", "b c"], [(0, 2, 3, 2), (1, 1, 5, 3)]),
+        ("spelling_variants", ["ёж еж Еж уж"], [("еж", 2, "еж", 2, 3), ("ёж", 1, "еж", 2, 3)]),
+        ("initialled_names", ["by A. B. Smith. and A.B. Smith or C. then"], [("Smith", "A.B.", 2)]),
+        (
+            "article_keywords",
+            ["the cat Cat 7", "the"],
+            [(0, 1, "cat", 2, 1, 2 * math.log(2)), (0, 2, "the", 1, 2, 0.0), (1, 1, "the", 1, 2, 0.0)],
+        ),
+    ],
+)
+def test_word_measures(ask, name, texts, expected):
+    assert_same_rows(ask(name, corpus_lines=articles(*texts)), expected)
+
+
+def test_a_revision_is_compared_with_the_version_before_it(ask):
+    revisions = [(1, at(0), "u0\tName\tb c d"), (2, at(1), "u0\tName\t")]
+    changes = ask("revision_word_changes", corpus_lines=articles("a b"), corpus_revisions=revisions)
+    assert_same_rows(changes, [(1, "u0", False, 2, 3, 2, 1), (2, "u0", False, 3, 0, 0, 3)])
+
+
+def test_a_clean_candle_has_neither_copies_nor_the_spike(ask):
+    candle = ask("clean_candles", trade_ticks=series([100] * 20 + [500] + [100] * 20, SECOND) * 2)
+    assert rows_of(candle.select("high", "num_trades")) == [(100.0, 40)]
+
+
 def replay(closes, lookback):
     bought, ratios = None, []
     for place, close in list(enumerate(closes))[lookback:]:
