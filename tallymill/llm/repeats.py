@@ -22,7 +22,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallymill.llm.kernels.lists import as_lists, lengths_of, owners_of, ranges
+from tallymill.llm.kernels.lists import as_lists, lengths_of, owners_of
 from tallymill.llm.kernels.seeds import extend, winnow
 from tallymill.llm.kernels.words import Words
 from tallymill.llm.texts import (

@@ -11,7 +11,6 @@ from tokenizers.models import Unigram
 
 from tallymill.llm.queries import PIECE_VOCABULARY, token_counts
 from tallymill.llm.token_counts import SPACE, PieceCounter, UnigramVocabulary, count_tokens
-from tallymill.llm.vocabularies import read_vocabulary
 from tests.llm.corpus import assert_clashes_intact, corpus, odd_rows, sample_rows, with_clashes
 from tests.support import assert_same_rows, physical_plan, sample_tables
 
