@@ -59,12 +59,12 @@ def apply_revisions(revisions: DataFrame, folder: str) -> None:
     if shards is None:
         raise FileNotFoundError(f"No article store at {folder}")
     revisions = revisions.withColumn("shard", _shard(shards))
-    stored = store.read(ARTICLES, partitions_of(revisions, "shard"))
-    added = materialize(_newer_than_stored(latest_per_key(revisions, ["url"], _VERSION), stored))
+    touched = partitions_of(revisions, "shard")
+    added = materialize(_newer_than_stored(latest_per_key(revisions, ["url"], _VERSION), store.read(ARTICLES, touched)))
     if added.isEmpty():
         return
-    urls = added.select("shard", "url")
-    removed = stored.join(broadcast_if_small(urls), urls.columns, "left_semi")
+    urls = broadcast_if_small(added.select("url"))
+    removed = store.read(ARTICLES, touched, only=lambda articles: articles.join(urls, "url", "left_semi"))
     store.replace(WORD_COUNTS, _adjusted_counts(store.read(WORD_COUNTS), added, removed))
     store.revise(ARTICLES, added)
     store.commit()

@@ -98,8 +98,10 @@ def current_candles(spark: SparkSession, folder: str) -> DataFrame:
 
 def _possibly_named(store: Store, days: list[dt.date], messages: DataFrame) -> DataFrame:
     """These days' trades, or if the ids of the messages fit a broadcast, only the trades with those."""
-    stored, named = store.read(TRADES, days), id_sets(messages, ["pair"])
-    return among(stored, F.broadcast(named)) if days and fits_broadcast(named) else stored
+    named = id_sets(messages, ["pair"])
+    if days and fits_broadcast(named):
+        return store.read(TRADES, days, only=lambda trades: among(trades, F.broadcast(named)))
+    return store.read(TRADES, days)
 
 
 def _newer_versions(delivered: DataFrame, stored: DataFrame) -> DataFrame:
@@ -120,15 +122,20 @@ def _refresh_candles(changes: DataFrame, store: Store, interval: str) -> None:
     touched = materialize(times.select("pair", bucket_number("time", width).alias("bucket")).distinct())
     start = F.col("bucket") * width
     stale = touched.select("pair", utc_time(start).alias("timestamp"), utc_date(start).alias("trade_date"))
-    nearby = store.read(TRADES, _days_of_buckets(touched, width))
+    days = _days_of_buckets(touched, width)
     # As sets of bits, even millions of buckets can be broadcast.
     wanted = id_sets(touched, ["pair"], column="bucket")
+
+    def in_touched_buckets(trades: DataFrame) -> DataFrame:
+        numbered = trades.withColumn("bucket", bucket_number("timestamp", width))
+        return among(numbered, F.broadcast(wanted), "bucket").drop("bucket")
+
     if fits_broadcast(wanted):
-        numbered = nearby.withColumn("bucket", bucket_number("timestamp", width))
-        fresh = _stored_candles(among(numbered, F.broadcast(wanted), "bucket"), interval, touched=True)
+        fresh = _stored_candles(store.read(TRADES, days, only=in_touched_buckets), interval, touched=True)
     else:
         # Summing these days' other buckets too costs less than shuffling the trades to tell them apart.
-        fresh = _stored_candles(nearby, interval, touched=True).join(stale, stale.columns, "left_semi")
+        fresh = _stored_candles(store.read(TRADES, days), interval, touched=True)
+        fresh = fresh.join(stale, stale.columns, "left_semi")
     store.revise(CANDLES, fresh, stale)
 
 

@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 from tallymill.runtime import MEBIBYTE
 from tallymill.sources.files import children, is_folder, move_files, qualify
 from tallymill.sources.publishing import Edition, latest_edition, publish
-from tallymill.sources.tables import read_parquet, read_revised, write_parquet
+from tallymill.sources.tables import Selection, read_parquet, read_revised, write_parquet
 
 # A partition is rewritten as one folder if it has more than this many, or if its revisions
 # outweigh both half of its bulk and this many bytes.
@@ -58,10 +58,10 @@ class Store:
         """Whether a table, or some of its partitions, have no files."""
         return not self._folders(table, partitions)
 
-    def read(self, table: Table, partitions: Collection | None = None) -> DataFrame:
-        """A table's rows, or those of some partitions. A table that was never written is empty."""
+    def read(self, table: Table, partitions: Collection | None = None, only: Selection | None = None) -> DataFrame:
+        """A table's rows, or ``only`` some of some partitions. A table that was never written is empty."""
         paths = [f"{self.folder}/{name}" for name in self._folders(table, partitions)]
-        return read_revised(self.spark, table.schema, paths, f"{self.folder}/{table.name}", table.key)
+        return read_revised(self.spark, table.schema, paths, f"{self.folder}/{table.name}", table.key, only)
 
     def read_plain(self, table: Table) -> DataFrame:
         """The rows that have been handed over to a table."""

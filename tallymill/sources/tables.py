@@ -1,7 +1,8 @@
 """Parquet tables that any reader can open at their folder."""
 
 import uuid
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +17,9 @@ from tallymill.sources.publishing import EDITION, aside_folder, current_paths, l
 # What the rows that revise a table carry: the number of their change, and whether they only withdraw a key.
 CHANGE_SCHEMA = "change_no bigint, is_withdrawn boolean"
 
+# Picks some of a table's rows, with all their columns.
+Selection = Callable[[DataFrame], DataFrame]
+
 
 def read_table(spark: SparkSession, folder: str) -> DataFrame:
     """A plain Parquet path, or the current rows of one table of a store."""
@@ -45,20 +49,33 @@ def read_parquet(
 
 
 def read_revised(
-    spark: SparkSession, schema: str, paths: Sequence[str], base: str, key: Sequence[str] | None
+    spark: SparkSession,
+    schema: str,
+    paths: Sequence[str],
+    base: str,
+    key: Sequence[str] | None,
+    only: Selection | None = None,
 ) -> DataFrame:
     """As ``read_parquet``, but in each partition the rows of later paths replace those of the same ``key``.
 
-    A partition's first path holds the bulk of its rows, which are only filtered.
+    A partition's first path holds the bulk of its rows. They meet the revisions only if that
+    partition has any, and only after they have been narrowed down to the ``only`` ones wanted.
     """
+    only = only or (lambda rows: rows)
     if not key:
-        return read_parquet(spark, schema, paths, base)
-    firsts = set({path.rpartition(f"/{EDITION}=")[2].partition("/")[2]: path for path in reversed(paths)}.values())
-    rows = read_parquet(spark, f"{schema}, {CHANGE_SCHEMA}", sorted(firsts), base)
-    if later := [path for path in paths if path not in firsts]:
-        changes = read_parquet(spark, f"{schema}, {CHANGE_SCHEMA}", later, base)
-        unchanged = join_null_safe(rows, broadcast_if_small(changes.select(*key)), key, "left_anti")
-        rows = unchanged.unionByName(latest_per_key(changes, key, ["change_no"]))
+        return only(read_parquet(spark, schema, paths, base))
+
+    def read(some: list[str]) -> DataFrame:
+        return read_parquet(spark, f"{schema}, {CHANGE_SCHEMA}", some, base)
+
+    partitions = defaultdict(list)
+    for path in paths:
+        partitions[path.rpartition(f"/{EDITION}=")[2].partition("/")[2]].append(path)
+    rows = only(read([bulk for bulk, *later in partitions.values() if not later]))
+    if revised := [history for history in partitions.values() if len(history) > 1]:
+        bulk, changes = read([history[0] for history in revised]), read([path for one in revised for path in one[1:]])
+        unchanged = join_null_safe(only(bulk), broadcast_if_small(changes.select(*key)), key, "left_anti")
+        rows = rows.unionByName(unchanged).unionByName(only(latest_per_key(changes, key, ["change_no"])))
     return rows.filter(F.isnull("is_withdrawn")).drop("change_no", "is_withdrawn")
 
 

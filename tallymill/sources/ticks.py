@@ -50,7 +50,8 @@ def scan_ticks(
 ) -> DataFrame:
     """The ticks of accepted inputs. ``pair`` may make the pair out of the column and a file's ``_metadata``.
 
-    Inputs of one layout share a scan, unless they are partitioned or given more than once.
+    Inputs of one layout share a scan, unless they are partitioned or given more than once. Spark
+    only reads nanoseconds under a session setting, which is turned on if an input has them.
     """
     scans, shared, uses = [], defaultdict(list), Counter()
     for path, _, _, layout in inputs:

@@ -23,6 +23,7 @@ from tallymill.operators.trades.id_sets import ID_SET_SCHEMA, id_sets, unseen
 from tallymill.operators.trades.ticks import without_copies
 from tallymill.runtime import materialize
 from tallymill.sources.store import Store, Table, partitions_of
+from tallymill.sources.tables import Selection
 from tallymill.streaming.runner import feed_store, require_same_interval
 
 
@@ -91,7 +92,7 @@ def keep_bursts(ticks: DataFrame, folder: str, pause: str, every: str | None = N
         touched = store.read(BURSTS, [])
         if not store.is_empty(BURSTS, days):
             pieces = materialize(pieces)
-            touched = materialize(_bursts_near(store.read(BURSTS, days), pieces, pause_micros))
+            touched = materialize(store.read(BURSTS, days, only=_near(pieces, pause_micros)))
         joined = join_bursts(touched.drop("day").unionByName(pieces), pause)
         store.revise(BURSTS, joined.withColumn("day", F.to_date("end_time")), stale=touched)
 
@@ -108,20 +109,25 @@ def _merge_candles(ticks: DataFrame, interval: str, store: Store, table: Table,
     if not store.is_empty(table, days):
         parts = materialize(parts)
         changed = broadcast_if_small(parts.select(*table.key))
-        parts = parts.unionByName(join_null_safe(store.read(table, days), changed, table.key, "left_semi"))
+        stored = store.read(table, days, only=lambda candles: join_null_safe(candles, changed, table.key, "left_semi"))
+        parts = parts.unionByName(stored)
     store.revise(table, merge_parts(parts, _PAIR_DAY))
 
 
-def _bursts_near(bursts: DataFrame, pieces: DataFrame, pause: int) -> DataFrame:
-    """The bursts that share a cell of time with a piece, or with the pause on either side of it."""
+def _near(pieces: DataFrame, pause: int) -> Selection:
+    """Picks the bursts that share a cell of time with a piece, or with the pause on either side of it."""
 
     def cells(margin: int) -> Column:
         ends = epoch_micros("start_time") - margin, epoch_micros("end_time") + margin
         return F.explode(F.sequence(*(bucket_number(end, _CELL_PAUSES * pause) for end in ends))).alias("cell")
 
     wanted = broadcast_if_small(pieces.select("pair", cells(pause)).distinct())
-    near = join_null_safe(bursts.select("*", cells(0)), wanted, ["pair", "cell"], "left_semi")
-    return near.drop("cell").distinct()
+
+    def near(bursts: DataFrame) -> DataFrame:
+        in_cells = join_null_safe(bursts.select("*", cells(0)), wanted, ["pair", "cell"], "left_semi")
+        return in_cells.drop("cell").distinct()
+
+    return near
 
 
 def _days_of_nearby_bursts(ticks: DataFrame, store: Store, pause: int) -> set[dt.date]:
