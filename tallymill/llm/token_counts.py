@@ -9,7 +9,6 @@ import math
 import re
 from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass
-from functools import lru_cache
 
 import ahocorasick
 import pyarrow as pa
@@ -24,7 +23,8 @@ from tallymill.llm.vocabularies import read_vocabulary
 SPACE = "▁"
 UNKNOWN_PENALTY = 10.0
 
-_REMEMBERED_SEGMENTS = 1 << 18
+# A task remembers the counts of at most this many words, of at most this many characters.
+_REMEMBERED_WORDS, _REMEMBERED_CHARS = 1 << 19, 64
 
 
 def mark_spaces(text: str) -> str:
@@ -72,6 +72,7 @@ def count_tokens(docs: DataFrame, vocabulary: UnigramVocabulary) -> DataFrame:
         counter = PieceCounter(vocabulary)
         for texts in batches:
             yield pa.array(map(counter.count, texts.to_pylist()), pa.int64())
+        counter.forget()
 
     return batched(docs).withColumn("n_tokens", token_count(readable()))
 
@@ -94,11 +95,15 @@ class PieceCounter:
         crosses_words = re.compile(f"[^{SPACE}]{SPACE}").search
         separable = SPACE in self._characters and not any(map(crosses_words, vocabulary.scores))
         self._segments = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+" if separable else "(?s).+").findall
-        self._count_segment = lru_cache(_REMEMBERED_SEGMENTS if separable else 0)(self._viterbi)
+        self._counts = _Remembered(self._viterbi)
 
     def count(self, text: str) -> int:
         """The number of tokens of a text."""
-        return sum(map(self._count_segment, self._segments(self._vocabulary.normalize(text))))
+        return sum(map(self._counts.__getitem__, self._segments(self._vocabulary.normalize(text))))
+
+    def forget(self) -> None:
+        """Free the remembered counts, so that a worker does not carry them into its next task."""
+        self._counts.clear()
 
     def _viterbi(self, segment: str) -> int:
         # One entry per last character. The extra one, which index -1 reaches, is the empty beginning.
@@ -125,3 +130,19 @@ class PieceCounter:
         unknown = (1, self._unknown_score, True)
         gaps = [(at, unknown) for at, character in enumerate(segment) if character not in self._characters]
         return sorted([*matches, *gaps], key=lambda match: match[0])
+
+
+class _Remembered(dict):
+    """Counts that are worked out when first asked for, in bounded memory."""
+
+    def __init__(self, count: Callable[[str], int]):
+        super().__init__()
+        self._count = count
+
+    def __missing__(self, segment: str) -> int:
+        count = self._count(segment)
+        if len(self) >= _REMEMBERED_WORDS:
+            self.clear()
+        if len(segment) <= _REMEMBERED_CHARS:
+            self[segment] = count
+        return count
