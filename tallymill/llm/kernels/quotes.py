@@ -1,6 +1,5 @@
 """What a message says itself, and what it quotes at which depth."""
 
-import itertools
 import re
 import unicodedata
 from collections import defaultdict
@@ -10,8 +9,10 @@ import xxhash
 _MARKERS = re.compile(r"(?:[ \t]*>)*")
 # How mail programs introduce a quotation in English, German, French and Spanish.
 _ATTRIBUTION = re.compile(r"\b(?:wrote|writes|said|schrieb|a écrit|escribió)\b.{0,120}:\s*$")
-_SENTENCE_BREAK = re.compile(r"(?<=[.?!。])\s+|\n\s*\n")
-_WORD = re.compile(r"\w+")
+_SENTENCE_BREAK = re.compile(r"[.?!]\s|。|\n\s*\n")
+# What is dropped from a sentence: within ASCII by a table, which is much the quicker way, and beyond it by a pattern.
+_ASCII_FILLERS = bytes(byte for byte in range(1, 128) if not chr(byte).isalnum())
+_OTHER_FILLERS = re.compile(r"[^\x00-\x7f\w]")
 _FENCE = "```"
 
 
@@ -42,9 +43,10 @@ def quote_levels(text: str) -> dict[int, str]:
 def passages(text: str) -> dict[int, int]:
     """The hashes of a text's sentences and of the whole, each with its normalised length.
 
-    Case, punctuation and line breaks do not count, so a quotation may be wrapped anew.
+    Case, punctuation and white space do not count, so a quotation may be wrapped anew.
     """
-    sentences = _SENTENCE_BREAK.split(unicodedata.normalize("NFKC", text).casefold())
-    normalised = [" ".join(words) for words in map(_WORD.findall, sentences) if words]
-    pieces = itertools.chain(normalised, [" ".join(normalised)] if normalised else [])
-    return {xxhash.xxh3_64_intdigest(piece.encode()) - (1 << 63): len(piece) for piece in pieces}
+    marked = _SENTENCE_BREAK.sub("\0", unicodedata.normalize("NFKC", text).casefold())
+    marked = marked if marked.isascii() else _OTHER_FILLERS.sub("", marked)
+    sentences = marked.encode().translate(None, _ASCII_FILLERS).split(b"\0")
+    pieces = filter(None, [*sentences, b"".join(sentences)])
+    return {xxhash.xxh3_64_intdigest(piece) - (1 << 63): len(piece) for piece in pieces}
