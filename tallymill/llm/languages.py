@@ -33,7 +33,7 @@ FEWEST_LANDMARKS = 8
 MOST_LANGUAGES = 256
 
 # Spark trims rows ahead of a shuffle only for a short list, so the sample is drawn in strata of this size.
-_STRATUM_TEXTS = 50
+_STRATUM_TEXTS = 5
 _LETTER = r"\p{L}"
 _SLICE_BYTES = MEBIBYTE // 4
 
