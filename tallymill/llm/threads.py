@@ -3,6 +3,7 @@
 Every message is split into its own words and its quotations, by level. Passages are normalised and
 hashed, and each quoted one is joined to the *latest earlier* message that says it in its own words.
 That is one partner per quotation, so a passage that everybody writes costs no more than a rare one.
+Messages are numbered in the order of sending first, so that passages travel as a few integers.
 
 Messages have a ``message_id``, a ``role``, a ``text``, and a ``sent_at`` of any type with an order.
 """
@@ -13,6 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallymill.llm.kernels.lists import as_lists
 from tallymill.llm.kernels.quotes import passages, quote_levels
 from tallymill.llm.texts import batched, look_up, readable, text_function
 from tallymill.operators.graphs import forest_roots
@@ -24,7 +26,9 @@ TURN_FORMAT = "<|im_start|>%s\n%s<|im_end|>\n"
 UNKNOWN_ROLE = "unknown"
 TURNS_PER_PART = 256
 
-_PARSED = "text string, passages array<struct<level: int, passage: long, weight: int>>"
+# A message's passages are three lists side by side, which take far less room than a list of structs.
+_PASSAGES = ("level", "passage", "weight")
+_PARSED = "text string, level array<int>, passage array<long>, weight array<int>"
 
 
 def link_replies(messages: DataFrame, within: Sequence[str] = ()) -> DataFrame:
@@ -41,27 +45,25 @@ def link_replies(messages: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     columns read count once, and other columns are ignored.
     """
     parsed = _parsed(messages, within)
-    links = materialize(_parents(parsed))
-    roots = forest_roots(links.select("node", F.col("parent.node").alias("parent")))
-    rooted = parsed.select("node", "order").join(roots, "node", "left")
-    rooted = materialize(rooted.withColumn("root", F.coalesce("root", "node")))
-
-    turns = split_groups(rooted, ["root"], ["order"]).with_running(turn=running_sum(F.lit(1))).rows
-    openings = rooted.groupBy("root").agg(F.min("order").alias("opening"), F.count("*").alias("n_turns"))
-    placed = look_up(turns.select("node", "root", "turn"), openings, "root", "n_turns")
-    return (
-        parsed.join(placed, "node")
-        .join(links, "node", "left")
-        .select(
-            F.col("opening.message_id").alias("conversation_id"),
-            F.col("opening.content").alias("conversation_key"),
-            (F.col("turn") - 1).alias("turn"),
-            "order.message_id",
-            F.col("parent.order.message_id").alias("parent_id"),
-            "quote_level",
-            "role",
-            "text",
-        )
+    nodes = _in_sending_order(parsed)
+    links = materialize(_parents(materialize(parsed.join(nodes, "row").select("node", "scope", *_PASSAGES))))
+    replies = look_up(links, _named_by(links, "parent", nodes), "parent", "count").drop("count")
+    rooted = nodes.join(replies, "node", "left").join(forest_roots(links), "node", "left")
+    root = F.coalesce("root", "node").alias("root")
+    rooted = materialize(rooted.select(root, "node", "row", "message_id", "parent_id", "quote_level"))
+
+    turns = split_groups(rooted, ["root"], ["node"]).with_running(turn=running_sum(F.lit(1))).rows
+    placed = materialize(look_up(turns, _named_by(rooted, "root", nodes), "root", "count"))
+    # With a hash join, the texts pass through without being sorted.
+    return parsed.join(placed.hint("shuffle_hash"), "row").select(
+        F.col("root_id").alias("conversation_id"),
+        F.col("root_key").alias("conversation_key"),
+        (F.col("turn") - 1).alias("turn"),
+        "message_id",
+        "parent_id",
+        "quote_level",
+        "role",
+        "text",
     )
 
 
@@ -86,34 +88,50 @@ def format_conversations(
 
 
 def _parsed(messages: DataFrame, within: Sequence[str]) -> DataFrame:
-    """Every different message with a number as its ``node``, its place in time and its passages."""
+    """Every ``row`` by number, with its place in time, its own words and its passages. Quotations end here."""
     scope = F.xxhash64(F.lit(0), *within, *map(F.isnull, within))
     content = F.xxhash64(scope, "sent_at", "message_id", F.isnull("role"), "role", readable())
     order = F.struct("sent_at", "message_id", content.alias("content"))
     rows = messages.select(order.alias("order"), scope.alias("scope"), "role", readable().alias("text"))
-    parsed = batched(rows.distinct()).withColumn("parsed", text_function(_parse, _PARSED)("text"))
+    parsed = batched(rows).withColumn("parsed", text_function(_parse, _PARSED)("text"))
+    row = F.monotonically_increasing_id().alias("row")
+    return materialize(parsed.select(row, "order", "scope", "role", "parsed.*"))
+
+
+def _in_sending_order(parsed: DataFrame) -> DataFrame:
+    """One ``row`` of every different message, with a ``node`` number that rises with the time of sending."""
+    firsts = parsed.groupBy("order").agg(F.min("row").alias("row")).orderBy("order")
     node = F.monotonically_increasing_id().alias("node")
-    return materialize(parsed.select(node, "order", "scope", "role", "parsed.*"))
+    return materialize(firsts.select(node, "row", "order.message_id", "order.content"))
 
 
-def _parents(parsed: DataFrame) -> DataFrame:
+def _parents(messages: DataFrame) -> DataFrame:
     """``node``, ``quote_level`` and ``parent`` of the messages whose quotations can be traced."""
-    uses = parsed.select("node", "order", "scope", F.inline("passages"))
-    # A message's quotations sort before its own passages, so that it cannot find itself.
-    uses = uses.withColumn("is_own", F.col("level") == 0)
-    author = last_known(F.when(F.col("is_own"), F.struct("order", "node")))
-    traced = split_groups(uses, ["passage", "scope"], ["order", "is_own"]).with_running(parent=author).rows
-    candidates = traced.filter("not is_own and parent is not null").groupBy("node", "level", "parent")
+    uses = messages.select("node", "scope", F.inline(F.arrays_zip(*_PASSAGES)))
+    # By height, a message's quotations sort before its own passages, so that it cannot find itself.
+    height = (-F.col("level")).alias("height")
+    uses = uses.select(F.xxhash64("scope", "passage").alias("passage"), "node", height, "weight")
+    author = last_known(F.when(F.col("height") == 0, F.col("node")))
+    traced = split_groups(uses, ["passage"], ["node", "height"]).with_running(parent=author).rows
+    candidates = traced.filter("height < 0 and parent is not null").groupBy("node", "height", "parent")
     evidence = candidates.agg(F.sum("weight").alias("weight"))
-    best = F.max(F.struct((-F.col("level")).alias("height"), "weight", "parent")).alias("best")
-    chosen = evidence.groupBy("node").agg(best)
+    chosen = evidence.groupBy("node").agg(F.max(F.struct("height", "weight", "parent")).alias("best"))
     return chosen.select("node", (-F.col("best.height")).alias("quote_level"), "best.parent")
 
 
+def _named_by(rows: DataFrame, column: str, nodes: DataFrame) -> DataFrame:
+    """The id and the key of each node that a column names, and the ``count`` of the rows that name it."""
+    names = {"node": column, "message_id": f"{column}_id", "content": f"{column}_key"}
+    return rows.groupBy(column).count().join(nodes.select(*names).withColumnsRenamed(names), column)
+
+
 def _parse(texts: pa.Array) -> pa.Array:
-    results = []
+    own_texts, found, counts = [], [], []
     for levels in map(quote_levels, texts.to_pylist()):
-        found = [(level, *passage) for level, text in levels.items() for passage in passages(text).items()]
-        results.append((levels.get(0, ""), found))
-    passage = pa.struct({"level": pa.int32(), "passage": pa.int64(), "weight": pa.int32()})
-    return pa.array(results, pa.struct({"text": texts.type, "passages": pa.list_(passage)}))
+        entries = [(level, *passage) for level, text in levels.items() for passage in passages(text).items()]
+        own_texts.append(levels.get(0, ""))
+        found += entries
+        counts.append(len(entries))
+    columns = pa.array(found, pa.struct(zip(_PASSAGES, (pa.int32(), pa.int64(), pa.int32())))).flatten()
+    lists = (as_lists(column, counts) for column in columns)
+    return pa.StructArray.from_arrays([pa.array(own_texts, texts.type), *lists], ["text", *_PASSAGES])

@@ -1,5 +1,8 @@
 """Conversations from quotations. All messages here are made up for the tests."""
 
+import collections
+import random
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -62,6 +65,35 @@ def test_a_hot_passage_links_to_its_latest_use_in_the_same_forum(spark, tiny_lim
     assert_same_rows(linked.select("message_id", "parent_id"), expected)
 
 
+def plain_parents(messages):
+    """Each message's id, parent and quote level, from reading all messages in the order of sending."""
+    authors, links = {}, []
+    for sent_at, message_id, text in sorted({(row[1], row[0], row[3]) for row in messages}):
+        levels, evidence = quote_levels(text), collections.Counter()
+        for level in levels.keys() - {0}:
+            for passage, weight in passages(levels[level]).items():
+                if passage in authors:
+                    evidence[level, authors[passage]] += weight
+        ranked = sorted((-level, weight, author) for (level, author), weight in evidence.items())
+        links.append((message_id, ranked[-1][2][1], -ranked[-1][0]) if ranked else (message_id, None, None))
+        authors |= dict.fromkeys(passages(levels.get(0, "")), (sent_at, message_id))
+    return links
+
+
+def test_links_equal_those_of_a_plain_reading_with_a_hot_parent_and_many_copies(spark, tiny_limits):
+    draw = random.Random(5)
+
+    def lines(*depths):
+        return "\n".join(f"{'> ' * depth}Remark {draw.randrange(150)}." for depth in depths)
+
+    messages = [(n, draw.randrange(1, 40), "user", lines(2, 1, 1, 0, 0)) for n in range(150)]
+    messages += [(1_000, 0, "user", "Who is there?")] * 80
+    messages += [(n, draw.randrange(1, 40), "user", "> Who is there?\nMe.") for n in range(200, 280)]
+    draw.shuffle(messages)
+    linked = link_replies(frame(spark, messages, SCHEMA))
+    assert_same_rows(linked.select("message_id", "parent_id", "quote_level"), plain_parents(messages))
+
+
 def test_a_long_conversation_is_written_in_parts(spark, tiny_limits):
     messages = [(n, 0, "ab"[n % 2], f"> turn {n - 1}\nturn {n}") for n in range(25)]
     parts = format_conversations(link_replies(frame(spark, messages[::-1], SCHEMA)), "%s: %s\n", turns_per_part=10)
