@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.functions.times import bucket_number
-from tallymill.llm.texts import row_key, unused_name, with_finding, words_of
+from tallymill.llm.texts import look_up, row_key, unused_name, with_finding, words_of
 from tallymill.operators.joins import attach, join_null_safe
 from tallymill.operators.ordered import running_sum, split_groups, with_overall_totals
 from tallymill.runtime import materialize, shuffle_partitions, spread
@@ -50,15 +50,16 @@ class Mix:
 
     def documents(self) -> DataFrame:
         """The input rows with all their columns, as often as they are used and sorted into the order."""
-        place, key = unused_name(self.docs, "place"), unused_name(self.docs, "key")
-        docs = self.docs
+        docs, place = self.docs, unused_name(self.docs, "place")
         if self.sizes.filter("copy > 1").isEmpty():
             places = self.uses.groupBy("key").agg(F.collect_list("position").alias("finding"))
             placed = with_finding(docs, _key(), materialize(places), place).withColumn(place, F.explode(place))
         else:
-            # The places of a repeated row may be too many for one list.
-            places = self.uses.select(F.col("key").alias(key), F.col("position").alias(place))
-            placed = docs.withColumn(key, _key()).dropDuplicates([key]).join(places, key).drop(key)
+            # The places of a repeated row may be too many for one list, and for one task.
+            rows = docs.select(_key().alias("key"), F.struct("*").alias("row")).dropDuplicates(["key"])
+            used = rows.join(self.uses.groupBy("key").count(), "key")
+            placed = look_up(self.uses.select("key", "position"), used, "key", "count")
+            placed = placed.select("row.*", F.col("position").alias(place))
         # Places run from 0 without gaps, so their ranges are known without sampling the texts.
         partitions = shuffle_partitions(docs.sparkSession)
         ranges = bucket_number(place, self.uses.count() // partitions + 1).cast("int")

@@ -71,6 +71,14 @@ def test_odd_rows(spark):
     assert_clashes_intact(taken)
 
 
+def test_the_copies_of_a_hot_row_take_their_planned_places(spark, tiny_limits):
+    rows = documents(a=20, b=20) + [(None, "the same row", "en", "a")] * 30
+    mix = standard_mix(with_clashes(corpus(spark, rows)))
+    planned, taken = [use.doc_id for use in mix.schedule().orderBy("position").collect()], mix.documents()
+    assert [row.doc_id for row in taken.collect()] == planned and planned.count(None) > 30
+    assert taken.columns == mix.docs.columns
+
+
 def test_an_empty_table(spark):
     mix = standard_mix(corpus(spark, []))
     assert mix.usage().isEmpty() and mix.documents().isEmpty()
