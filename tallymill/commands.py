@@ -15,7 +15,7 @@ from tallymill.sources.tables import read_table
 from tallymill.sources.ticks import TICK_SCHEMA, UPDATE_SCHEMA, read_ticks
 from tallymill.streaming.archives import ingest_arrivals, landing_archives
 from tallymill.streaming.feed import keep_latest_trades, publish_final_side_bars
-from tallymill.streaming.packed import keep_totals, landing_packed_files
+from tallymill.streaming.packed import keep_folder_totals
 from tallymill.streaming.runner import arriving_files
 from tallymill.streaming.ticks import keep_bursts, keep_candles, keep_day_ticker
 from tallymill.streaming.words import keep_word_lists, landing_articles
@@ -235,7 +235,7 @@ def watch_side_bars(
 @command
 def watch_totals(spark: SparkSession, path: str, *, output: str, every: str | None) -> None:
     """Keep the exact totals of the packed files that land in a folder."""
-    keep_totals(landing_packed_files(spark, path), output, every).awaitTermination()
+    keep_folder_totals(spark, path, output, every).awaitTermination()
 
 
 @command

@@ -6,6 +6,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tallymill.functions.integers import EXACT
 from tallymill.operators.integers import dataset_totals
+from tallymill.sources.files import qualify
+from tallymill.sources.listing import list_below
 from tallymill.sources.packed import inline_files, list_files
 from tallymill.sources.store import Store, Table
 from tallymill.streaming.runner import arriving_binary_files, feed_store
@@ -15,6 +17,10 @@ TOTALS = Table(
     "file_count bigint, rejected_count bigint, value_count bigint, "
     f"total_sum {EXACT}, min_value bigint, max_value bigint",
 )
+EMPTY_FILES = Table("empty_files", "path string")
+
+# How Hadoop ends the name of a file that has not fully arrived.
+_BEING_COPIED = "._COPYING_"
 _MERGES = {
     "file_count": F.sum,
     "rejected_count": F.sum,
@@ -25,20 +31,32 @@ _MERGES = {
 }
 
 
-def landing_packed_files(spark: SparkSession, path: str) -> DataFrame:
-    """The files that land under a folder, as arrivals for ``keep_totals``. Spark passes over empty ones."""
-    return arriving_binary_files(spark, path).select(F.col("path").alias("file_name"), "path")
-
-
 def keep_totals(arrivals: DataFrame, folder: str, every: str | None = None) -> StreamingQuery:
     """Keep the one row of ``TOTALS`` current.
 
     Each arrival is a ``file_name`` with either its ``content`` or, for files of any size, its ``path``.
     """
+    return feed_store(arrivals, folder, _add_to_totals, every)
+
+
+def keep_folder_totals(spark: SparkSession, path: str, folder: str, every: str | None = None) -> StreamingQuery:
+    """``keep_totals`` for the files that land under ``path``.
+
+    Spark starts a batch for a file of no bytes, but gives it no row. So every batch lists such
+    files itself, counts the new ones as rejected, and notes them in ``EMPTY_FILES``.
+    """
+    path = qualify(spark, path)
 
     def apply_batch(batch: DataFrame, store: Store) -> None:
-        files = inline_files(batch) if "content" in batch.columns else list_files(store.spark, batch)
-        old_and_new = store.read(TOTALS).unionByName(dataset_totals(files))
-        store.replace(TOTALS, old_and_new.agg(*(merge(name).alias(name) for name, merge in _MERGES.items())))
+        is_empty = (F.col("byte_count") == 0) & ~F.col("path").endswith(_BEING_COPIED)
+        empty = list_below(spark, [path]).filter(is_empty).join(store.read(EMPTY_FILES), "path", "left_anti")
+        arrivals = batch.unionByName(store.append(EMPTY_FILES, empty))
+        _add_to_totals(arrivals.withColumn("file_name", F.col("path")), store)
+
+    return feed_store(arriving_binary_files(spark, path).select("path"), folder, apply_batch, every)
+
 
-    return feed_store(arrivals, folder, apply_batch, every)
+def _add_to_totals(arrivals: DataFrame, store: Store) -> None:
+    files = inline_files(arrivals) if "content" in arrivals.columns else list_files(store.spark, arrivals)
+    old_and_new = store.read(TOTALS).unionByName(dataset_totals(files))
+    store.replace(TOTALS, old_and_new.agg(*(merge(name).alias(name) for name, merge in _MERGES.items())))

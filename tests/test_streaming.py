@@ -94,10 +94,22 @@ def test_totals_of_files_that_are_announced_by_path(stream, tmp_path):
     assert rows_of(store.read(packed.TOTALS)) == [(1, 1, 2, 3, 1, 2)]
 
 
+def test_files_of_no_bytes_are_rejected_once_each(spark, tmp_path):
+    def land(files):
+        for name, content in files.items():
+            (tmp_path / "landed" / name).write_bytes(content)
+        packed.keep_folder_totals(spark, tmp_path / "landed", tmp_path / "store").awaitTermination()
+        return rows_of(Store(spark, tmp_path / "store").read(packed.TOTALS))
+
+    (tmp_path / "landed/sub").mkdir(parents=True)
+    assert land({"a.bin": samples.packed(4), "b.bin": b"", "c.bin._COPYING_": b""}) == [(1, 1, 1, 4, 4, 4)]
+    assert land({"sub/b.bin": b""}) == [(1, 2, 1, 4, 4, 4)]
+    assert land({"d.bin": samples.packed(5)}) == [(2, 2, 2, 9, 4, 5)]
+
+
 def test_a_backlog_of_old_files_is_worked_off_in_several_batches(spark, tmp_path):
     def work_off():
-        arrivals = packed.landing_packed_files(spark, tmp_path / "landed")
-        packed.keep_totals(arrivals, tmp_path / "store").awaitTermination()
+        packed.keep_folder_totals(spark, tmp_path / "landed", tmp_path / "store").awaitTermination()
 
     (tmp_path / "landed").mkdir()
     (tmp_path / "landed/new.bin").write_bytes(samples.packed(1))
