@@ -12,13 +12,12 @@ from tallymill import commands
 from tallymill.jobs.corpus import DEFAULT_SHARDS
 from tallymill.jobs.packed import DEFAULT_VALUE_COUNT
 from tallymill.plans.catalog import ready_made_queries
+from tallymill.runtime import SESSION_SETTINGS
 from tallymill.sources.archives import FIRST_DAY
 from tallymill.sources.tables import write_table
 from tallymill.sources.ticks import TIME_UNITS
 
 _SHOWN_ROWS = 100
-# Without the second, a long-running stream would pile up the checkpoints of all its batches.
-_SETTINGS = {"spark.ui.enabled": "false", "spark.cleaner.referenceTracking.cleanCheckpoints": "true"}
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -27,7 +26,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options = vars(parser.parse_args(arguments))
     logging.basicConfig(format="%(message)s")
     logging.getLogger("tallymill").setLevel(logging.INFO)
-    spark = SparkSession.builder.config(map=_SETTINGS).getOrCreate()
+    spark = SparkSession.builder.config(map=SESSION_SETTINGS).getOrCreate()
     command, save = options.pop("command"), options.pop("save", None)
     try:
         result = command(spark, **options)

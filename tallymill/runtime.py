@@ -19,6 +19,19 @@ BROADCAST_BYTES = "spark.tallymill.broadcastBytes"
 # About the most bytes of files that a stream takes in one batch.
 BATCH_BYTES = "spark.tallymill.batchBytes"
 
+# For a session that runs these jobs and nothing else. They must be given before it starts.
+SESSION_SETTINGS = {
+    "spark.ui.enabled": "false",
+    # A long-running stream would otherwise pile up the checkpoints of all its batches.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # One merge or batch can need more generated classes than the hundred that Spark keeps by default.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Every stream runs in a copy of the session, which may then reuse the classes of the others.
+    "spark.sql.artifact.isolation.enabled": "false",
+    # Recording the line of Python behind every column expression costs several calls to the JVM each.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 _DEFAULTS = {BLOCK_ROWS: 2_000_000, BROADCAST_BYTES: 64 * MEBIBYTE, BATCH_BYTES: 1 << 40}
 _SPLIT_BYTES = 128 * MEBIBYTE
 

@@ -9,6 +9,8 @@ from pathlib import Path
 import duckdb
 from pyspark.sql import DataFrame, SparkSession
 
+from tallymill.runtime import SESSION_SETTINGS
+
 # DuckDB's names for the types that Spark calls otherwise.
 _SPARK_TYPES = {
     "varchar": "string",
@@ -22,10 +24,9 @@ def local_session(folder: Path, partitions: int = 4) -> SparkSession:
     """A session that tries a failed task again, in a time zone far from UTC, which nothing may depend on."""
     session = (
         SparkSession.builder.master(f"local[{partitions},2]")
-        .config("spark.ui.enabled", "false")
+        .config(map=SESSION_SETTINGS)
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.checkpoint.dir", str(folder / "shared"))
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.sql.warehouse.dir", str(folder / "warehouse"))
         .config("spark.sql.shuffle.partitions", partitions)
         .config("spark.sql.session.timeZone", "America/St_Johns")
