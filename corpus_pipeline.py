@@ -16,7 +16,7 @@ from tallymill.llm.queries import read_documents, round_trip, standard_mix
 from tallymill.llm.repeats import remove_repeats
 from tallymill.llm.simhash import drop_near_copies
 from tallymill.llm.texts import unused_name
-from tallymill.runtime import scratch_folder
+from tallymill.runtime import SESSION_SETTINGS, scratch_folder
 from tallymill.sources.tables import write_table
 
 
@@ -77,8 +77,8 @@ def main() -> None:
     parser.add_argument("tables", help="folder that holds documents.parquet")
     parser.add_argument("output", help="folder for the token ids")
     arguments = parser.parse_args()
-    settings = {"spark.ui.enabled": "false", "spark.cleaner.referenceTracking.cleanCheckpoints": "true"}
-    write_table(run(SparkSession.builder.config(map=settings).getOrCreate(), arguments.tables), arguments.output)
+    spark = SparkSession.builder.config(map=SESSION_SETTINGS).getOrCreate()
+    write_table(run(spark, arguments.tables), arguments.output)
 
 
 if __name__ == "__main__":
