@@ -25,7 +25,7 @@ SESSION_SETTINGS = {
     # A long-running stream would otherwise pile up the checkpoints of all its batches.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # One merge or batch can need more generated classes than the hundred that Spark keeps by default.
-    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.codegen.cache.maxEntries": "1000",
     # Every stream runs in a copy of the session, which may then reuse the classes of the others.
     "spark.sql.artifact.isolation.enabled": "false",
     # Recording the line of Python behind every column expression costs several calls to the JVM each.
