@@ -57,7 +57,8 @@ def write_random(spark: SparkSession, folder: str, count: int, seed: int) -> int
     def drawn(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
         for start in batch.column(0).to_pylist():
             generator = np.random.Philox(key=np.array([seed % 2**64, start], np.uint64))
-            yield generator.random_raw(min(_VALUES_PER_DRAW, count - start)) >> 32
+            # Every 64 random bits are two records as they stand.
+            yield generator.random_raw(_VALUES_PER_DRAW // 2).astype("<u8", copy=False).view(RECORD)[: count - start]
 
     starts = spark.range(0, count, _VALUES_PER_DRAW, task_count(spark, count * RECORD_BYTES))
     with replacing(spark, folder) as path:
@@ -67,7 +68,7 @@ def write_random(spark: SparkSession, folder: str, count: int, seed: int) -> int
 def _write(rows: DataFrame, values_of: Callable[[pa.RecordBatch], Iterator[np.ndarray]], path: str) -> int:
     def write_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         runs = (values for batch in batches if batch.num_rows for values in values_of(batch))
-        chunks = (values.astype(RECORD).tobytes() for values in runs)
+        chunks = (values.astype(RECORD, copy=False).tobytes() for values in runs)
         first = next(chunks, None)
         if first is not None:
             with new_file(f"{path}/part-{TaskContext.get().partitionId():09d}.bin") as file:
