@@ -11,6 +11,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallymill.operators.joins import broadcast_if_small
+
 ID_SET_SCHEMA = "id_word bigint, id_bits bigint"
 
 _WORD_KEY = ["pair", "id_word"]
@@ -46,6 +48,11 @@ def among(ticks: DataFrame, sets: DataFrame, column: str = "trade_id") -> DataFr
     return looked_up.filter(F.col("id_bits").bitwiseAND(_id_bit(column)) != 0).select(ticks.columns)
 
 
+def in_words_of(sets: DataFrame, others: DataFrame) -> DataFrame:
+    """The rows of some id sets that can hold an id of the ``others``, which should be cheap to read twice."""
+    return sets.join(broadcast_if_small(others.select(_WORD_KEY)), _WORD_KEY, "left_semi")
+
+
 def unseen(ticks: DataFrame, seen: DataFrame) -> DataFrame:
     """The ticks whose pair and id are in none of the id sets of ``seen``."""
     known = seen.groupBy(_WORD_KEY).agg(F.bit_or("id_bits").alias("id_bits"))

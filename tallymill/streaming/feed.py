@@ -8,7 +8,7 @@ from tallymill.functions.times import epoch_micros, interval_micros, utc_date
 from tallymill.jobs.deliveries import merge_delivery
 from tallymill.operators.ranking import top_per_group
 from tallymill.operators.trades.candles import merge_side_bars, side_bars
-from tallymill.operators.trades.id_sets import id_sets, unseen
+from tallymill.operators.trades.id_sets import id_sets, in_words_of, unseen
 from tallymill.operators.trades.ticks import MESSAGE_ORDER, TRADE_KEY
 from tallymill.runtime import materialize
 from tallymill.sources.id_ranges import record_ids
@@ -73,6 +73,6 @@ def publish_final_side_bars(
 def _count_first_messages(messages: DataFrame, store: Store) -> DataFrame:
     """The first message of each trade that no earlier batch counted. Later batches will not count it."""
     firsts = top_per_group(messages, TRADE_KEY, MESSAGE_ORDER, 1)
-    new = unseen(firsts, store.read(COUNTED_IDS, record_ids(messages, store)))
-    store.append(COUNTED_IDS, id_sets(messages.withColumn("day", utc_date("timestamp")), ["day", "pair"]))
-    return new
+    counted = store.read(COUNTED_IDS, record_ids(messages, store))
+    arrived = store.append(COUNTED_IDS, id_sets(messages.withColumn("day", utc_date("timestamp")), ["day", "pair"]))
+    return unseen(firsts, in_words_of(counted, arrived))

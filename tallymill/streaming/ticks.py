@@ -19,7 +19,7 @@ from tallymill.operators.trades.candles import (
     merge_parts,
     rolling_candles,
 )
-from tallymill.operators.trades.id_sets import ID_SET_SCHEMA, id_sets, unseen
+from tallymill.operators.trades.id_sets import ID_SET_SCHEMA, id_sets, in_words_of, unseen
 from tallymill.operators.trades.ticks import without_copies
 from tallymill.runtime import materialize
 from tallymill.sources.store import Store, Table, partitions_of
@@ -52,15 +52,18 @@ def keep_candles(ticks: DataFrame, folder: str, interval: str, every: str | None
 
     No watermark could ever let such a stream forget a trade. So instead of one entry of state
     per trade it keeps one bit, in ``COUNTED_IDS``, and a batch reads only the bits of its own days.
+    Those that lie beside none of its ids are dropped before they are merged.
     """
     day = utc_date(bucket_start("timestamp", interval_micros(interval)))
 
     def apply_batch(batch: DataFrame, store: Store) -> None:
         require_same_interval(store, interval)
-        days = partitions_of(batch, "day")
-        new_trades = unseen(without_copies(batch, "day", "price", "quantity"), store.read(COUNTED_IDS, days))
+        arrived = materialize(id_sets(batch, _PAIR_DAY))
+        days = partitions_of(arrived, "day")
+        counted = in_words_of(store.read(COUNTED_IDS, days), arrived)
+        new_trades = unseen(without_copies(batch, "day", "price", "quantity"), counted)
         _merge_candles(new_trades, interval, store, CANDLES, days)
-        store.append(COUNTED_IDS, id_sets(batch, _PAIR_DAY))
+        store.append(COUNTED_IDS, arrived)
 
     return feed_store(_timed(ticks).withColumn("day", day), folder, apply_batch, every)
 

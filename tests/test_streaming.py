@@ -51,6 +51,15 @@ def test_candles_take_late_trades_and_ignore_resent_ones(stream):
     )
 
 
+@pytest.mark.parametrize("resent_count", [1, 20])
+def test_resent_trades_are_recognised_whether_or_not_a_batch_fits_a_broadcast(stream, tiny_limits, resent_count):
+    deliver = stream(TICK_SCHEMA, ticks.keep_candles, "1m")
+    trades = [Tick(trade_id=100 * number) for number in range(30)]
+    deliver(*trades)
+    store = deliver(*trades[:resent_count], Tick(trade_id=1), Tick(trade_id=2_901))
+    assert rows_of(store.read(ticks.CANDLES).select("num_trades")) == [(32,)]
+
+
 @pytest.mark.parametrize(
     ("job", "arguments", "table", "row_count"),
     [
