@@ -7,8 +7,8 @@ from tallymill.functions.words import without_final_dots, words_of
 from tallymill.operators.joins import attach, broadcast_if_small
 from tallymill.runtime import materialize
 
-# The first words of names are hashed into this many buckets, which bounds the table that is broadcast.
-_BUCKETS = 1 << 18
+# Names, and their first words, are hashed into this many buckets, which bounds the tables that are broadcast.
+_BUCKETS = 1 << 19
 
 
 def article_mentions(articles: DataFrame, key: str) -> DataFrame:
@@ -27,7 +27,7 @@ def article_mentions(articles: DataFrame, key: str) -> DataFrame:
     starts = places.select("*", _bucket(F.col("col"))).join(F.broadcast(shapes), "bucket")
     phrase = F.array_join(F.slice("words", F.col("pos") + 1, F.col("length")), " ").alias("name")
     fitting = starts.withColumn("length", F.explode("lengths")).filter("pos + length <= size(words)")
-    phrases = fitting.select(key, "url", phrase)
+    phrases = _sieved(fitting.select(key, "url", phrase), named)
     mentions = phrases.join(broadcast_if_small(named.select("name").distinct()), "name", "left_semi")
     per_url = mentions.groupBy("name", "url", key).count().groupBy("name", "url")
     per_url = materialize(per_url.agg(F.sum("count").alias("mentions"), F.count("*").alias("lines")))
@@ -43,6 +43,18 @@ def article_mentions(articles: DataFrame, key: str) -> DataFrame:
     )
 
 
+def _sieved(phrases: DataFrame, named: DataFrame) -> DataFrame:
+    """All phrases that are a name, and few others, so that little is shuffled if the names are very many.
+
+    Every name sets two of the 64 bits of its bucket, and a phrase needs both of its own to be set.
+    """
+    first, second = (F.call_function("shiftleft", F.lit(1).cast("long"), F.hash(F.lit(n), "name")) for n in (1, 2))
+    bucket, bits = _bucket(F.col("name")), first.bitwiseOR(second)
+    sieve = named.groupBy(bucket).agg(F.bit_or(bits).alias("bits"))
+    looked_up = phrases.select("*", bucket).join(F.broadcast(sieve), "bucket")
+    return looked_up.filter(F.col("bits").bitwiseAND(bits) == bits).select(phrases.columns)
+
+
 def _words(text: str) -> Column:
     return F.array_remove(F.transform(words_of(text), without_final_dots), "")
 
