@@ -1,8 +1,9 @@
 """Conversations from messages that show what they answer only by quoting it.
 
 Every message is split into its own words and its quotations, by level. Passages are normalised and
-hashed, and each quoted one is joined to the *latest earlier* message that says it in its own words.
-That is one partner per quotation, so a passage that everybody writes costs no more than a rare one.
+hashed, and each quoted one is joined to the latest earlier message that says it in its own words.
+That settles a reply if passages which nobody else wrote put one message out of reach of all others.
+For the other replies, earlier messages are scored until none that is left could be a better parent.
 Messages are numbered in the order of sending first, so that passages travel as a few integers.
 
 Messages have a ``message_id``, a ``role``, a ``text``, and a ``sent_at`` of any type with an order.
@@ -11,15 +12,16 @@ Messages have a ``message_id``, a ``role``, a ``text``, and a ``sent_at`` of any
 from collections.abc import Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallymill.llm.kernels.lists import as_lists
 from tallymill.llm.kernels.quotes import passages, quote_levels
 from tallymill.llm.texts import batched, look_up, readable, text_function
 from tallymill.operators.graphs import forest_roots
+from tallymill.operators.joins import broadcast_if_small
 from tallymill.operators.ordered import last_known, running_sum, split_groups
-from tallymill.runtime import materialize
+from tallymill.runtime import materialize, no_rows
 
 # How a turn is written out, from its role and its text.
 TURN_FORMAT = "<|im_start|>%s\n%s<|im_end|>\n"
@@ -29,14 +31,21 @@ TURNS_PER_PART = 256
 # A message's passages are three lists side by side, which take far less room than a list of structs.
 _PASSAGES = ("level", "passage", "weight")
 _PARSED = "text string, level array<int>, passage array<long>, weight array<int>"
+# A byte of a parent's own words outweighs all that its quotations can add to its score.
+_OWN_WORDS_FACTOR = 1 << 32
+# Each step of the search for a parent goes this many times as far back as the one before.
+_STEP_GROWTH = 16
 
 
 def link_replies(messages: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """One row per message: its conversation, its ``turn`` from 0, its parent and its text without quotes.
 
     The parent is the message that supplies the most of the shallowest level that could be traced,
-    which ``quote_level`` gives; on a tie, the later one. So a reply to a lost message hangs under the
-    one before. A message with no traceable quotation opens a conversation and gives it its id as
+    which ``quote_level`` gives. So a reply to a lost message hangs under the one before. Of several
+    that supply as much, it is the one whose quotations match the most of the reply's deeper levels,
+    level for level, and only then the latest.
+
+    A message with no traceable quotation opens a conversation and gives it its id as
     ``conversation_id``; ``conversation_key`` tells conversations apart even if those ids are null
     or equal. Turns follow the time of sending, so every reply comes after its parent.
 
@@ -111,12 +120,89 @@ def _parents(messages: DataFrame) -> DataFrame:
     # By height, a message's quotations sort before its own passages, so that it cannot find itself.
     height = (-F.col("level")).alias("height")
     uses = uses.select(F.xxhash64("scope", "passage").alias("passage"), "node", height, "weight")
-    author = last_known(F.when(F.col("height") == 0, F.col("node")))
-    traced = split_groups(uses, ["passage"], ["node", "height"]).with_running(parent=author).rows
-    candidates = traced.filter("height < 0 and parent is not null").groupBy("node", "height", "parent")
-    evidence = candidates.agg(F.sum("weight").alias("weight"))
-    chosen = evidence.groupBy("node").agg(F.max(F.struct("height", "weight", "parent")).alias("best"))
-    return chosen.select("node", (-F.col("best.height")).alias("quote_level"), "best.parent")
+    leaders = materialize(_leaders(uses))
+    links = leaders.filter("is_certain").drop("is_certain")
+    contested = leaders.filter("not is_certain").select("node", "quote_level")
+    if contested.isEmpty():
+        return links
+    return links.unionByName(contested.join(_best_holders(*_clues(uses, contested)), "node"))
+
+
+def _leaders(uses: DataFrame) -> DataFrame:
+    """Each reply's ``quote_level``, the likeliest ``parent`` among the latest writers, and if it ``is_certain``."""
+    is_own = F.col("height") == 0
+    traced = split_groups(uses, ["passage"], ["node", "height"]).with_running(
+        parent=last_known(F.when(is_own, F.col("node"))), writers=running_sum(is_own.cast("long"))
+    )
+    candidates = traced.rows.filter("height < 0 and parent is not null").groupBy("node", "height", "parent")
+    unshared = F.when(F.col("writers") == 1, F.col("weight")).otherwise(0)
+    evidence = candidates.agg(F.sum("weight").alias("weight"), F.sum(unshared).alias("unshared"))
+    # No other message can supply more than what this one did not write alone.
+    rival = F.sum("weight").over(Window.partitionBy("node").orderBy("height").rangeBetween(0, 0)) - F.col("unshared")
+    best = F.max(F.struct("height", "weight", "parent", "is_certain")).alias("best")
+    chosen = evidence.withColumn("is_certain", F.col("weight") > rival).groupBy("node").agg(best)
+    return chosen.select("node", (-F.col("best.height")).alias("quote_level"), "best.parent", "best.is_certain")
+
+
+def _clues(uses: DataFrame, replies: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The clues of these replies, and the messages that hold them.
+
+    A ``clue`` is a quoted passage at the level where the parent would have it. Its holders have a ``rank``
+    from 1 in the order of sending, and the first ``untried`` of them were sent before the reply.
+    """
+    level = -F.col("height")
+    depth = level - F.col("quote_level")
+    worth = F.col("weight").cast("long") * F.when(depth == 0, _OWN_WORDS_FACTOR).otherwise(1)
+    quoted = uses.join(broadcast_if_small(replies), "node").filter(depth >= 0)
+    sought = materialize(quoted.select(F.xxhash64("passage", depth).alias("clue"), "node", worth.alias("worth")))
+    held = uses.select(F.xxhash64("passage", level).alias("clue"), "node")
+    held = held.join(broadcast_if_small(sought.select("clue")), "clue", "left_semi")
+    # A message seeks a clue before it holds it, so that it cannot find itself.
+    both = materialize(sought.unionByName(held, allowMissingColumns=True).withColumn("holds", F.isnull("worth")))
+    ranked = split_groups(both, ["clue"], ["node", "holds"]).with_running(rank=running_sum(F.col("holds").cast("long")))
+    ranked = materialize(ranked.rows.select(*both.columns, "rank"))
+    return (
+        ranked.filter("not holds").select("node", "clue", "worth", F.col("rank").alias("untried")),
+        ranked.filter("holds").select("clue", "rank", F.col("node").alias("parent")),
+    )
+
+
+def _best_holders(clues: DataFrame, holders: DataFrame) -> DataFrame:
+    """For each ``node``, the earlier ``parent`` whose clues are worth the most; on a tie, the later one.
+
+    Holders are tried from the latest backwards, in growing steps, and each is scored on all clues.
+    So a message that many have written word for word is tried once, not once per copy.
+    """
+    holders = broadcast_if_small(holders)
+    clues, step = clues.withColumn("is_followed", F.lit(True)), 1
+    found = no_rows(clues.sparkSession, "node long, best struct<score: long, parent: long>")
+    while not clues.isEmpty():
+        rest = F.when(F.col("is_followed"), F.greatest(F.col("untried") - step, F.lit(0))).otherwise(F.col("untried"))
+        ranks = F.explode(F.sequence(rest + 1, "untried")).alias("rank")
+        tried = clues.filter(rest < F.col("untried")).select("node", "clue", ranks).join(holders, ["clue", "rank"])
+        pairs = tried.select("node", "parent").distinct()
+        matches = pairs.join(clues, "node").join(holders, ["clue", "parent"], "left_semi")
+        scores = matches.groupBy("node", "parent").agg(F.sum("worth").alias("score"))
+        entries = found.unionByName(scores.select("node", F.struct("score", "parent").alias("best")))
+        found = materialize(entries.groupBy("node").agg(F.max("best").alias("best")))
+        clues = materialize(_open_clues(clues.withColumn("untried", rest), holders, found))
+        step *= _STEP_GROWTH
+    return found.select("node", "best.parent")
+
+
+def _open_clues(clues: DataFrame, holders: DataFrame, found: DataFrame) -> DataFrame:
+    """The clues with untried holders, of the replies for which one of those could still beat the ``best``.
+
+    The commonest clues are not followed as long as all of them together would not be enough:
+    a better parent must then hold one of the rarer ones too.
+    """
+    upcoming = clues.join(holders.withColumnRenamed("rank", "untried"), ["clue", "untried"]).join(found, "node")
+    reply = Window.partitionBy("node")
+    commoner = reply.orderBy(F.desc("untried"), "clue")
+    # A message that holds all of some clues is no later than the next holder of any of them.
+    utmost = F.struct(F.sum("worth").over(commoner).alias("score"), F.min("parent").over(commoner).alias("parent"))
+    marked = upcoming.withColumn("is_followed", utmost > F.col("best"))
+    return marked.withColumn("is_open", F.bool_or("is_followed").over(reply)).filter("is_open").select(clues.columns)
 
 
 def _named_by(rows: DataFrame, column: str, nodes: DataFrame) -> DataFrame:

@@ -1,6 +1,5 @@
 """Conversations from quotations. All messages here are made up for the tests."""
 
-import collections
 import random
 
 import pytest
@@ -66,20 +65,56 @@ def test_a_hot_passage_links_to_its_latest_use_in_the_same_forum(spark, tiny_lim
 
 
 def plain_parents(messages):
-    """Each message's id, parent and quote level, from reading all messages in the order of sending."""
-    authors, links = {}, []
-    for sent_at, message_id, text in sorted({(row[1], row[0], row[3]) for row in messages}):
-        levels, evidence = quote_levels(text), collections.Counter()
-        for level in levels.keys() - {0}:
-            for passage, weight in passages(levels[level]).items():
-                if passage in authors:
-                    evidence[level, authors[passage]] += weight
-        ranked = sorted((-level, weight, author) for (level, author), weight in evidence.items())
-        links.append((message_id, ranked[-1][2][1], -ranked[-1][0]) if ranked else (message_id, None, None))
-        authors |= dict.fromkeys(passages(levels.get(0, "")), (sent_at, message_id))
+    """Each message's id, parent and quote level, from comparing it with every earlier message."""
+
+    def shared(quoted, held):
+        return sum(weight for passage, weight in quoted.items() if passage in held)
+
+    earlier, links = [], []
+    for _, message_id, text in sorted({(row[1], row[0], row[3]) for row in messages}):
+        levels, ranked = {level: passages(part) for level, part in quote_levels(text).items()}, []
+        for place, (other_id, other) in enumerate(earlier):
+            for level in levels.keys() - {0}:
+                if supplied := shared(levels[level], other.get(0, {})):
+                    deeper = sum(shared(levels[at], other.get(at - level, {})) for at in levels if at > level)
+                    ranked.append((-level, supplied, deeper, place, other_id))
+        links.append((message_id, max(ranked)[-1], -max(ranked)[0]) if ranked else (message_id, None, None))
+        earlier.append((message_id, levels))
     return links
 
 
+def test_repeated_sentences_and_turns_do_not_draw_a_reply_away(spark):
+    texts = [
+        "Thank you for asking. Use a pin. Then boil it.",
+        "Thank you for asking. The train is late.",
+        "Use a pin. The map is on the wall.",
+        "> Thank you for asking. Use a pin.\nI will.",
+        "Is the egg done?",
+        "Is the train gone?",
+        "> Is the egg done?\nYes.",
+        "> Is the train gone?\nYes.",
+        "> Is the egg done?\nNo.",
+        ">> Is the egg done?\n> Yes.\nThen peel it.",
+        ">> Is the train gone?\n> Yes.\nThen walk.",
+    ]
+    linked = link_replies(frame(spark, [(n, n, "user", text) for n, text in enumerate(texts)], SCHEMA))
+    expected = [(3, 0), (6, 4), (7, 5), (8, 4), (9, 6), (10, 7)]
+    assert_same_rows(linked.select("message_id", "parent_id").dropna(), expected)
+
+
+def test_links_equal_those_of_a_plain_reading_where_every_sentence_is_common(spark):
+    draw = random.Random(7)
+
+    def text():
+        depths = sorted(draw.choices([0, 0, 1, 1, 2, 3], k=draw.randint(1, 9)), reverse=True)
+        return "\n".join(f"{'> ' * depth}Remark {7 ** draw.randrange(8)}." for depth in depths)
+
+    texts = [text() for _ in range(250)]
+    messages = [(n, draw.randrange(100), "user", draw.choice(texts)) for n in range(400)]
+    linked = link_replies(frame(spark, messages, SCHEMA))
+    assert_same_rows(linked.select("message_id", "parent_id", "quote_level"), plain_parents(messages))
+
+
 def test_links_equal_those_of_a_plain_reading_with_a_hot_parent_and_many_copies(spark, tiny_limits):
     draw = random.Random(5)
 
