@@ -62,6 +62,7 @@ def _statistics() -> list[tuple[Column, float]]:
     """The transformed statistics, each with a spread that is unremarkable in any group.
 
     The arcsine of the root gives a share about the same variance whether it is small or large.
+    The spreads of repetition just leave room for sound prose that repeats a line, which raises both shares.
     """
 
     def share(part: str, whole: str) -> Column:
@@ -73,8 +74,8 @@ def _statistics() -> list[tuple[Column, float]]:
         (share("n_capitals", "n_letters"), 0.08),
         (share("n_symbols", "word_chars"), 0.03),
         (share("n_short_words", "n_words"), 0.08),
-        (share("n_repeat_words", "n_words"), 0.2),
-        (share("n_dup_lines", "n_lines"), 0.25),
+        (share("n_repeat_words", "n_words"), 0.18),
+        (share("n_dup_lines", "n_lines"), 0.18),
     ]
 
 

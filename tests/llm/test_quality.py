@@ -67,6 +67,18 @@ def test_what_is_an_outlier_in_one_source_is_usual_in_another(spark, tiny_limits
     assert_clashes_intact(kept)
 
 
+def test_mostly_duplicate_lines_are_rejected_and_a_refrain_is_kept(spark):
+    # The repetition is made up for the test: 80%, 75% and 25% of the lines are duplicates.
+    def text(key, *more_lines):
+        return "\n".join([prose(60, key), prose(60, key + 100), *more_lines])
+
+    rows = [(key, text(key)) for key in range(40)]
+    rows += [(40, text(40, *["the solven tuko"] * 13)), (41, text(41, *["solven"] * 10))]
+    rows += [(42, text(42, *[prose(10, 200)] * 2))]
+    verdicts = judge_documents(corpus(spark, rows)).select("doc_id", "base_failed", "kept")
+    assert_same_rows(verdicts, [(key, False, key not in (40, 41)) for key in range(43)])
+
+
 def test_an_estimate_ignores_a_fifth_of_outliers_and_is_the_same_in_any_blocks(spark):
     draw = np.random.default_rng(1)
     core = draw.multivariate_normal([1, -2], [[1, 0.8], [0.8, 1]], 2_400)
