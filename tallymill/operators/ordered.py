@@ -5,7 +5,7 @@ oversized ones are cut into *blocks* of consecutive rows. The cuts come from a s
 blocks are about equal however the rows bunch up. Rows are shuffled once, by group and block,
 and windows run inside the blocks. What a block inherits from the earlier ones is worked out
 from one summary row per block. The sample only decides where the cuts fall; the results are
-those of the plain window.
+those of the plain window. A larger input is shuffled into more partitions, not into larger ones.
 
     split_groups(ticks, ["pair"], ["timestamp", "trade_id"]).with_running(peak=running_max(price)).rows
 """
@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tallymill.operators.joins import join_null_safe
-from tallymill.runtime import BLOCK_ROWS, cores, materialize, setting
+from tallymill.runtime import BLOCK_ROWS, cores, materialize, setting, shuffle_by, task_count
 
 BLOCK = "_block"
 # How many equal input rows a row stands for.
@@ -95,6 +95,8 @@ class OrderedGroups:
     crowded: bool = False
     # Whether most rows belong to groups that were not cut.
     mostly_whole: bool = False
+    # Into how many partitions the rows have yet to be shuffled. None if that is done, or left to the session.
+    tasks: int | None = None
 
     @property
     def block_key(self) -> list[str]:
@@ -112,17 +114,18 @@ class OrderedGroups:
         """
         rows = self.rows.unionByName(self.cuts, allowMissingColumns=True) if self.cut_count else self.rows
         in_order = _window(self.block_key, self.order)
-        lagged = rows.withColumns({name: F.lag(column).over(in_order) for name, column in columns.items()})
+        previous = {name: F.lag(column).over(in_order) for name, column in columns.items()}
+        lagged = self._shuffled(rows).withColumns(previous)
         is_visitor = F.isnull(COPIES)
-        return replace(self, rows=lagged.filter(~is_visitor))
+        return replace(self, rows=lagged.filter(~is_visitor), tasks=None)
 
     def without_copies(self, *ties: str) -> Self:
         """Keep one of the rows equal in the order columns, which are never null, and in ``ties``."""
         key = [*self.order, *ties]
         in_order = _window(self.block_key, key)
         is_copy = reduce(operator.and_, (F.col(name).eqNullSafe(F.lag(name).over(in_order)) for name in key))
-        marked = self.rows.withColumn("_is_copy", is_copy)
-        return replace(self, rows=marked.filter(~F.col("_is_copy")).drop("_is_copy"))
+        marked = self._shuffled(self.rows).withColumn("_is_copy", is_copy)
+        return replace(self, rows=marked.filter(~F.col("_is_copy")).drop("_is_copy"), tasks=None)
 
     def with_running(self, **columns: Running) -> Self:
         """Add one column for each running value."""
@@ -131,20 +134,23 @@ class OrderedGroups:
             name: running.accumulate(F.col(name)).over(_window(self.block_key, self.order, running.backward))
             for name, running in columns.items()
         }
-        rows = values.withColumns(within_block)
+        rows = self._shuffled(values).withColumns(within_block)
         inherited = dict.fromkeys(columns, F.lit(None))
         if self.cut_count:
             per_block = _per_cut(self._inheritance(values, columns), self.cut_count)
             rows = join_null_safe(rows, per_block, self.block_key, "left")
             inherited = {name: F.col(f"_inherited_{name}") for name in columns}
         combined = {name: running.combine(inherited[name], F.col(name)) for name, running in columns.items()}
-        return replace(self, rows=rows.withColumns(combined).select(values.columns))
+        return replace(self, rows=rows.withColumns(combined).select(values.columns), tasks=None)
 
     def before_last_block(self, rows: DataFrame) -> DataFrame:
         """Of rows with these groups' block numbers, those whose block is followed by another."""
         followed = self.cuts.select(*self.by, (F.col(BLOCK) - 1).alias(BLOCK))
         return join_null_safe(rows, _per_cut(followed, self.cut_count), self.block_key)
 
+    def _shuffled(self, rows: DataFrame) -> DataFrame:
+        return shuffle_by(rows, self.block_key, self.tasks) if self.tasks else rows
+
     def _inheritance(self, values: DataFrame, columns: dict[str, Running]) -> DataFrame:
         """What the running values have reached when each block of a split group starts."""
         if self.mostly_whole:
@@ -177,8 +183,9 @@ def split_groups(rows: DataFrame, by: Sequence[str], order: Sequence[str]) -> Or
     position of ``order`` stay together. If they are too many for a block, the result is marked
     ``crowded``, and the equal ones among them are first merged into one that counts its ``COPIES``.
     """
-    whole = OrderedGroups(rows.withColumns({COPIES: F.lit(1), BLOCK: F.lit(0)}), by, order)
     row_count, block_rows = _measure(rows, by)
+    tasks = task_count(rows.sparkSession, row_count)
+    whole = OrderedGroups(rows.withColumns({COPIES: F.lit(1), BLOCK: F.lit(0)}), by, order, tasks=tasks)
     if block_rows is None:
         return whole
 

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from tallymill.functions.times import utc_time
 from tallymill.operators.ordered import BLOCK, OrderedGroups
 from tallymill.operators.trades.ticks import TRADE_ORDER, in_trade_order, priced
-from tallymill.runtime import no_rows
+from tallymill.runtime import no_rows, shuffle_by
 
 _BLOCK_KEY = ["pair", BLOCK]
 _EXITS_SCHEMA = (
@@ -47,7 +47,7 @@ def cut_range_bars(ticks: DataFrame, ratio: float) -> DataFrame:
         raise ValueError("The ratio of high to low must be above 1")
     groups = in_trade_order(priced(ticks), "price")
     # Steps 1 and 3 read this one shuffle.
-    blocks = groups.rows.select(*_BLOCK_KEY, *TRADE_ORDER, "price").repartition(*_BLOCK_KEY)
+    blocks = shuffle_by(groups.rows.select(*_BLOCK_KEY, *TRADE_ORDER, "price"), _BLOCK_KEY, groups.tasks)
 
     def cut(block: pa.Table, entry: pa.Table) -> pa.Table:
         inherited = entry.select(_OpenBar._fields).to_pylist()

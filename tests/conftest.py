@@ -2,7 +2,7 @@
 
 import pytest
 
-from tallymill.runtime import BLOCK_ROWS, BROADCAST_BYTES
+from tallymill.runtime import BLOCK_ROWS, BROADCAST_BYTES, TASK_ROWS
 from tests import samples
 from tests.support import local_session
 
@@ -22,6 +22,14 @@ def tiny_limits(spark):
     spark.conf.unset(BROADCAST_BYTES)
 
 
+@pytest.fixture
+def task_rows(spark):
+    """Makes small inputs too large for the session's partitions, and tells how many rows a task should get."""
+    spark.conf.set(TASK_ROWS, 64)
+    yield 64
+    spark.conf.unset(TASK_ROWS)
+
+
 @pytest.fixture(scope="session")
 def awkward_tables(spark, tmp_path_factory):
     """A folder of small standard tables that are full of edge cases."""

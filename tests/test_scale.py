@@ -11,14 +11,15 @@ from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from tallymill.jobs.packed import read_sequence
+from tallymill.operators.trades.activity import taker_orders
 from tallymill.operators.trades.candles import candles, side_bars
 from tallymill.operators.trades.id_sets import id_sets
 from tallymill.plans.catalog import ready_made_queries
-from tallymill.runtime import BLOCK_ROWS
+from tallymill.runtime import BLOCK_ROWS, TASK_ROWS
 from tallymill.sources.archives import archive_manifest, load_archives
 from tallymill.sources.inputs import input_table
 from tallymill.sources.packed_writer import write_packed
-from tests.samples import frame, zipped
+from tests.samples import NEW_YEAR, Tick, at, frame, zipped
 from tests.support import assert_same_rows, physical_plan, sample_tables
 
 
@@ -27,6 +28,10 @@ def steps_from_scan(plan):
     return re.findall(r"\+- (\w+)", plan)[::-1]
 
 
+def most_rows_of_a_task(rows):
+    return rows.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0]
+
+
 @pytest.mark.parametrize("build", [candles, side_bars])
 def test_bars_are_aggregated_in_a_hash_table_before_any_sort_or_shuffle(spark, awkward_tables, build):
     plan = physical_plan(build(input_table(spark, awkward_tables, "trade_ticks"), "1m"))
@@ -56,6 +61,31 @@ def test_the_ticks_of_a_hot_pair_are_shuffled_only_once(spark, tiny_limits, stea
     assert re.search(r"Exchange hashpartitioning\(pair#\d+, _block#", executed)
 
 
+@pytest.mark.parametrize("count", [500, 2_000])
+def test_more_fills_make_more_tasks_instead_of_larger_ones(spark, task_rows, count):
+    # The trades are made up for the test.
+    fills = [Tick(trade_id=number, timestamp=NEW_YEAR + number // 2, is_buyer_maker=True) for number in range(count)]
+    orders = taker_orders(frame(spark, [*fills, *fills[::7]]))
+    expected = [
+        ("AAABBB", first, first + 1, "buyer", at(NEW_YEAR + first // 2), 2.0, 200.0, 100.0, 100.0, 1)
+        for first in range(0, count, 2)
+    ]
+    assert_same_rows(orders, expected)
+    assert most_rows_of_a_task(orders) <= task_rows
+
+
+@pytest.mark.parametrize("name", ["effective_spreads", "notional_bars", "range_bars", "running_vwap"])
+def test_blocks_give_the_same_rows_in_more_partitions_than_the_sessions(
+    spark, tiny_limits, task_rows, steady_tables, name
+):
+    result = ready_made_queries()[name](spark, steady_tables)
+    rows = result.collect()
+    executed = physical_plan(result).partition("\n+- == Initial Plan")[0]
+    assert max(map(int, re.findall(r"hashpartitioning\([^)]*_block#\d+, (\d+)\)", executed))) > 4
+    spark.conf.unset(TASK_ROWS)
+    assert_same_rows(rows, ready_made_queries()[name](spark, steady_tables).collect())
+
+
 def test_id_sets_shrink_the_sample_ticks_some_fifty_times(spark):
     ticks = input_table(spark, sample_tables("sf0.1"), "trade_ticks")
     assert id_sets(ticks, ["pair"]).count() < ticks.count() / 50
