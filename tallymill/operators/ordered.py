@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tallymill.operators.joins import join_null_safe
-from tallymill.runtime import BLOCK_ROWS, cores, materialize, setting, shuffle_by, task_count
+from tallymill.runtime import BLOCK_ROWS, TASK_ROWS, cores, materialize, setting, shuffle_by, task_count
 
 BLOCK = "_block"
 # How many equal input rows a row stands for.
@@ -251,9 +251,12 @@ def _measure(rows: DataFrame, by: Sequence[str]) -> tuple[int, int | None]:
     """The number of rows, and the size of the blocks to cut; None if every group fits one task."""
     lots = rows.groupBy(F.pmod(F.xxhash64(*by), F.lit(_LOTS))).count()
     row_count, largest = lots.agg(F.sum("count"), F.max("count")).first()
-    if not row_count or largest <= largest_whole_group(rows.sparkSession, row_count):
+    spark = rows.sparkSession
+    task_rows = setting(spark, TASK_ROWS)
+    if not row_count or largest <= min(largest_whole_group(spark, row_count), task_rows):
         return row_count or 0, None
-    wanted = largest_whole_group(rows.sparkSession, row_count // _BLOCKS_PER_TASK)
+    # Blocks reach their tasks by a hash, which loads the tasks evenly only if each gets several.
+    wanted = min(largest_whole_group(spark, row_count // _BLOCKS_PER_TASK), task_rows // _BLOCKS_PER_TASK)
     return row_count, max(wanted, math.ceil(row_count / _MOST_CUTS))
 
 

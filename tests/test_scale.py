@@ -11,6 +11,7 @@ from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from tallymill.jobs.packed import read_sequence
+from tallymill.models.sides import predict_sides
 from tallymill.operators.trades.activity import taker_orders
 from tallymill.operators.trades.candles import candles, side_bars
 from tallymill.operators.trades.id_sets import id_sets
@@ -86,6 +87,18 @@ def test_blocks_give_the_same_rows_in_more_partitions_than_the_sessions(
     assert_same_rows(rows, ready_made_queries()[name](spark, steady_tables).collect())
 
 
+def test_a_pair_larger_than_a_tasks_share_is_predicted_in_even_tasks(spark, task_rows):
+    # The trades are made up for the test.
+    trades = [
+        Tick(trade_id=number, price=100.0 + number % 5, timestamp=NEW_YEAR + number, is_buyer_maker=number % 3 == 0)
+        for number in range(-100, 1_000)
+    ]
+    predicted = predict_sides(frame(spark, trades), dt.date(2025, 1, 1))
+    assert most_rows_of_a_task(predicted) <= 3 * task_rows
+    spark.conf.unset(TASK_ROWS)
+    assert_same_rows(predicted, predict_sides(frame(spark, trades), dt.date(2025, 1, 1)).collect())
+
+
 def test_id_sets_shrink_the_sample_ticks_some_fifty_times(spark):
     ticks = input_table(spark, sample_tables("sf0.1"), "trade_ticks")
     assert id_sets(ticks, ["pair"]).count() < ticks.count() / 50
