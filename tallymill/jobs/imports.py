@@ -1,12 +1,11 @@
 """Bringing tick files of other writers into one table."""
 
 import logging
-import re
 from collections.abc import Sequence
 from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymill.functions.times import utc_time
@@ -18,8 +17,8 @@ from tallymill.sources.ticks import scan_ticks
 
 log = logging.getLogger(__name__)
 
-# The last part of a path that is named like ``AAABBB_trades_to_2025-01-14.parquet``, and the pair in it.
-_NAMED = r"(?s).*/([^/]*)_trades_"
+# What ends the pair in a name like ``AAABBB_trades_to_2025-01-14.parquet``. The last one in a path counts.
+_AFTER_PAIR = "_trades_"
 
 
 class Import(NamedTuple):
@@ -57,8 +56,7 @@ def import_ticks(spark: SparkSession, paths: Sequence[str], folder: str, time_un
     if not (accepted := [one for one in inputs if one.status == "ok"]):
         raise ValueError(f"No input holds ticks, so {folder} stays as it was")
 
-    encoded = F.regexp_extract("_metadata.file_path", _NAMED, 1)
-    pair = F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
+    pair = _pair_in(F.col("_metadata.file_path"))
     ticks = write_table(scan_ticks(spark, accepted, time_unit, pair), folder)
     columns = zip(*((_name(one), _pair(one), one.status, one.reason) for one in inputs))
     report = pa.table([pa.array(column, pa.string()) for column in columns], ["file_name", "pair", "status", "reason"])
@@ -70,8 +68,16 @@ def _name(given: TickInput) -> str:
 
 
 def _pair(given: TickInput) -> str | None:
-    named = re.match(_NAMED, f"/{_name(given)}")
-    return named and named[1]
+    pair, named, _ = _name(given).rpartition(_AFTER_PAIR)
+    return pair if named else None
+
+
+def _pair_in(uri: Column) -> Column:
+    """The pair that a file's URI names. This runs for every tick, so it cuts bytes and decodes only if it must."""
+    end = F.octet_length(uri) - F.octet_length(F.substring_index(uri, _AFTER_PAIR, -1)) - len(_AFTER_PAIR)
+    encoded = F.substring_index(F.substring(uri.cast("binary"), 1, end).cast("string"), "/", -1)
+    decoded = F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
+    return F.when(encoded.contains("%"), decoded).otherwise(encoded)
 
 
 def _require_pair(given: TickInput) -> TickInput:

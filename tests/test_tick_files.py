@@ -67,6 +67,15 @@ def test_an_import_goes_on_after_refusals_but_fails_if_nothing_is_left(spark, tm
     assert pq.read_table(tmp_path / "ticks").to_pylist() == [Tick("É +%")._asdict()]
 
 
+def test_the_pair_is_all_of_a_name_before_its_last_mention_of_trades(spark, tmp_path):
+    pairs, source = ["AB", "A+B", "A%2BB", "Ж 𝄞", "A_trades_B", "A_trades"], tmp_path / "ü_trades_of_others"
+    paths = [tick_file(source / f"{pair}_trades_é.parquet") for pair in pairs]
+    paths.append(tick_file(source / "CD_trades_.parquet/part.parquet").parent)
+    imported = import_ticks(spark, paths, tmp_path / "ticks")
+    assert_same_rows(imported.ticks, [Tick(pair) for pair in [*pairs, "CD"]])
+    assert_same_rows(imported.summary().select("file_name", "row_count"), [(path.name, 1) for path in paths])
+
+
 @pytest.mark.parametrize("place", ["ticks", "ticks/trade_date=2025-01-01"])
 def test_a_repair_can_stop_and_repeat_and_adds_only_what_is_missing(spark, tmp_path, monkeypatch, place):
     stored = [Tick("P"), Tick("P"), Tick("P", 6, timestamp=NEW_YEAR + DAY)]
