backfill_trade_gaps: keep stored trades out of the gap matching

Symptom: A repair wrote, read again and sorted nearly every trade of the table to place the few that were missing.
Evidence: On 4 million ticks, matching trades to gaps took four full scans and shuffles of 132 and 61 MB, for 23,989 recovered trades.
Fix: The fetching task still checks whole archives but drops the runs of ids that are already stored, and the fillings are counted from the files that the repair added to the table (Repair.added).
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1440 -> 847 s, shuffle 5.58 -> 3.60 GB, spill 0.00 -> 0.00 GB, read 5.54 -> 2.71 GB, longest task 10 -> 7 s, peak JVM execution memory of a task 503 -> 503 MB; at 6 GB of input CPU 5184 -> 3455 s, shuffle 33.82 -> 21.87 GB, spill 2.55 -> 0.00 GB, read 33.70 -> 16.18 GB, longest task 52 -> 15 s, peak JVM execution memory of a task 1242 -> 537 MB; with hot keys, at 1 GB of input CPU 1252 -> 897 s, shuffle 5.58 -> 3.60 GB, spill 0.00 -> 0.00 GB, read 5.56 -> 2.71 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 503 -> 503 MB.

@@ -7,13 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymill.jobs.archives import log_verdicts
-from tallymill.operators.trades.quality import days_with_gaps, id_gaps, within_gaps
+from tallymill.operators.trades.quality import days_with_gaps, id_gaps, runs_beside_gaps, within_gaps
 from tallymill.operators.trades.ticks import TRADE_KEY, TRADE_VALUES
 from tallymill.runtime import materialize
-from tallymill.sources.archives import load_archives, with_addresses
-from tallymill.sources.files import children, file_size, is_folder, move_files, qualify
-from tallymill.sources.tables import write_parquet
-from tallymill.sources.ticks import TICK_COLUMNS, read_ticks
+from tallymill.sources.archives import load_archives, with_addresses, with_known_ids
+from tallymill.sources.files import children, file_size, files_below, is_folder, move_files, qualify
+from tallymill.sources.tables import read_parquet, write_parquet
+from tallymill.sources.ticks import TICK_COLUMNS, TICK_SCHEMA, read_ticks
 
 # Recovered trades are written to this hidden subfolder, and join the table once they are complete.
 _INCOMING = "_incoming"
@@ -25,6 +25,8 @@ class Repair(NamedTuple):
     gaps: DataFrame
     report: DataFrame
     ticks: DataFrame
+    # The rows of the files that this repair gave the table. No other row of it lies in one of the gaps.
+    added: DataFrame
 
 
 def backfill(spark: SparkSession, folder: str, location: str, tasks: int | None = None) -> Repair:
@@ -43,16 +45,19 @@ def backfill(spark: SparkSession, folder: str, location: str, tasks: int | None
         stored = read_ticks(spark, [folder])
 
     gaps = materialize(id_gaps(stored))
-    loaded = load_archives(with_addresses(days_with_gaps(gaps), qualify(spark, location)), tasks=tasks)
+    days = with_known_ids(days_with_gaps(gaps), runs_beside_gaps(gaps))
+    loaded = load_archives(with_addresses(days, qualify(spark, location)), tasks=tasks)
     log_verdicts(loaded.report)
     versions = within_gaps(loaded.ticks, gaps).groupBy(TRADE_KEY)
     found = versions.agg(F.min(F.struct("trade_date", *TRADE_VALUES)).alias("trade")).select(*TRADE_KEY, "trade.*")
 
     by_day = any(entry.base_name.startswith("trade_date=") for entry in children(folder))
     columns = [*TICK_COLUMNS, *{"trade_date"}.intersection(as_written.columns)]
-    write_parquet(found.select(columns), f"{folder}/{_INCOMING}/{uuid.uuid4().hex}", "trade_date" if by_day else None)
+    incoming = f"{folder}/{_INCOMING}/{uuid.uuid4().hex}"
+    write_parquet(found.select(columns), incoming, "trade_date" if by_day else None)
+    new_files = [folder + path.removeprefix(incoming) for path in files_below(incoming)]
     _take_in(folder)
-    return Repair(gaps, loaded.report, read_ticks(spark, [folder]))
+    return Repair(gaps, loaded.report, read_ticks(spark, [folder]), read_parquet(spark, TICK_SCHEMA, new_files))
 
 
 def _take_in(folder: str) -> int:

@@ -1,6 +1,6 @@
 """Defects in stored ticks that would distort candles and bars."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallymill.functions.times import SECOND, bucket_start, interval_micros, utc_date, utc_time
@@ -12,6 +12,9 @@ from tallymill.runtime import materialize
 ABSOLUTE_TOLERANCE = 1e-8
 RELATIVE_TOLERANCE = 1e-6
 
+# Runs of ids are followed within aligned spans of this many ids, so that tasks share a pair's gaps.
+_SPAN_IDS = 1 << 21
+
 
 def audit(ticks: DataFrame) -> DataFrame:
     """Per pair and day, the rows, the trades, and the trades with each kind of defect.
@@ -70,6 +73,30 @@ def days_with_gaps(gaps: DataFrame) -> DataFrame:
     )
 
 
+def runs_beside_gaps(gaps: DataFrame) -> DataFrame:
+    """From ``id_gaps``, the runs of ids on either side of each gap, in which no gap of its pair lies.
+
+    A run has the ``trade_date`` of its trade next to the gap. It ends at the next gap, or with its span of ids.
+    """
+
+    def border(trade_id: Column, time: str, ends_run: bool) -> Column:
+        return F.struct(trade_id.alias("id"), F.to_date(time).alias("trade_date"), F.lit(ends_run).alias("ends_run"))
+
+    below = border(F.col("first_missing_id") - 1, "time_before", True)
+    above = border(F.col("last_missing_id") + 1, "time_after", False)
+    borders = gaps.select("pair", F.inline(F.array(below, above)))
+    borders = borders.withColumn("span_start", bucket_start("id", _SPAN_IDS))
+    by_id = Window.partitionBy("pair", "span_start").orderBy("id", "ends_run")
+    lower = F.coalesce(F.lag("id").over(by_id), "span_start")
+    higher = F.coalesce(F.lead("id").over(by_id), F.col("span_start") + (_SPAN_IDS - 1))
+    return borders.select(
+        "pair",
+        "trade_date",
+        F.when(F.col("ends_run"), lower).otherwise(F.col("id")).alias("first_id"),
+        F.when(F.col("ends_run"), F.col("id")).otherwise(higher).alias("last_id"),
+    )
+
+
 def within_gaps(ticks: DataFrame, gaps: DataFrame) -> DataFrame:
     """The ticks whose id lies in one of their pair's ``id_gaps``, with that gap's ``first_missing_id``.
 

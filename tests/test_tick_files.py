@@ -1,6 +1,7 @@
 """Reading, importing and repairing tick files. All files here are made up for the tests."""
 
 import decimal
+import random
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -11,6 +12,7 @@ from tallymill.jobs import repairs
 from tallymill.jobs.bars import build_candles
 from tallymill.jobs.imports import import_ticks
 from tallymill.operators.trades.quality import gap_fillings
+from tallymill.sources import archives
 from tallymill.sources.ticks import TICK_SCHEMA, read_ticks
 from tests.samples import NEW_YEAR, Tick, arrow_table, at, write_rows, zipped
 from tests.support import assert_same_rows, rows_of
@@ -93,3 +95,53 @@ def test_a_repair_can_stop_and_repeat_and_adds_only_what_is_missing(spark, tmp_p
     assert_same_rows(repair.ticks, [*stored, Tick("P", 2, 7.0, 2.0), Tick("P", 3, 7.0, 2.0)])
     assert_same_rows(repair.report.select("reason"), [(None,), ("absent",)])
     assert rows_of(gap_fillings(repair.ticks, gaps)) == [("P", 2, 5, 2, 28.0, 2)]
+
+
+def put_day(location, pair, day, ids, last_line=""):
+    lines = [f"{'' if number is None else number},7,2,,{NEW_YEAR},True,True" for number in ids]
+    stem = f"{pair}-trades-2025-01-0{day}"
+    (location / pair).mkdir(exist_ok=True)
+    (location / pair / f"{stem}.zip").write_bytes(zipped({f"{stem}.csv": "\n".join([*lines, last_line])}))
+
+
+@pytest.mark.parametrize("place", ["ticks", "ticks/trade_date=2025-01-01"])
+def test_a_repair_checks_whole_archives_but_passes_on_no_stored_trade(spark, tmp_path, monkeypatch, place):
+    missing = [10, 12, 13, 39_000]
+    stored = [Tick("P", number) for number in range(40_000) if number not in missing] + [Tick("Q"), Tick("Q", 3)]
+    write_rows(tmp_path / place / "part.parquet", stored)
+    put_day(tmp_path, "P", 1, range(40_000))
+    put_day(tmp_path, "Q", 1, [1, 2], last_line="3,broken")
+    loads = []
+
+    def recording(*arguments, **options):
+        loads.append(archives.load_archives(*arguments, **options))
+        return loads[-1]
+
+    monkeypatch.setattr(repairs, "load_archives", recording)
+    repair = repairs.backfill(spark, tmp_path / "ticks", tmp_path)
+    assert loads[0].ticks.count() == len(missing)
+    assert_same_rows(repair.report.select("pair", "status", "row_count"), [("P", "ok", 40_000), ("Q", "error", 0)])
+    assert_same_rows(repair.added, [Tick("P", number, 7.0, 2.0) for number in missing])
+    assert set(repair.added.inputFiles()) < set(repair.ticks.inputFiles())
+    assert repairs.backfill(spark, tmp_path / "ticks", tmp_path).added.isEmpty()
+
+
+@pytest.mark.parametrize("most_runs", [2, 1_000])
+def test_a_repair_finds_trades_of_any_gap_among_null_repeated_and_unordered_ids(
+    spark, tmp_path, monkeypatch, most_runs
+):
+    monkeypatch.setattr(archives, "_MOST_KNOWN_RUNS", most_runs)
+    draw, extremes = random.Random(1), [-(2**63), 2**63 - 1]
+    ids = [middle + step for middle in (-(2**62), 0, 2**21, 2**62) for step in range(-30, 30)]
+    stored, expected = [Tick(None, 1), Tick(None, 2), Tick("P", None), Tick("Q", 99, timestamp=None)], []
+    for pair in "PQ":
+        present = draw.sample(ids, 170) + extremes
+        stored += [Tick(pair, number, timestamp=NEW_YEAR + draw.choice([0, 2]) * DAY) for number in present] * 2
+        offered = {day: draw.sample(ids, 90) for day in (1, 2, 3)}
+        for day, numbers in offered.items():
+            put_day(tmp_path, pair, day, [*numbers, None, *numbers, *extremes])
+        expected += [Tick(pair, number, 7.0, 2.0) for number in set().union(*offered.values()).difference(present)]
+    write_rows(tmp_path / "ticks/part.parquet", stored)
+    repair = repairs.backfill(spark, tmp_path / "ticks", tmp_path, tasks=1)
+    assert_same_rows(repair.ticks, stored + expected)
+    assert_same_rows(gap_fillings(repair.added, repair.gaps), rows_of(gap_fillings(repair.ticks, repair.gaps)))
