stream_trade_bursts: compute each step of a merge once

Symptom: Every batch read its ticks twice, worked out its cells and its joined bursts twice, and scanned the stored revisions three times.
Evidence: Three deliveries of 4 million ticks in all took 27.1 million rows read, 16 file scans, 71 stages and 62 exchanges.
Fix: Days and cells come from the batch's kept pieces, bursts cross stretches of time without a self-join, and a heavily revised table of unique keys (Table.unique) is read in one scan.
Effect: at 1 GB of input CPU 1152 -> 785 s, shuffle 3.60 -> 2.89 GB, spill 0.00 -> 0.00 GB, read 3.82 -> 2.61 GB, longest task 16 -> 13 s, peak JVM execution memory of a task 470 -> 470 MB; at 6 GB of input CPU 2178 -> 1734 s, shuffle 8.08 -> 7.22 GB, spill 0.00 -> 0.00 GB, read 19.20 -> 12.64 GB, longest task 18 -> 15 s, peak JVM execution memory of a task 470 -> 470 MB; with hot keys, at 1 GB of input CPU 1006 -> 802 s, shuffle 3.60 -> 2.89 GB, spill 0.00 -> 0.00 GB, read 3.82 -> 2.61 GB, longest task 13 -> 12 s, peak JVM execution memory of a task 470 -> 470 MB.

@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from tallymill.functions.times import bucket_number, bucket_start, epoch_micros, interval_micros, utc_time
 from tallymill.functions.trades import notional, total, trade_type
-from tallymill.operators.joins import join_null_safe
 from tallymill.operators.ordered import running_sum, split_groups
 from tallymill.operators.trades.history import STRETCH_BUCKETS
 from tallymill.operators.trades.ticks import in_trade_order, priced
@@ -94,22 +93,19 @@ def burst_pieces(ticks: DataFrame, pause: str) -> DataFrame:
 def join_bursts(bursts: DataFrame, pause: str) -> DataFrame:
     """Join a pair's bursts that overlap or lie at most ``pause`` apart.
 
-    They are first joined within stretches of time. Of each stretch, only the last burst and those
-    that an earlier stretch reaches can still grow, and they go on as at most two rows.
+    They are first joined within stretches of time. A burst also visits the later stretches that it
+    or its pause reaches, without its totals. So at most two bursts of a stretch cross its borders,
+    and only those can still grow.
     """
     width = interval_micros(pause)
-    stretch = bucket_number(bucket_number(epoch_micros("start_time"), width), STRETCH_BUCKETS)
-    local = materialize(_joined_within(bursts.withColumn("stretch", stretch), ["pair", "stretch"], width))
-
-    earlier = Window.partitionBy("pair").orderBy("stretch").rowsBetween(Window.unboundedPreceding, -1)
-    ends = local.groupBy("pair", "stretch").agg(F.max("end_time").alias("last_end"))
-    ends = ends.withColumn("reached", F.max("last_end").over(earlier))
-    is_reached = epoch_micros("start_time") - epoch_micros("reached") <= width
-    edge = F.when(is_reached, "first").when(F.col("end_time") == F.col("last_end"), "last")
-    placed = join_null_safe(local, ends, ["pair", "stretch"]).withColumn("edge", edge)
-    edges = _merged(placed.filter(F.isnotnull("edge")), ["pair", "stretch", "edge"])
-    across = _joined_within(edges, ["pair"], width)
-    return across.union(placed.filter(F.isnull("edge")).select(across.columns))
+    first = bucket_number(bucket_number(epoch_micros("start_time"), width), STRETCH_BUCKETS)
+    last = bucket_number(bucket_number(epoch_micros("end_time"), width) + 1, STRETCH_BUCKETS)
+    placed = bursts.select("*", F.posexplode_outer(F.sequence(first, last)).alias("visit", "stretch"))
+    totals = {name: F.when(F.col("visit") > 0, None).otherwise(F.col(name)) for name in ("num_trades", "volume")}
+    local = _joined_within(placed.withColumns(totals), ["pair", "stretch"], width)
+    local = materialize(local.withColumn("crosses", ~first.eqNullSafe(last)))
+    across = _joined_within(local.filter("crosses"), ["pair"], width)
+    return across.union(local.filter("not crosses").select(across.columns))
 
 
 def _joined_within(bursts: DataFrame, by: list[str], pause: int) -> DataFrame:

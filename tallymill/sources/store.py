@@ -31,6 +31,8 @@ class Table:
     partition_by: str | None = None
     # For a table that is revised row by row, the columns that name a row, the partition column included.
     key: Sequence[str] = ()
+    # Whether no write repeats a key. A table like that is cheaper to read after large revisions.
+    unique: bool = False
 
 
 class Store:
@@ -61,7 +63,8 @@ class Store:
     def read(self, table: Table, partitions: Collection | None = None, only: Selection | None = None) -> DataFrame:
         """A table's rows, or ``only`` some of some partitions. A table that was never written is empty."""
         paths = [f"{self.folder}/{name}" for name in self._folders(table, partitions)]
-        return read_revised(self.spark, table.schema, paths, f"{self.folder}/{table.name}", table.key, only)
+        base = f"{self.folder}/{table.name}"
+        return read_revised(self.spark, table.schema, paths, base, table.key, only, table.unique)
 
     def read_plain(self, table: Table) -> DataFrame:
         """The rows that have been handed over to a table."""

@@ -55,11 +55,14 @@ def read_revised(
     base: str,
     key: Sequence[str] | None,
     only: Selection | None = None,
+    unique: bool = False,
 ) -> DataFrame:
     """As ``read_parquet``, but in each partition the rows of later paths replace those of the same ``key``.
 
     A partition's first path holds the bulk of its rows. They meet the revisions only if that
     partition has any, and only after they have been narrowed down to the ``only`` ones wanted.
+    That takes three scans of the revisions. If these outweigh half of the bulk, and its keys are
+    ``unique``, all paths are scanned once and together instead.
     """
     only = only or (lambda rows: rows)
     if not key:
@@ -72,8 +75,12 @@ def read_revised(
     for path in paths:
         partitions[path.rpartition(f"/{EDITION}=")[2].partition("/")[2]].append(path)
     rows = only(read([bulk for bulk, *later in partitions.values() if not later]))
-    if revised := [history for history in partitions.values() if len(history) > 1]:
-        bulk, changes = read([history[0] for history in revised]), read([path for one in revised for path in one[1:]])
+    revised = [history for history in partitions.values() if len(history) > 1]
+    bulk_paths, change_paths = [history[0] for history in revised], [path for one in revised for path in one[1:]]
+    if unique and _byte_count(change_paths) > _byte_count(bulk_paths) / 2:
+        rows = rows.unionByName(only(latest_per_key(read(bulk_paths + change_paths), key, ["change_no"])))
+    elif revised:
+        bulk, changes = read(bulk_paths), read(change_paths)
         unchanged = join_null_safe(only(bulk), broadcast_if_small(changes.select(*key)), key, "left_anti")
         rows = rows.unionByName(unchanged).unionByName(only(latest_per_key(changes, key, ["change_no"])))
     return rows.filter(F.isnull("is_withdrawn")).drop("change_no", "is_withdrawn")
@@ -119,3 +126,7 @@ def write_parquet(rows: DataFrame, path: str, partition_by: str | None, clustere
     else:
         arranged = rows if clustered else rows.hint("rebalance", partition_by)
         arranged.write.partitionBy(partition_by).parquet(path)
+
+
+def _byte_count(folders: Sequence[str]) -> int:
+    return sum(entry.size for folder in folders for entry in children(folder) if entry.is_file)

@@ -27,9 +27,9 @@ from tallymill.sources.tables import Selection
 from tallymill.streaming.runner import feed_store, require_same_interval
 
 
-def _daily_table(name: str, columns: str, revised_by: str | None = None) -> Table:
+def _daily_table(name: str, columns: str, revised_by: str | None = None, unique: bool = False) -> Table:
     key = ("day", "pair", revised_by) if revised_by else ()
-    return Table(name, f"pair string, {columns}, day date", partition_by="day", key=key)
+    return Table(name, f"pair string, {columns}, day date", partition_by="day", key=key, unique=unique)
 
 
 CANDLES = _daily_table("candles", f"timestamp timestamp_ntz, {CANDLE_VALUES}, {CANDLE_ENDS}", "timestamp")
@@ -38,7 +38,10 @@ HOURS = _daily_table("hours", f"timestamp timestamp_ntz, {CANDLE_VALUES}, {CANDL
 DAY_TICKER = _daily_table("ticker", f"window_end timestamp_ntz, {CANDLE_VALUES}")
 # Bursts are filed under the day on which they end.
 BURSTS = _daily_table(
-    "bursts", "start_time timestamp_ntz, end_time timestamp_ntz, num_trades bigint, volume double", "start_time"
+    "bursts",
+    "start_time timestamp_ntz, end_time timestamp_ntz, num_trades bigint, volume double",
+    "start_time",
+    unique=True,
 )
 
 # New ticks look for the bursts that they may touch in cells of time that are this many pauses long.
@@ -90,12 +93,13 @@ def keep_bursts(ticks: DataFrame, folder: str, pause: str, every: str | None = N
     pause_micros = interval_micros(pause)
 
     def apply_batch(batch: DataFrame, store: Store) -> None:
-        days = _days_of_nearby_bursts(batch, store, pause_micros)
         pieces = burst_pieces(batch, pause)
         touched = store.read(BURSTS, [])
-        if not store.is_empty(BURSTS, days):
+        if not store.is_empty(BURSTS):
             pieces = materialize(pieces)
-            touched = materialize(store.read(BURSTS, days, only=_near(pieces, pause_micros)))
+            days = _days_of_nearby_bursts(pieces, store, pause_micros)
+            if not store.is_empty(BURSTS, days):
+                touched = materialize(store.read(BURSTS, days, only=_near(pieces, pause_micros)))
         joined = join_bursts(touched.drop("day").unionByName(pieces), pause)
         store.revise(BURSTS, joined.withColumn("day", F.to_date("end_time")), stale=touched)
 
@@ -124,7 +128,7 @@ def _near(pieces: DataFrame, pause: int) -> Selection:
         ends = epoch_micros("start_time") - margin, epoch_micros("end_time") + margin
         return F.explode(F.sequence(*(bucket_number(end, _CELL_PAUSES * pause) for end in ends))).alias("cell")
 
-    wanted = broadcast_if_small(pieces.select("pair", cells(pause)).distinct())
+    wanted = broadcast_if_small(materialize(pieces.select("pair", cells(pause)).distinct()))
 
     def near(bursts: DataFrame) -> DataFrame:
         in_cells = join_null_safe(bursts.select("*", cells(0)), wanted, ["pair", "cell"], "left_semi")
@@ -133,11 +137,10 @@ def _near(pieces: DataFrame, pause: int) -> Selection:
     return near
 
 
-def _days_of_nearby_bursts(ticks: DataFrame, store: Store, pause: int) -> set[dt.date]:
-    """The days within a pause of some tick, and the later ones with a burst that reaches back into these."""
-    first, last = utc_date(F.col("timestamp") - pause), utc_date(F.col("timestamp") + pause)
-    reach = ticks.select(first.alias("first"), last.alias("last")).distinct()
-    near = set(partitions_of(reach.select(F.explode(F.sequence("first", "last")).alias("day")), "day"))
+def _days_of_nearby_bursts(pieces: DataFrame, store: Store, pause: int) -> set[dt.date]:
+    """The days within a pause of some piece, and the later ones with a burst that reaches back into these."""
+    first, last = utc_date(epoch_micros("start_time") - pause), utc_date(epoch_micros("end_time") + pause)
+    near = set(partitions_of(pieces.select(F.explode(F.sequence(first, last)).alias("day")), "day"))
     first_day = min(near, default=dt.date.max)
     later = {day for day in map(dt.date.fromisoformat, store.partitions(BURSTS)) if day > first_day} - near
     if not later:

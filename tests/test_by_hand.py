@@ -167,6 +167,21 @@ def test_bursts_are_joined_across_any_number_of_stretches(spark, monkeypatch):
     assert_same_rows(joined, [(at(start * SECOND), count) for start, count in [(0, 5), (23, 2), (28, 1), (30, 1)]])
 
 
+def test_bursts_that_cross_stretches_need_no_join_and_count_every_tick_once(spark, monkeypatch):
+    monkeypatch.setattr(activity, "STRETCH_BUCKETS", 2)
+    draw = random.Random(2)
+    ticks, expected = [Tick("P", timestamp=None)] * 2, [("P", None, None, 2, 200.0)]
+    for pair in ("P", None):
+        times = sorted(draw.randrange(-200, 200) * SECOND // 2 + draw.choice([-1, 0, 0, 1]) for _ in range(400))
+        ticks += [Tick(pair, timestamp=time) for time in times]
+        starts = [n for n in range(1, len(times)) if times[n] - times[n - 1] > SECOND]
+        for start, end in itertools.pairwise([0, *starts, len(times)]):
+            expected.append((pair, at(times[start]), at(times[end - 1]), end - start, 100.0 * (end - start)))
+    bursts = activity.trade_bursts(frame(spark, ticks), "1s")
+    assert "Join" not in physical_plan(bursts)
+    assert_same_rows(bursts, expected)
+
+
 def test_candle_shapes_have_the_right_levels_and_tight_clusters(spark):
     folder = sample_tables("sf0.01")
     shapes = rows_of(ready_made_queries()["cluster_candle_shapes"](spark, folder))

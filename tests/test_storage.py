@@ -13,7 +13,7 @@ from tallymill.sources.publishing import Edition, current_paths, latest_edition,
 from tallymill.sources.store import Store, Table
 from tallymill.sources.tables import read_table, write_table
 from tests.samples import frame
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, physical_plan
 
 NOTES = Table("notes", "key int, note string, shard int", partition_by="shard")
 REVISED_NOTES = Table("notes", NOTES.schema, partition_by="shard", key=("shard", "key"))
@@ -73,6 +73,18 @@ def test_revisions_move_change_and_withdraw_rows_without_rewriting_any(spark, tm
     assert superseded_folders(spark, tmp_path) == []
 
 
+@pytest.mark.parametrize(("unique", "bulk_size", "scans"), [(True, 5, 1), (True, 5_000, 3), (False, 5, 3)])
+def test_large_revisions_of_unique_rows_are_read_in_one_scan(spark, tmp_path, unique, bulk_size, scans):
+    table = Table("notes", NOTES.schema, "shard", REVISED_NOTES.key, unique)
+    store, kept = Store(spark, tmp_path), [(key, f"note {key}", 0) for key in range(3, bulk_size)] * (2 - unique)
+    store.append(table, notes(spark, (None, "old", 0), (1, "goes", 0), (2, "returns", 0), *kept))
+    store.revise(table, notes(spark, (None, "new", 0)), notes(spark, (None, None, 0), (1, None, 0), (2, None, 0)))
+    store.revise(table, notes(spark, (2, "back", 0)))
+    assert physical_plan(store.read(table)).count("FileScan") == scans
+    assert_same_rows(store.read(table), [(None, "new", 0), (2, "back", 0), *kept])
+    assert_same_rows(store.read(table, only=lambda rows: rows.filter("note in ('old', 'back')")), [(2, "back", 0)])
+
+
 def test_revisions_are_folded_in_once_they_outweigh_half_their_partition(spark, tmp_path, monkeypatch):
     monkeypatch.setattr("tallymill.sources.store._TOLERATED_BYTES", 0)
     store, bulk = Store(spark, tmp_path), [(key, f"note {key}", 1) for key in range(2, 5_000)]

@@ -20,7 +20,7 @@ from tallymill.streaming import archives, feed, packed, ticks, words
 from tallymill.streaming.runner import arriving_files
 from tests import samples
 from tests.samples import NEW_YEAR, Tick, at, frame, update, write_rows, zipped
-from tests.support import assert_same_rows, rows_of
+from tests.support import assert_same_rows, physical_plan, rows_of
 
 
 @pytest.fixture
@@ -189,6 +189,27 @@ def test_bursts_from_shuffled_deliveries_equal_those_of_one_batch_run(spark, str
     assert_same_rows(deliver(*rows[1::2]).read(ticks.BURSTS).drop("day"), expected)
 
 
+def test_each_delivery_and_the_revised_bursts_are_scanned_once(spark, tmp_path):
+    landed, folder = tmp_path / "landed", tmp_path / "store"
+    for number, shift in enumerate([0, 5 * SECOND, -5 * SECOND]):
+        times = [NEW_YEAR + n * MINUTE + shift for n in range(20)]
+        rows = [Tick(pair, price=price, timestamp=time) for pair, price in [("P", 2.0), (None, None)] for time in times]
+        write_rows(landed / f"{number}.parquet", rows * 2)
+        query = ticks.keep_bursts(arriving_files(spark, landed, TICK_SCHEMA), folder, "10s")
+        query.awaitTermination()
+        assert sum(progress.numInputRows for progress in query.recentProgress) == 2 * len(rows)
+    bursts = Store(spark, folder).read(ticks.BURSTS).select("pair", "start_time", "num_trades", "volume")
+    assert physical_plan(bursts).count("FileScan") == 1
+    expected = [(pair, at(time), 6, volume) for pair, volume in [("P", 12.0), (None, 0.0)] for time in times]
+    assert_same_rows(bursts, expected)
+
+
+def test_a_delivery_without_times_leaves_the_bursts_alone(stream):
+    deliver = stream(TICK_SCHEMA, ticks.keep_bursts, "10s")
+    before = rows_of(deliver(Tick()).read(ticks.BURSTS))
+    assert rows_of(deliver(Tick(timestamp=None)).read(ticks.BURSTS)) == before
+
+
 def test_an_older_version_read_later_does_not_replace_a_newer_one(stream):
     deliver = stream(UPDATE_SCHEMA, feed.keep_latest_trades)
     deliver(update(Tick(price=None), 1, NEW_YEAR + 1), update(Tick(trade_id=2), 2, NEW_YEAR))
